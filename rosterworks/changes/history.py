@@ -10,7 +10,7 @@ from rosterworks.functions.periods import month_label, month_number, month_start
 from rosterworks.functions.ratios import decimal_mean, sum_or_zero
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.scaling.groups import latest_per_key, stack
-from rosterworks.scaling.ordering import SlicedOrder, following, previous, total_before
+from rosterworks.scaling.ordering import SlicedWindow, following, previous, total_before
 from rosterworks.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("department", "position", "manager_name", "salary", "attrition_flag")
@@ -36,7 +36,7 @@ def employee_history(
         .drop("update_id")
         .unionByName(initial, allowMissingColumns=True)
     )
-    in_time = SlicedOrder(events, ["empid"], ["changed_at"])
+    in_time = SlicedWindow(events, ["empid"], ["changed_at"])
     # A null state is "no record", so deleting what doesn't exist is no change either.
     changes = in_time.add(events, before=previous(F.struct("state"))).where(
         "state IS DISTINCT FROM before.state"

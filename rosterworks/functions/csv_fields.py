@@ -6,6 +6,7 @@ stray quotes and reads both an empty field and ``""`` as null.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 # One field and its comma, directly after the previous one: either wholly in double quotes with
 # inner ones doubled, or free of commas and quotes. Possessive, so long fields never backtrack.
@@ -23,16 +24,15 @@ def is_well_formed(line: Column, fields: Column, expected: int) -> Column:
     return (F.size(fields) == expected) & (F.array_join(fields, ",") == line)
 
 
-def field_text(fields: str, index: int) -> Column:
-    """One field of the array column without its quoting. An unquoted empty field is null."""
-    field = f"get({fields}, {index})"
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(
-        f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-                 WHEN {field} <> '' THEN {field} END"""
-    )
+def unquote(field: Column) -> Column:
+    """A field's text. An unquoted empty field is null, while a quoted one is empty text."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def field_integer(column: str) -> Column:
-    """A column from ``field_text`` as a 32-bit integer, or null if it isn't one."""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_INTEGER}' THEN try_cast({column} AS INT) END")
+def typed_field(texts: str, place: int, kind: DataType) -> Column:
+    """One of an array column's texts as a string or 32-bit integer; null if it isn't one."""
+    text = f"get(`{texts}`, {place})"
+    if kind != IntegerType():
+        return F.expr(text)
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS INT) END")

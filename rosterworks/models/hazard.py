@@ -82,6 +82,7 @@ def _evaluate(rows: DataFrame, beta: np.ndarray, ridge: float) -> _Objective:
     places = range(len(beta))
     pairs = list(combinations_with_replacement(places, 2))
     at_risk = {
+        "size": "1",
         "s": "weight",
         **{f"s{i}": f"weight * x{i}" for i in places},
         **{f"s{i}_{j}": f"weight * x{i} * x{j}" for i, j in pairs},
@@ -99,9 +100,9 @@ def _evaluate(rows: DataFrame, beta: np.ndarray, ridge: float) -> _Objective:
     risk_sets = durations.selectExpr(
         *exiting, *[f"sum({name}) OVER (ORDER BY duration_days DESC) AS {name}" for name in at_risk]
     )
-    # A risk set whose weights all underflow gives NaN, which marks the step as too long.
+    # A risk set of one says nothing. One whose weights all underflow marks the step as too long.
     totals = (
-        risk_sets.where("exits > 0")
+        risk_sets.where("exits > 0 AND size > 1")
         .withColumn("s", F.expr("if(s > 0, s, double('NaN'))"))
         .selectExpr(
             f"sum({predictor('e')} - exits * ln(s))",

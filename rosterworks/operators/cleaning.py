@@ -140,7 +140,8 @@ def flag_attrition(rows: DataFrame) -> DataFrame:
 def add_tenure(rows: DataFrame, as_of: date) -> DataFrame:
     """Add ``tenure_days`` and ``tenure_years``: hire to termination, or to ``as_of`` without."""
     days = F.datediff(F.coalesce("date_of_termination", F.lit(as_of)), "date_of_hire")
-    return rows.withColumns({"tenure_days": days, "tenure_years": F.round(days / DAYS_PER_YEAR, 2)})
+    hundredths = F.floor(days * (100 / DAYS_PER_YEAR) + 0.5)
+    return rows.withColumns({"tenure_days": days, "tenure_years": hundredths / 100})
 
 
 def add_age_at_hire(rows: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def key_violations(tables_by_key: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_key(table: DataFrame, key: str) -> DataFrame:
     """Return the table, or raise if the key column has a null or repeated value."""
-    violation = key_violations({key: table}).first()
-    if violation:
-        raise ConstraintError(f"{violation.n_rows} rows have {key} = {violation.key_value!r}")
+    count, example = key_violations({key: table}).selectExpr("count(*)", "min(key_value)").first()
+    if count:
+        raise ConstraintError(f"{key} has {count} null or repeated values, such as {example!r}")
     return table
 
 

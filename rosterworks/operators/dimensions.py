@@ -38,7 +38,7 @@ def hash_dimension(fact: DataFrame, dimension: Dimension) -> DataFrame:
 def number_members(members: DataFrame) -> DataFrame:
     """Add ``member_id``: 1 to K per dimension in label order, null last, the same in every run."""
     ordered = members.withColumn("_is_null", F.isnull("label"))
-    numbered = number_rows(ordered, "member_id", ["_is_null", "label"], ["dimension"])
+    numbered = number_rows(ordered, "member_id", ["_is_null", "label"], restart_for="dimension")
     return numbered.select(*members.columns, F.col("member_id").cast("int"))
 
 

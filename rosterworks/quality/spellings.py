@@ -44,7 +44,7 @@ def code_label_conflicts(raw: DataFrame, pairs: Mapping[str, str] = CODED_LABELS
     usual = commonest_first("n_rows", "label")
     return (
         with_group_values(counts, ["code_column", "code"], ["label"], F.min, usual=usual)
-        .where("label <> usual.label")
+        .where("label IS DISTINCT FROM usual.label")
         .selectExpr(*counts.columns, "usual.label AS usual_label", "usual.n_rows AS usual_rows")
     )
 

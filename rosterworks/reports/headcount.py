@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterworks.functions.periods import month_label, month_number, month_start
 from rosterworks.functions.ratios import percent, percent_or_zero
-from rosterworks.operators.features import tenure_bucket
+from rosterworks.operators.features import REPORTING_CALENDAR, add_tenure_bucket
 from rosterworks.operators.monthly import monthly_attrition
 from rosterworks.session import shuffle_partitions
 
@@ -43,19 +43,22 @@ def month_end_snapshots(spells: DataFrame, as_of: date) -> DataFrame:
         month_number(F.col("date_of_hire")).alias("first"),
         (month_number(F.coalesce("exit_date", F.lit(as_of))) - 1).alias("last"),
     )
+    month_end = F.last_day(month_start(F.col("month_no")))
+    # One row per month of the reporting calendar, so the date arithmetic is done once per month.
+    calendar = (
+        spells.sparkSession.range(REPORTING_CALENDAR[0].year * 12, (as_of.year + 1) * 12)
+        .selectExpr("int(id) AS month_no")
+        .withColumns({"month_end": month_end, "month": month_label(month_end)})
+    )
     # Shuffle the spells, not the hundred times as many snapshots, to balance the tasks.
     return (
         months.where("first <= last")
         .repartition(shuffle_partitions(spells.sparkSession), "empid")
         .withColumn("month_no", F.explode(F.sequence("first", "last")))
-        .withColumn("month_end", F.last_day(month_start(F.col("month_no"))))
-        .select(
-            "empid",
-            month_label(F.col("month_end")).alias("month"),
-            "department",
-            F.datediff("month_end", "date_of_hire").alias("tenure_days"),
-        )
-        .withColumn("tenure_bucket", tenure_bucket("tenure_days"))
+        .join(F.broadcast(calendar), "month_no")
+        .withColumn("tenure_days", F.datediff("month_end", "date_of_hire"))
+        .select("empid", "month", "department", "tenure_days")
+        .transform(add_tenure_bucket)
     )
 
 

@@ -117,4 +117,4 @@ def _all_stars(edges: DataFrame) -> bool:
     """True once every node that has a smaller peer is part of no other edge."""
     ends = edges.select(F.posexplode(F.array("peer", "node")).alias("is_larger", "end"))
     roles = ends.groupBy("end").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
-    return roles.where("is_larger = 1 AND n > 1").isEmpty()
+    return roles.where("is_larger = 1 AND n > 1").count() == 0

@@ -1,6 +1,7 @@
 """Joins in which null is a key like any other and a hot key is spread over many tasks."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from rosterworks.session import shuffle_partitions
 # Column names that both sides share, or a mapping from the left side's names to the right side's.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-# A key with at least this share of the rows is salted. At most 1 / share keys can qualify;
-# milder skew is left to adaptive execution.
-HOT_KEY_SHARE = 0.005
+# Any key beyond the most frequent so many has a small share; adaptive execution splits those.
+MAX_HOT_KEYS = 500
+# A hot key is cut into pieces this many times smaller than a task, so that they spread evenly.
+PIECES_PER_TASK = 32
 
 _SALT = "_salt"
 
@@ -21,8 +23,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "
     """Equi-join in which null matches null. A key with the same name on both sides is kept once."""
     keys = _as_mapping(on)
     shared = {name: f"_right_{name}" for name, other in keys.items() if name == other}
-    matches = [F.col(name).eqNullSafe(F.col(shared.get(name, keys[name]))) for name in keys]
-    joined = left.join(right.withColumnsRenamed(shared), matches, how)
+    matches = " AND ".join(f"`{name}` <=> `{shared.get(name, keys[name])}`" for name in keys)
+    joined = left.join(right.withColumnsRenamed(shared), F.expr(matches), how)
     return joined.drop(*shared.values())
 
 
@@ -34,22 +36,43 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
     hot values; their rows are salted and only their entries in the table are repeated.
     """
     keys = _as_mapping(on)
-    hot_hashes = [] if _within_broadcast_limit(table) else _hot_key_hashes(rows, list(keys))
-    if not hot_hashes:
+    if how not in ("left", "inner", "semi", "anti"):
+        raise ValueError(f"a lookup can't be a {how} join")
+    for name, other in keys.items():
+        if rows.schema[name].dataType.simpleString() != table.schema[other].dataType.simpleString():
+            raise TypeError(f"the keys {name} and {other} differ in type, and so would their hashes")
+
+    pieces = {} if _within_broadcast_limit(table) else _pieces_of_hot_keys(rows, keys)
+    if not pieces:
         return join_null_safe(rows, table, keys, how)
 
-    def if_hot(key: Sequence[Column | str], value: Column | int) -> Column:
-        return F.when(F.xxhash64(*key).isin(hot_hashes), value).otherwise(0)
+    def salts(key: Iterable[str]) -> Column:
+        entries = ", ".join(f"{value}L, {count}L" for value, count in pieces.items())
+        of_hot_key = F.expr(f"map({entries})")[key_hash(key)]
+        return F.when(hash_is_in(key, pieces), of_hot_key).otherwise(1)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    table_key = [F.col(keys[name]).try_cast(rows.schema[name].dataType) for name in keys]
-    # Salting by input partition also spreads rows that are exact copies of each other.
-    salted = rows.withColumn(_SALT, if_hot(list(keys), F.spark_partition_id() % salts))
-    every_salt = F.sequence(F.lit(0), if_hot(table_key, salts - 1))
-    repeated = table.withColumn(_SALT, F.explode(every_salt))
+    # The input partition spreads even exact copies. Unlike a random number or a row's position,
+    # it is the same when a lost task is run again.
+    spread = F.xxhash64(F.spark_partition_id(), *rows.drop(*keys).columns[:1])
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts(keys)))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts(keys.values()) - 1)))
     return join_null_safe(salted, repeated, {**keys, _SALT: _SALT}, how).drop(_SALT)
 
 
+def key_hash(key: Iterable[str]) -> Column:
+    """A 64-bit stand-in for a key of any number of columns, none included."""
+    return F.expr(_hash_sql(key))
+
+
+def hash_is_in(key: Iterable[str], hashes: Iterable[int]) -> Column:
+    """True if the ``key_hash`` is one of the given ones."""
+    return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _hash_sql(key: Iterable[str]) -> str:
+    return "xxhash64(0" + "".join(f", `{name}`" for name in key) + ")"
+
+
 def _as_mapping(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
@@ -60,7 +83,14 @@ def _within_broadcast_limit(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of all hot keys and possibly of some others, which costs nothing but a few copies."""
-    hashes = rows.select(F.xxhash64(*key).alias("key"))
-    return hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+def _pieces_of_hot_keys(rows: DataFrame, key: Iterable[str]) -> dict[int, int]:
+    """How many salts each hash with over half a task's rows needs, from a fixed-size sketch."""
+    total, commonest = rows.selectExpr(
+        "count(*)", f"approx_top_k({_hash_sql(key)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
+    ).first()
+    task_rows = total / shuffle_partitions(rows.sparkSession)
+    return {
+        value: math.ceil(count / task_rows * PIECES_PER_TASK)
+        for value, count in commonest
+        if count > task_rows / 2
+    }

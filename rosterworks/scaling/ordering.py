@@ -1,28 +1,103 @@
 """Row numbers, running totals and neighbours in groups too large for one task.
 
 A Spark window sorts each group in a single task. Here large groups are cut into slices at sampled
-keys, the window runs per slice, and one summary row per slice carries the result across each cut.
-The sample decides only how even the slices are, never the result. A row's slice follows from its
-key alone, so a task that is run again computes the same values.
+keys, each slice is sorted on its own, and one summary row per slice carries the result across the
+cuts. The sample decides only how even the slices are, never the result.
+
+``repartitionByRange`` would draw a new sample for every action, so its output would have to be
+stored before it could be both counted and numbered. With fixed cuts a row's slice follows from its
+key alone: that write is saved, and a task that is run again computes the same values.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterworks.scaling.joins import join_null_safe
+from rosterworks.scaling.joins import hash_is_in, join_null_safe, key_hash
 from rosterworks.session import shuffle_partitions
 
-# Several slices per shuffle partition even out the hashing of slices to tasks.
-SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 8
+SAMPLES_PER_SLICE = 24
 
 _SLICE = "_slice"
+# The low bits of `monotonically_increasing_id` count the rows within a partition.
+_PLACE_IN_PARTITION = (1 << 33) - 1
+
+
+class Slices:
+    """Cuts that divide rows like the given ones into about ``count`` even, ordered slices.
+
+    Only groups that fill at least a whole slice are cut; smaller ones stay in one piece.
+    """
+
+    def __init__(
+        self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int
+    ):
+        keys = like.select(*group_by, *order_by)
+        wanted = min(count, MAX_SLICES) * SAMPLES_PER_SLICE
+        sample = (
+            keys.sample(wanted / max(keys.count(), wanted), seed=0)
+            .orderBy(*keys.columns)
+            .limit(2 * wanted)
+            .select(F.to_json(F.struct("*")).alias("key"), key_hash(group_by).alias("group"))
+            .collect()
+        )
+        marks = sample[:: len(sample) // min(count, MAX_SLICES) + 1]
+        self._cuts = [mark for before, mark in pairwise(marks) if mark.group == before.group]
+        self._group_by = group_by
+        self._key_type = keys.schema
+
+    def __len__(self) -> int:
+        return len(self._cuts) + 1
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: the number of cuts at or before its key, by binary search."""
+        cuts = _constant(f"[{','.join(cut.key for cut in self._cuts)}]", T.ArrayType(self._key_type))
+        key, found = F.struct(*self._key_type.names), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            step = 1 << bit
+            passed = F.get(cuts, found + (step - 1)) <= key
+            rows = rows.withColumn(name, found + F.when(passed, step).otherwise(0))
+        return rows
+
+    def is_in_cut_group(self) -> Column:
+        return hash_is_in(self._group_by, {cut.group for cut in self._cuts})
+
+
+def number_rows(
+    rows: DataFrame, name: str, order_by: Sequence[str], restart_for: str | None = None
+) -> DataFrame:
+    """Number the rows 1 to N without gaps, in ascending order, with a single shuffle.
+
+    ``restart_for`` names a text column with just a few values, never null, each numbered on its own.
+    """
+    key = [restart_for, *order_by] if restart_for else list(order_by)
+    section = F.col(restart_for) if restart_for else F.lit("")
+    slices = Slices(rows, [], key, shuffle_partitions(rows.sparkSession))
+    sliced = slices.assign(rows, _SLICE)
+
+    slice_sizes, section_sizes = [0] * len(slices), Counter()
+    for index, value, size in sliced.groupBy(_SLICE, section).count().collect():
+        slice_sizes[index] += size
+        section_sizes[value] += size
+    sections = sorted(section_sizes)
+    section_starts = dict(zip(sections, accumulate(map(section_sizes.get, sections), initial=0)))
+    slice_starts = list(accumulate(slice_sizes, initial=1))
+
+    number = (
+        F.get(_constant(json.dumps(slice_starts), "array<bigint>"), _SLICE)
+        + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+        - _constant(json.dumps(section_starts), "map<string, bigint>")[section]
+    )
+    one_slice_each = sliced.repartitionById(len(slices), _SLICE).sortWithinPartitions(*key)
+    return one_slice_each.withColumn(name, number).drop(_SLICE)
 
 
 @dataclass(frozen=True)
@@ -55,26 +130,31 @@ def following(value: Column) -> Running:
     return Running(value, lambda v, order: F.lead(v).over(order), F.min_by, F.coalesce)
 
 
-class SlicedOrder:
-    """An ascending order within groups, with cuts placed to suit the keys in ``like``."""
+class SlicedWindow:
+    """A window in ascending order within groups, cut to suit the keys in ``like``.
+
+    If no group is large, it is a plain window.
+    """
+
+    # Several slices per shuffle partition even out the hashing of slices to tasks.
+    _SLICES_PER_PARTITION = 4
 
     def __init__(self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str]):
+        count = self._SLICES_PER_PARTITION * shuffle_partitions(like.sparkSession)
+        self._slices = Slices(like, group_by, order_by, count)
         self._group_by = list(group_by)
         self._order_by = list(order_by)
-        keys = like.select(*group_by, *order_by)
-        self._key_type = keys.schema
-        self._cuts = self._choose_cuts(keys)
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running value."""
-        sliced = self._with_slice(rows)
+        sliced = self._slices.assign(rows, _SLICE)
         in_slice = Window.partitionBy(*self._group_by, _SLICE).orderBy(*self._order_by)
         result = sliced.withColumns(
             {name: running.along(running.value, in_slice) for name, running in columns.items()}
         )
         carried = {name: f"_carried_{name}" for name in columns}
-        if self._cuts:
-            # Only a slice that starts at a cut has a predecessor: at most MAX_SLICES rows.
+        if len(self._slices) > 1:
+            # One row per piece of a cut group, so at most twice MAX_SLICES.
             carries = F.broadcast(self._carries(sliced, columns).withColumnsRenamed(carried))
             result = join_null_safe(result, carries, [*self._group_by, _SLICE])
         else:
@@ -85,50 +165,20 @@ class SlicedOrder:
         }
         return result.withColumns(combined).drop(_SLICE, *carried.values())
 
-    def _choose_cuts(self, keys: DataFrame) -> list[str]:
-        """Evenly spaced keys as JSON, but only inside groups that fill at least a whole slice."""
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
-        wanted = slices * SAMPLES_PER_SLICE
-        sample = (
-            keys.sample(wanted / max(keys.count(), wanted), seed=0)
-            .orderBy(*keys.columns)
-            .limit(2 * wanted)
-            .select(
-                F.to_json(F.struct(*keys.columns)).alias("key"),
-                F.xxhash64(F.lit(0), *self._group_by).alias("group"),
-            )
-            .collect()
-        )
-        marks = sample[::SAMPLES_PER_SLICE]
-        return [mark.key for before, mark in pairwise(marks) if mark.group == before.group]
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row's key, by a binary search in column expressions."""
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), T.ArrayType(self._key_type))
-        key = F.struct(*self._key_type.names)
-        found = F.col(_SLICE)
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            step = 1 << bit
-            passed = F.get(cuts, found + (step - 1)) <= key
-            rows = rows.withColumn(_SLICE, found + F.when(passed, step).otherwise(0))
-        return rows
-
     def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """What each slice of a cut group takes over from the group's other slices."""
+        """What each piece of a cut group takes over from the group's other pieces."""
         order = F.struct(*self._order_by)
-        summaries = sliced.groupBy(*self._group_by, _SLICE).agg(
-            *[item.summarize(item.value, order).alias(name) for name, item in columns.items()]
+        summaries = (
+            sliced.where(self._slices.is_in_cut_group())
+            .groupBy(*self._group_by, _SLICE)
+            .agg(*[item.summarize(item.value, order).alias(name) for name, item in columns.items()])
         )
         across = Window.partitionBy(*self._group_by).orderBy(_SLICE)
         return summaries.withColumns(
             {name: running.along(F.col(name), across) for name, running in columns.items()}
-        ).dropna(how="all", subset=list(columns))
+        )
 
 
-def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows 1 to N without gaps, within each group if any is given."""
-    order = SlicedOrder(rows, group_by, order_by)
-    return order.add(rows, **{name: total_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
+def _constant(json_text: str, kind: T.DataType | str) -> Column:
+    """A long literal from one piece of text, which Spark parses once, while planning."""
+    return F.from_json(F.lit(json_text), kind)

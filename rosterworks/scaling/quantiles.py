@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.scaling.joins import lookup
-from rosterworks.scaling.ordering import SlicedOrder, total_before
+from rosterworks.scaling.ordering import SlicedWindow, total_before
 from rosterworks.sources.scratch import materialize
 
 
@@ -21,11 +21,11 @@ def rank_values(
     ``n_rows`` counts the rows with the value, ``rows_below`` those with a strictly lower one, and
     ``group_rows`` all rows of the group.
     """
-    histogram = materialize(
-        rows.groupBy(*group_by, value).agg(F.count("*").alias("n_rows"), *measures)
-    )
-    order = SlicedOrder(histogram, group_by, [value])
-    ranked = order.add(histogram, rows_below=total_before(F.col("n_rows")))
+    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("n_rows"), *measures)
+    # Wide decimals are slow to compare, so they only break the ties of their nearest doubles.
+    histogram = materialize(counts.withColumn("_nearest", F.col(value).cast("double")))
+    ascending = SlicedWindow(histogram, group_by, ["_nearest", value])
+    ranked = ascending.add(histogram, rows_below=total_before(F.col("n_rows"))).drop("_nearest")
     sizes = histogram.groupBy(*group_by).agg(F.sum("n_rows").alias("group_rows"))
     if not group_by:
         return ranked.withColumn("group_rows", sizes.scalar())

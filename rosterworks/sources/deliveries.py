@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rosterworks.functions.csv_fields import field_integer, field_text, is_well_formed, split_fields
+from rosterworks.functions.csv_fields import is_well_formed, split_fields, typed_field, unquote
 from rosterworks.scaling.joins import lookup
 from rosterworks.schema import INT, RAW_ROSTER
+from rosterworks.session import preferring
 from rosterworks.sources.scratch import materialize
 
 # Why a record can't be loaded, in the order that is checked.
@@ -20,6 +21,10 @@ BAD_SHAPE, BAD_INTEGER, MISSING_KEY, REPEATED_KEY = FAULTS
 
 QUARANTINE_COLUMNS = ("file_name", "line_text", "fault")
 
+# Spark rates opening a file like reading 4 MB. Parsing makes these bytes far dearer than usual, so
+# at that rate small deliveries would get most of the tasks and the large ones would share a few.
+PARSING_COSTS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_ending: str | None = None
@@ -37,35 +42,41 @@ def read_lines(
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the 36 typed fields of ``line_text``, and the ``fault`` that it shows on its own."""
     line, fields = F.col("line_text"), F.col("_fields")
-    integers = [field.name for field in RAW_ROSTER if field.dataType == INT]
-    texts = {name: field_text("_fields", place) for place, name in enumerate(RAW_ROSTER.names)}
-    unreadable = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in integers)
+    declared = list(enumerate(RAW_ROSTER))
+    values = {field.name: typed_field("_texts", place, field.dataType) for place, field in declared}
+    lost_integer = " OR ".join(
+        f"({field.name} IS NULL AND get(_texts, {place}) IS NOT NULL)"
+        for place, field in declared
+        if field.dataType == INT
+    )
     fault = (
         F.when(~is_well_formed(line, fields, len(RAW_ROSTER)), BAD_SHAPE)
-        .when(F.expr(unreadable), BAD_INTEGER)
+        .when(F.expr(lost_integer), BAD_INTEGER)
         .when(F.isnull("empid"), MISSING_KEY)
     )
     return (
         lines.withColumn("_fields", split_fields(line))
-        .withColumns({f"_{name}" if name in integers else name: texts[name] for name in texts})
-        .withColumns({name: field_integer(f"_{name}") for name in integers})
-        .select(*lines.columns, *RAW_ROSTER.names, fault.alias("fault"))
+        .withColumn("_texts", F.transform(fields, unquote))
+        .withColumns(values)
+        .withColumn("fault", fault)
+        .drop("_fields", "_texts")
     )
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Number the rows from ``read_lines``. Store or cache the result before ``drop_headers``."""
+    """Number the rows from ``read_lines``. Store or cache the result, so the numbers stay fixed."""
     return lines.withColumn("_place", F.monotonically_increasing_id())
 
 
-def drop_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file, whatever it says."""
-    headers = (
-        lines.where("_first_split_of IS NOT NULL")
-        .groupBy("_first_split_of")
-        .agg(F.min("_place").alias("_place"))
-    )
-    return lines.join(headers, "_place", "anti").drop("_place", "_first_split_of")
+def find_headers(numbered: DataFrame) -> DataFrame:
+    """The number of each file's first line, whatever that line says."""
+    first_splits = numbered.where("_first_split_of IS NOT NULL").groupBy("_first_split_of")
+    return first_splits.agg(F.min("_place").alias("_place")).select("_place")
+
+
+def drop_headers(numbered: DataFrame, headers: DataFrame) -> DataFrame:
+    """Leave out the headers. If their size is known to be small, the lines aren't shuffled."""
+    return numbered.join(headers, "_place", "anti").drop("_place", "_first_split_of")
 
 
 def flag_repeated_keys(records: DataFrame) -> DataFrame:
@@ -89,9 +100,10 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, folder: str, line_ending: str | None = None):
         lines = in_reading_order(read_lines(spark.read, folder, line_ending))
-        parsed = materialize(parse_records(lines))
+        with preferring(spark, PARSING_COSTS):
+            parsed = materialize(parse_records(lines))
         self.files = parsed.select("file_name").distinct()
-        self.records = flag_repeated_keys(drop_headers(parsed))
+        self.records = flag_repeated_keys(drop_headers(parsed, materialize(find_headers(parsed))))
 
 
 def faulty_lines(roster_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,19 @@ def materialize_parts(rows: DataFrame, column: str, values: Iterable[str]) -> di
     return {value: read(f"{path}/{column}={value}") for value in values}
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute and cache the rows for the length of a block; the planner then knows their size.
+
+    For micro-batches, which must leave no files behind. Lost partitions are computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -14,7 +14,7 @@ from rosterworks.functions.labels import has_manager
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.operators.features import coerce_dates
 from rosterworks.sources.versioned import KeyedTable, VersionedTable
-from rosterworks.streaming.job import StreamJob, each_batch
+from rosterworks.streaming.job import StreamJob, each_batch, each_stateful_batch
 
 LOGGED_COLUMNS = (
     "department",
@@ -115,7 +115,7 @@ class FeedActivity(StreamJob):
                 F.max("delay").cast("long").alias("max_delay_seconds"),
             )
         )
-        return each_batch(days, self._days.replace).outputMode("complete")
+        return each_stateful_batch(days, self._days.replace).outputMode("complete")
 
 
 class TeamExitAlerts(StreamJob):
@@ -152,4 +152,4 @@ class TeamExitAlerts(StreamJob):
             .agg(F.count("*").alias("exits"))
             .where(F.col("exits") >= self._min_exits)
         )
-        return each_batch(alerts, self._alerts.merge).outputMode("update")
+        return each_stateful_batch(alerts, self._alerts.merge).outputMode("update")

@@ -1,17 +1,21 @@
 """Roster CSV files, cleaned as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.sources.deliveries import (
+    PARSING_COSTS,
     QUARANTINE_COLUMNS,
     drop_headers,
+    find_headers,
     in_reading_order,
     parse_records,
     read_lines,
 )
 from rosterworks.sources.inputs import MAX_BYTES_PER_BATCH, file_stream
+from rosterworks.sources.scratch import cached
 from rosterworks.sources.versioned import VersionedTable
 from rosterworks.streaming.job import StreamJob, each_batch
 
@@ -42,6 +46,8 @@ class CsvIngest(StreamJob):
     Every file is taken exactly once. Keys are not compared between records.
     """
 
+    preferred_settings = PARSING_COSTS
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._records = VersionedTable(spark, f"{location}/records")
@@ -57,11 +63,14 @@ class CsvIngest(StreamJob):
         return each_batch(stream, self._ingest)
 
     def _ingest(self, lines: DataFrame, label: str) -> None:
-        parsed = parse_records(in_reading_order(lines)).persist()
-        try:
-            records = drop_headers(parsed)
+        numbered = in_reading_order(lines)
+        cleaned = (
+            clean_records(parse_records(numbered))
+            .select(*dict.fromkeys([*numbered.columns, *INGESTED_COLUMNS]), "fault")
+            .withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
+        )
+        with cached(cleaned) as parsed, cached(find_headers(parsed)) as headers:
+            records = drop_headers(parsed, headers)
             sound, faulty = records.where("fault IS NULL"), records.where("fault IS NOT NULL")
-            self._records.append(clean_records(sound).select(*INGESTED_COLUMNS), label)
+            self._records.append(sound.select(*INGESTED_COLUMNS), label)
             self._quarantine.append(faulty.select(*QUARANTINE_COLUMNS), label)
-        finally:
-            parsed.unpersist()

@@ -1,14 +1,21 @@
 """What all streaming jobs share: one folder for checkpoint and output, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from rosterworks.session import preferring
+from rosterworks.sources.scratch import cached
+
+# State goes to RocksDB, so that it is limited by the executors' disks and not by their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -18,6 +25,8 @@ class StreamJob(ABC):
     micro-batches by the checkpoint's numbers.
     """
 
+    preferred_settings: Mapping[str, str] = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -40,7 +49,7 @@ class StreamJob(ABC):
         return self.read()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _state_on_disk(self.spark):
+        with preferring(self.spark, self.preferred_settings):
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
 
@@ -49,14 +58,16 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> Da
     return stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB, off the executors' heaps, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def each_stateful_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """``each_batch`` for a stream with state, which only advances if every batch is computed.
+
+    That includes a replayed batch that the table already has and so won't read.
+    """
+
+    def compute_and_apply(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            apply(batch, label)
+
+    return each_batch(stream, compute_and_apply)
