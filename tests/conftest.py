@@ -37,3 +37,13 @@ def data_root() -> Path:
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     return write_data_dir(folder, awkward.roster(), awkward.updates(), awkward.lines())
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
