@@ -137,12 +137,13 @@ def _headcount_steps(raw: DataFrame, updates: DataFrame) -> DataFrame:
             "if(earlier IS NULL, first_department, earlier.department) AS origin",
             "edit.department AS destination",
         )
-        .selectExpr("view", "month_no", "stack(2, origin, -1, destination, 1) AS (department, step)")
     )
+    both_ends = "stack(2, origin, -1, destination, 1) AS (department, step)"
+    steps = moves.selectExpr("view", "month_no", both_ends)
     opening = roster.selectExpr(
         "explode(array('actual', 'known')) AS view",
         f"{_BEFORE_ANY_MONTH} AS month_no",
         "first_department AS department",
         "1 AS step",
     )
-    return opening.unionByName(moves).where("department IS NOT NULL")
+    return opening.unionByName(steps).where("department IS NOT NULL")

@@ -38,7 +38,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV deliveries, build the warehouse and publish both export layers."""
-    _show(run_refresh(spark, options.input, options.output, options.as_of, database=options.database))
+    manifest = run_refresh(
+        spark, options.input, options.output, options.as_of, database=options.database
+    )
+    _show(manifest)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,7 +87,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = {item.name: getattr(options, item.name) for item in _parameters(options.query)}
     result = options.query(spark, options.data, **parameters)
     if options.csv:
-        write_csv(result, options.csv, replace=False)
+        write_csv(result, options.csv)
     elif options.parquet:
         result.write.parquet(options.parquet)
     else:

@@ -1,4 +1,4 @@
-"""A forecast of each department's monthly exits, from its headcount, hiring and ordinary turnover."""
+"""A forecast of each department's monthly exits from its headcount, hiring and usual turnover."""
 
 from datetime import date
 

@@ -33,7 +33,8 @@ def fit_within_groups(rows: DataFrame, group: str, terms: Sequence[str], target:
         F.count("*").alias("n"),
         *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs],
     )
-    count, *sums = per_group.selectExpr("sum(n)", *[f"sum(n * c_{i}_{j})" for i, j in pairs]).first()
+    pooled = per_group.selectExpr("sum(n)", *[f"sum(n * c_{i}_{j})" for i, j in pairs])
+    count, *sums = pooled.first()
     scatter = np.zeros((len(names), len(names)))
     for (i, j), total in zip(pairs, sums):
         scatter[i, j] = scatter[j, i] = total or 0.0

@@ -86,7 +86,8 @@ class RiskModel:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add ``risk``. A team or label that the model hasn't seen counts as average."""
-        rows = _with_log_odds(self._regression, lookup(inputs, self._team_effects, ["manager_name"]))
+        with_teams = lookup(inputs, self._team_effects, ["manager_name"])
+        rows = _with_log_odds(self._regression, with_teams)
         risk = _probability(F.col("log_odds") + F.zeroifnull("effect"))
         return rows.select("empid", "held_out", "attrition_flag", risk.alias("risk"))
 

@@ -28,8 +28,9 @@ def segment_employees(employees: DataFrame, segments: int = 5) -> DataFrame:
         return staff.withColumn("segment", F.lit(1))
 
     features = _standardized(staff).alias("features")
+    partitions = max(_MIN_PARTITIONS, count // _PROFILES_PER_PARTITION)
     points = (
-        profiles.repartition(max(_MIN_PARTITIONS, count // _PROFILES_PER_PARTITION), *SEGMENT_FEATURES)
+        profiles.repartition(partitions, *SEGMENT_FEATURES)
         .sortWithinPartitions(*SEGMENT_FEATURES)
         .select(features, "weight")
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rosterworks.operators.constraints import union_all
 from rosterworks.scaling.joins import lookup
-from rosterworks.schema import RAW_ROSTER
+from rosterworks.schema import QUARANTINE, RAW_ROSTER
 from rosterworks.session import run_together
-from rosterworks.sources.deliveries import FAULTS, QUARANTINE_COLUMNS, Deliveries
+from rosterworks.sources.deliveries import FAULTS, Deliveries
 from rosterworks.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_employees"
@@ -44,7 +44,7 @@ def load_sound_records(deliveries: Deliveries, landing: Warehouse) -> dict[str,
     records = deliveries.records
     tables = {
         RAW_TABLE: _raw_rows(records.where("fault IS NULL")),
-        QUARANTINE_TABLE: records.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS),
+        QUARANTINE_TABLE: records.where("fault IS NOT NULL").select(*QUARANTINE.names),
     }
     writes = [partial(landing.replace, name, rows) for name, rows in tables.items()]
     return dict(zip(tables, run_together(landing.spark, writes)))

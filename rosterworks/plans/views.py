@@ -52,7 +52,8 @@ VIEWS = {
 
 def store_star(star: Star, mart: Warehouse) -> None:
     """Replace the reporting fact and the published dimensions that the views read."""
-    run_together(mart.spark, [partial(mart.replace, item.name, item.rows(star)) for item in _TABLES])
+    writes = [partial(mart.replace, item.name, item.rows(star)) for item in _TABLES]
+    run_together(mart.spark, writes)
 
 
 def create_views(mart: Warehouse) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterworks.functions.ratios import decimal_mean, percent, percent_or_zero, sum_or_zero
 from rosterworks.operators.features import tenure_bucket
 from rosterworks.scaling.groups import count_with_share, stack
-from rosterworks.schema import UNKNOWN
+from rosterworks.schema import NO_MANAGER, UNKNOWN
 
 MIX_ATTRIBUTES = {
     "race": "racedesc",
@@ -71,6 +71,11 @@ def manager_drill_through(reported: DataFrame, manager: str) -> DataFrame:
     return team.agg(F.lit(manager).alias("manager_name"), *_team_measures())
 
 
+def possible_team(raw: DataFrame, manager: str) -> DataFrame:
+    """The raw records that could be in a manager's team, by a test that reaches the scan."""
+    return raw if manager == NO_MANAGER else raw.where(F.col("managername").contains(manager))
+
+
 def dashboard_cube(reported: DataFrame, breakdowns: Sequence[str] = CUBE_BREAKDOWNS) -> DataFrame:
     """The team measures for every combination of the breakdowns, with exact distinct counts.
 

@@ -1,5 +1,6 @@
 """Fast estimates from fixed-size summaries, and a repeatable sample for manual checks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterworks.scaling.joins import join_null_safe, lookup
 from rosterworks.schema import NUMBER
+from rosterworks.session import shuffle_partitions
 from rosterworks.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
@@ -75,9 +77,11 @@ def stratified_sample(
     Anyone can repeat the draw. A histogram of the hashes' first digits shows which ranges the
     sample reaches into, so only their rows are ranked, each range on its own.
     """
+    # Enough digits that even a single stratum's sample spans several ranges per task.
+    digits = math.ceil(math.log(4 * one_in * shuffle_partitions(employees.sparkSession), 16))
     hashed = materialize(
         employees.select("empid", *strata, F.md5(F.concat(F.lit(salt), "empid")).alias("ticket"))
-    ).withColumn("range", F.substring("ticket", 1, 4))
+    ).withColumn("range", F.substring("ticket", 1, digits))
     stratum = Window.partitionBy(*strata)
     ranges = (
         hashed.groupBy(*strata, "range")

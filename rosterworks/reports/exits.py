@@ -100,6 +100,7 @@ def manager_attrition_outliers(
         cells, ["department"], ["manager_name"], F.sum, all_staff="staff", all_leavers="leavers"
     )
     rate = F.col("all_leavers") / F.col("all_staff")
+    # Rows without a team get a null size; filtering them out here would cost a second scan.
     teams = cells.groupBy("manager_name").agg(
         F.sum(F.when(has_manager(), F.col("staff"))).alias("team_size"),
         F.sum("leavers").alias("leavers"),
@@ -114,7 +115,9 @@ def manager_attrition_outliers(
     )
 
 
-def attrition_drivers(employees: DataFrame, factors: Sequence[str] = ATTRITION_FACTORS) -> DataFrame:
+def attrition_drivers(
+    employees: DataFrame, factors: Sequence[str] = ATTRITION_FACTORS
+) -> DataFrame:
     """Pearson's chi-square and Cramér's V between each factor and leaving."""
     cases = {name: {"level": F.col(name).cast("string")} for name in factors}
     levels = (

@@ -63,7 +63,7 @@ def month_end_snapshots(spells: DataFrame, as_of: date) -> DataFrame:
 
 
 def movements(spells: DataFrame, *keep: str) -> DataFrame:
-    """Each spell's hire, and its exit if it has one, as rows of ``day``, ``hires`` and ``exits``."""
+    """Each spell's hire and any exit, as rows of ``day``, ``hires`` and ``exits``."""
     both = "stack(2, date_of_hire, 1, 0, exit_date, 0, 1) AS (day, hires, exits)"
     return spells.selectExpr(*keep, both).where("day IS NOT NULL")
 

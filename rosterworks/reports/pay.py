@@ -48,7 +48,8 @@ def pay_equity_by_position(reported: DataFrame) -> DataFrame:
     group = ["position", "attribute", "label"]
     cases = {name: {"label": F.col(column)} for name, column in EQUITY_ATTRIBUTES.items()}
     cases["everyone"] = {"label": F.lit("")}
-    pay = reported.where(is_named("position")).select("position", stack("attribute", cases), "salary")
+    placed = reported.where(is_named("position"))
+    pay = placed.select("position", stack("attribute", cases), "salary")
     medians = materialize(
         rank_values(pay, group, "salary")
         .groupBy(*group)

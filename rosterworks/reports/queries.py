@@ -66,7 +66,9 @@ def manager_drill_through(
     spark: SparkSession, data_dir: str, manager: str = DEFAULT_MANAGER
 ) -> DataFrame:
     """The scorecard of one chosen manager's team."""
-    return dashboard.manager_drill_through(_reported(spark, data_dir), manager)
+    raw = dashboard.possible_team(read_roster(spark, data_dir), manager)
+    reported = keep_complete_rows(prepare_employees(raw, ROSTER_DATE))
+    return dashboard.manager_drill_through(reported, manager)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,8 @@ def early_exits_by_source(spells: DataFrame, as_of: date, days: int = EARLY_EXIT
         .groupBy(F.year("date_of_hire").alias("hire_year"), "recruitment_source")
         .agg(F.count("*").alias("hires"), F.count_if(_left_within(days)).alias("early_exits"))
     )
-    with_year = with_group_values(
-        counts, ["hire_year"], ["recruitment_source"], F.sum, all_hires="hires", all_exits="early_exits"
-    )
+    totals = {"all_hires": "hires", "all_exits": "early_exits"}
+    with_year = with_group_values(counts, ["hire_year"], ["recruitment_source"], F.sum, **totals)
     rate = percent("early_exits", "hires")
     return with_year.select(
         *counts.columns,

@@ -40,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
         raise ValueError(f"a lookup can't be a {how} join")
     for name, other in keys.items():
         if rows.schema[name].dataType.simpleString() != table.schema[other].dataType.simpleString():
-            raise TypeError(f"the keys {name} and {other} differ in type, and so would their hashes")
+            raise TypeError(f"{name} and {other} differ in type, and so would their hashes")
 
     pieces = {} if _within_broadcast_limit(table) else _pieces_of_hot_keys(rows, keys)
     if not pieces:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterworks.scaling.joins import hash_is_in, join_null_safe, key_hash
-from rosterworks.session import shuffle_partitions
+from rosterworks.session import tasks_for
 
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
@@ -31,24 +31,26 @@ _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 class Slices:
-    """Cuts that divide rows like the given ones into about ``count`` even, ordered slices.
+    """Cuts that divide rows like the given ones into even, ordered slices, ``per_task`` per task.
 
     Only groups that fill at least a whole slice are cut; smaller ones stay in one piece.
     """
 
     def __init__(
-        self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str], count: int
+        self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str], per_task: int = 1
     ):
         keys = like.select(*group_by, *order_by)
-        wanted = min(count, MAX_SLICES) * SAMPLES_PER_SLICE
+        size = keys.count()
+        count = min(MAX_SLICES, per_task * tasks_for(like.sparkSession, size))
+        wanted = count * SAMPLES_PER_SLICE
         sample = (
-            keys.sample(wanted / max(keys.count(), wanted), seed=0)
+            keys.sample(wanted / max(size, wanted), seed=0)
             .orderBy(*keys.columns)
             .limit(2 * wanted)
             .select(F.to_json(F.struct("*")).alias("key"), key_hash(group_by).alias("group"))
             .collect()
         )
-        marks = sample[:: len(sample) // min(count, MAX_SLICES) + 1]
+        marks = sample[:: len(sample) // count + 1]
         self._cuts = [mark for before, mark in pairwise(marks) if mark.group == before.group]
         self._group_by = group_by
         self._key_type = keys.schema
@@ -58,7 +60,8 @@ class Slices:
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: the number of cuts at or before its key, by binary search."""
-        cuts = _constant(f"[{','.join(cut.key for cut in self._cuts)}]", T.ArrayType(self._key_type))
+        listed = ",".join(cut.key for cut in self._cuts)
+        cuts = _constant(f"[{listed}]", T.ArrayType(self._key_type))
         key, found = F.struct(*self._key_type.names), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
         for bit in reversed(range(len(self._cuts).bit_length())):
@@ -76,11 +79,11 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, in ascending order, with a single shuffle.
 
-    ``restart_for`` names a text column with just a few values, never null, each numbered on its own.
+    ``restart_for`` names a text column with a few values, never null, that are numbered apart.
     """
     key = [restart_for, *order_by] if restart_for else list(order_by)
     section = F.col(restart_for) if restart_for else F.lit("")
-    slices = Slices(rows, [], key, shuffle_partitions(rows.sparkSession))
+    slices = Slices(rows, [], key)
     sliced = slices.assign(rows, _SLICE)
 
     slice_sizes, section_sizes = [0] * len(slices), Counter()
@@ -136,12 +139,9 @@ class SlicedWindow:
     If no group is large, it is a plain window.
     """
 
-    # Several slices per shuffle partition even out the hashing of slices to tasks.
-    _SLICES_PER_PARTITION = 4
-
     def __init__(self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str]):
-        count = self._SLICES_PER_PARTITION * shuffle_partitions(like.sparkSession)
-        self._slices = Slices(like, group_by, order_by, count)
+        # A window hashes slices to tasks, which evens out only if each task gets several.
+        self._slices = Slices(like, group_by, order_by, per_task=4)
         self._group_by = list(group_by)
         self._order_by = list(order_by)
 

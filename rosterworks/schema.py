@@ -17,17 +17,19 @@ FEED_END_DATE = date(2025, 7, 1)
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+FLAG = T.BooleanType()
 DATE = T.DateType()
 INSTANT = T.TimestampNTZType()
 NUMBER = T.DecimalType(20, 6)
 
 
-def _schema(**columns: T.DataType) -> T.StructType:
+def declare(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
 # The 36 fields of a roster record, in the order that CSV deliveries have them.
-RAW_ROSTER = _schema(
+RAW_ROSTER = declare(
     employee_name=TEXT,
     empid=TEXT,
     marriedid=INT,
@@ -67,13 +69,15 @@ RAW_ROSTER = _schema(
 )
 
 ROSTER_UPDATES = T.StructType(
-    _schema(update_id=LONG, change_type=TEXT, changed_at=INSTANT, sent_at=INSTANT).fields
+    declare(update_id=LONG, change_type=TEXT, changed_at=INSTANT, sent_at=INSTANT).fields
     + RAW_ROSTER.fields
 )
 
-ROSTER_LINES = _schema(line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
+ROSTER_LINES = declare(line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
 
-EMPLOYEE_FACT = _schema(
+QUARANTINE = declare(file_name=TEXT, line_text=TEXT, fault=TEXT)
+
+EMPLOYEE_FACT = declare(
     surrogate_id=LONG,
     employee_name=TEXT,
     employee_id=TEXT,
@@ -94,7 +98,7 @@ EMPLOYEE_FACT = _schema(
     days_late_last_30=INT,
     absences=INT,
     performance_category=TEXT,
-    attrition_flag=T.BooleanType(),
+    attrition_flag=FLAG,
     tenure_days=INT,
     tenure_years=T.DoubleType(),
     age_at_hire=INT,
@@ -147,7 +151,7 @@ class Dimension:
 
     @property
     def table_schema(self) -> T.StructType:
-        return _schema(**{self.key_column: TEXT, self.stored_label: TEXT})
+        return declare(**{self.key_column: TEXT, self.stored_label: TEXT})
 
 
 DEPARTMENT = Dimension(

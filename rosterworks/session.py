@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_ROWS_PER_TASK = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a shuffle that adaptive execution can't coalesce: all cores, but no tiny tasks."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 

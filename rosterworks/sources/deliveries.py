@@ -19,8 +19,6 @@ from rosterworks.sources.scratch import materialize
 FAULTS = ("bad_shape", "bad_integer", "missing_key", "repeated_key")
 BAD_SHAPE, BAD_INTEGER, MISSING_KEY, REPEATED_KEY = FAULTS
 
-QUARANTINE_COLUMNS = ("file_name", "line_text", "fault")
-
 # Spark rates opening a file like reading 4 MB. Parsing makes these bytes far dearer than usual, so
 # at that rate small deliveries would get most of the tasks and the large ones would share a few.
 PARSING_COSTS = {"spark.sql.files.openCostInBytes": "128k"}

@@ -20,7 +20,7 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> "Warehouse":
-        """The warehouse at the location, or without one a new one that ends with the application."""
+        """The warehouse at the location; without one, a new warehouse in a scratch folder."""
         return cls(spark, location or scratch_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:

@@ -7,23 +7,37 @@ them. The jobs that must recognise repeats therefore keep one small key per edit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rosterworks.changes.edits import EmployeeTable, is_delete, is_late
 from rosterworks.changes.stores import MonthlyAttritionStore
 from rosterworks.functions.labels import has_manager
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.operators.features import coerce_dates
+from rosterworks.schema import DATE, FLAG, INSTANT, LONG, NUMBER, TEXT, declare
 from rosterworks.sources.versioned import KeyedTable, VersionedTable
 from rosterworks.streaming.job import StreamJob, each_batch, each_stateful_batch
 
-LOGGED_COLUMNS = (
-    "department",
-    "manager_name",
-    "salary",
-    "date_of_termination",
-    "performance_category",
-    "attrition_flag",
+LOGGED_EDIT = declare(
+    update_id=LONG, empid=TEXT, change_type=TEXT, changed_at=INSTANT, is_late=FLAG
+)
+LOGGED_VALUES = declare(
+    department=TEXT,
+    manager_name=TEXT,
+    salary=NUMBER,
+    date_of_termination=DATE,
+    performance_category=TEXT,
+    attrition_flag=FLAG,
+)
+DAILY_ACTIVITY = declare(
+    change_date=DATE,
+    deliveries=LONG,
+    updates=LONG,
+    deletes=LONG,
+    late_updates=LONG,
+    max_delay_seconds=LONG,
 )
+ALERTS = declare(manager_name=TEXT, window_start=DATE, exits=LONG)
 CURRENT_COLUMNS = (
     "department",
     "position",
@@ -38,7 +52,8 @@ class EditLog(StreamJob):
     """A cleaned log that holds each edit exactly once. A delete has no cleaned values."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/log")
+        schema = StructType([*LOGGED_EDIT, *LOGGED_VALUES])
+        return self.spark.read.schema(schema).parquet(f"{self.location}/log")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         entries = clean_records(stream).select(
@@ -47,7 +62,7 @@ class EditLog(StreamJob):
             "change_type",
             "changed_at",
             is_late().alias("is_late"),
-            *[F.when(~is_delete(), F.col(name)).alias(name) for name in LOGGED_COLUMNS],
+            *[F.when(~is_delete(), F.col(name)).alias(name) for name in LOGGED_VALUES.names],
         )
         writer = entries.dropDuplicates(["update_id"]).writeStream
         return writer.format("parquet").option("path", f"{self.location}/log")
@@ -88,7 +103,7 @@ class FeedActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._days = VersionedTable(spark, f"{location}/days")
+        self._days = VersionedTable(spark, f"{location}/days", DAILY_ACTIVITY)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -132,7 +147,7 @@ class TeamExitAlerts(StreamJob):
         self._min_exits = min_exits
         # A count only rises, so it can serve as the alert's version.
         key = ["manager_name", "window_start"]
-        self._alerts = KeyedTable(spark, f"{location}/alerts", key, version=["exits"])
+        self._alerts = KeyedTable(spark, f"{location}/alerts", key, ["exits"], schema=ALERTS)
         self._leavers = VersionedTable(spark, f"{location}/known_leavers")
         self._leavers.replace(clean_records(raw).where("attrition_flag").select("empid"), "initial")
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterworks.operators.cleaning import clean_records
+from rosterworks.schema import DATE, FLAG, NUMBER, QUARANTINE, TEXT, declare
 from rosterworks.sources.deliveries import (
     PARSING_COSTS,
-    QUARANTINE_COLUMNS,
     drop_headers,
     find_headers,
     in_reading_order,
@@ -19,14 +19,14 @@ from rosterworks.sources.scratch import cached
 from rosterworks.sources.versioned import VersionedTable
 from rosterworks.streaming.job import StreamJob, each_batch
 
-INGESTED_COLUMNS = (
-    "file_name",
-    "empid",
-    "department",
-    "manager_name",
-    "salary",
-    "date_of_hire",
-    "attrition_flag",
+INGESTED = declare(
+    file_name=TEXT,
+    empid=TEXT,
+    department=TEXT,
+    manager_name=TEXT,
+    salary=NUMBER,
+    date_of_hire=DATE,
+    attrition_flag=FLAG,
 )
 
 
@@ -50,8 +50,8 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._records = VersionedTable(spark, f"{location}/records")
-        self._quarantine = VersionedTable(spark, f"{location}/quarantine")
+        self._records = VersionedTable(spark, f"{location}/records", INGESTED)
+        self._quarantine = VersionedTable(spark, f"{location}/quarantine", QUARANTINE)
 
     def read(self) -> DataFrame:
         return self._records.read()
@@ -66,11 +66,11 @@ class CsvIngest(StreamJob):
         numbered = in_reading_order(lines)
         cleaned = (
             clean_records(parse_records(numbered))
-            .select(*dict.fromkeys([*numbered.columns, *INGESTED_COLUMNS]), "fault")
+            .select(*dict.fromkeys([*numbered.columns, *INGESTED.names]), "fault")
             .withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
         )
         with cached(cleaned) as parsed, cached(find_headers(parsed)) as headers:
             records = drop_headers(parsed, headers)
             sound, faulty = records.where("fault IS NULL"), records.where("fault IS NOT NULL")
-            self._records.append(sound.select(*INGESTED_COLUMNS), label)
-            self._quarantine.append(faulty.select(*QUARANTINE_COLUMNS), label)
+            self._records.append(sound.select(*INGESTED.names), label)
+            self._quarantine.append(faulty.select(*QUARANTINE.names), label)

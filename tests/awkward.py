@@ -24,6 +24,7 @@ ODD_NUMBERS = [
     *["0", "-40000", "0.0000005", "-0.0000005", "9999.999999", "10000", "1000000", "1000000.01"],
     *["12345678901.123456", "100000000000000", "9" * 60, "0" * 50 + "7", "１２３"],
 ]
+ODD_INTEGERS = ["", " ", "1.0", "1e2", "+7", " -7 ", "\t7", 2**31 - 1, 2**31, "٧", "0" * 30]
 ODD_COUNTS = [None, -3, 0, 30, 31, 400]
 ODD_TEXT = ['say "no", twice', "back\\slash\\", "two\nlines", "# 1", "𝒵 last", "￮ wide", "."]
 
@@ -45,7 +46,7 @@ def roster(size: int = 900) -> list[dict]:
 
 
 def updates(size: int = 900, roster_size: int = 900) -> list[dict]:
-    """Edits out of order, with a gap of one month, shared instants and a record that has a third."""
+    """Edits out of order, with a month's gap, shared instants and a third for one record."""
     rng = random.Random(2)
     ids = [*map(str, range(roster_size - 150, roster_size + 60)), " 7", "7  ", ""]
     delays = [0, -0.5, -90, 61.5, 168 * 3600, 168 * 3600 + 0.000001, 40 * 86400]
@@ -73,12 +74,11 @@ def lines() -> list[tuple]:
         made = (_random_record(rng, f"{prefix}{number}", count) for number in range(count))
         return [csv_line(row).replace("\n", " ") for row in made]
 
-    integers = ["", " ", "1.0", "1e2", "+7", " -7 ", "\t7", "2147483647", "2147483648", "٧", "0" * 30]
     plain = csv_line(record("p")).replace('"', "")
     damaged = [
-        *["", " ", HEADER, plain + ",", plain[:-1], plain.replace("Fitter", 'Fit"ter'), '"' + plain],
-        *[plain.replace("Fitter", '"Fitter" '), plain.replace(",p,", ",,"), plain],
-        *[csv_line(record(f"i{n}", absences=text)) for n, text in enumerate(integers)],
+        *["", " ", HEADER, plain, plain + ",", plain[:-1], '"' + plain, plain.replace(",p,", ",,")],
+        *[plain.replace("Fitter", text) for text in ('Fit"ter', '"Fitter" ')],
+        *[csv_line(record(f"i{n}", absences=text)) for n, text in enumerate(ODD_INTEGERS)],
         *[csv_line(record("")), csv_line(record("b1", termd="x")), csv_line(record("shared"))],
         *[csv_line(record("copy"))] * 90,
     ]
@@ -115,7 +115,7 @@ def _random_record(rng: random.Random, empid: str, size: int) -> dict:
         positionid=rng.choice([1, -1]),
         salary=mostly("42000" if in_pool else str(rng.randrange(30_000, 90_000)), ODD_NUMBERS),
         termd=mostly(int(has_left), [None, 2, 1]),
-        position=mostly(rng.choice(["Fitter", "Clerk", "Chemist"]), [*BLANKS, *ODD_TEXT, "FIT TER"]),
+        position=mostly(rng.choice(["Fitter", "Clerk", "Chef"]), [*BLANKS, *ODD_TEXT, "FIT TER"]),
         zip=mostly(str(rng.randrange(4)), BLANKS),
         dob=mostly(_day(rng, 1980, 30), ODD_DATES),
         racedesc=mostly(rng.choice(["Avrenic", "Ólvenic"]), [*BLANKS, "ólvenic", "Avrenic."]),
@@ -127,7 +127,7 @@ def _random_record(rng: random.Random, empid: str, size: int) -> dict:
         managername=mostly("Ysmerel Quorvandt" if in_pool else f"Boss {rng.randrange(25)}", BLANKS),
         managerid=mostly("1" if in_pool else str(rng.randrange(size)), [*BLANKS, "2", "5", "6"]),
         recruitmentsource=mostly(rng.choice(["Fair", "Tip"]), BLANKS),
-        performancescore=mostly(rng.choice(["Meets", "EXCELLENT", "poor"]), [*BLANKS, " Unsatisf "]),
+        performancescore=mostly(rng.choice(["Meets", "EXCELS", "poor"]), [*BLANKS, " Unsatisf "]),
         engagementsurvey=mostly(f"{rng.uniform(1, 5):.2f}", ODD_NUMBERS),
         empsatisfaction=mostly(str(rng.randint(1, 5)), ODD_NUMBERS),
         specialprojectscount=mostly(rng.randrange(5), ODD_COUNTS),

@@ -15,7 +15,11 @@ from pyspark.sql.types import StructType
 from rosterworks.operators.features import prepare_employees
 from rosterworks.schema import RAW_ROSTER, ROSTER_DATE, ROSTER_LINES, ROSTER_UPDATES
 
-TABLES = {"raw_employees": RAW_ROSTER, "roster_updates": ROSTER_UPDATES, "roster_lines": ROSTER_LINES}
+TABLES = {
+    "raw_employees": RAW_ROSTER,
+    "roster_updates": ROSTER_UPDATES,
+    "roster_lines": ROSTER_LINES,
+}
 HEADER = ",".join(RAW_ROSTER.names)
 
 # No table counts as small, so joins take their salted paths; and the clocks change in spring.

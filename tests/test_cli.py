@@ -14,8 +14,8 @@ def read_dataset(folder) -> list[dict]:
 
 
 def test_stages_run_one_after_another(spark, tmp_path):
-    hires = ["3/1/2021", "1/1/2019", "2/1/2020"]
-    write_delivery(tmp_path / "in" / "a.csv", *[csv_line(record(day, dateofhire=day)) for day in hires])
+    hires = [record(day, dateofhire=day) for day in ("3/1/2021", "1/1/2019", "2/1/2020")]
+    write_delivery(tmp_path / "in" / "a.csv", *map(csv_line, hires))
     output = ["--output", str(tmp_path / "out")]
     assert main(["publish", *output], spark) == 1
     assert main(["load", "--input", str(tmp_path / "in"), *output], spark) == 0

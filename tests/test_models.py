@@ -12,7 +12,7 @@ from rosterworks.crosscheck import Statements
 from rosterworks.models import forecast, hazard, pay, queries, risk, segments, themes
 from rosterworks.operators.features import employment_spells
 from rosterworks.schema import ROSTER_DATE
-from tests.support import employees, frame, record, rows_of, run_sql, write_data_dir
+from tests.support import employees, record, rows_of, run_sql, write_data_dir
 
 
 def table(statement: str, data_dir: str) -> pd.DataFrame:
@@ -67,7 +67,10 @@ def test_pay_gap_equals_least_squares_with_a_column_per_position(spark, any_data
 
 @pytest.mark.parametrize(
     "confounded",
-    [lambda n: {"position": "AB"[n % 2]}, lambda n: {"performancescore": ["poor", "excel"][n % 5 > 1]}],
+    [
+        lambda n: {"position": "AB"[n % 2]},
+        lambda n: {"performancescore": ["poor", "excel"][n % 5 > 1]},
+    ],
     ids=["gender follows position", "nobody is rated medium"],
 )
 def test_pay_gap_is_null_if_the_terms_cannot_be_told_apart(spark, confounded):
@@ -95,9 +98,9 @@ def test_imputed_salaries_are_close_on_held_out_rows(spark, sample_dir):
 def test_imputation_ignores_held_out_pay_and_falls_back_on_the_department(spark):
     def person(n: int) -> dict:
         department, salary = [("Lab", "90000"), ("Assembly", "30000")][n % 2]
-        if is_held_out(str(n)):
-            return record(n, department=department, position="New", salary="999999", dateofhire=None)
-        return record(n, department=department, position=department, salary=salary)
+        seen = record(n, department=department, position=department, salary=salary)
+        unseen = {"position": "New", "salary": "999999", "dateofhire": None}
+        return seen | unseen if is_held_out(str(n)) else seen
 
     for row in pay.impute_salaries(employees(spark, map(person, range(200)))).collect():
         assert row.estimated_salary == pytest.approx([90_000, 30_000][int(row.empid) % 2], rel=0.01)
@@ -156,11 +159,9 @@ def test_hazard_model_reaches_the_maximum(spark, any_data_dir):
 
 @pytest.mark.parametrize("junk", [99_999, -(2**31)])
 def test_hazard_model_copes_with_a_junk_count(spark, tmp_path, junk):
-    records = [
-        record(n, absences=n % 10 + n // 10, dateoftermination=f"1/{28 - n // 2}/2021" if n % 3 else None)
-        for n in range(50)
-    ]
-    last_to_leave = record("junk", absences=junk, dateofhire="1/1/1990", dateoftermination="1/1/2024")
+    exits = [f"1/{28 - n // 2}/2021" if n % 3 else None for n in range(50)]
+    records = [record(n, absences=n % 10 + n // 10, dateoftermination=exits[n]) for n in range(50)]
+    last_to_leave = record("x", absences=junk, dateofhire="1/1/1990", dateoftermination="1/1/2024")
     data_dir = write_data_dir(tmp_path, [*records, last_to_leave])
     result = queries.exit_hazard_model(spark, data_dir)
     assert_maximizes_cox_likelihood(result, table("spells", data_dir))
@@ -218,9 +219,9 @@ REASONS = {
 
 
 def test_reasons_fall_under_the_expected_themes(spark):
-    rows = [(reason, str(number), "Lab", True) for number, reason in enumerate(REASONS)]
-    schema = "termination_reason string, manager_name string, department string, attrition_flag boolean"
-    counts = themes.exit_reason_themes(frame(spark, [*rows, ("Health", "0", "Lab", False)], schema))
+    rows = [record(n, managername=str(n), termreason=why, termd=1) for n, why in enumerate(REASONS)]
+    stayer = record("stayer", managername="0", termreason="Health")
+    counts = themes.exit_reason_themes(employees(spark, [*rows, stayer]))
     teams = rows_of(counts.where("breakdown = 'manager'"), "member", "theme")
     assert teams == sorted((str(number), theme) for number, theme in enumerate(REASONS.values()))
 
@@ -237,7 +238,8 @@ def test_themes_cover_nearly_every_leaver_once(spark, sample_dir):
 def test_models_run_on_next_to_no_rows(spark, tmp_path, size):
     blank = {**dict.fromkeys(record(0)), "empid": "1"}
     data_dir = write_data_dir(tmp_path, [blank] * size)
-    for model in (queries.attrition_risk_model, queries.salary_imputation, queries.employee_segments):
+    scorers = (queries.attrition_risk_model, queries.salary_imputation, queries.employee_segments)
+    for model in scorers:
         rows = model(spark, data_dir).collect()
         assert len(rows) == size and all(math.isfinite(row[-1]) for row in rows)
     assert rows_of(queries.exit_hazard_model(spark, data_dir), "hazard_ratio") == [(1.0,)] * 5

@@ -15,10 +15,13 @@ from tests.support import employees, frame, record, rows_of
 
 # Raw values that differ from an ordinary record, and some of the values that must come out.
 CASES = [
-    ({"managername": "  ", "department": None}, {"manager_name": "No Manager", "department": "Unknown"}),
+    ({"managername": "  "}, {"manager_name": "No Manager"}),
+    ({"department": None}, {"department": "Unknown"}),
     ({"position": "  ", "racedesc": " \tA "}, {"position": "", "racedesc": "\tA"}),
-    ({"engagementsurvey": "7.5", "empsatisfaction": "-1"}, {"engagement_survey": 5, "emp_satisfaction": 0}),
-    ({"engagementsurvey": None, "empsatisfaction": "x"}, {"engagement_survey": 5, "emp_satisfaction": 5}),
+    ({"engagementsurvey": "7.5"}, {"engagement_survey": 5}),
+    ({"engagementsurvey": None}, {"engagement_survey": 5}),
+    ({"empsatisfaction": "-1"}, {"emp_satisfaction": 0}),
+    ({"empsatisfaction": "x"}, {"emp_satisfaction": 5}),
     ({"absences": -3}, {"absences": -3, "days_late_last_30": 0}),
     ({"sex": "M ", "genderid": 0}, {"gender": "Male"}),
     ({"sex": "woman", "genderid": 0}, {"gender": "Female"}),
@@ -27,7 +30,8 @@ CASES = [
     ({"performancescore": "Unsatisfactory"}, {"performance_category": "Medium"}),
     ({"performancescore": "Needs support"}, {"performance_category": "Low"}),
     ({"performancescore": "Outstanding"}, {"performance_category": "Unknown"}),
-    ({"termd": 1}, {"is_terminated": 1, "event_month": "2020-01", "termination_reason": "Not Terminated"}),
+    ({"termd": 1}, {"is_terminated": 1, "event_month": "2020-01"}),
+    ({"termd": 1, "termreason": ""}, {"termination_reason": "Not Terminated"}),
     ({"employmentstatus": "Not terminated"}, {"attrition_flag": True}),
     ({"termd": None, "employmentstatus": None}, {"attrition_flag": False}),
     ({"dateoftermination": "12/31/9999"}, {"attrition_flag": True, "date_of_termination": None}),

@@ -13,9 +13,10 @@ from rosterworks.schema import RAW_ROSTER
 from rosterworks.sources.deliveries import parse_records
 from tests.support import csv_line, frame, record, settings
 
+JULY_5 = date(2011, 7, 5)
 DATES = {
-    **dict.fromkeys(["7/5/2011", "2011-7-5", "7-5-2011", " 2011.07.05", "7 5 2011"], date(2011, 7, 5)),
-    **dict.fromkeys(["7/5/2011 0:00", "2011-07-05T08:30", "0007/0005/2011"], date(2011, 7, 5)),
+    **dict.fromkeys(["7/5/2011", "2011-7-5", "7-5-2011", " 2011.07.05", "7 5 2011"], JULY_5),
+    **dict.fromkeys(["7/5/2011 0:00", "2011-07-05T08:30", "0007/0005/2011"], JULY_5),
     "03/04/2011": date(2011, 3, 4),
     "13/05/2011": date(2011, 5, 13),
     "07/10/83": date(83, 7, 10),

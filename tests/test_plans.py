@@ -124,8 +124,8 @@ def test_resume_replaces_only_outdated_and_half_written_datasets(spark, tmp_path
     refresh.publish(publish.WIDE_LAYER)
     complete = data_files(tmp_path / "wide") | data_files(tmp_path / "warehouse")
 
-    def write_some_and_stop(rows, path, write=publish.write_csv):
-        write(rows.limit(1), path)
+    def write_some_and_stop(rows, path, replace, write=publish.write_csv):
+        write(rows.limit(1), path, replace)
         raise OSError("the job is stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):

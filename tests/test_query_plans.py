@@ -20,7 +20,7 @@ def final_plan(result, capsys) -> str:
     return re.split(r"^\+- == Initial Plan ==", capsys.readouterr().out, flags=re.MULTILINE)[0]
 
 
-def test_the_headline_series_reads_five_columns_and_parses_each_date_once(spark, sample_dir, capsys):
+def test_monthly_series_reads_five_columns_and_parses_each_date_once(spark, sample_dir, capsys):
     plan = final_plan(QUERIES["monthly_attrition"](spark, sample_dir), capsys)
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     expected = ["empid", "termd", "dateofhire", "dateoftermination", "employmentstatus"]
@@ -55,6 +55,11 @@ def test_reports_with_totals_scan_once_and_force_no_broadcast(spark, sample_dir,
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_drill_through_filters_at_the_scan(spark, sample_dir, capsys):
+    plan = final_plan(QUERIES["manager_drill_through"](spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters: \[[^]]*StringContains\(managername", plan)
+
+
 def test_top_reasons_are_limited_before_the_shuffle(spark, sample_dir, capsys):
     plan = final_plan(QUERIES["top_exit_reasons"](spark, sample_dir), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan)

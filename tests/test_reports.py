@@ -17,7 +17,8 @@ def test_approximate_counts_are_within_five_percent(spark, any_data_dir):
             FROM ({EMPLOYEES_SQL}) WHERE event_year IS NOT NULL GROUP BY CUBE (1, 2)""",
         any_data_dir,
     )
-    estimated = {row[:2]: row[2:] for row in rows_of(queries.approx_employee_counts(spark, any_data_dir))}
+    result = queries.approx_employee_counts(spark, any_data_dir)
+    estimated = {row[:2]: row[2:] for row in rows_of(result)}
     assert len(estimated) == len(exact)
     for department, year, records, people in exact:
         assert estimated[department, year][0] == records
@@ -58,7 +59,8 @@ def test_trend_comes_in_month_order(spark, awkward_dir):
 def test_drill_through_without_a_team_is_one_empty_row(spark):
     staff = employees(spark, [record(1), record(2, managername="Unknown")])
     for name in ("ola brenn", "Unknown", "O'Hare"):
-        assert rows_of(dashboard.manager_drill_through(staff, name)) == [(name, 0, 0, 0, None, None)]
+        page = dashboard.manager_drill_through(staff, name)
+        assert rows_of(page) == [(name, 0, 0, 0, None, None)]
 
 
 def test_statistics_are_null_where_nothing_varies(spark):

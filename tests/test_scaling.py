@@ -72,9 +72,8 @@ def test_sliced_window_equals_a_plain_window_but_spreads_the_group(spark, skewed
     amount, plain = F.col("amount"), Window.partitionBy("team").orderBy("id")
     # The cuts come from all rows, so the gap in these leaves some slices empty.
     rows = skewed.where("id NOT BETWEEN 1000 AND 1800")
-    expected = rows.select(
-        "*", F.sum(amount).over(plain) - amount, F.lag(amount).over(plain), F.lead(amount).over(plain)
-    )
+    total, before, after = (function(amount).over(plain) for function in (F.sum, F.lag, F.lead))
+    expected = rows.select("*", total - amount, before, after)
     with settings(spark, FIXED_PARTITIONS):
         result = ordering.SlicedWindow(skewed, ["team"], ["id"]).add(
             rows,
@@ -103,7 +102,7 @@ def test_numbers_survive_later_filters_and_joins(skewed):
 
 def test_numbers_restart_per_section(skewed):
     rows = skewed.selectExpr("id", "array('é', 'a', 'a', 'Z')[id % 4] AS section")
-    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("section").orderBy("id")))
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY section ORDER BY id)")
     assert rows_of(ordering.number_rows(rows, "n", ["id"], "section")) == rows_of(expected)
 
 
@@ -117,7 +116,8 @@ def test_medians_are_exact(skewed):
     amounts = defaultdict(list)
     for row in skewed.collect():
         amounts[row.team].append(row.amount)
-    medians = rank_values(skewed, ["team"], "amount").groupBy("team").agg(median_of_ranked("amount"))
+    ranked = rank_values(skewed, ["team"], "amount")
+    medians = ranked.groupBy("team").agg(median_of_ranked("amount"))
     assert dict(medians.collect()) == {team: statistics.median(amounts[team]) for team in amounts}
 
 
@@ -143,7 +143,8 @@ def test_find_tops(spark, parents):
     expected = []
     for node in parents:
         path = path_up(parents, node)
-        expected.append((node, *((path[-1], len(path) - 1, parents[path[-1]]) if path else [None] * 3)))
+        answer = (path[-1], len(path) - 1, parents[path[-1]]) if path else (None, None, None)
+        expected.append((node, *answer))
     links = frame(spark, parents.items(), "node int, parent int")
     assert rows_of(graphs.find_tops(links)) == expected
 
@@ -154,7 +155,7 @@ def test_sum_subtrees(spark, parents):
         for steps, ancestor in enumerate(path_up(parents, node) or []):
             heights[ancestor] = max(heights[ancestor], steps)
             sums[ancestor] += node
-    nodes = frame(spark, parents.items(), "node long, parent long").withColumn("load", F.col("node"))
+    nodes = frame(spark, parents.items(), "node long, parent long").selectExpr("*", "node AS load")
     result = rows_of(graphs.sum_subtrees(nodes, ["load"]), "node", "height", "load")
     assert result == sorted((node, heights[node], sums[node]) for node in sums)
 

@@ -6,9 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from rosterworks.operators.constraints import union_all
 from rosterworks.schema import RAW_ROSTER
+from rosterworks.sources.database import key_ranges, read_database_table
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.exports import read_csv, write_csv
 from rosterworks.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
@@ -33,6 +36,18 @@ def test_a_missing_table_is_empty_but_a_damaged_one_is_an_error(spark, tmp_path)
         warehouse.read("roster", RAW_ROSTER).collect()
 
 
+def test_key_ranges_read_each_database_row_once(spark, monkeypatch):
+    roster = frame(spark, [*map(record, ["", "1", "5", "O'", "z"]), {"empid": None}])
+
+    def jdbc(reader, url, table, predicates, properties):
+        """Stands in for a database, with the table's columns in another order."""
+        return union_all(roster.select(*roster.columns[::-1]).where(part) for part in predicates)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    ranges = key_ranges("empid", ["5", "O'"])
+    assert rows_of(read_database_table(spark, "", "raw", RAW_ROSTER, ranges)) == rows_of(roster)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     stored = materialize(spark.range(3))
@@ -90,7 +105,7 @@ def test_exports_keep_awkward_text(spark, tmp_path):
     texts = [" a ", "\t", 'say "no", twice', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "Žué", "null"]
     rows = frame(spark, [(text, n) for n, text in enumerate([*texts, "", None])], "t string, n int")
     for _ in range(2):
-        write_csv(rows, str(tmp_path / "out"))
+        write_csv(rows, str(tmp_path / "out"), replace=True)
     read_back = read_csv(spark, str(tmp_path / "out"), rows.schema)
     assert rows_of(read_back, "n", "t") == list(enumerate([*texts, None, None]))
 
