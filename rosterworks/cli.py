@@ -57,10 +57,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the fact and its dimensions, and show any key violations."""
     refresh = Refresh(spark, options.output, options.database)
-    if options.data:
-        raw = read_roster(spark, options.data)
-    else:
-        raw = landing.read_raw_table(refresh.landing)
+    raw = read_roster(spark, options.data) if options.data else refresh.loaded_roster()
     _show(refresh.build(raw, options.as_of))
 
 
@@ -104,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--input": dict(required=True, help="landing folder of the CSV deliveries"),
         "--output": dict(required=True, help="folder under which the tables are kept"),
-        "--as-of": dict(required=True, type=date.fromisoformat, help="day that tenure runs up to"),
+        "--as-of": dict(required=True, type=_day, help="day that tenure runs up to"),
         "--database": dict(help="existing catalog database in which to register the tables"),
         "--data": dict(help="folder of Parquet extracts to use instead of the loaded roster"),
         "--whole-files": dict(action="store_true", help="refuse a file if any record is faulty"),
@@ -144,12 +141,19 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
     for item in _parameters(query):
         parser.add_argument(
             "--" + item.name.replace("_", "-"),
-            type={date: date.fromisoformat, int: int}.get(item.annotation, str),
+            type={date: _day, int: int}.get(item.annotation, str),
             default=item.default,
             help="default: %(default)s",
         )
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2025-01-31") from None
+
+
 def _parameters(query: Callable) -> list[inspect.Parameter]:
     """A query's own parameters, which follow the session and the data folder."""
     return list(inspect.signature(query).parameters.values())[2:]

@@ -1,9 +1,14 @@
-"""Rates and means that never divide by zero, with or without ANSI mode."""
+"""Rates, means and limits. Nothing here divides by zero, with or without ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value brought into a range. Null becomes the top of the range."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times part over whole, or null if the whole is zero."""
     return F.try_divide(part, whole) * 100
@@ -20,8 +25,13 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def decimal_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of a decimal column as a double.
+    """Aggregate: the mean of amounts of money, summed exactly, as a double.
 
-    ``avg`` would round to ten places, and summing doubles would depend on the order of the rows.
+    ``avg`` would round to ten places, and in a sum of doubles one junk amount can swamp the rest.
     """
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
+def score_mean(column: str) -> Column:
+    """Aggregate: the mean of a small decimal, for which the much faster doubles are enough."""
+    return F.avg(F.col(column).cast("double"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import fold, is_named
+from rosterworks.functions.ratios import clamp
 from rosterworks.models.common import coefficient_table, is_held_out, plausible_salary
 from rosterworks.models.regression import fit_within_groups
 from rosterworks.quality.audits import PLAUSIBLE_SALARY
@@ -17,6 +18,8 @@ PLAUSIBLE_TENURE_YEARS = (0, 60)
 # A group's pay level is drawn towards the next broader one as if that had this many of its rows.
 PRIOR_ROWS = 0.25
 
+_JOB = ("department", "position")
+
 
 def adjusted_pay_gap(reported: DataFrame) -> DataFrame:
     """The effect on pay of gender, service and performance, among people in the same position.
@@ -52,36 +55,25 @@ def impute_salaries(employees: DataFrame) -> DataFrame:
         "no_tenure": F.when(has_tenure, 0.0).otherwise(1.0),
         **_rating_terms(),
     }
-    jobs = {name: F.when(is_named(name), fold(name)) for name in ("department", "position")}
     rows = materialize(
         employees.select(
             "empid",
             is_held_out().alias("held_out"),
             plausible_salary().alias("salary"),
-            *[value.alias(name) for name, value in {**jobs, **terms}.items()],
+            *_JOB,
+            *[value.alias(name) for name, value in terms.items()],
         )
+    ).withColumn("pay", F.when(~F.col("held_out"), F.log("salary")))
+    fit = fit_within_groups(rows.where("pay IS NOT NULL"), "position", list(terms), "pay")
+    explained = sum(F.col(term) * slope for term, slope in fit.coefficients.items())
+    jobs = rows.groupBy(*_JOB).agg(
+        F.count("pay").alias("n"), F.sum(F.col("pay") - explained).alias("total")
     )
-    training = rows.where("NOT held_out AND salary IS NOT NULL").withColumn("pay", F.log("salary"))
-    slopes = fit_within_groups(training, "position", list(terms), "pay").coefficients
-    explained = sum(F.col(term) * slope for term, slope in slopes.items())
-
-    cells = materialize(
-        training.groupBy(*jobs).agg(
-            F.count("*").alias("n"), F.sum(F.col("pay") - explained).alias("total")
-        )
+    levels = materialize(_pay_levels(materialize(jobs)))
+    estimate = clamp(F.exp(F.col("level") + explained), *PLAUSIBLE_SALARY)
+    return lookup(rows, levels, _JOB).select(
+        "empid", "held_out", "salary", estimate.alias("estimated_salary")
     )
-    lowest, highest = map(float, PLAUSIBLE_SALARY)
-    company = cells.agg(F.sum("total") / F.sum("n")).scalar()
-    rows = rows.withColumn("level", F.coalesce(company, F.lit(math.log(lowest * highest) / 2)))
-    for job in jobs:
-        groups = cells.dropna(subset=job).groupBy(job).agg(
-            F.sum("n").alias("n"), F.sum("total").alias("total")
-        )
-        blended = (F.col("total") + F.col("level") * PRIOR_ROWS) / (F.col("n") + PRIOR_ROWS)
-        rows = lookup(rows, groups, [job]).withColumn("level", F.coalesce(blended, "level"))
-        rows = rows.drop("n", "total")
-    estimate = F.least(F.greatest(F.exp(F.col("level") + explained), F.lit(lowest)), F.lit(highest))
-    return rows.select("empid", "held_out", "salary", estimate.alias("estimated_salary"))
 
 
 def imputation_error(estimates: DataFrame) -> DataFrame:
@@ -94,6 +86,21 @@ def imputation_error(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _pay_levels(jobs: DataFrame) -> DataFrame:
+    """Each job's ``level``, narrowed down from the company to its department to its position."""
+    mid_range = F.lit(math.log(math.prod(PLAUSIBLE_SALARY)) / 2)
+    company = jobs.agg(F.coalesce(F.try_divide(F.sum("total"), F.sum("n")), mid_range))
+    levels = jobs.select(*_JOB, company.scalar().alias("level"))
+    for column in _JOB:
+        group = F.when(is_named(column), fold(column)).alias("group")
+        groups = jobs.groupBy(group).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        blended = (F.col("total") + F.col("level") * PRIOR_ROWS) / (F.col("n") + PRIOR_ROWS)
+        levels = lookup(levels.select("*", group), groups.dropna(), ["group"]).select(
+            *_JOB, F.coalesce(blended, "level").alias("level")
+        )
+    return levels
+
+
 def _rating_terms() -> dict[str, Column]:
     rating = F.col("performance_category")
     return {"high": (rating == "High").cast("double"), "low": (rating == "Low").cast("double")}

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.models import forecast, hazard, pay, risk, segments, themes
 from rosterworks.models.common import log_report
-from rosterworks.operators.features import employment_spells, prepare_employees
-from rosterworks.operators.publishing import keep_complete_rows
+from rosterworks.populations import read_employees, read_reported, read_spells
 from rosterworks.schema import ROSTER_DATE
-from rosterworks.sources.inputs import read_roster
 from rosterworks.sources.scratch import materialize
 from rosterworks.sources.warehouse import Warehouse
 
@@ -26,7 +24,7 @@ def attrition_risk_model(
 ) -> DataFrame:
     """Learn which kinds of employees leave, save the model and score every record with it."""
     store = Warehouse.at(spark, location)
-    inputs = materialize(risk.risk_inputs(_employees(spark, data_dir)))
+    inputs = materialize(risk.risk_inputs(read_employees(spark, data_dir)))
     risk.RiskModel.train(inputs.where("NOT held_out")).save(store)
     scores = store.replace("attrition_risk", risk.RiskModel.load(store).score(inputs))
     _report(store, "attrition_risk_quality", risk.risk_quality(scores))
@@ -35,7 +33,7 @@ def attrition_risk_model(
 
 def adjusted_pay_gap(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """The gender pay gap that remains after allowing for position, service and performance."""
-    return pay.adjusted_pay_gap(keep_complete_rows(_employees(spark, data_dir, as_of)))
+    return pay.adjusted_pay_gap(read_reported(spark, data_dir, as_of))
 
 
 def salary_imputation(
@@ -43,7 +41,7 @@ def salary_imputation(
 ) -> DataFrame:
     """Estimate missing or implausible salaries from job and service."""
     store = Warehouse.at(spark, location)
-    estimates = pay.impute_salaries(_employees(spark, data_dir, as_of))
+    estimates = pay.impute_salaries(read_employees(spark, data_dir, as_of))
     stored = store.replace("salary_estimates", estimates)
     _report(store, "salary_estimate_error", pay.imputation_error(stored))
     return stored
@@ -52,7 +50,7 @@ def salary_imputation(
 def employee_segments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group current staff into five segments by engagement, satisfaction and attendance."""
     store = Warehouse.at(spark, location)
-    segmented = segments.segment_employees(_employees(spark, data_dir))
+    segmented = segments.segment_employees(read_employees(spark, data_dir))
     stored = store.replace("employee_segments", segmented)
     _report(store, "segment_profiles", segments.describe_segments(stored))
     return stored.select("empid", "segment")
@@ -60,7 +58,7 @@ def employee_segments(spark: SparkSession, data_dir: str, location: str | None =
 
 def exit_hazard_model(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """How scores, projects, lateness and absence change the rate of leaving."""
-    return hazard.fit_exit_hazard(employment_spells(_employees(spark, data_dir, as_of), as_of))
+    return hazard.fit_exit_hazard(read_spells(spark, data_dir, as_of))
 
 
 def exit_forecast(
@@ -72,7 +70,7 @@ def exit_forecast(
 ) -> DataFrame:
     """Forecast each department's exits for the year from the origin, beside the actual ones."""
     store = Warehouse.at(spark, location)
-    spells = employment_spells(_employees(spark, data_dir, as_of), as_of)
+    spells = read_spells(spark, data_dir, as_of)
     compared = store.replace("exit_forecast", forecast.back_test(spells, origin))
     _report(store, "exit_forecast_error", forecast.back_test_error(compared))
     return compared
@@ -80,11 +78,7 @@ def exit_forecast(
 
 def exit_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stock and free-text reasons for leaving into themes, by department and manager."""
-    return themes.exit_reason_themes(_employees(spark, data_dir))
-
-
-def _employees(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
-    return prepare_employees(read_roster(spark, data_dir), as_of)
+    return themes.exit_reason_themes(read_employees(spark, data_dir))
 
 
 def _report(store: Warehouse, name: str, report: DataFrame) -> None:

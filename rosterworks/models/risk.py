@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterworks.functions.labels import fold
+from rosterworks.functions.ratios import clamp
 from rosterworks.models.common import is_held_out, plausible_salary
 from rosterworks.scaling.joins import lookup
 from rosterworks.sources.warehouse import Warehouse
@@ -25,8 +25,6 @@ HASHED_FEATURES = 4096
 WEIGHT_PRIOR_SD = 0.25
 TEAM_PRIOR_SD = 0.45
 
-# Keeps the odds finite even when the training rows are all leavers or all stayers.
-_MAX_LOG_ODDS = 20.0
 _AUC_BINS = 10_000
 
 _REGRESSION, _TEAM_EFFECTS = "regression", "team_effects"
@@ -43,7 +41,7 @@ def risk_inputs(employees: DataFrame) -> DataFrame:
         is_held_out().alias("held_out"),
         "attrition_flag",
         "manager_name",
-        *[fold(name).alias(name) for name in CATEGORIES],
+        *CATEGORIES,
         *[value.cast("double").alias(name) for name, value in _measures().items()],
     )
 
@@ -116,10 +114,6 @@ def risk_quality(scored: DataFrame) -> DataFrame:
 
 def _measures() -> dict[str, Column]:
     """Numeric inputs, capped against junk values and scaled so that one prior suits them all."""
-
-    def capped(name: str, limit: int) -> Column:
-        return F.greatest(F.least(name, F.lit(limit)), F.lit(0))
-
     return {
         "pay": F.zeroifnull(F.log(plausible_salary()) - math.log(50_000)) * 3,
         "engagement": F.col("engagement_survey") - 3,
@@ -127,9 +121,9 @@ def _measures() -> dict[str, Column]:
         # A top score may be a missing one, so it gets a weight of its own.
         "top_engagement": F.col("engagement_survey") == 5,
         "top_satisfaction": F.col("emp_satisfaction") == 5,
-        "projects": capped("special_projects_count", 15) / 2,
-        "days_late": capped("days_late_last_30", 10),
-        "absences": capped("absences", 50) / 5,
+        "projects": clamp("special_projects_count", 0, 15) / 2,
+        "days_late": clamp("days_late_last_30", 0, 10),
+        "absences": clamp("absences", 0, 50) / 5,
     }
 
 
@@ -141,8 +135,7 @@ def _with_features(inputs: DataFrame) -> DataFrame:
 
 def _with_log_odds(regression: LogisticRegressionModel, inputs: DataFrame) -> DataFrame:
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    bounded = F.greatest(F.least(margin, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    return regression.transform(_with_features(inputs)).withColumn("log_odds", bounded)
+    return regression.transform(_with_features(inputs)).withColumn("log_odds", margin)
 
 
 def _probability(log_odds: Column) -> Column:

@@ -40,27 +40,34 @@ THEME_CUES = {
 MIN_MISSPELT_CUE = 6
 
 
-def classify_reasons(reasons: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
-    """Give each distinct ``termination_reason`` that has a cue its ``theme``.
+def add_theme(rows: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
+    """Add the ``theme`` of each row's ``termination_reason``.
 
     The theme with the most cues wins, then the one mentioned first. Misspelt cues decide only where
     no cue is spelt correctly.
     """
+    # Words are tied to their reason by its hash, so that a long text isn't copied for each of them.
+    keyed = rows.withColumn("reason_key", F.md5("termination_reason"))
     words = F.regexp_extract_all(F.lower("termination_reason"), F.lit(r"\p{L}+"), 0)
     # A pair is written without its space, so it matches however the text was spaced.
     terms = F.expr(
         "flatten(transform(words, (word, i) -> array(word, concat(word, get(words, i + 1)))))"
     )
-    distinct = reasons.select("termination_reason").distinct()
-    found = (
-        distinct.withColumn("words", words)
-        .select("termination_reason", F.posexplode(terms).alias("place", "term"))
-        .join(F.broadcast(_cue_table(reasons.sparkSession, cues)), "term")
-        .groupBy("termination_reason", "theme")
+    strength = F.struct("cues", (-F.col("place")).alias("earliness"), "theme")
+    themes = materialize(
+        keyed.select("reason_key", "termination_reason")
+        .distinct()
+        .withColumn("words", words)
+        .select("reason_key", F.posexplode(terms).alias("place", "term"))
+        .join(F.broadcast(_cue_table(rows.sparkSession, cues)), "term")
+        .groupBy("reason_key", "theme")
         .agg(F.count_if("is_exact").alias("cues"), F.min("place").alias("place"))
+        .groupBy("reason_key")
+        .agg(F.max(strength)["theme"].alias("theme"))
     )
-    strength = F.struct("cues", (-F.col("place")).alias("earliness"), "theme")
-    return found.groupBy("termination_reason").agg(F.max(strength)["theme"].alias("theme"))
+    unstated = F.when(F.col("termination_reason").isin(NOT_TERMINATED, UNKNOWN), NOT_STATED)
+    theme = F.coalesce(unstated, "theme", F.lit(OTHER))
+    return lookup(keyed, themes, ["reason_key"]).withColumn("theme", theme).drop("reason_key")
 
 
 def exit_reason_themes(employees: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
@@ -68,17 +75,12 @@ def exit_reason_themes(employees: DataFrame, cues: Mapping[str, str] = THEME_CUE
     leavers = materialize(
         employees.where("attrition_flag").select("department", "manager_name", "termination_reason")
     )
-    themed = lookup(leavers, materialize(classify_reasons(leavers, cues)), ["termination_reason"])
-    is_unstated = F.col("termination_reason").isin(NOT_TERMINATED, UNKNOWN)
     members = {
         "all": {"member": F.lit("all")},
         "department": {"member": F.col("department")},
         "manager": {"member": F.col("manager_name")},
     }
-    rows = themed.select(
-        stack("breakdown", members),
-        F.when(is_unstated, NOT_STATED).otherwise(F.coalesce("theme", F.lit(OTHER))).alias("theme"),
-    )
+    rows = add_theme(leavers, cues).select(stack("breakdown", members), "theme")
     return count_with_share(rows, ["breakdown", "member"], ["theme"], "leavers")
 
 

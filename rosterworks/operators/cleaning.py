@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import first_matching_label, non_blank
 from rosterworks.functions.parsing import parse_date, parse_number
+from rosterworks.functions.ratios import clamp
 from rosterworks.scaling.ordering import number_rows
 from rosterworks.schema import EMPLOYEE_FACT, NO_MANAGER, NOT_TERMINATED, UNKNOWN
 
@@ -101,8 +102,7 @@ def clamp_scores(
     rows: DataFrame, columns: Iterable[str] = SCORE_COLUMNS, scale: tuple[int, int] = SCORE_SCALE
 ) -> DataFrame:
     """Limit parsed scores to the scale. A missing score becomes the top of the scale, not null."""
-    low, high = map(F.lit, scale)
-    return rows.withColumns({name: F.greatest(F.least(name, high), low) for name in columns})
+    return rows.withColumns({name: clamp(name, *scale) for name in columns})
 
 
 def normalize_gender(rows: DataFrame, text: str = "sex", code: str = "genderid") -> DataFrame:

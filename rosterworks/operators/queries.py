@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterworks.functions.parsing import register_sql_functions
 from rosterworks.operators import cleaning, constraints, dimensions, features, monthly, publishing
+from rosterworks.populations import read_employees
 from rosterworks.schema import EMPLOYEE_FACT, MANAGER, POSITION, ROSTER_DATE, Dimension
 from rosterworks.sources.inputs import read_roster, read_updates
 from rosterworks.sources.scratch import materialize
@@ -156,40 +157,40 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's one event: the termination if it is dated, otherwise the hire."""
-    return _employees(spark, data_dir).select("empid", "event_date")
+    return read_employees(spark, data_dir).select("empid", "event_date")
 
 
 def event_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and month in which each employee counts."""
-    return _employees(spark, data_dir).select("empid", "event_year", "event_month")
+    return read_employees(spark, data_dir).select("empid", "event_year", "event_month")
 
 
 def event_tenure_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from hire to event: the published tenure, which is 0 for current staff."""
-    return _employees(spark, data_dir).select("empid", "tenure_days")
+    return read_employees(spark, data_dir).select("empid", "tenure_days")
 
 
 def tenure_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket of each employee's published tenure."""
-    return _employees(spark, data_dir).select("empid", "tenure_bucket")
+    return read_employees(spark, data_dir).select("empid", "tenure_bucket")
 
 
 def flag_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attrition flag as 1 or 0."""
-    return _employees(spark, data_dir).select("empid", "is_terminated")
+    return read_employees(spark, data_dir).select("empid", "is_terminated")
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's event with its period, the tenure at that event and its bucket."""
     events = ["event_date", "event_year", "event_month", "tenure_days", "tenure_bucket"]
-    return _employees(spark, data_dir).select(
+    return read_employees(spark, data_dir).select(
         "empid", *cleaning.DATE_COLUMNS, *events, "is_terminated"
     )
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees and leavers per event month."""
-    return monthly.monthly_counts(_employees(spark, data_dir))
+    return monthly.monthly_counts(read_employees(spark, data_dir))
 
 
 def guarded_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +206,7 @@ def rolling_mean(spark: SparkSession, data_dir: str, rows: int = monthly.ROLLING
 
 def monthly_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation's attrition per month and its rolling mean: the headline series."""
-    return monthly.monthly_attrition(_employees(spark, data_dir))
+    return monthly.monthly_attrition(read_employees(spark, data_dir))
 
 
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def filter_known_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that have every value that dashboards require, with those values."""
-    complete = publishing.keep_complete_rows(_employees(spark, data_dir))
+    complete = publishing.keep_complete_rows(read_employees(spark, data_dir))
     return complete.select("empid", *publishing.REQUIRED_COLUMNS)
 
 
@@ -284,10 +285,6 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("empid", *fact_columns)
 
 
-def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.prepare_employees(read_roster(spark, data_dir), ROSTER_DATE)
-
-
 def _id_table(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     members = materialize(dimensions.distinct_labels(_labelled(spark, data_dir), [dimension]))
     return dimensions.as_id_table(dimensions.number_members(members), dimension)

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterworks.operators.constraints import union_all
+from rosterworks.operators.constraints import require_rows, union_all
 from rosterworks.plans.build import FACT_TABLE, build_warehouse, stored_fact
-from rosterworks.plans.landing import load_sound_records, read_raw_table
+from rosterworks.plans.landing import RAW_TABLE, load_sound_records, read_raw_table
 from rosterworks.plans.publish import ALL_EXPORTS, Export, publish
 from rosterworks.schema import DIMENSIONS
 from rosterworks.sources.deliveries import Deliveries
@@ -23,6 +23,10 @@ class Refresh:
         self.landing = Warehouse(spark, f"{self.location}/landing", database)
         self.warehouse = Warehouse(spark, f"{self.location}/warehouse", database)
 
+    def loaded_roster(self) -> DataFrame:
+        """The landed raw table. Raises if it is empty, before it can wipe out a good warehouse."""
+        return require_rows(read_raw_table(self.landing), RAW_TABLE)
+
     def build(self, raw: DataFrame, as_of: date) -> DataFrame:
         """The warehouse stage. Returns the key violations."""
         return build_warehouse(raw, self.warehouse, as_of)
@@ -47,12 +51,13 @@ def run_refresh(
 ) -> DataFrame:
     """Load the CSV deliveries, build the warehouse and publish both layers, replacing them all.
 
-    Faulty records are quarantined. Returns the manifest: ``layer``, ``dataset`` and the
-    ``row_count`` found in what was written.
+    Faulty records are quarantined. If that leaves no record for the fact, the run ends with an
+    error, and the warehouse and exports stay as they were. Returns the manifest: ``layer``,
+    ``dataset`` and the ``row_count`` found in what was written.
     """
     refresh = Refresh(spark, location, database)
     landed = load_sound_records(Deliveries(spark, input_folder, line_ending), refresh.landing)
-    refresh.build(read_raw_table(refresh.landing), as_of)
+    refresh.build(refresh.loaded_roster(), as_of)
     exported = refresh.publish()
 
     outputs = {("landing", name): rows for name, rows in landed.items()}

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.operators.cleaning import clean_dates, clean_labels
-from rosterworks.operators.features import prepare_employees
 from rosterworks.plans.star import Star
+from rosterworks.populations import read_employees
 from rosterworks.quality import audits, identity, profiles, spellings
 from rosterworks.schema import ROSTER_DATE
 from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.scratch import materialize
 
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def parse_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why dashboards count fewer employees than the roster, record by record."""
-    return audits.reporting_exclusions(prepare_employees(read_roster(spark, data_dir), ROSTER_DATE))
+    return audits.reporting_exclusions(read_employees(spark, data_dir))
 
 
 def star_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,12 @@ def job_title_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.standard_spellings(clean_labels(read_roster(spark, data_dir)))
 
 
+def harmonized_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's department and position in their standard spellings."""
+    jobs = clean_labels(read_roster(spark, data_dir)).select("empid", "department", "position")
+    return spellings.apply_spellings(jobs, materialize(spellings.standard_spellings(jobs)))
+
+
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records of the same person, so that people can be counted once."""
     return identity.person_clusters(read_roster(spark, data_dir))

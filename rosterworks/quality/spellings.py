@@ -75,10 +75,11 @@ def standard_spellings(
     labels = materialize(
         _label_counts(cleaned, dimensions)
         .where(is_named("label"))
-        .withColumn("node", F.struct("dimension", letters.alias("letters")))
+        .withColumn("letters", letters)
+        .withColumn("node", F.md5(F.concat_ws(":", "dimension", "letters")))
     )
     forms = materialize(
-        labels.groupBy("node").agg(
+        labels.groupBy("node", "dimension", "letters").agg(
             F.sum("n_rows").alias("n_rows"), _commonest_label().alias("standard_label")
         )
     )
@@ -117,16 +118,16 @@ def _likely_typos(forms: DataFrame) -> DataFrame:
 
     Two forms are near if deleting at most one letter from each makes them equal, which covers a
     missing, extra, wrong or swapped letter. Each such shortening keeps just its commonest form, so
-    the work is linear in the text and no pairs of labels are ever listed.
+    a form costs one short row per letter and no pairs of labels are ever listed.
     """
-    letters, place = F.col("node.letters"), F.col("place")
+    letters, place = F.col("letters"), F.col("place")
     places = F.when(F.length(letters) >= MIN_TYPO_LENGTH, F.length(letters)).otherwise(0)
     shortened = F.when(place == 0, letters).otherwise(F.overlay(letters, F.lit(""), place, 1))
     grade = fold(F.array_join(F.regexp_extract_all("standard_label", F.lit(_GRADE_MARKS), 0), "/"))
     keys = (
         forms.withColumn("grade", grade)
         .withColumn("place", F.explode(F.sequence(F.lit(0), places)))
-        .select("node", "n_rows", F.xxhash64("node.dimension", "grade", shortened).alias("key"))
+        .select("node", "n_rows", F.xxhash64("dimension", "grade", shortened).alias("key"))
     )
     rivals = with_group_values(
         keys, ["key"], ["node"], F.min, best=commonest_first("n_rows", "node")

@@ -1,13 +1,6 @@
 """Reports on headcount, attrition, retention, pay and the organisation.
 
-Arguments are named for the population that they expect:
-
-``employees``
-    every record, from ``operators.features.prepare_employees``;
-``reported``
-    the complete ones that dashboards show, from ``operators.publishing.keep_complete_rows``;
-``spells``
-    the valid periods of employment, from ``operators.features.employment_spells``.
-
-Windows run only over rows that are already aggregated to months or days of the reporting calendar.
+Arguments are named for the one of ``rosterworks.populations`` that they expect: ``employees``,
+``reported`` or ``spells``. Windows run only over rows that are already aggregated to months or days
+of the reporting calendar.
 """

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterworks.functions.ratios import decimal_mean, percent, percent_or_zero, sum_or_zero
+from rosterworks.functions.ratios import (
+    decimal_mean,
+    percent,
+    percent_or_zero,
+    score_mean,
+    sum_or_zero,
+)
 from rosterworks.operators.features import tenure_bucket
 from rosterworks.scaling.groups import count_with_share, stack
 from rosterworks.schema import NO_MANAGER, UNKNOWN
@@ -31,7 +37,7 @@ def kpi_overview(reported: DataFrame, monthly: DataFrame) -> DataFrame:
         F.count_distinct("employee_id").alias("total_employees"),
         decimal_mean("salary").alias("avg_salary"),
         F.avg("tenure_years").alias("avg_tenure_years"),
-        decimal_mean("emp_satisfaction").alias("avg_satisfaction"),
+        score_mean("emp_satisfaction").alias("avg_satisfaction"),
     ).select(
         "total_employees",
         overall_attrition(monthly).scalar().alias("attrition_percent"),
@@ -87,7 +93,7 @@ def dashboard_cube(reported: DataFrame, breakdowns: Sequence[str] = CUBE_BREAKDO
         F.sum("is_terminated").alias("leavers"),
         F.count("*").alias("records"),
         F.sum("salary").alias("payroll"),
-        F.sum("emp_satisfaction").alias("satisfaction"),
+        F.sum(F.col("emp_satisfaction").cast("double")).alias("satisfaction"),
     )
     spans_cells = F.count("*").over(Window.partitionBy("employee_id")) > 1
     cells = (
@@ -104,7 +110,7 @@ def dashboard_cube(reported: DataFrame, breakdowns: Sequence[str] = CUBE_BREAKDO
         F.sum("leavers").alias("leavers"),
         percent(F.sum("leavers"), employees).alias("attrition_percent"),
         (F.sum("payroll").cast("double") / F.sum("records")).alias("avg_salary"),
-        (F.sum("satisfaction").cast("double") / F.sum("records")).alias("avg_satisfaction"),
+        (F.sum("satisfaction") / F.sum("records")).alias("avg_satisfaction"),
     )
 
 
@@ -119,7 +125,7 @@ def performance_summary(reported: DataFrame) -> DataFrame:
         *[F.count_if(is_rated).alias(name.lower()) for name, is_rated in rated.items()],
         attrition_of("High").alias("high_attrition_pct"),
         attrition_of("Low").alias("low_attrition_pct"),
-        decimal_mean("engagement_survey").alias("avg_engagement"),
+        score_mean("engagement_survey").alias("avg_engagement"),
         F.avg("absences").alias("avg_absences"),
         F.avg("special_projects_count").alias("avg_special_projects"),
     )
@@ -149,5 +155,5 @@ def _team_measures() -> list[Column]:
         leavers.alias("leavers"),
         percent_or_zero(leavers, employees).alias("attrition_percent"),
         decimal_mean("salary").alias("avg_salary"),
-        decimal_mean("emp_satisfaction").alias("avg_satisfaction"),
+        score_mean("emp_satisfaction").alias("avg_satisfaction"),
     ]

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterworks.operators.features import employment_spells, prepare_employees
+from rosterworks.operators.features import prepare_employees
 from rosterworks.operators.monthly import monthly_attrition, monthly_counts
 from rosterworks.operators.publishing import keep_complete_rows
+from rosterworks.populations import read_employees, read_reported, read_spells
+from rosterworks.quality.identity import person_clusters
 from rosterworks.reports import dashboard, estimates, exits, headcount, organisation, pay, retention
 from rosterworks.schema import ROSTER_DATE
 from rosterworks.sources.inputs import read_roster
@@ -18,18 +20,18 @@ DEFAULT_MANAGER = "Ysmerel Quorvandt"
 
 def kpi_overview(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """The overview dashboard's figures: employees, attrition, pay, tenure and satisfaction."""
-    employees = _employees(spark, data_dir, as_of)
+    employees = read_employees(spark, data_dir, as_of)
     return dashboard.kpi_overview(keep_complete_rows(employees), monthly_counts(employees))
 
 
 def overall_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """All leavers as a percentage of all employees in the monthly series."""
-    return dashboard.overall_attrition(monthly_counts(_employees(spark, data_dir)))
+    return dashboard.overall_attrition(monthly_counts(read_employees(spark, data_dir)))
 
 
 def attrition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered points of the attrition trend chart, in month order."""
-    return dashboard.attrition_trend(monthly_attrition(_employees(spark, data_dir)))
+    return dashboard.attrition_trend(monthly_attrition(read_employees(spark, data_dir)))
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,27 +41,27 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workforce's composition by race, by performance category and by tenure bucket."""
-    return dashboard.workforce_mix(_reported(spark, data_dir))
+    return dashboard.workforce_mix(read_reported(spark, data_dir))
 
 
 def race_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per race."""
-    return dashboard.workforce_mix(_reported(spark, data_dir), ["race"]).drop("attribute")
+    return dashboard.workforce_mix(read_reported(spark, data_dir), ["race"]).drop("attribute")
 
 
 def performance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per performance category."""
-    return dashboard.workforce_mix(_reported(spark, data_dir), ["performance"]).drop("attribute")
+    return dashboard.workforce_mix(read_reported(spark, data_dir), ["performance"]).drop("attribute")
 
 
 def tenure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per published tenure bucket."""
-    return dashboard.workforce_mix(_reported(spark, data_dir), ["tenure"]).drop("attribute")
+    return dashboard.workforce_mix(read_reported(spark, data_dir), ["tenure"]).drop("attribute")
 
 
 def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's team size, attrition, mean salary and mean satisfaction."""
-    return dashboard.manager_scorecard(_reported(spark, data_dir))
+    return dashboard.manager_scorecard(read_reported(spark, data_dir))
 
 
 def manager_drill_through(
@@ -73,22 +75,22 @@ def manager_drill_through(
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team measures for every combination of department, race, gender and performance."""
-    return dashboard.dashboard_cube(_reported(spark, data_dir))
+    return dashboard.dashboard_cube(read_reported(spark, data_dir))
 
 
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per department and position, with the attrition of high and of low performers."""
-    return dashboard.performance_summary(_reported(spark, data_dir))
+    return dashboard.performance_summary(read_reported(spark, data_dir))
 
 
 def tenure_bucket_shift(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """How the tenure mix changes when current staff are measured up to the as-of date."""
-    return dashboard.tenure_bucket_shift(_reported(spark, data_dir, as_of))
+    return dashboard.tenure_bucket_shift(read_reported(spark, data_dir, as_of))
 
 
 def date_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the calendar dimension for the years that the roster's hires and exits span."""
-    days = headcount.date_dimension(_employees(spark, data_dir))
+    days = headcount.date_dimension(read_employees(spark, data_dir))
     return Warehouse.at(spark, location).replace("dim_date", days)
 
 
@@ -96,7 +98,7 @@ def monthly_employee_snapshots(
     spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE, location: str | None = None
 ) -> DataFrame:
     """Store who was employed at the end of each month, and for how long."""
-    snapshots = headcount.month_end_snapshots(_spells(spark, data_dir, as_of), as_of)
+    snapshots = headcount.month_end_snapshots(read_spells(spark, data_dir, as_of), as_of)
     return Warehouse.at(spark, location).replace("fact_employee_month", snapshots)
 
 
@@ -104,79 +106,85 @@ def headcount_rollforward(
     spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE
 ) -> DataFrame:
     """The true monthly headcount movement and turnover: opening, hires, exits and closing."""
-    return headcount.headcount_rollforward(_spells(spark, data_dir, as_of), as_of)
+    return headcount.headcount_rollforward(read_spells(spark, data_dir, as_of), as_of)
 
 
 def department_monthly_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly attrition series per department, with a rate over three calendar months."""
-    return headcount.department_monthly_attrition(_employees(spark, data_dir))
+    return headcount.department_monthly_attrition(read_employees(spark, data_dir))
 
 
 def attrition_spikes(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """The months in which a department lost far more people than in the year before."""
-    return headcount.attrition_spikes(_spells(spark, data_dir, as_of))
+    return headcount.attrition_spikes(read_spells(spark, data_dir, as_of))
 
 
 def new_hire_retention(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """How much of each monthly hiring cohort is still employed after 30, 90, 180 and 365 days."""
-    return retention.new_hire_retention(_spells(spark, data_dir, as_of), as_of)
+    return retention.new_hire_retention(read_spells(spark, data_dir, as_of), as_of)
 
 
 def early_exits_by_source(
     spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE
 ) -> DataFrame:
     """Compare recruitment sources, year by year, by their hires who leave within six months."""
-    return retention.early_exits_by_source(_spells(spark, data_dir, as_of), as_of)
+    return retention.early_exits_by_source(read_spells(spark, data_dir, as_of), as_of)
 
 
 def tenure_survival(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """Per department, the chance of still being employed after any length of service."""
-    return retention.tenure_survival(_spells(spark, data_dir, as_of))
+    return retention.tenure_survival(read_spells(spark, data_dir, as_of))
+
+
+def rehire_summary(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
+    """How many of each year's hires were people coming back, and after how long."""
+    people = person_clusters(read_roster(spark, data_dir))
+    return retention.rehire_summary(read_spells(spark, data_dir, as_of), people)
 
 
 def termination_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons for leaving overall and by department, manager and tenure."""
-    return exits.termination_reason_breakdown(_employees(spark, data_dir))
+    return exits.termination_reason_breakdown(read_employees(spark, data_dir))
 
 
 def top_exit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading reasons for leaving per department and year."""
-    return exits.top_exit_reasons(_employees(spark, data_dir))
+    return exits.top_exit_reasons(read_employees(spark, data_dir))
 
 
 def team_exit_waves(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
     """For each exit, how many teammates left in the 90 days before."""
-    return exits.team_exit_waves(_spells(spark, data_dir, as_of))
+    return exits.team_exit_waves(read_spells(spark, data_dir, as_of))
 
 
 def manager_attrition_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag managers whose teams lose more people than their departments' attrition explains."""
-    return exits.manager_attrition_outliers(_reported(spark, data_dir))
+    return exits.manager_attrition_outliers(read_reported(spark, data_dir))
 
 
 def attrition_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each employee attribute is associated with leaving."""
-    return exits.attrition_drivers(_employees(spark, data_dir))
+    return exits.attrition_drivers(read_employees(spark, data_dir))
 
 
 def pay_attrition_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether lower pay goes with leaving, overall and within each position."""
-    return pay.pay_attrition_correlation(_reported(spark, data_dir))
+    return pay.pay_attrition_correlation(read_reported(spark, data_dir))
 
 
 def pay_decile_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attrition across the ten salary deciles of the whole workforce."""
-    return pay.pay_decile_attrition(_reported(spark, data_dir))
+    return pay.pay_decile_attrition(read_reported(spark, data_dir))
 
 
 def pay_equity_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median pay of each gender and race beside that of everyone in the same position."""
-    return pay.pay_equity_by_position(_reported(spark, data_dir))
+    return pay.pay_equity_by_position(read_reported(spark, data_dir))
 
 
 def pay_rank_in_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee's pay among peers in the same position."""
-    return pay.pay_rank_in_position(_reported(spark, data_dir))
+    return pay.pay_rank_in_position(read_reported(spark, data_dir))
 
 
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,35 +194,23 @@ def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_rollup_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and attrition of each manager's whole organisation, through all levels below."""
-    return organisation.org_rollup_attrition(_employees(spark, data_dir))
+    return organisation.org_rollup_attrition(read_employees(spark, data_dir))
 
 
 def approx_employee_counts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store one sketch per department and year, and estimate distinct employees from them."""
-    sketches = estimates.employee_sketches(_employees(spark, data_dir))
+    sketches = estimates.employee_sketches(read_employees(spark, data_dir))
     stored = Warehouse.at(spark, location).replace("employee_sketches", sketches)
     return estimates.roll_up_sketches(stored)
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the salary bands of every position in one scan."""
-    return estimates.salary_percentiles(_employees(spark, data_dir))
+    return estimates.salary_percentiles(read_employees(spark, data_dir))
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 5% sample of the leavers and of the stayers of every department."""
-    return estimates.stratified_sample(_employees(spark, data_dir))
-
-
-def _employees(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
-    return prepare_employees(read_roster(spark, data_dir), as_of)
-
-
-def _reported(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
-    return keep_complete_rows(_employees(spark, data_dir, as_of))
-
-
-def _spells(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return employment_spells(_employees(spark, data_dir, as_of), as_of)
+    return estimates.stratified_sample(read_employees(spark, data_dir))

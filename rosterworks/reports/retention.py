@@ -70,6 +70,30 @@ def tenure_survival(spells: DataFrame, by: str = "department") -> DataFrame:
     )
 
 
+def rehire_summary(spells: DataFrame, people: DataFrame) -> DataFrame:
+    """Per hiring year, the hires of people who had left before, and how long they were away.
+
+    ``people`` maps ``empid`` to ``person_id``. A person's records with one hire date are one hire.
+    """
+    hires = (
+        spells.join(people.select("empid", "person_id"), "empid")
+        .groupBy("person_id", "date_of_hire")
+        .agg(F.max("exit_date").alias("exit_date"))
+    )
+    last_exit = F.lag("exit_date").over(Window.partitionBy("person_id").orderBy("date_of_hire"))
+    away = F.datediff("date_of_hire", last_exit)
+    return (
+        hires.withColumn("days_away", F.when(away >= 0, away))
+        .groupBy(F.year("date_of_hire").alias("hire_year"))
+        .agg(
+            F.count("*").alias("hires"),
+            F.count("days_away").alias("rehires"),
+            percent(F.count("days_away"), F.count("*")).alias("rehire_pct"),
+            F.avg("days_away").alias("avg_days_away"),
+        )
+    )
+
+
 def _observed_for(days: int, as_of: date) -> Column:
     """Recent hires are left out whether or not they have gone, or they would bias the rate."""
     return F.date_add("date_of_hire", days) < as_of

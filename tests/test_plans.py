@@ -7,7 +7,7 @@ import pytest
 from rosterworks.operators.constraints import ConstraintError
 from rosterworks.operators.publishing import keep_complete_rows
 from rosterworks.plans import landing, publish, views
-from rosterworks.plans.build import store_fact
+from rosterworks.plans.build import store_fact, stored_fact
 from rosterworks.plans.refresh import Refresh, run_refresh
 from rosterworks.plans.star import Star
 from rosterworks.reports.dashboard import manager_scorecard
@@ -89,6 +89,15 @@ def test_a_second_refresh_gives_the_same_manifest(spark, landing_folder, tmp_pat
         assert rows_of(manifest) == rows
 
 
+def test_a_refresh_without_a_sound_record_keeps_the_warehouse(spark, tmp_path):
+    refresh = Refresh(spark, str(tmp_path / "out"))
+    store_fact(frame(spark, RECORDS), refresh.warehouse, ROSTER_DATE)
+    write_delivery(tmp_path / "landing" / "damaged.csv", "cut,off")
+    with pytest.raises(ConstraintError):
+        run_refresh(spark, str(tmp_path / "landing"), refresh.location, ROSTER_DATE)
+    assert stored_fact(refresh.warehouse).count() == len(RECORDS)
+
+
 def test_nothing_is_exported_from_a_missing_empty_or_half_built_warehouse(spark, tmp_path):
     refresh = Refresh(spark, str(tmp_path))
     with pytest.raises(ConstraintError, match="missing"):

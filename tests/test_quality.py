@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 
 from rosterworks.operators.cleaning import clean_labels
+from rosterworks.quality.queries import harmonized_jobs
 from rosterworks.quality.spellings import apply_spellings, standard_spellings
 from rosterworks.schema import POSITION
 from rosterworks.sources.inputs import read_roster
-from tests.support import frame, rows_of
+from tests.support import frame, record, rows_of, write_data_dir
 
 # Made-up spellings: how many records have each, and the standard one that it should map to.
 SPELLINGS = {
@@ -45,6 +46,17 @@ def test_typos_are_mapped_but_grades_and_common_look_alikes_stay_apart(spark):
     assert Counter(row.position for row in harmonized.collect()) == expected
 
 
+def test_titles_and_departments_are_harmonized_apart(spark, tmp_path):
+    records = [record(number, department="Design", position="Designer") for number in range(4)]
+    records.append(record("misspelt", department="Desgn", position="designer"))
+    records.append(record("title like a department", position="Desgn"))
+    jobs = harmonized_jobs(spark, write_data_dir(tmp_path, records))
+    assert rows_of(jobs.groupBy("department", "position").count()) == [
+        ("Assembly", "Desgn", 1),
+        ("Design", "Designer", 5),
+    ]
+
+
 def test_standard_titles_agree_with_the_position_codes_that_the_job_never_sees(spark, data_root):
     cleaned = clean_labels(read_roster(spark, str(data_root / "sf0.1")))
     named = cleaned.where("positionid IS NOT NULL AND position NOT IN ('', 'Unknown')")
