@@ -2,18 +2,21 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import fold, non_blank
 from rosterworks.operators.cleaning import clean_dates
 from rosterworks.scaling.graphs import connected_components
+from rosterworks.scaling.groups import with_group_values
 from rosterworks.scaling.joins import lookup
 from rosterworks.sources.scratch import materialize
 
 IDENTITY_FIELDS = ("name", "date_of_birth", "date_of_hire", "zip")
 FIELDS_TO_AGREE = 3
 
+_KEY = ("key_high", "key_low")
+
 
 def person_clusters(raw: DataFrame) -> DataFrame:
     """Give each record its ``person_id``, the person's smallest ``empid``, and their ``records``.
@@ -41,23 +44,19 @@ def _links(raw: DataFrame) -> DataFrame:
             "date_of_birth",
             "date_of_hire",
             non_blank("zip").alias("zip"),
-            F.trim("empid").alias("trimmed_id"),
         )
-    )
-    # A match key has the fields of one rule and null in the others; it needs all of its fields.
-    fields = [*IDENTITY_FIELDS, "trimmed_id"]
+    ).withColumn("trimmed_id", F.trim("node"))
     rules = [*combinations(IDENTITY_FIELDS, FIELDS_TO_AGREE), ("trimmed_id",)]
-    match_keys = [
-        F.struct(
-            F.expr(" AND ".join(f"{name} IS NOT NULL" for name in rule)).alias("is_complete"),
-            *[F.when(F.lit(name in rule), F.col(name)).alias(name) for name in fields],
-        )
-        for rule in rules
-    ]
-    keyed = identities.select("node", F.inline(F.array(*match_keys))).where("is_complete")
-    shared = materialize(
-        keyed.groupBy(*fields)
-        .agg(F.min("node").alias("peer"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    return lookup(keyed, shared, fields, "inner").where("node <> peer").select("node", "peer")
+    keyed = identities.select("node", F.inline(F.array(*map(_match_key, rules)))).dropna()
+    # Nearly all keys are unique. Counting finds the others without moving any ids.
+    shared = materialize(keyed.groupBy(*_KEY).count().where("count > 1").select(*_KEY))
+    matched = materialize(lookup(keyed, shared, _KEY, "semi"))
+    linked = with_group_values(matched, _KEY, ["node"], F.min, peer="node")
+    return linked.where("node <> peer").select("node", "peer")
+
+
+def _match_key(rule: tuple[str, ...]) -> Column:
+    """A 128-bit digest of a rule's fields, too wide for chance matches; null if one is missing."""
+    halves = [F.xxhash64(F.lit(f"{half} {rule}"), *rule).alias(half) for half in _KEY]
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in rule))
+    return F.when(is_complete, F.struct(*halves))

@@ -1,5 +1,5 @@
 -- uses: raw_cells, date_readings, number_readings
-WITH judged AS (
+WITH classified AS (
     SELECT column_name, text,
            CASE WHEN month_first <> day_first THEN 'ambiguous'
                 WHEN month_first IS NOT NULL THEN 'month_first'
@@ -14,5 +14,5 @@ WITH judged AS (
 )
 SELECT column_name, if(trim(text, ' ') > '', ifnull(reading, 'unreadable'), 'missing') AS outcome,
        count(*) AS n_rows, min(text) AS example
-FROM judged
+FROM classified
 GROUP BY 1, 2

@@ -68,8 +68,8 @@ def pay_rank_in_position(reported: DataFrame) -> DataFrame:
     staff = materialize(reported.where(is_current).select("empid", "position", "salary"))
     ranks = materialize(rank_values(staff, ["position"], "salary"))
     medians = ranks.groupBy("position").agg(median_of_ranked("salary").alias("median"))
-    placed = lookup(lookup(staff, ranks, ["position", "salary"]), medians, ["position"])
-    return placed.select(
+    placed = lookup(staff, ranks, ["position", "salary"])
+    return lookup(placed, materialize(medians), ["position"]).select(
         *staff.columns,
         F.col("group_rows").alias("peers"),
         percent_or_zero("rows_below", F.col("group_rows") - 1).alias("pay_percentile"),

@@ -46,17 +46,17 @@ def workforce_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per race."""
-    return dashboard.workforce_mix(read_reported(spark, data_dir), ["race"]).drop("attribute")
+    return _mix(spark, data_dir, "race")
 
 
 def performance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per performance category."""
-    return dashboard.workforce_mix(read_reported(spark, data_dir), ["performance"]).drop("attribute")
+    return _mix(spark, data_dir, "performance")
 
 
 def tenure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of employees per published tenure bucket."""
-    return dashboard.workforce_mix(read_reported(spark, data_dir), ["tenure"]).drop("attribute")
+    return _mix(spark, data_dir, "tenure")
 
 
 def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +214,7 @@ def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 5% sample of the leavers and of the stayers of every department."""
     return estimates.stratified_sample(read_employees(spark, data_dir))
+
+
+def _mix(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
+    return dashboard.workforce_mix(read_reported(spark, data_dir), [attribute]).drop("attribute")

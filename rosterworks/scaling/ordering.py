@@ -79,6 +79,7 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, in ascending order, with a single shuffle.
 
+    The key columns are read beforehand to place the cuts, so the rows must be the same each time.
     ``restart_for`` names a text column with a few values, never null, that are numbered apart.
     """
     key = [restart_for, *order_by] if restart_for else list(order_by)

@@ -29,7 +29,7 @@ def rank_values(
     sizes = histogram.groupBy(*group_by).agg(F.sum("n_rows").alias("group_rows"))
     if not group_by:
         return ranked.withColumn("group_rows", sizes.scalar())
-    return lookup(ranked, sizes, group_by)
+    return lookup(ranked, materialize(sizes), group_by)
 
 
 def median_of_ranked(value: str) -> Column:

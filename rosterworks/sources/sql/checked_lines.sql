@@ -8,7 +8,7 @@ WITH split AS (
            ) AS fields
     FROM roster_lines
     WHERE line_no <> 1
-), judged AS (
+), classified AS (
     SELECT *,
            CASE
                WHEN NOT has_shape THEN 'bad_shape'
@@ -24,4 +24,4 @@ WITH split AS (
 SELECT line_id, file_name, line_no, line_text, fields,
        coalesce(own_fault,
                 if(count(*) OVER (PARTITION BY own_fault, fields[2]) > 1, 'repeated_key', NULL)) AS fault
-FROM judged
+FROM classified

@@ -146,8 +146,8 @@ class TeamExitAlerts(StreamJob):
         self._weeks = weeks
         self._min_exits = min_exits
         # A count only rises, so it can serve as the alert's version.
-        key = ["manager_name", "window_start"]
-        self._alerts = KeyedTable(spark, f"{location}/alerts", key, ["exits"], schema=ALERTS)
+        stored = VersionedTable(spark, f"{location}/alerts", ALERTS)
+        self._alerts = KeyedTable(stored, ["manager_name", "window_start"], version=["exits"])
         self._leavers = VersionedTable(spark, f"{location}/known_leavers")
         self._leavers.replace(clean_records(raw).where("attrition_flag").select("empid"), "initial")
 

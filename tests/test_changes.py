@@ -13,6 +13,7 @@ from rosterworks.changes.stores import DimensionStore, FactStore, MonthlyAttriti
 from rosterworks.crosscheck import Statements
 from rosterworks.schema import FEED_END_DATE, RAW_ROSTER, ROSTER_UPDATES
 from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.versioned import VersionedTable
 from tests import awkward
 from tests.support import assert_matches_sql, edit, frame, record, rows_of
 
@@ -75,7 +76,8 @@ def test_dimension_members_keep_their_ids(spark, tmp_path):
     ]
 
 
-def test_a_restatement_stopped_between_its_two_writes_counts_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("next_label", ["january", "january, with more to come"])
+def test_a_restatement_stopped_half_way_counts_once(spark, tmp_path, monkeypatch, next_label):
     store = MonthlyAttritionStore(spark, str(tmp_path))
     store.create(frame(spark, [record("7"), record(" 7"), record("8", dateofhire="2/1/2020")]))
     delivery = feed(
@@ -88,9 +90,9 @@ def test_a_restatement_stopped_between_its_two_writes_counts_once(spark, tmp_pat
         raise OSError("the job is stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(EmployeeTable, "merge", stop)
+        patch.setattr(VersionedTable, "replace", stop)
         store.apply(delivery, "january")
-    store.apply(delivery, "january")
+    store.apply(delivery, next_label)
     store.apply(delivery, "january, sent again")
     assert rows_of(store.read()) == [
         (2020, "2020-01", 1, 0, 0.0, 0.0, 0.0),

@@ -67,11 +67,12 @@ def test_a_label_is_applied_once_and_old_readers_keep_their_version(spark, tmp_p
     earlier = table.read()
     for _ in range(2):
         table.append(spark.range(2, 3), "a/b=*")
-    assert table.read().count() == 3 and not table.has("*")
+    assert table.read().count() == 3 and table.labels() == ["first", "a/b=*"]
     table.replace(table.read().where("id > 0"), "second")
     assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == [(1,), (2,)]
-    assert rows_of(earlier) == [(0,), (1,)]
-    assert [Path(path).is_dir() for path in table.superseded_folders()] == [True, True]
+    assert rows_of(earlier) == rows_of(table.read(writes=1)) == [(0,), (1,)]
+    assert rows_of(table.appended_after(writes=1)) == [(2,)]
+    assert [Path(path).is_dir() for path in table.folders()] == [True]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -88,8 +89,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 @pytest.mark.parametrize("compact_after", [2, 64])
 def test_the_greatest_version_wins_whenever_it_arrives(spark, tmp_path, compact_after):
     schema = "key string, version int, value string"
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], compact_after)
-    table.replace(frame(spark, [("a", None, "start"), ("b", None, "start")], schema), "start")
+    versions = VersionedTable(spark, str(tmp_path))
+    table = KeyedTable(versions, ["key"], ["version"], compact_after)
+    versions.replace(frame(spark, [("a", None, "start"), ("b", None, "start")], schema), "start")
     deliveries = [
         [("a", 5, "new"), ("a", 4, "older"), ("c", 1, "added")],
         [],
@@ -98,7 +100,7 @@ def test_the_greatest_version_wins_whenever_it_arrives(spark, tmp_path, compact_
     for number, delivery in enumerate(deliveries):
         table.merge(frame(spark, delivery, schema), str(number))
     assert rows_of(table.read()) == [("a", 5, "new"), ("b", None, "start"), ("c", 2, None)]
-    assert bool(table.superseded_folders()) == (compact_after == 2)
+    assert len(versions.folders()) == min(compact_after, 4)
 
 
 def test_exports_keep_awkward_text(spark, tmp_path):
