@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.catalog import named_queries
-from rosterworks.operators.constraints import ConstraintError
+from rosterworks.operators.constraints import ConstraintError, require_key
 from rosterworks.plans import landing
 from rosterworks.plans.refresh import Refresh, run_refresh
 from rosterworks.session import build_session
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.exports import write_csv
-from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.inputs import read_roster, read_roster_csv
+from rosterworks.sources.scratch import materialize
 from rosterworks.streaming.ingest import CsvIngest, stream_deliveries
 
 SHOWN_ROWS = 50
@@ -57,7 +58,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the fact and its dimensions, and show any key violations."""
     refresh = Refresh(spark, options.output, options.database)
-    raw = read_roster(spark, options.data) if options.data else refresh.loaded_roster()
+    if options.csv:
+        raw = materialize(read_roster_csv(spark, options.csv, options.multi_line))
+        require_key(raw, "empid")
+    elif options.data:
+        raw = read_roster(spark, options.data)
+    else:
+        raw = refresh.loaded_roster()
     _show(refresh.build(raw, options.as_of))
 
 
@@ -104,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": dict(required=True, type=_day, help="day that tenure runs up to"),
         "--database": dict(help="existing catalog database in which to register the tables"),
         "--data": dict(help="folder of Parquet extracts to use instead of the loaded roster"),
+        "--csv": dict(help="trusted CSV extract to use instead of the loaded roster"),
+        "--multi-line": dict(action="store_true", help="the CSV extract has quoted line breaks"),
         "--whole-files": dict(action="store_true", help="refuse a file if any record is faulty"),
         "--resume": dict(action="store_true", help="keep the datasets that are complete"),
         "--follow": dict(action="store_true", help="keep running and wait for more files"),
@@ -118,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command(_refresh, "--input", "--output", "--as-of", "--database")
     add_command(_load, "--input", "--output", "--whole-files", "--database")
-    add_command(_build, "--output", "--as-of", "--data", "--database")
+    add_command(_build, "--output", "--as-of", "--data", "--csv", "--multi-line", "--database")
     add_command(_publish, "--output", "--resume")
     add_command(_ingest, "--input", "--output", "--follow")
     names = add_command(_query).add_subparsers(required=True, metavar="NAME")

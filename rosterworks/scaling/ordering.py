@@ -60,14 +60,13 @@ class Slices:
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: the number of cuts at or before its key, by binary search."""
-        listed = ",".join(cut.key for cut in self._cuts)
-        cuts = _constant(f"[{listed}]", T.ArrayType(self._key_type))
         key, found = F.struct(*self._key_type.names), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
+        # Each level of the search settles one bit of the number, from the highest down.
         for bit in reversed(range(len(self._cuts).bit_length())):
-            step = 1 << bit
-            passed = F.get(cuts, found + (step - 1)) <= key
-            rows = rows.withColumn(name, found + F.when(passed, step).otherwise(0))
+            level = ",".join(cut.key for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(_constant(f"[{level}]", T.ArrayType(self._key_type)), found)
+            rows = rows.withColumn(name, found * 2 + F.when(cut <= key, 1).otherwise(0))
         return rows
 
     def is_in_cut_group(self) -> Column:

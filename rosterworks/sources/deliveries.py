@@ -2,7 +2,8 @@
 
 A delivery is a file anywhere under the landing folder. One that is too large for a single file
 can be a folder named ``file_name=<name>`` of parts that each start with a header. Files are read
-as plain lines, so Spark can split large ones and no faulty line gets lost.
+as plain lines, so Spark can split large ones and no faulty line gets lost. Names that begin with
+'_' or '.' are passed over, which lets a site upload under such a name and rename when done.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -23,6 +24,9 @@ BAD_SHAPE, BAD_INTEGER, MISSING_KEY, REPEATED_KEY = FAULTS
 # at that rate small deliveries would get most of the tasks and the large ones would share a few.
 PARSING_COSTS = {"spark.sql.files.openCostInBytes": "128k"}
 
+# Where a line stands in its file; what ``find_headers`` and ``drop_headers`` work from.
+PLACE_COLUMNS = ("_place", "_first_split_of")
+
 
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_ending: str | None = None
@@ -74,7 +78,7 @@ def find_headers(numbered: DataFrame) -> DataFrame:
 
 def drop_headers(numbered: DataFrame, headers: DataFrame) -> DataFrame:
     """Leave out the headers. If their size is known to be small, the lines aren't shuffled."""
-    return numbered.join(headers, "_place", "anti").drop("_place", "_first_split_of")
+    return numbered.join(headers, "_place", "anti").drop(*PLACE_COLUMNS)
 
 
 def flag_repeated_keys(records: DataFrame) -> DataFrame:

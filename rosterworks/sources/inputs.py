@@ -1,4 +1,4 @@
-"""The HR system's three Parquet extracts, read with their declared schemas."""
+"""The HR system's own extracts, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +14,25 @@ def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_ROSTER).parquet(f"{data_dir}/raw_employees.parquet")
 
 
+def read_roster_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A trusted CSV extract of the roster, by position. A malformed record fails the job.
+
+    An empty field is null and ``""`` is empty text. ``multi_line`` allows quoted line breaks,
+    at the price that a file can't be split among tasks. Files from other sites go through
+    ``deliveries`` instead, which lists every faulty record.
+    """
+    return spark.read.csv(
+        path,
+        schema=RAW_ROSTER,
+        header=True,
+        escape='"',
+        multiLine=multi_line,
+        mode="FAILFAST",
+        # Spark reads `""` as null unless some other text stands for null.
+        nullValue="\0",
+    )
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of roster edits: one row per delivery, so an edit can be repeated."""
     return spark.read.schema(ROSTER_UPDATES).parquet(f"{data_dir}/roster_updates.parquet")

@@ -8,6 +8,7 @@ from rosterworks.operators.cleaning import clean_records
 from rosterworks.schema import DATE, FLAG, NUMBER, QUARANTINE, TEXT, declare
 from rosterworks.sources.deliveries import (
     PARSING_COSTS,
+    PLACE_COLUMNS,
     drop_headers,
     find_headers,
     in_reading_order,
@@ -63,11 +64,9 @@ class CsvIngest(StreamJob):
         return each_batch(stream, self._ingest)
 
     def _ingest(self, lines: DataFrame, label: str) -> None:
-        numbered = in_reading_order(lines)
-        cleaned = (
-            clean_records(parse_records(numbered))
-            .select(*dict.fromkeys([*numbered.columns, *INGESTED.names]), "fault")
-            .withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
+        faulty_text = F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text")
+        cleaned = clean_records(parse_records(in_reading_order(lines))).select(
+            *INGESTED.names, "fault", faulty_text, *PLACE_COLUMNS
         )
         with cached(cleaned) as parsed, cached(find_headers(parsed)) as headers:
             records = drop_headers(parsed, headers)

@@ -1,9 +1,12 @@
 """The command line, from arguments to files."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
+from rosterworks.catalog import named_queries
 from rosterworks.cli import main
 from tests.support import csv_line, record, write_data_dir, write_delivery
 
@@ -27,6 +30,13 @@ def test_stages_run_one_after_another(spark, tmp_path):
     assert min(float(row["tenure_years"]) for row in fact) == 1.0
 
 
+def test_an_extract_with_a_repeated_id_is_not_built(spark, tmp_path):
+    write_delivery(tmp_path / "roster.csv", csv_line(record(1)), csv_line(record(1)))
+    command = ["build", "--csv", str(tmp_path / "roster.csv"), "--as-of", "2025-01-01"]
+    assert main([*command, "--output", str(tmp_path / "out")], spark) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_query_takes_its_parameters_as_options_and_never_overwrites(spark, tmp_path):
     data_dir = write_data_dir(tmp_path, [record(1), record(2, managername="Ira Voss", termd=1)])
     command = ["query", "manager_drill_through", "--data", data_dir, "--manager", "Ira Voss"]
@@ -42,3 +52,8 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "monthly_attrition" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == set(named_queries())

@@ -85,6 +85,16 @@ def test_sliced_window_equals_a_plain_window_but_spreads_the_group(spark, skewed
         assert largest_task_share(result.where("total >= 0")) < 0.35
 
 
+def test_thousands_of_slices_are_ordered_and_even(spark):
+    keys = spark.range(300_000).selectExpr("md5(string(id)) AS key")
+    slices = ordering.Slices(keys, [], ["key"], per_task=500)
+    sliced = slices.assign(keys, "slice").groupBy("slice")
+    spans = rows_of(sliced.agg(F.min("key"), F.max("key"), F.count("*")))
+    assert [span[0] for span in spans] == list(range(len(slices)))
+    assert all(one[2] < other[1] for one, other in zip(spans, spans[1:]))
+    assert max(span[3] for span in spans) < 3 * 300_000 / len(slices)
+
+
 def test_numbers_have_no_gaps_and_ignore_the_input_layout(skewed):
     keys = skewed.selectExpr("string(id) AS key")
     expected = [(key, place) for place, (key,) in enumerate(rows_of(keys), start=1)]

@@ -14,6 +14,7 @@ from rosterworks.schema import RAW_ROSTER
 from rosterworks.sources.database import key_ranges, read_database_table
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.exports import read_csv, write_csv
+from rosterworks.sources.inputs import read_roster_csv
 from rosterworks.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from rosterworks.sources.versioned import KeyedTable, VersionedTable
 from rosterworks.sources.warehouse import Warehouse
@@ -119,6 +120,17 @@ def test_export_dialect(spark, tmp_path):
     assert part.read_bytes() == b't,e,n,d\n"a,""b""",,,2020-01-02\n'
 
 
+def test_a_trusted_extract_keeps_its_text_or_fails_whole(spark, tmp_path):
+    records = [record(" 1", termreason='two\nlines, "quoted" \\', zip="", state=None), record(2)]
+    write_delivery(tmp_path / "good.csv", *map(csv_line, records), header=HEADER.upper())
+    roster = read_roster_csv(spark, str(tmp_path / "good.csv"), multi_line=True)
+    assert rows_of(roster) == rows_of(frame(spark, records))
+
+    write_delivery(tmp_path / "bad.csv", csv_line(record(1, absences="many")))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_roster_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
 def test_faults_are_found_in_order_of_precedence(spark, tmp_path):
     # Deliberately broken lines, made up for the test.
     faults = {
