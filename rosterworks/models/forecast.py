@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from rosterworks.functions.periods import month_label, month_number, month_start
 from rosterworks.reports.headcount import monthly_headcount
+from rosterworks.sources.scratch import materialize
 
 HISTORY_MONTHS = 36
 # A month is a one-off mass exit if it lies this many Poisson deviations above the median month.
 MASS_EXIT_DEVIATIONS = 5
 
 
-def forecast_exits(spells: DataFrame, origin: date, months: int = 12) -> DataFrame:
-    """Forecast the months from ``origin``, the first of a month, using only what happened before.
+def department_months(spells: DataFrame, as_of: date) -> DataFrame:
+    """Each department's headcount movement per month: all that the forecast and its test need."""
+    return materialize(monthly_headcount(spells, as_of, by=["department"]))
+
+
+def forecast_exits(history: DataFrame, origin: date, months: int = 12) -> DataFrame:
+    """Forecast from ``origin``, the first of a month, using the ``department_months`` before it.
 
     A department keeps hiring at its recent pace and loses its recent share of staff each month.
     Months of mass exits, such as a site closing, don't count towards that share.
@@ -22,9 +28,7 @@ def forecast_exits(spells: DataFrame, origin: date, months: int = 12) -> DataFra
     if origin.day != 1:
         raise ValueError(f"the origin must be the first day of a month, not {origin}")
     first_month = month_number(origin)
-    recent = monthly_headcount(spells, origin, by=["department"]).where(
-        F.col("month_no") >= first_month - HISTORY_MONTHS
-    )
+    recent = history.where(F.col("month_no").between(first_month - HISTORY_MONTHS, first_month - 1))
     typical = F.median("exits").over(Window.partitionBy("department"))
     is_ordinary = F.col("exits") <= typical + MASS_EXIT_DEVIATIONS * F.sqrt(typical + 1)
     departments = (
@@ -47,24 +51,20 @@ def forecast_exits(spells: DataFrame, origin: date, months: int = 12) -> DataFra
     )
 
 
-def back_test(spells: DataFrame, origin: date, months: int = 12) -> DataFrame:
-    """The forecast from a past origin beside the exits that followed."""
-    actual = (
-        spells.where(F.col("exit_date") >= origin)
-        .groupBy("department", month_label(F.col("exit_date")).alias("month"))
-        .agg(F.count("*").alias("actual_exits"))
-    )
-    return (
-        forecast_exits(spells, origin, months)
-        .join(actual, ["department", "month"], "left")
-        .fillna({"actual_exits": 0})
-        .select("department", "month", "actual_exits", "forecast_exits")
+def back_test(history: DataFrame, origin: date, months: int = 12) -> DataFrame:
+    """The forecast beside the exits that followed, which are null for months still to come."""
+    actual = history.select(
+        "department",
+        month_label(month_start(F.col("month_no"))).alias("month"),
+        F.col("exits").alias("actual_exits"),
     )
+    compared = forecast_exits(history, origin, months).join(actual, ["department", "month"], "left")
+    return compared.select("department", "month", "actual_exits", "forecast_exits")
 
 
 def back_test_error(compared: DataFrame) -> DataFrame:
     """The totals of a ``back_test``, and its summed absolute error relative to the actual exits."""
-    return compared.selectExpr(
+    return compared.where("actual_exits IS NOT NULL").selectExpr(
         "sum(actual_exits) AS actual_exits",
         "sum(forecast_exits) AS forecast_exits",
         "try_divide(sum(abs(forecast_exits - actual_exits)), sum(actual_exits)) AS relative_error",

@@ -69,9 +69,11 @@ def exit_forecast(
     location: str | None = None,
 ) -> DataFrame:
     """Forecast each department's exits for the year from the origin, beside the actual ones."""
+    if origin > as_of:
+        raise ValueError(f"a roster as of {as_of} can't start a forecast at {origin}")
     store = Warehouse.at(spark, location)
-    spells = read_spells(spark, data_dir, as_of)
-    compared = store.replace("exit_forecast", forecast.back_test(spells, origin))
+    history = forecast.department_months(read_spells(spark, data_dir, as_of), as_of)
+    compared = store.replace("exit_forecast", forecast.back_test(history, origin))
     _report(store, "exit_forecast_error", forecast.back_test_error(compared))
     return compared
 

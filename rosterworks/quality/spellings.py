@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import fold, is_named, non_blank
@@ -120,18 +120,8 @@ def _likely_typos(forms: DataFrame) -> DataFrame:
     missing, extra, wrong or swapped letter. Each such shortening keeps just its commonest form, so
     a form costs one short row per letter and no pairs of labels are ever listed.
     """
-    letters, place = F.col("letters"), F.col("place")
-    places = F.when(F.length(letters) >= MIN_TYPO_LENGTH, F.length(letters)).otherwise(0)
-    shortened = F.when(place == 0, letters).otherwise(F.overlay(letters, F.lit(""), place, 1))
-    grade = fold(F.array_join(F.regexp_extract_all("standard_label", F.lit(_GRADE_MARKS), 0), "/"))
-    keys = (
-        forms.withColumn("grade", grade)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), places)))
-        .select("node", "n_rows", F.xxhash64("dimension", "grade", shortened).alias("key"))
-    )
-    rivals = with_group_values(
-        keys, ["key"], ["node"], F.min, best=commonest_first("n_rows", "node")
-    )
+    best = commonest_first("n_rows", "node")
+    rivals = with_group_values(_shortenings(forms), ["key"], ["node"], F.min, best=best)
     return (
         rivals.where(F.col("best.n_rows") >= F.col("n_rows") * TYPO_RATIO)
         .groupBy("node")
@@ -139,6 +129,34 @@ def _likely_typos(forms: DataFrame) -> DataFrame:
     )
 
 
+def _shortenings(forms: DataFrame) -> DataFrame:
+    """A ``key`` for each form as it is, and for each way of deleting one of its letters.
+
+    A text's digest is the XOR of the hashes of its letters with their places. A deletion moves the
+    later letters up by one, so a running XOR gives all digests in time linear in the text.
+    """
+    grade = fold(F.array_join(F.regexp_extract_all("standard_label", F.lit(_GRADE_MARKS), 0), "/"))
+    letters = forms.select(
+        "node",
+        "n_rows",
+        F.xxhash64("dimension", grade).alias("kind"),
+        F.length("letters").alias("size"),
+        # This extra space hashes to nothing, so deleting it gives the form itself.
+        F.split(F.concat("letters", F.lit(" ")), "").alias("letters"),
+    ).selectExpr("* EXCEPT (letters)", "posexplode(letters) AS (place, letter)")
+    place, form = F.col("place"), Window.partitionBy("node")
+    is_letter = place < F.col("size")
+    in_place = F.when(is_letter, F.xxhash64("letter", place)).otherwise(0)
+    moved_up = F.when(is_letter, F.xxhash64("letter", place - 1)).otherwise(0)
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(form.orderBy(place))
+    digest = F.bit_xor(moved_up).over(form).bitwiseXOR(moved_back).bitwiseXOR(in_place)
+    return (
+        letters.withColumn("key", F.xxhash64("kind", digest))
+        .where((F.col("size") >= MIN_TYPO_LENGTH) | ~is_letter)
+        .select("node", "n_rows", "key")
+    )
+
+
 def _label_counts(cleaned: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     labels = cleaned.select(each_label(dimensions))
     return labels.groupBy("dimension", "label").agg(F.count("*").alias("n_rows"))

@@ -188,15 +188,16 @@ def test_forecast_ignores_mass_exits_and_the_future(spark):
         dates = {"dateofhire": first_of(hired), "dateoftermination": first_of(left)}
         return [record(f"{name}/{n}", **dates) for n in range(size)]
 
+    def forecast_2020(records: list[dict]) -> list[float]:
+        history = forecast.department_months(spells(spark, records), ROSTER_DATE)
+        return [row[-1] for row in rows_of(forecast.forecast_exits(history, date(2020, 1, 1)))]
+
     steady = [row for month in range(80) for row in cohort(str(month), 4, month, month + 12)]
     closed_site, later = cohort("site", 300, 0, 50), cohort("later", 200, 60, 62)
-    origin = date(2020, 1, 1)
-    before = rows_of(forecast.forecast_exits(spells(spark, steady + closed_site), origin))
-    after = rows_of(forecast.forecast_exits(spells(spark, steady + closed_site + later), origin))
-    assert before == after and len(before) == 12
-    assert all(0 < exits <= 4 for _, _, exits in before)
-    undisturbed = rows_of(forecast.forecast_exits(spells(spark, steady), origin), "forecast_exits")
-    assert [exits for (exits,) in undisturbed] == pytest.approx([4] * 12)
+    assert forecast_2020(steady) == pytest.approx([4] * 12)
+    after_closing = forecast_2020(steady + closed_site)
+    assert len(after_closing) == 12 and all(0 < exits <= 4 for exits in after_closing)
+    assert forecast_2020(steady + closed_site + later) == after_closing
 
 
 # Made-up reasons for leaving, with the theme that a person would file each under.

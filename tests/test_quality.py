@@ -9,6 +9,8 @@ from rosterworks.schema import POSITION
 from rosterworks.sources.inputs import read_roster
 from tests.support import frame, record, rows_of, write_data_dir
 
+LONG_TITLE = "Deputy of the " * 5_000
+
 # Made-up spellings: how many records have each, and the standard one that it should map to.
 SPELLINGS = {
     "Line Assembler": (90, "Line Assembler", "standard"),
@@ -32,6 +34,9 @@ SPELLINGS = {
     "CEO": (9, "CEO", "standard"),
     "CFO": (1, "CFO", "standard"),
     ".": (1, ".", "standard"),
+    LONG_TITLE + "desk": (3, LONG_TITLE + "desk", "standard"),
+    LONG_TITLE + "dsk": (1, LONG_TITLE + "desk", "typo"),
+    LONG_TITLE + "yard": (1, LONG_TITLE + "yard", "standard"),
 }
 
 
