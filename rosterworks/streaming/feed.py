@@ -1,22 +1,25 @@
 """Jobs over the live feed of edits.
 
-None sets a watermark. HR edits come weeks late and still have to count, and a watermark would drop
-them. The jobs that must recognise repeats therefore keep one small key per edit in the state store.
+None sets a watermark: HR edits come weeks late and still have to count. What a job must remember
+is kept in its stored tables, so executors hold no state that grows with the feed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rosterworks.changes.edits import EmployeeTable, is_delete, is_late
 from rosterworks.changes.stores import MonthlyAttritionStore
 from rosterworks.functions.labels import has_manager
+from rosterworks.functions.ratios import sum_or_zero
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.operators.features import coerce_dates
+from rosterworks.scaling.joins import lookup
 from rosterworks.schema import DATE, FLAG, INSTANT, LONG, NUMBER, TEXT, declare
+from rosterworks.sources.scratch import cached
 from rosterworks.sources.versioned import KeyedTable, VersionedTable
-from rosterworks.streaming.job import StreamJob, each_batch, each_stateful_batch
+from rosterworks.streaming.job import StreamJob
+from rosterworks.streaming.ledger import EditLedger, sent_on
 
 LOGGED_EDIT = declare(
     update_id=LONG, empid=TEXT, change_type=TEXT, changed_at=INSTANT, is_late=FLAG
@@ -29,6 +32,7 @@ LOGGED_VALUES = declare(
     performance_category=TEXT,
     attrition_flag=FLAG,
 )
+COUNTED_EDIT = declare(update_id=LONG, change_date=DATE, is_delete=FLAG, is_late=FLAG)
 DAILY_ACTIVITY = declare(
     change_date=DATE,
     deliveries=LONG,
@@ -51,21 +55,22 @@ CURRENT_COLUMNS = (
 class EditLog(StreamJob):
     """A cleaned log that holds each edit exactly once. A delete has no cleaned values."""
 
-    def read(self) -> DataFrame:
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
         schema = StructType([*LOGGED_EDIT, *LOGGED_VALUES])
-        return self.spark.read.schema(schema).parquet(f"{self.location}/log")
+        self._log = EditLedger(spark, f"{location}/log", schema)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        entries = clean_records(stream).select(
-            "update_id",
-            "empid",
-            "change_type",
-            "changed_at",
-            is_late().alias("is_late"),
-            *[F.when(~is_delete(), F.col(name)).alias(name) for name in LOGGED_VALUES.names],
-        )
-        writer = entries.dropDuplicates(["update_id"]).writeStream
-        return writer.format("parquet").option("path", f"{self.location}/log")
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        values = [F.when(~is_delete(), F.col(name)).alias(name) for name in LOGGED_VALUES.names]
+        cleaned = clean_records(stream).withColumn("is_late", is_late())
+        return cleaned.select(*LOGGED_EDIT.names, *values, sent_on())
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            self._log.add(batch, label)
 
 
 class CurrentRoster(StreamJob):
@@ -79,8 +84,11 @@ class CurrentRoster(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().select("empid", "last_update_id", *CURRENT_COLUMNS)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self._table.edit_columns(clean_records(stream)), self._table.merge)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return self._table.edit_columns(clean_records(stream))
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        self._table.merge(batch, label)
 
 
 class LiveMonthlyAttrition(StreamJob):
@@ -94,8 +102,11 @@ class LiveMonthlyAttrition(StreamJob):
     def read(self) -> DataFrame:
         return self._store.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self._store.events_of(stream), self._store.apply_events)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return self._store.events_of(stream)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        self._store.apply_events(batch, label)
 
 
 class FeedActivity(StreamJob):
@@ -103,68 +114,89 @@ class FeedActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self._edits = EditLedger(spark, f"{location}/edits", COUNTED_EDIT)
         self._days = VersionedTable(spark, f"{location}/days", DAILY_ACTIVITY)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = stream.select(
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
             "update_id",
             F.col("changed_at").cast("date").alias("change_date"),
-            F.expr("floor(CAST(sent_at - changed_at AS DECIMAL(18, 6)))").alias("delay"),
             is_delete().alias("is_delete"),
             is_late().alias("is_late"),
+            F.expr("bigint(floor(CAST(sent_at - changed_at AS DECIMAL(18, 6)))) AS delay"),
+            sent_on(),
         )
-        first_deliveries = deliveries.dropDuplicates(["update_id"])
-        is_first = F.col("is_first")
-        days = (
-            first_deliveries.withColumn("is_first", F.lit(True))
-            .unionByName(deliveries.withColumn("is_first", F.lit(False)))
-            .groupBy("change_date")
-            .agg(
-                F.count_if(~is_first).alias("deliveries"),
-                F.count_if(is_first).alias("updates"),
-                F.count_if(is_first & F.col("is_delete")).alias("deletes"),
-                F.count_if(is_first & F.col("is_late")).alias("late_updates"),
-                F.max("delay").cast("long").alias("max_delay_seconds"),
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            new_edits = self._edits.add(batch, label)
+            delivered = batch.groupBy("change_date").agg(
+                F.count("*").alias("deliveries"), F.max("delay").alias("max_delay_seconds")
+            )
+            counted = new_edits.groupBy("change_date").agg(
+                F.count("*").alias("updates"),
+                F.count_if("is_delete").alias("deletes"),
+                F.count_if("is_late").alias("late_updates"),
             )
+            added = delivered.unionByName(counted, allowMissingColumns=True)
+            self._days.replace(self._totals(self._days.read().unionByName(added)), label)
+
+    @staticmethod
+    def _totals(parts: DataFrame) -> DataFrame:
+        counts = ("deliveries", "updates", "deletes", "late_updates")
+        return parts.groupBy("change_date").agg(
+            *[sum_or_zero(name).alias(name) for name in counts],
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
         )
-        return each_stateful_batch(days, self._days.replace).outputMode("complete")
 
 
 class TeamExitAlerts(StreamJob):
     """An alert for each team and window of weeks in which several new exits are reported.
 
     Windows start every Monday. People who had left according to the roster are not new exits.
+    A batch stores its reports, and then recounts just the windows that they fall into.
     """
 
+    _WINDOW = ("manager_name", "window_start")
+
     def __init__(
         self, spark: SparkSession, location: str, raw: DataFrame, weeks: int = 4, min_exits: int = 3
     ):
         super().__init__(spark, location)
         self._weeks = weeks
         self._min_exits = min_exits
+        self._reports = VersionedTable(spark, f"{location}/reports")
         # A count only rises, so it can serve as the alert's version.
-        stored = VersionedTable(spark, f"{location}/alerts", ALERTS)
-        self._alerts = KeyedTable(stored, ["manager_name", "window_start"], version=["exits"])
+        alerts = VersionedTable(spark, f"{location}/alerts", ALERTS)
+        self._alerts = KeyedTable(alerts, self._WINDOW, version=["exits"])
         self._leavers = VersionedTable(spark, f"{location}/known_leavers")
         self._leavers.replace(clean_records(raw).where("attrition_flag").select("empid"), "initial")
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        day = F.col("date_of_termination")
-        mondays = [F.date_sub(day, F.weekday(day) + 7 * week) for week in range(self._weeks)]
-        alerts = (
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return (
             coerce_dates(clean_records(stream.where(~is_delete())))
-            .where(day.isNotNull() & has_manager())
-            .join(self._leavers.read(), "empid", "anti")
-            .select("manager_name", F.explode(F.array(*mondays)).alias("window_start"), "empid")
-            .dropDuplicates()
-            .groupBy("manager_name", "window_start")
-            .agg(F.count("*").alias("exits"))
-            .where(F.col("exits") >= self._min_exits)
+            .where(F.isnotnull("date_of_termination") & has_manager())
+            .select("manager_name", F.trunc("date_of_termination", "week").alias("week"), "empid")
+        )
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            new_exits = lookup(batch, self._leavers.read(), ["empid"], "anti")
+            self._reports.append(new_exits.distinct(), label)
+        touched = self._by_window(self._reports.last_written()).select(*self._WINDOW).distinct()
+        counts = (
+            lookup(self._by_window(self._reports.read()), touched, self._WINDOW, "semi")
+            .groupBy(*self._WINDOW)
+            .agg(F.count_distinct("empid").alias("exits"))
         )
-        return each_stateful_batch(alerts, self._alerts.merge).outputMode("update")
+        self._alerts.merge(counts.where(F.col("exits") >= self._min_exits), label)
+
+    def _by_window(self, reports: DataFrame) -> DataFrame:
+        mondays = F.array(*[F.date_sub("week", 7 * back) for back in range(self._weeks)])
+        return reports.select("empid", "manager_name", F.explode(mondays).alias("window_start"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rosterworks.operators.cleaning import clean_records
 from rosterworks.schema import DATE, FLAG, NUMBER, QUARANTINE, TEXT, declare
@@ -18,7 +17,7 @@ from rosterworks.sources.deliveries import (
 from rosterworks.sources.inputs import MAX_BYTES_PER_BATCH, file_stream
 from rosterworks.sources.scratch import cached
 from rosterworks.sources.versioned import VersionedTable
-from rosterworks.streaming.job import StreamJob, each_batch
+from rosterworks.streaming.job import StreamJob
 
 INGESTED = declare(
     file_name=TEXT,
@@ -60,12 +59,9 @@ class CsvIngest(StreamJob):
     def read_quarantine(self) -> DataFrame:
         return self._quarantine.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream, self._ingest)
-
-    def _ingest(self, lines: DataFrame, label: str) -> None:
+    def _apply(self, batch: DataFrame, label: str) -> None:
         faulty_text = F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text")
-        cleaned = clean_records(parse_records(in_reading_order(lines))).select(
+        cleaned = clean_records(parse_records(in_reading_order(batch))).select(
             *INGESTED.names, "fault", faulty_text, *PLACE_COLUMNS
         )
         with cached(cleaned) as parsed, cached(find_headers(parsed)) as headers:

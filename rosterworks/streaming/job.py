@@ -1,21 +1,12 @@
 """What all streaming jobs share: one folder for checkpoint and output, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterworks.session import preferring
-from rosterworks.sources.scratch import cached
-
-# State goes to RocksDB, so that it is limited by the executors' disks and not by their heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 class StreamJob(ABC):
@@ -25,50 +16,37 @@ class StreamJob(ABC):
     micro-batches by the checkpoint's numbers.
     """
 
-    preferred_settings: Mapping[str, str] = STATE_ON_DISK
+    preferred_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The stored table as of now."""
-
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's plan and sink."""
-
-    def follow(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
+    def follow(self, stream: DataFrame, every: str = "15 minutes") -> StreamingQuery:
         """Start the job and leave it running."""
-        with preferring(self.spark, self.preferred_settings):
-            return self._start(self._writer(stream).trigger(processingTime=every))
+        return self._writer(stream).trigger(processingTime=every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the stored table."""
         with preferring(self.spark, self.preferred_settings):
-            self._start(self._writer(stream).trigger(availableNow=True)).awaitTermination()
+            self._writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
-
-
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """A sink that hands over each micro-batch with a label, the same one if it is replayed."""
-    return stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-
-
-def each_stateful_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """``each_batch`` for a stream with state, which only advances if every batch is computed.
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored table as of now."""
 
-    That includes a replayed batch that the table already has and so won't read.
-    """
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The per-row steps. Only here can Spark prune the columns that the source reads."""
+        return stream
 
-    def compute_and_apply(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            apply(batch, label)
+    @abstractmethod
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        """Store a prepared micro-batch. If it is replayed, it comes with the same label."""
 
-    return each_batch(stream, compute_and_apply)
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return (
+            self._prepare(stream)
+            .writeStream.foreachBatch(lambda batch, number: self._apply(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{self.location}/checkpoint")
+        )

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,19 @@ import pytest
 
 from rosterworks.catalog import named_queries
 from rosterworks.crosscheck import Statements
-from rosterworks.schema import RAW_ROSTER, ROSTER_UPDATES
+from rosterworks.schema import LONG, RAW_ROSTER, ROSTER_UPDATES, declare
 from rosterworks.streaming.ingest import CsvIngest, stream_deliveries
+from rosterworks.streaming.ledger import EditLedger
 from tests import awkward
-from tests.support import arrow_table, assert_matches_sql, csv_line, record, rows_of, write_delivery
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    csv_line,
+    frame,
+    record,
+    rows_of,
+    write_delivery,
+)
 
 FEED_JOBS = named_queries(("streaming",))
 
@@ -42,6 +52,24 @@ def test_feed_jobs_resume_without_losing_or_doubling(spark, awkward_dir, tmp_pat
     assert_matches_sql(result, Statements()[name], awkward_dir)
 
 
+def test_the_ledger_looks_back_as_far_as_needed_and_no_further(spark, tmp_path):
+    def add(number: int, *sent: tuple[int, int]) -> list[int]:
+        rows = [(update_id, date(2025, month, 1)) for update_id, month in sent]
+        ledger = EditLedger(spark, str(tmp_path), declare(update_id=LONG))
+        new = ledger.add(frame(spark, rows, "update_id long, sent_on date"), f"batch-{number}")
+        return [update_id for (update_id,) in rows_of(new)]
+
+    assert add(0, (1, 1), (1, 1)) == [1]
+    assert add(1) == []
+    assert add(2, (2, 3)) == add(2, (2, 3)) == [2]
+    assert add(3, (1, 1), (3, 2)) == [3]
+
+    # Made-up damage shows that January's batch is not read for edits sent in March.
+    for part in tmp_path.glob("data/00000000-*/*.parquet"):
+        part.write_text("unreadable")
+    assert add(4, (2, 3), (4, 3)) == [4]
+
+
 def test_each_landing_file_is_ingested_exactly_once(spark, tmp_path):
     landing, location = tmp_path / "landing", tmp_path / "job"
 
