@@ -20,6 +20,8 @@ from rosterworks.sources.warehouse import Warehouse
 
 CATEGORIES = ("position", "department", "recruitment_source", "performance_category")
 HASHED_FEATURES = 4096
+# On the sample data, twice as many passes move the area under the ROC curve by less than 0.001.
+TRAINING_PASSES = 20
 
 # The prior standard deviation, in log odds, of a regression weight and of a team's effect.
 WEIGHT_PRIOR_SD = 0.25
@@ -62,8 +64,7 @@ class RiskModel:
             family="binomial",
             regParam=1 / (WEIGHT_PRIOR_SD**2 * examples.count()),
             standardization=False,
-            maxIter=40,
-            tol=1e-5,
+            maxIter=TRAINING_PASSES,
         ).fit(examples.select("features", F.col("attrition_flag").cast("double").alias("label")))
 
         # A team's effect is one Newton step from zero, under its normal prior.

@@ -73,15 +73,21 @@ def add_event_features(fact: DataFrame) -> DataFrame:
     )
 
 
+def employees_from_fact(fact: DataFrame) -> DataFrame:
+    """The input of reports, from a stored fact. Its tenure is kept as ``service_days``.
+
+    Nothing is parsed again. The fact has no raw ``empid``, which the per-record reports need.
+    """
+    return add_event_features(fact.withColumnRenamed("tenure_days", "service_days"))
+
+
 def prepare_employees(raw: DataFrame, as_of: date) -> DataFrame:
-    """The input of most reports: the wide table's values by label, straight from the raw roster.
+    """The input of reports, straight from the raw roster: the wide table's values by label.
 
     It leaves out the row numbers and dimension ids, so it needs no shuffle or join, and Spark
-    parses only the columns that a report uses. ``empid`` stays untouched, and the tenure up to
-    ``as_of`` is kept as ``service_days``.
+    parses only the columns that a report uses. ``empid`` stays untouched.
     """
-    cleaned = add_tenure(clean_records(raw), as_of)
-    return add_event_features(cleaned.withColumnRenamed("tenure_days", "service_days"))
+    return employees_from_fact(add_tenure(clean_records(raw), as_of))
 
 
 def employment_spells(employees: DataFrame, as_of: date) -> DataFrame:

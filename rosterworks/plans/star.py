@@ -15,7 +15,7 @@ from rosterworks.operators.dimensions import (
     distinct_labels,
     number_members,
 )
-from rosterworks.operators.features import add_event_features
+from rosterworks.operators.features import add_event_features, employees_from_fact
 from rosterworks.operators.monthly import monthly_attrition
 from rosterworks.plans.build import FACT_TABLE, stored_fact, stored_members
 from rosterworks.schema import DIMENSIONS, WIDE_COLUMNS, Dimension
@@ -70,4 +70,4 @@ class Star:
     @cached_property
     def monthly_summary(self) -> DataFrame:
         """Monthly attrition over all fact rows, complete or not, in month order."""
-        return monthly_attrition(add_event_features(self.fact)).orderBy("event_month")
+        return monthly_attrition(employees_from_fact(self.fact)).orderBy("event_month")

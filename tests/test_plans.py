@@ -4,17 +4,21 @@ from pathlib import Path
 
 import pytest
 
+from rosterworks.crosscheck import Statements
 from rosterworks.operators.constraints import ConstraintError
+from rosterworks.operators.features import employees_from_fact
 from rosterworks.operators.publishing import keep_complete_rows
 from rosterworks.plans import landing, publish, views
 from rosterworks.plans.build import store_fact, stored_fact
 from rosterworks.plans.refresh import Refresh, run_refresh
 from rosterworks.plans.star import Star
-from rosterworks.reports.dashboard import manager_scorecard
+from rosterworks.reports.dashboard import manager_scorecard, tenure_bucket_shift
 from rosterworks.schema import ROSTER_DATE
 from rosterworks.sources.deliveries import Deliveries
+from rosterworks.sources.inputs import read_roster
 from rosterworks.sources.warehouse import Warehouse
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     csv_line,
     employees,
@@ -118,6 +122,13 @@ def test_a_missing_dimension_table_counts_as_empty(spark, tmp_path):
     assert rows_of(wide, "id", "department_id") == [(1, None), (2, None), (3, None)]
 
 
+def test_reports_from_the_stored_fact_equal_those_from_the_roster(spark, awkward_dir, tmp_path):
+    fact = store_fact(read_roster(spark, awkward_dir), Warehouse(spark, str(tmp_path)), ROSTER_DATE)
+    reported = keep_complete_rows(employees_from_fact(fact))
+    for report in (manager_scorecard, tenure_bucket_shift):
+        assert_matches_sql(report(reported), Statements()[report.__name__], awkward_dir)
+
+
 def test_a_key_clash_is_reported_without_ending_the_stage(spark, tmp_path, caplog):
     raw = frame(spark, [record(1, position=None), record(2, position=" ")])
     violations = Refresh(spark, str(tmp_path)).build(raw, ROSTER_DATE)
