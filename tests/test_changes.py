@@ -61,6 +61,25 @@ def test_a_restarted_fact_store_keeps_ids_and_skips_applied_deliveries(spark, tm
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_a_backlog_stopped_between_deliveries_issues_no_id_twice(spark, tmp_path, monkeypatch):
+    hires = feed(spark, *[edit(n, f"new {n}", f"2025-0{1 + n % 2}-01") for n in range(60)])
+    store = FactStore(spark, str(tmp_path), FEED_END_DATE)
+    store.create(frame(spark, [record("old")]))
+
+    def merge_one_and_stop(table, edits, label, merge=EmployeeTable.merge):
+        merge(table, edits, label)
+        raise OSError("the job is stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(EmployeeTable, "merge", merge_one_and_stop)
+        store.catch_up(hires)
+    january = rows_of(store.read(), "empid", "id")
+    store.catch_up(hires)
+    both = rows_of(store.read(), "empid", "id")
+    assert len(january) == 31 and set(january) <= set(both)
+    assert len({number for _, number in both}) == len(both) == 61
+
+
 def test_dimension_members_keep_their_ids(spark, tmp_path):
     store = DimensionStore(spark, str(tmp_path))
     store.create(frame(spark, [record(1, position="Welder")]))
