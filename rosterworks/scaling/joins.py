@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterworks.session import shuffle_partitions
@@ -28,12 +28,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "
     return joined.drop(*shared.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: JoinKeys,
+    how: str = "left",
+    counted_in: str | None = None,
+) -> DataFrame:
     """Many-to-one join of rows to a table that may grow with them. Null matches null.
 
     Nothing is broadcast by force. A table within the session's broadcast limit is left to Spark,
-    which then doesn't shuffle the rows at all. Beyond the limit, one pass over the key finds the
-    hot values; their rows are salted and only their entries in the table are repeated.
+    which then doesn't shuffle the rows at all. Beyond the limit, the rows of hot keys are salted
+    and only their entries in the table are repeated.
+
+    Finding the hot keys takes a pass over the rows, so those should be cheap to read. A table that
+    knows how many rows have each of its keys saves that pass: ``counted_in`` names its column with
+    those counts, which is left out of the result.
     """
     keys = _as_mapping(on)
     if how not in ("left", "inner", "semi", "anti"):
@@ -42,7 +52,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
         if rows.schema[name].dataType.simpleString() != table.schema[other].dataType.simpleString():
             raise TypeError(f"{name} and {other} differ in type, and so would their hashes")
 
-    pieces = {} if _within_broadcast_limit(table) else _pieces_of_hot_keys(rows, keys)
+    counts, table = table, table.drop(*filter(None, [counted_in]))
+    if _within_broadcast_limit(table):
+        return join_null_safe(rows, table, keys, how)
+    total, commonest = (
+        _commonest_counted(counts, keys.values(), counted_in)
+        if counted_in
+        else _commonest_sketched(rows, keys)
+    )
+    task_rows = total / shuffle_partitions(rows.sparkSession)
+    pieces = {
+        value: math.ceil(count / task_rows * PIECES_PER_TASK)
+        for value, count in commonest
+        if count > task_rows / 2
+    }
     if not pieces:
         return join_null_safe(rows, table, keys, how)
 
@@ -83,14 +106,15 @@ def _within_broadcast_limit(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def _pieces_of_hot_keys(rows: DataFrame, key: Iterable[str]) -> dict[int, int]:
-    """How many salts each hash with over half a task's rows needs, from a fixed-size sketch."""
-    total, commonest = rows.selectExpr(
+def _commonest_sketched(rows: DataFrame, key: Iterable[str]) -> tuple[int, list[Row]]:
+    """The number of rows, and the commonest key hashes with their counts, from a small sketch."""
+    return rows.selectExpr(
         "count(*)", f"approx_top_k({_hash_sql(key)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
     ).first()
-    task_rows = total / shuffle_partitions(rows.sparkSession)
-    return {
-        value: math.ceil(count / task_rows * PIECES_PER_TASK)
-        for value, count in commonest
-        if count > task_rows / 2
-    }
+
+
+def _commonest_counted(counts: DataFrame, key: Iterable[str], name: str) -> tuple[int, list[Row]]:
+    """The same from a table with one row and its count per key."""
+    total = counts.select(F.zeroifnull(F.sum(name))).first()[0]
+    commonest = counts.select(key_hash(key), F.zeroifnull(name).alias(name)).orderBy(F.desc(name))
+    return total, commonest.take(MAX_HOT_KEYS)
