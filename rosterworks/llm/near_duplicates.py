@@ -90,7 +90,7 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep one row of each class: that with the smallest id, and of those the smallest text."""
     kept = stored(_classes(documents, matching).where("node = class_id").select("node"))
-    rows = pack(documents, node=document_key()).join(kept, "node", "semi")
+    rows = _join_by_node(pack(documents, node=document_key()), kept, "semi")
     first = F.min_by("row", F.coalesce(F.col("row")["text"], F.lit("")))
     return unpack(rows.groupBy("node").agg(first.alias("row")))
 
@@ -114,11 +114,8 @@ def _classes(documents: DataFrame, matching: Matching) -> DataFrame:
         )
     )
     members = stored(_in_shared_buckets(originals))
-    texts = stored(
-        documents.select(document_key().alias("node"), whole_text().alias("text"))
-        .join(members.select("node").distinct(), "node", "semi")
-        .distinct()
-    )
+    texts = documents.select(document_key().alias("node"), whole_text().alias("text"))
+    texts = stored(_join_by_node(texts, members.select("node").distinct(), "semi").distinct())
     links = _components(_verify(_tiles_within_blocks(members), texts, matching))
     undecided = stored(_in_mixed_buckets(_labelled(members.where("blocks > 1"), links)))
     if not undecided.isEmpty():
@@ -143,6 +140,11 @@ def _in_shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup(members, shared, ["bucket"], "inner", counted_in="texts")
 
 
+def _join_by_node(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """A join that moves texts. Both sides grow with the corpus, so neither is ever broadcast."""
+    return left.join(right.hint("merge"), "node", how)
+
+
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``label``: the smallest node that the row's node is known to be connected to."""
     joined = rows.join(links, "node", "left")
@@ -229,7 +231,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame
         .select("members")
         .distinct()
         .select(F.xxhash64("members").alias("tile"), F.inline("members"))
-        .join(texts, "node")
+        .transform(_join_by_node, texts, "inner")
         .groupBy("tile")
         .applyInArrow(lambda tile: matching.spanning_links(tile), "node long, peer long")
     )
