@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.scaling.joins import lookup
-from rosterworks.sources.scratch import materialize
+from rosterworks.sources.scratch import Passes
 
 
 def find_tops(links: DataFrame) -> DataFrame:
@@ -81,14 +81,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     row. The method is the alternation of large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = materialize(edges.distinct())
+    passes = Passes()
+    edges = passes.store(edges.distinct())
     while not _all_stars(edges):
-        lowered = materialize(
+        lowered = passes.store(
             lookup(edges, _smallest_peers(edges, "peer"), ["peer"]).select(
                 "node", F.coalesce("smallest", "peer").alias("peer")
             )
         )
-        edges = materialize(
+        edges = passes.store(
             lookup(lowered, _smallest_peers(lowered, "node"), ["node"])
             .selectExpr("if(peer = smallest, node, peer) AS node", "smallest AS peer")
             .distinct()
@@ -100,12 +101,13 @@ def _double_until_settled(
     start: DataFrame, jump: Callable[[DataFrame, int], DataFrame], is_open: Column
 ) -> DataFrame:
     """Jump 1, 2, 4, ... steps until a pass closes no row; the rows still open lead into loops."""
-    state, open_before = materialize(start), None
+    passes = Passes()
+    state, open_before = passes.store(start), None
     for doublings in count():
         open_now = state.where(is_open).count()
         if open_now in (0, open_before):
             break
-        state, open_before = materialize(jump(state, 2**doublings)), open_now
+        state, open_before = passes.store(jump(state, 2**doublings)), open_now
     return state
 
 

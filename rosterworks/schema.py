@@ -14,6 +14,10 @@ NOT_TERMINATED = "Not Terminated"
 ROSTER_DATE = date(2025, 1, 1)
 FEED_END_DATE = date(2025, 7, 1)
 
+# The layers of a refresh's output folder that hold Parquet tables, and the main table of each.
+LANDING_LAYER, RAW_TABLE = "landing", "raw_employees"
+WAREHOUSE_LAYER, FACT_TABLE = "warehouse", "fact_employee_clean"
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -75,6 +79,8 @@ ROSTER_UPDATES = T.StructType(
 
 ROSTER_LINES = declare(line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
 
+CODED_EXIT_NOTES = declare(note_id=LONG, note_text=TEXT, coded_theme=TEXT)
+
 QUARANTINE = declare(file_name=TEXT, line_text=TEXT, fault=TEXT)
 
 EMPLOYEE_FACT = declare(

@@ -1,7 +1,13 @@
 """Folders on any file system that the Spark session can reach."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
+# Beside replaced folders, this one holds their earlier contents. Nothing reads it.
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A path with the few file operations that DataFrame readers and writers don't offer."""
@@ -15,9 +21,18 @@ class Folder:
         return self._system.exists(self._path)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob; none if the folder is missing."""
-        entries = self._system.globStatus(self._path_class(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted relative paths of the entries that match a glob, if there are any."""
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+    def has(self, pattern: str) -> bool:
+        """True if any entry matches a glob."""
+        return len(self._matches(pattern)) > 0
+
+    def parts(self) -> list[str]:
+        """The names along the absolute path, without scheme and host."""
+        path = self._system.makeQualified(self._path).toUri().getPath()
+        return [name for name in path.split("/") if name]
 
     def mark(self, name: str) -> None:
         """Create an empty marker file. It appears in one step, on object stores too."""
@@ -29,3 +44,55 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a folder of which this run has made every file."""
+        self._system.delete(self._path, True)
+
+    def move_to(self, target: "Folder") -> None:
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"{self._path.toString()} can't be moved to {target._path.toString()}")
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path_class(self._path, pattern)) or []
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and only then put that in the place of the old one.
+
+    A write that fails leaves the old folder as it was. Nothing is deleted: the old content is kept
+    under ``SUPERSEDED``, for going back to it or for housekeeping to clear.
+    """
+    finish_replacing(spark, path)
+    if not Folder(spark, path).exists():
+        write(path)
+        return
+    draft = _set_aside(path)
+    write(draft)
+    Folder(spark, draft).move_to(Folder(spark, _ready(path)))
+    finish_replacing(spark, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a completely written replacement in its place, if one is waiting."""
+    ready, current = Folder(spark, _ready(path)), Folder(spark, path)
+    if ready.exists():
+        if current.exists():
+            current.move_to(Folder(spark, _set_aside(path)))
+        ready.move_to(current)
+
+
+def current_content(spark: SparkSession, path: str) -> list[str]:
+    """Where to read a folder, even if a job was stopped while replacing it; nowhere if missing."""
+    return [place for place in (path, _ready(path)) if Folder(spark, place).exists()][:1]
+
+
+def _ready(path: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_ready-{name}"
+
+
+def _set_aside(path: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{SUPERSEDED}/{name}-{uuid.uuid4().hex}"

@@ -1,9 +1,21 @@
-"""The HR system's own extracts, read with their declared schemas."""
+"""The tables of a data folder: the HR system's own extracts, or the output of a refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-
-from rosterworks.schema import RAW_ROSTER, ROSTER_LINES, ROSTER_UPDATES
+from pyspark.sql.types import StructType
+
+from rosterworks.schema import (
+    CODED_EXIT_NOTES,
+    EMPLOYEE_FACT,
+    FACT_TABLE,
+    LANDING_LAYER,
+    RAW_ROSTER,
+    RAW_TABLE,
+    ROSTER_LINES,
+    ROSTER_UPDATES,
+    WAREHOUSE_LAYER,
+)
+from rosterworks.sources.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of at most about this many bytes.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
@@ -11,7 +23,22 @@ MAX_BYTES_PER_BATCH = 16 * 1024**3
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned roster: one row per employment record, keyed by ``empid``."""
-    return spark.read.schema(RAW_ROSTER).parquet(f"{data_dir}/raw_employees.parquet")
+    landing = Warehouse(spark, f"{data_dir}/{LANDING_LAYER}")
+    if landing.has(RAW_TABLE):
+        return landing.read(RAW_TABLE, RAW_ROSTER)
+    return spark.read.schema(RAW_ROSTER).parquet(f"{data_dir}/{RAW_TABLE}.parquet")
+
+
+def read_built_fact(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The stored fact with ``empid``, if the folder is the output of a refresh."""
+    warehouse = Warehouse(spark, f"{data_dir}/{WAREHOUSE_LAYER}")
+    schema = StructType([RAW_ROSTER["empid"], *EMPLOYEE_FACT])
+    return warehouse.read(FACT_TABLE, schema) if warehouse.has(FACT_TABLE) else None
+
+
+def read_coded_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit interview notes with the theme that HR staff gave each; none if the folder has none."""
+    return Warehouse(spark, data_dir).read("coded_exit_notes.parquet", CODED_EXIT_NOTES)
 
 
 def read_roster_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +12,53 @@ from rosterworks.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     path = f"{_shared_folder(spark)}/rosterworks-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
+    folder = Folder(spark, path)
+    folder.create_for_this_run()
+    _made_in_block.get([]).append(folder)
     return path
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[Folder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them as Parquet and return them as read from there.
 
     Like ``checkpoint`` this cuts the lineage. Unlike it, later steps read only the columns they
     need, and the planner sees the true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Passes:
+    """The states of an iteration, each made from the one before. Only the latest stays on disk."""
+
+    def __init__(self):
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state. The one before can't be read afterwards."""
+        earlier, self._latest = self._latest, scratch_folder(rows.sparkSession, "pass")
+        stored = _write_and_read(rows, self._latest)
+        if earlier:
+            Folder(rows.sparkSession, earlier).remove()
+        return stored
 
 
 def materialize_parts(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
@@ -58,6 +88,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

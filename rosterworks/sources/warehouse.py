@@ -1,9 +1,11 @@
 """Named tables that each run replaces as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rosterworks.sources.files import Folder
+from rosterworks.sources.files import current_content, replace_folder
 from rosterworks.sources.scratch import scratch_folder
 
 
@@ -30,16 +32,32 @@ class Warehouse:
         """How a SQL statement refers to the table."""
         return f"`{self.database}`.`{name}`" if self.database else f"parquet.`{self.path(name)}`"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of the table's old ones, and return them as stored."""
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(name))
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store the rows in place of the table's old ones, and return them as stored.
+
+        The old rows stay readable until the new ones are complete, so they may be the source.
+        """
+        laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
+        write = partial(laid_out.write.parquet, partitionBy=partition_by)
+        replace_folder(self.spark, self.path(name), write)
         if self.database:
-            writer.saveAsTable(self.sql_name(name))
-        else:
-            writer.save()
+            self._register(name, is_partitioned=bool(partition_by))
         return self.read(name, rows.schema)
 
+    def has(self, name: str) -> bool:
+        return bool(current_content(self.spark, self.path(name)))
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read a table. A missing one is empty; any other failure is raised."""
-        found = [self.path(name)] if Folder(self.spark, self.path(name)).exists() else []
-        return self.spark.read.schema(schema).parquet(*found)
+        rows = self.spark.read.schema(schema).parquet(*current_content(self.spark, self.path(name)))
+        # Spark puts the column of a partitioned table last.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _register(self, name: str, is_partitioned: bool) -> None:
+        catalog, table = self.spark.catalog, self.sql_name(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise FileExistsError(f"{table} is a table of the catalog's own, with its own files")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        catalog.createTable(table, self.path(name), "parquet")
+        if is_partitioned:
+            catalog.recoverPartitions(table)
