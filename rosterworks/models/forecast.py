@@ -9,6 +9,7 @@ from rosterworks.functions.periods import month_label, month_number, month_start
 from rosterworks.reports.headcount import monthly_headcount
 from rosterworks.sources.scratch import materialize
 
+# How many months before the origin count as recent.
 HISTORY_MONTHS = 36
 # A month is a one-off mass exit if it lies this many Poisson deviations above the median month.
 MASS_EXIT_DEVIATIONS = 5
@@ -19,7 +20,9 @@ def department_months(spells: DataFrame, as_of: date) -> DataFrame:
     return materialize(monthly_headcount(spells, as_of, by=["department"]))
 
 
-def forecast_exits(history: DataFrame, origin: date, months: int = 12) -> DataFrame:
+def forecast_exits(
+    history: DataFrame, origin: date, months: int = 12, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
     """Forecast from ``origin``, the first of a month, using the ``department_months`` before it.
 
     A department keeps hiring at its recent pace and loses its recent share of staff each month.
@@ -28,7 +31,7 @@ def forecast_exits(history: DataFrame, origin: date, months: int = 12) -> DataFr
     if origin.day != 1:
         raise ValueError(f"the origin must be the first day of a month, not {origin}")
     first_month = month_number(origin)
-    recent = history.where(F.col("month_no").between(first_month - HISTORY_MONTHS, first_month - 1))
+    recent = history.where(F.col("month_no").between(first_month - history_months, first_month - 1))
     typical = F.median("exits").over(Window.partitionBy("department"))
     is_ordinary = F.col("exits") <= typical + MASS_EXIT_DEVIATIONS * F.sqrt(typical + 1)
     departments = (
@@ -51,14 +54,17 @@ def forecast_exits(history: DataFrame, origin: date, months: int = 12) -> DataFr
     )
 
 
-def back_test(history: DataFrame, origin: date, months: int = 12) -> DataFrame:
+def back_test(
+    history: DataFrame, origin: date, months: int = 12, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
     """The forecast beside the exits that followed, which are null for months still to come."""
     actual = history.select(
         "department",
         month_label(month_start(F.col("month_no"))).alias("month"),
         F.col("exits").alias("actual_exits"),
     )
-    compared = forecast_exits(history, origin, months).join(actual, ["department", "month"], "left")
+    forecast = forecast_exits(history, origin, months, history_months)
+    compared = forecast.join(actual, ["department", "month"], "left")
     return compared.select("department", "month", "actual_exits", "forecast_exits")
 
 

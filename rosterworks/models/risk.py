@@ -5,6 +5,7 @@ it, so their effects are a table of their own, estimated from its residuals and
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -16,12 +17,17 @@ from pyspark.sql import types as T
 from rosterworks.functions.ratios import clamp
 from rosterworks.models.common import is_held_out, plausible_salary
 from rosterworks.scaling.joins import lookup
+from rosterworks.sources.files import replace_folder
 from rosterworks.sources.warehouse import Warehouse
 
 CATEGORIES = ("position", "department", "recruitment_source", "performance_category")
 HASHED_FEATURES = 4096
-# On the sample data, twice as many passes move the area under the ROC curve by less than 0.001.
-TRAINING_PASSES = 20
+# The fit ends once a pass improves it by less than this share. Reaching the limit is an error.
+TOLERANCE = 1e-6
+MAX_PASSES = 2_000
+
+# Larger counts are taken for junk, and enter the model as these values.
+COUNT_LIMITS = {"special_projects_count": 15, "days_late_last_30": 10, "absences": 50}
 
 # The prior standard deviation, in log odds, of a regression weight and of a team's effect.
 WEIGHT_PRIOR_SD = 0.25
@@ -33,7 +39,7 @@ _REGRESSION, _TEAM_EFFECTS = "regression", "team_effects"
 _TEAM_SCHEMA = T.StructType().add("manager_name", T.StringType()).add("effect", T.DoubleType())
 
 
-def risk_inputs(employees: DataFrame) -> DataFrame:
+def risk_inputs(employees: DataFrame, limits: Mapping[str, int] = COUNT_LIMITS) -> DataFrame:
     """The model's inputs, with ``empid``, ``held_out`` and the ``attrition_flag`` to be learnt.
 
     Dates, tenure, status and the reason for leaving are left out: they would give the answer away.
@@ -44,7 +50,7 @@ def risk_inputs(employees: DataFrame) -> DataFrame:
         "attrition_flag",
         "manager_name",
         *CATEGORIES,
-        *[value.cast("double").alias(name) for name, value in _measures().items()],
+        *[value.cast("double").alias(name) for name, value in _measures(limits).items()],
     )
 
 
@@ -64,8 +70,11 @@ class RiskModel:
             family="binomial",
             regParam=1 / (WEIGHT_PRIOR_SD**2 * examples.count()),
             standardization=False,
-            maxIter=TRAINING_PASSES,
+            tol=TOLERANCE,
+            maxIter=MAX_PASSES,
         ).fit(examples.select("features", F.col("attrition_flag").cast("double").alias("label")))
+        if regression.summary.totalIterations >= MAX_PASSES:
+            raise RuntimeError(f"the risk model did not converge in {MAX_PASSES} passes")
 
         # A team's effect is one Newton step from zero, under its normal prior.
         risk = _probability(F.col("log_odds"))
@@ -80,7 +89,7 @@ class RiskModel:
         return cls(regression, store.read(_TEAM_EFFECTS, _TEAM_SCHEMA))
 
     def save(self, store: Warehouse) -> None:
-        self._regression.write().overwrite().save(store.path(_REGRESSION))
+        replace_folder(store.spark, store.path(_REGRESSION), self._regression.save)
         store.replace(_TEAM_EFFECTS, self._team_effects)
 
     def score(self, inputs: DataFrame) -> DataFrame:
@@ -113,8 +122,9 @@ def risk_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _measures() -> dict[str, Column]:
+def _measures(limits: Mapping[str, int]) -> dict[str, Column]:
     """Numeric inputs, capped against junk values and scaled so that one prior suits them all."""
+    counts = {name: clamp(name, 0, limit) for name, limit in {**COUNT_LIMITS, **limits}.items()}
     return {
         "pay": F.zeroifnull(F.log(plausible_salary()) - math.log(50_000)) * 3,
         "engagement": F.col("engagement_survey") - 3,
@@ -122,9 +132,9 @@ def _measures() -> dict[str, Column]:
         # A top score may be a missing one, so it gets a weight of its own.
         "top_engagement": F.col("engagement_survey") == 5,
         "top_satisfaction": F.col("emp_satisfaction") == 5,
-        "projects": clamp("special_projects_count", 0, 15) / 2,
-        "days_late": clamp("days_late_last_30", 0, 10),
-        "absences": clamp("absences", 0, 50) / 5,
+        "projects": counts["special_projects_count"] / 2,
+        "days_late": counts["days_late_last_30"],
+        "absences": counts["absences"] / 5,
     }
 
 

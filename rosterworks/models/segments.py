@@ -10,6 +10,11 @@ from rosterworks.sources.scratch import materialize
 
 SEGMENT_FEATURES = (*SCORE_COLUMNS, *COUNT_COLUMNS)
 
+# The fit ends once no centre moves further than this, in standard deviations. Reaching the limit
+# is an error.
+TOLERANCE = 0.005
+MAX_PASSES = 1_000
+
 _PROFILES_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 _MAX_STARTS = 10
@@ -64,9 +69,11 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
             weightCol="weight",
             seed=start,
             initMode="random" if start else "k-means||",
-            maxIter=60,
-            tol=0.005,
+            maxIter=MAX_PASSES,
+            tol=TOLERANCE,
         ).fit(points)
+        if model.summary.numIter >= MAX_PASSES:
+            raise RuntimeError(f"k-means did not converge in {MAX_PASSES} passes")
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
