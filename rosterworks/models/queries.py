@@ -12,6 +12,7 @@ from rosterworks.models import forecast, hazard, pay, risk, segments, themes
 from rosterworks.models.common import log_report
 from rosterworks.populations import read_employees, read_reported, read_spells
 from rosterworks.schema import ROSTER_DATE
+from rosterworks.sources.inputs import read_coded_notes
 from rosterworks.sources.scratch import materialize
 from rosterworks.sources.warehouse import Warehouse
 
@@ -20,11 +21,17 @@ BACK_TEST_ORIGIN = date(ROSTER_DATE.year - 1, 1, 1)
 
 
 def attrition_risk_model(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    max_projects: int = risk.COUNT_LIMITS["special_projects_count"],
+    max_days_late: int = risk.COUNT_LIMITS["days_late_last_30"],
+    max_absences: int = risk.COUNT_LIMITS["absences"],
 ) -> DataFrame:
     """Learn which kinds of employees leave, save the model and score every record with it."""
     store = Warehouse.at(spark, location)
-    inputs = materialize(risk.risk_inputs(read_employees(spark, data_dir)))
+    limits = dict(zip(risk.COUNT_LIMITS, (max_projects, max_days_late, max_absences)))
+    inputs = materialize(risk.risk_inputs(read_employees(spark, data_dir), limits))
     risk.RiskModel.train(inputs.where("NOT held_out")).save(store)
     scores = store.replace("attrition_risk", risk.RiskModel.load(store).score(inputs))
     _report(store, "attrition_risk_quality", risk.risk_quality(scores))
@@ -67,20 +74,28 @@ def exit_forecast(
     origin: date = BACK_TEST_ORIGIN,
     as_of: date = ROSTER_DATE,
     location: str | None = None,
+    history_months: int = forecast.HISTORY_MONTHS,
 ) -> DataFrame:
     """Forecast each department's exits for the year from the origin, beside the actual ones."""
     if origin > as_of:
         raise ValueError(f"a roster as of {as_of} can't start a forecast at {origin}")
     store = Warehouse.at(spark, location)
     history = forecast.department_months(read_spells(spark, data_dir, as_of), as_of)
-    compared = store.replace("exit_forecast", forecast.back_test(history, origin))
+    tested = forecast.back_test(history, origin, history_months=history_months)
+    compared = store.replace("exit_forecast", tested)
     _report(store, "exit_forecast_error", forecast.back_test_error(compared))
     return compared
 
 
 def exit_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stock and free-text reasons for leaving into themes, by department and manager."""
-    return themes.exit_reason_themes(read_employees(spark, data_dir))
+    notes = read_coded_notes(spark, data_dir)
+    return themes.exit_reason_themes(read_employees(spark, data_dir), notes)
+
+
+def exit_theme_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the themes agree with HR's own coding, on notes that played no part in learning."""
+    return themes.theme_accuracy(read_coded_notes(spark, data_dir))
 
 
 def _report(store: Warehouse, name: str, report: DataFrame) -> None:

@@ -1,33 +1,35 @@
 """Themes of the reasons for leaving, which range from stock phrases to pages of interview notes.
 
-Each distinct reason is split into words and pairs of words, which are joined to a list of cues. A
-fixed list keeps the themes comparable from one run to the next, and HR can extend it.
+A text's terms are its words and pairs of words, and a cue is a term that points to a theme. Cues
+are learnt from notes that HR staff have coded by hand; a short list of seeds gives every theme a
+start where there are none. Reasons in which no cue occurs get a second chance with the cues that
+can be learnt from the other reasons. The cues are a table like any other, of whatever size.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterworks.scaling.groups import count_with_share, stack
-from rosterworks.scaling.joins import lookup
+from rosterworks.scaling.joins import join_null_safe, lookup
 from rosterworks.schema import NOT_TERMINATED, UNKNOWN
 from rosterworks.sources.scratch import materialize
 
 NOT_STATED = "Not stated"
 OTHER = "Other"
 
-# The words and two-word phrases that point to each theme, separated by commas.
-THEME_CUES = {
+# The words and two-word phrases that each theme starts from, separated by commas.
+SEED_CUES = {
     "Pay": "pay, wage, wages, salary, raise, bonus, underpaid, money, compensation",
-    "Another job": "offer, elsewhere, competitor, headhunted, new job, another job, other employer",
+    "Other job": "offer, elsewhere, competitor, headhunted, new job, another job, other employer",
     "Working hours": "shift pattern, night shift, night shifts, rota, weekend, overtime, schedule",
     "Management": "conflict, unfair, unfairly, ignored, feedback, bullying, harassment, unhappy",
-    "Career growth": "training, promotion, career, move up, dull, boring, bored, prospects",
-    "Commute or relocation": "commute, bus, closer, moved, moving, relocated, relocation",
-    "Family care": "family care, daily care, parent, child, children, childcare, maternity",
+    "Career": "training, promotion, career, move up, dull, boring, bored, prospects",
+    "Location": "commute, bus, closer, moved, moving, relocated, relocation",
+    "Family": "family care, daily care, parent, child, children, childcare, maternity",
     "Health": "health, pain, injury, illness, medical, sick, burnout",
-    "Education": "study, studies, school, college, university, degree",
+    "Study": "study, studies, school, college, university, degree",
     "Retirement": "pension, retired, retiring, retirement",
     "End of contract": "contract, seasonal, fixed term",
     "Restructuring": "site closed, closure, redundancy, redundant, layoff, laid off, outsourced",
@@ -36,64 +38,156 @@ THEME_CUES = {
     "Conduct": "breach, misconduct, theft, fraud, violation",
 }
 
-# Cues of at least this many letters are also found with one letter missing.
-MIN_MISSPELT_CUE = 6
+# A cue's share is that of its theme among the texts with its term, as if so many more had another.
+# A seed's share is 1.
+DOUBT = 2
+MIN_SHARE = 0.4
 
+# A word is taken for a misspelling only if a word with one more letter stands this many times as
+# often between the same two neighbours. A real word that looks like a cue keeps other company.
+MISSPELLING_RATIO = 20
+MISSPELT_WORD_LENGTHS = (3, 30)
 
-def add_theme(rows: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
-    """Add the ``theme`` of each row's ``termination_reason``.
 
-    The theme with the most cues wins, then the one mentioned first. Misspelt cues decide only where
-    no cue is spelt correctly.
-    """
-    # Words are tied to their reason by its hash, so that a long text isn't copied for each of them.
-    keyed = rows.withColumn("reason_key", F.md5("termination_reason"))
-    words = F.regexp_extract_all(F.lower("termination_reason"), F.lit(r"\p{L}+"), 0)
-    # A pair is written without its space, so it matches however the text was spaced.
-    terms = F.expr(
-        "flatten(transform(words, (word, i) -> array(word, concat(word, get(words, i + 1)))))"
-    )
-    strength = F.struct("cues", (-F.col("place")).alias("earliness"), "theme")
-    themes = materialize(
-        keyed.select("reason_key", "termination_reason")
-        .distinct()
-        .withColumn("words", words)
-        .select("reason_key", F.posexplode(terms).alias("place", "term"))
-        .join(F.broadcast(_cue_table(rows.sparkSession, cues)), "term")
-        .groupBy("reason_key", "theme")
-        .agg(F.count_if("is_exact").alias("cues"), F.min("place").alias("place"))
-        .groupBy("reason_key")
-        .agg(F.max(strength)["theme"].alias("theme"))
-    )
-    unstated = F.when(F.col("termination_reason").isin(NOT_TERMINATED, UNKNOWN), NOT_STATED)
-    theme = F.coalesce(unstated, "theme", F.lit(OTHER))
-    return lookup(keyed, themes, ["reason_key"]).withColumn("theme", theme).drop("reason_key")
+class ThemeModel:
+    """The cues of the seeds and of ``(note_text, coded_theme)`` rows, if there are any."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        notes: DataFrame | None = None,
+        seeds: Mapping[str, str] = SEED_CUES,
+    ):
+        cues = _seed_cues(spark, seeds)
+        if notes is not None:
+            coded = notes.select(_words("note_text"), F.col("coded_theme").alias("theme"))
+            terms = coded.dropna().select(F.explode(_terms()).alias("term"), "theme")
+            # Where the notes show what a seed stands for, their word counts.
+            learnt = materialize(_learn_cues(terms))
+            cues = learnt.unionByName(cues.join(learnt, "term", "anti"))
+        self._cues = materialize(cues)
+
+    def add_theme(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``theme`` of a column of texts, ``OTHER`` if none fits. Rows are read twice.
+
+        The theme with the weightiest cues wins, and then the one that is mentioned first.
+        """
+        # Terms are tied to their text by its hash, so that a long text isn't copied for each.
+        keyed = rows.withColumn("text_key", F.md5(column))
+        texts = materialize(
+            keyed.groupBy("text_key", _words(column)).agg(F.count("*").alias("uses"))
+        )
+        terms = materialize(_respelt_terms(texts))
+        themed = materialize(_best_themes(terms, self._cues))
+        by_theme = terms.join(themed, "text_key")
+        further_cues = materialize(_learn_cues(by_theme))
+        unthemed = materialize(terms.join(themed, "text_key", "anti"))
+        themes = themed.unionByName(_best_themes(unthemed, further_cues))
+        themes = materialize(texts.select("text_key", "uses").join(themes, "text_key", "left"))
+        found = lookup(keyed, themes, ["text_key"], counted_in="uses")
+        return found.fillna(OTHER, "theme").drop("text_key")
 
 
-def exit_reason_themes(employees: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
+def exit_reason_themes(employees: DataFrame, notes: DataFrame | None = None) -> DataFrame:
     """Leavers per theme: overall, and within each department and team. Each counts in one theme."""
     leavers = materialize(
         employees.where("attrition_flag").select("department", "manager_name", "termination_reason")
     )
+    themed = ThemeModel(employees.sparkSession, notes).add_theme(leavers, "termination_reason")
+    unstated = F.when(F.col("termination_reason").isin(NOT_TERMINATED, UNKNOWN), NOT_STATED)
     members = {
         "all": {"member": F.lit("all")},
         "department": {"member": F.col("department")},
         "manager": {"member": F.col("manager_name")},
     }
-    rows = add_theme(leavers, cues).select(stack("breakdown", members), "theme")
+    rows = themed.select(stack("breakdown", members), F.coalesce(unstated, "theme").alias("theme"))
     return count_with_share(rows, ["breakdown", "member"], ["theme"], "leavers")
 
 
-def _cue_table(spark: SparkSession, cues: Mapping[str, str]) -> DataFrame:
-    """``theme``, ``term`` and ``is_exact``. Its size depends on the list of cues alone."""
-    listed = stack("theme", {theme: {"cues": F.lit(text)} for theme, text in cues.items()})
-    gaps = f"sequence(0, if(length(cue) >= {MIN_MISSPELT_CUE}, length(cue), 0))"
+def theme_accuracy(notes: DataFrame) -> DataFrame:
+    """Per coded theme, how often a model agrees with the coders on notes that it never saw.
+
+    A quarter of the wordings is held out, with all notes that have one of them.
+    """
+    coded = notes.where("coded_theme IS NOT NULL AND note_text RLIKE r'\\p{L}'")
+    is_held_out = F.pmod(F.xxhash64(_words("note_text")), 4) == 0
+    model = ThemeModel(notes.sparkSession, coded.where(~is_held_out))
+    agrees = F.col("theme") == F.col("coded_theme")
+    return model.add_theme(coded.where(is_held_out), "note_text").groupBy("coded_theme").agg(
+        F.count("*").alias("notes"),
+        F.count_if(agrees).alias("agreed"),
+        F.count_if(F.col("theme") == OTHER).alias("unthemed"),
+        (F.avg(agrees.cast("int")) * 100).alias("agreed_pct"),
+    )
+
+
+def _words(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}+"), 0).alias("words")
+
+
+def _terms() -> Column:
+    """A pair is written without its space, so it matches however the text was spaced."""
+    each = "transform(words, (word, i) -> array(word, concat(word, get(words, i + 1))))"
+    return F.array_distinct(F.array_compact(F.flatten(F.expr(each))))
+
+
+def _respelt_terms(texts: DataFrame) -> DataFrame:
+    """Each text's distinct terms with their first ``place``, after mending its misspelt words."""
+    setting = ["word", "before", "after"]
+    in_setting = "struct(word, get(words, i - 1) AS before, get(words, i + 1) AS after, i AS place)"
+    words = texts.selectExpr(
+        "text_key", "uses", f"inline(transform(words, (word, i) -> {in_setting}))"
+    )
+    phrases = materialize(words.groupBy(*setting).agg(F.sum("uses").alias("uses")))
+    slips = (
+        phrases.where(F.col("uses") >= MISSPELLING_RATIO)
+        .where(F.length("word").between(*MISSPELT_WORD_LENGTHS))
+        .selectExpr("*", "explode(sequence(1, length(word))) AS gap")
+        .selectExpr("overlay(word, '', gap, 1)", *setting[1:], "struct(uses, word)")
+        .toDF(*setting, "meant")
+    )
+    corrections = materialize(
+        join_null_safe(phrases, slips, setting, "inner")
+        .where(F.col("meant.uses") >= F.col("uses") * MISSPELLING_RATIO)
+        .groupBy(*setting)
+        .agg(F.max("meant")["word"].alias("meant"))
+    )
+    mended = F.struct("place", F.coalesce("meant", "word").alias("word"))
     return (
-        spark.range(1, numPartitions=1)
-        .select(listed)
-        .selectExpr("theme", "explode(split(replace(lower(cues), ' ', ''), ',')) AS cue")
-        .selectExpr("theme", "cue", f"explode({gaps}) AS gap")
-        .selectExpr(
-            "theme", "if(gap = 0, cue, overlay(cue, '', gap, 1)) AS term", "gap = 0 AS is_exact"
-        )
+        lookup(words, corrections, setting)
+        .groupBy("text_key")
+        .agg(F.array_sort(F.collect_list(mended))["word"].alias("words"))
+        .select("text_key", F.posexplode(_terms()).alias("place", "term"))
+    )
+
+
+def _learn_cues(terms: DataFrame) -> DataFrame:
+    """From one ``(term, theme)`` row per text and term: the terms that mostly go with one theme."""
+    leader = F.max(F.struct("count", "theme"))
+    share = leader["count"] / (F.sum("count") + DOUBT)
+    return (
+        terms.groupBy("term", "theme")
+        .count()
+        .groupBy("term")
+        .agg(leader["theme"].alias("theme"), share.alias("share"))
+        .where(F.col("share") >= MIN_SHARE)
+    )
+
+
+def _best_themes(terms: DataFrame, cues: DataFrame) -> DataFrame:
+    """A cue weighs the cube of its share, so that one sure cue outweighs several vague ones."""
+    weight = F.sum((F.col("share") ** 3).cast("decimal(10, 9)"))
+    return (
+        lookup(terms, cues, ["term"], "inner")
+        .groupBy("text_key", "theme")
+        .agg(weight.alias("weight"), (-F.min("place")).alias("earliness"))
+        .groupBy("text_key")
+        .agg(F.max(F.struct("weight", "earliness", "theme"))["theme"].alias("theme"))
     )
+
+
+def _seed_cues(spark: SparkSession, seeds: Mapping[str, str]) -> DataFrame:
+    listed = stack("theme", {theme: {"cues": F.lit(text)} for theme, text in seeds.items()})
+    term = F.explode(F.split(F.replace(F.lower("cues"), F.lit(" ")), ","))
+    themes = spark.range(1, numPartitions=1).select(listed)
+    return themes.select(term.alias("term"), "theme", F.lit(1.0).alias("share"))

@@ -12,7 +12,7 @@ from rosterworks.crosscheck import Statements
 from rosterworks.models import forecast, hazard, pay, queries, risk, segments, themes
 from rosterworks.operators.features import employment_spells
 from rosterworks.schema import ROSTER_DATE
-from tests.support import employees, record, rows_of, run_sql, write_data_dir
+from tests.support import employees, frame, record, rows_of, run_sql, write_data_dir
 
 
 def table(statement: str, data_dir: str) -> pd.DataFrame:
@@ -203,16 +203,18 @@ def test_forecast_ignores_mass_exits_and_the_future(spark):
 # Made-up reasons for leaving, with the theme that a person would file each under.
 REASONS = {
     "PAY TOO LOW": "Pay",
-    "Famly care": "Family care",
+    "Famly care": "Family",
     "Siteclosed.": "Restructuring",
     "Missed shifts": "Attendance",
     "Goals missed": "Performance",
     "Told the lead that night shifts were too hard; badge returned.": "Working hours",
-    "The family is moving inland, would come back.": "Commute or relocation",
-    "The bonus was cut.\nThe tasks were dull.\nNo training either.": "Career growth",
+    "The family is moving inland, would come back.": "Location",
+    "The bonus was cut.\nThe tasks were dull.\nNo training either.": "Career",
     "The bonus was cut.\nThe tasks were dull.": "Pay",
     "Nothing to add. " * 2_000 + "Retired.": "Retirement",
     "Won the lottery": themes.OTHER,
+    "Lost contact": themes.OTHER,
+    "Out of reach": themes.OTHER,
     "???": themes.OTHER,
     "Unknown": themes.NOT_STATED,
     "Not Terminated": themes.NOT_STATED,
@@ -222,11 +224,38 @@ REASONS = {
 def test_reasons_fall_under_the_expected_themes(spark):
     rows = [record(n, managername=str(n), termreason=why, termd=1) for n, why in enumerate(REASONS)]
     stayer = record("stayer", managername="0", termreason="Health")
-    counts = themes.exit_reason_themes(employees(spark, [*rows, stayer]))
-    teams = rows_of(counts.where("breakdown = 'manager'"), "member", "theme")
+    stock = ["Family care", "Contract ran out", "Breach of rules"] * 50
+    others = [record(f"other {n}", termreason=why, termd=1) for n, why in enumerate(stock)]
+    counts = themes.exit_reason_themes(employees(spark, [*rows, stayer, *others]))
+    teams = rows_of(
+        counts.where("breakdown = 'manager' AND member RLIKE '[0-9]'"), "member", "theme"
+    )
     assert teams == sorted((str(number), theme) for number, theme in enumerate(REASONS.values()))
 
 
+def test_themes_agree_with_the_coders_on_wordings_that_were_held_out(spark, data_root):
+    accuracy = queries.exit_theme_accuracy(spark, str(data_root / "sf0.1")).toPandas()
+    assert set(accuracy.coded_theme) == set(themes.SEED_CUES)
+    assert accuracy.agreed.sum() >= 0.9 * accuracy.notes.sum() and accuracy.agreed_pct.min() >= 80
+
+
+def test_coded_notes_teach_new_words_and_overrule_seeds(spark):
+    coded = [("Joined the fleet", "Service"), ("Called up by the fleet", "Service")] * 2
+    coded += [("Bus driver now", "Other job")] * 3 + [("The end", None), (None, "Pay")]
+    model = themes.ThemeModel(spark, frame(spark, coded, "note_text string, coded_theme string"))
+    themed = model.add_theme(frame(spark, [(None,), ("bus",), ("fleet",)], "why string"), "why")
+    assert rows_of(themed) == [(None, themes.OTHER), ("bus", "Other job"), ("fleet", "Service")]
+
+
+@pytest.mark.parametrize(
+    "module, query", [(risk, queries.attrition_risk_model), (segments, queries.employee_segments)]
+)
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, sample_dir)
+
+
 def test_themes_cover_nearly_every_leaver_once(spark, sample_dir):
     counts = queries.exit_reason_themes(spark, sample_dir).toPandas()
     leavers = table("flag_attrition", sample_dir).attrition_flag.sum()
