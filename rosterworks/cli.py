@@ -2,17 +2,21 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.catalog import named_queries
-from rosterworks.operators.constraints import ConstraintError, require_key
+from rosterworks.operators.constraints import ConstraintError, require_key, require_rows
 from rosterworks.plans import landing
 from rosterworks.plans.refresh import Refresh, run_refresh
+from rosterworks.schema import RAW_ROSTER, RAW_TABLE
 from rosterworks.session import build_session
+from rosterworks.sources.database import key_ranges, read_database_table
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.exports import write_csv
 from rosterworks.sources.inputs import read_roster, read_roster_csv
@@ -52,7 +56,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.whole_files:
         _show(landing.load_whole_files(deliveries, tables))
     else:
-        _show(landing.account_for_files(deliveries, landing.load_sound_records(deliveries, tables)))
+        stored = landing.load_sound_records(deliveries, tables)
+        _show(landing.account_for_files(deliveries, stored, tables))
+        log.info("every file is accounted for in %s", tables.path(landing.ACCOUNT_TABLE))
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,11 +67,19 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.csv:
         raw = materialize(read_roster_csv(spark, options.csv, options.multi_line))
         require_key(raw, "empid")
+    elif options.jdbc:
+        raw = require_key(materialize(_database_roster(spark, options)), "empid")
     elif options.data:
         raw = read_roster(spark, options.data)
     else:
         raw = refresh.loaded_roster()
-    _show(refresh.build(raw, options.as_of))
+    _show(refresh.build(require_rows(raw, "the roster"), options.as_of))
+
+
+def _database_roster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    properties = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
+    ranges = key_ranges("empid", options.key_cuts)
+    return read_database_table(spark, options.jdbc, options.table, RAW_ROSTER, ranges, properties)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,6 +94,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the CSV files that have landed since the last run into a table."""
     job, lines = CsvIngest(spark, options.output), stream_deliveries(spark, options.input)
+    job.report_skipped(options.input)
     if options.follow:
         job.follow(lines).awaitTermination()
     else:
@@ -87,7 +102,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query over the Parquet extracts in a data folder."""
+    """Run a named query over a folder of Parquet extracts, or over the output of a refresh."""
     parameters = {item.name: getattr(options, item.name) for item in _parameters(options.query)}
     result = options.query(spark, options.data, **parameters)
     if options.csv:
@@ -112,6 +127,10 @@ def _parser() -> argparse.ArgumentParser:
         "--database": dict(help="existing catalog database in which to register the tables"),
         "--data": dict(help="folder of Parquet extracts to use instead of the loaded roster"),
         "--csv": dict(help="trusted CSV extract to use instead of the loaded roster"),
+        "--jdbc": dict(help="JDBC URL of a database to read the roster from instead"),
+        "--table": dict(default=RAW_TABLE, help="the roster's table there; default: %(default)s"),
+        "--key-cuts": dict(nargs="+", default=[], help="ascending ids that split it among tasks"),
+        "--jdbc-options": dict(type=Path, help="JSON file of connection options, such as the user"),
         "--multi-line": dict(action="store_true", help="the CSV extract has quoted line breaks"),
         "--whole-files": dict(action="store_true", help="refuse a file if any record is faulty"),
         "--resume": dict(action="store_true", help="keep the datasets that are complete"),
@@ -127,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command(_refresh, "--input", "--output", "--as-of", "--database")
     add_command(_load, "--input", "--output", "--whole-files", "--database")
-    add_command(_build, "--output", "--as-of", "--data", "--csv", "--multi-line", "--database")
+    extracts = ("--data", "--csv", "--multi-line")
+    databases = ("--jdbc", "--table", "--key-cuts", "--jdbc-options")
+    add_command(_build, "--output", "--as-of", "--database", *extracts, *databases)
     add_command(_publish, "--output", "--resume")
     add_command(_ingest, "--input", "--output", "--follow")
     names = add_command(_query).add_subparsers(required=True, metavar="NAME")
@@ -143,14 +164,14 @@ def _add_described(parsers, name: str, function: Callable) -> argparse.ArgumentP
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
     parser.set_defaults(query=query)
-    parser.add_argument("--data", required=True, help="folder of the Parquet extracts")
+    parser.add_argument("--data", required=True, help="the extracts, or a refresh's output")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--csv", help="new folder to write the result to, as CSV")
     target.add_argument("--parquet", help="new folder to write the result to, as Parquet")
     for item in _parameters(query):
         parser.add_argument(
             "--" + item.name.replace("_", "-"),
-            type={date: _day, int: int}.get(item.annotation, str),
+            type={date: _day, date | None: _day, int: int}.get(item.annotation, str),
             default=item.default,
             help="default: %(default)s",
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.scaling.groups import stack
-from rosterworks.scaling.joins import lookup
+from rosterworks.scaling.joins import JoinKeys, lookup
 from rosterworks.scaling.ordering import number_rows
 from rosterworks.schema import DIMENSIONS, Dimension
 
@@ -24,6 +24,12 @@ def distinct_labels(fact: DataFrame, dimensions: Iterable[Dimension] = DIMENSION
     return fact.select(each_label(dimensions)).distinct()
 
 
+def label_counts(fact: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
+    """The members with their ``n_rows``, which later tell every join which labels are hot."""
+    labels = fact.select(each_label(dimensions))
+    return labels.groupBy("dimension", "label").agg(F.count("*").alias("n_rows"))
+
+
 def member_key(label: str) -> Column:
     """The MD5 of a label. Null is hashed as empty text, so those two labels share a key."""
     return F.md5(F.coalesce(label, F.lit("")))
@@ -31,8 +37,15 @@ def member_key(label: str) -> Column:
 
 def hash_dimension(fact: DataFrame, dimension: Dimension) -> DataFrame:
     """A dimension's warehouse table: its hash key and its label."""
-    labels = fact.select(F.col(dimension.fact_label).alias(dimension.stored_label)).distinct()
-    return labels.select(member_key(dimension.stored_label).alias(dimension.key_column), "*")
+    return as_key_table(distinct_labels(fact, [dimension]), dimension)
+
+
+def as_key_table(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """``hash_dimension`` from members that have been listed already."""
+    return members.where(F.col("dimension") == dimension.name).select(
+        member_key("label").alias(dimension.key_column),
+        F.col("label").alias(dimension.stored_label),
+    )
 
 
 def number_members(members: DataFrame) -> DataFrame:
@@ -42,23 +55,29 @@ def number_members(members: DataFrame) -> DataFrame:
     return numbered.select(*members.columns, F.col("member_id").cast("int"))
 
 
-def as_id_table(members: DataFrame, dimension: Dimension) -> DataFrame:
+def as_id_table(members: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
     """One dimension's numbered members under the column names that dashboards use."""
     return members.select(
         F.col("label").alias(dimension.published_label),
         F.col("member_id").alias(dimension.id_column),
+        *keep,
     )
 
 
 def attach_ids(fact: DataFrame, id_tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's published label and id by the fact's label. Null finds its member."""
     for dimension, table in id_tables.items():
-        fact = lookup(fact, table, {dimension.fact_label: dimension.published_label})
+        fact = _look_up(fact, table, {dimension.fact_label: dimension.published_label})
     return fact
 
 
 def attach_labels(fact: DataFrame, id_tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's label by id. An id without a member keeps its row, with a null label."""
     for dimension, table in id_tables.items():
-        fact = lookup(fact, table, [dimension.id_column])
+        fact = _look_up(fact, table, [dimension.id_column])
     return fact
+
+
+def _look_up(fact: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
+    """An id table with ``n_rows`` spares the fact, and the joins before, a search for hot keys."""
+    return lookup(fact, table, on, counted_in="n_rows" if "n_rows" in table.columns else None)

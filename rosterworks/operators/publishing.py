@@ -39,13 +39,18 @@ def sentinel_to_null(rows: DataFrame, sentinel: str = UNKNOWN) -> DataFrame:
     return rows.replace(sentinel, None)
 
 
-def keep_complete_rows(rows: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Keep rows whose required columns are all known. Columns that the table lacks are skipped."""
+def is_complete(rows: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> Column:
+    """True if the required columns are all known. Columns that the table lacks are skipped."""
     complete = F.lit(True)
     for column in required:
         if column in rows.columns:
             complete &= is_known(rows, column)
-    return rows.where(complete)
+    return complete
+
+
+def keep_complete_rows(rows: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Keep the rows for which ``is_complete`` holds."""
+    return rows.where(is_complete(rows, required))
 
 
 def drop_label_columns(rows: DataFrame, columns: Iterable[str] = LABEL_COLUMNS) -> DataFrame:

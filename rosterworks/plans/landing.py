@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from rosterworks.operators.constraints import union_all
 from rosterworks.scaling.joins import lookup
-from rosterworks.schema import QUARANTINE, RAW_ROSTER
+from rosterworks.schema import QUARANTINE, RAW_ROSTER, RAW_TABLE
 from rosterworks.session import run_together
 from rosterworks.sources.deliveries import FAULTS, Deliveries
 from rosterworks.sources.warehouse import Warehouse
 
-RAW_TABLE = "raw_employees"
 QUARANTINE_TABLE = "quarantine"
 REFUSED_FILES_TABLE = "refused_files"
+SKIPPED_FILES_TABLE = "skipped_files"
+ACCOUNT_TABLE = "file_account"
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 def load_whole_files(deliveries: Deliveries, landing: Warehouse) -> DataFrame:
     """Replace the raw table with the files that have no faulty record at all.
 
-    Stores and returns the report of the refused files, with their faults counted by kind.
+    Stores and returns the report of the refused files, with their faults counted by kind. The
+    files that weren't read are listed in a table of their own.
     """
     faulty = deliveries.records.where("fault IS NOT NULL")
     refused = landing.replace(
@@ -32,26 +34,27 @@ def load_whole_files(deliveries: Deliveries, landing: Warehouse) -> DataFrame:
     if count := refused.count():
         log.warning("refused %d files, listed in %s", count, landing.path(REFUSED_FILES_TABLE))
     accepted = lookup(deliveries.records, refused.select("file_name"), ["file_name"], "anti")
-    landing.replace(RAW_TABLE, _raw_rows(accepted))
+    _replace_tables(deliveries, landing, {RAW_TABLE: _raw_rows(accepted)})
     return refused
 
 
 def load_sound_records(deliveries: Deliveries, landing: Warehouse) -> dict[str, DataFrame]:
     """Replace the raw table with all sound records and the quarantine with the rest.
 
-    Returns both tables as stored, by name.
+    Returns both tables as stored, by name. The files that weren't read are listed in a third.
     """
     records = deliveries.records
     tables = {
         RAW_TABLE: _raw_rows(records.where("fault IS NULL")),
         QUARANTINE_TABLE: records.where("fault IS NOT NULL").select(*QUARANTINE.names),
     }
-    writes = [partial(landing.replace, name, rows) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(landing.spark, writes)))
+    return _replace_tables(deliveries, landing, tables)
 
 
-def account_for_files(deliveries: Deliveries, stored: dict[str, DataFrame]) -> DataFrame:
-    """Per delivery, set its records against what ``load_sound_records`` stored of it."""
+def account_for_files(
+    deliveries: Deliveries, stored: dict[str, DataFrame], landing: Warehouse
+) -> DataFrame:
+    """Store and return each delivery's records, set against what ``load_sound_records`` stored."""
     entries = union_all(
         table.select("file_name", outcome.alias("outcome"))
         for table, outcome in (
@@ -61,11 +64,12 @@ def account_for_files(deliveries: Deliveries, stored: dict[str, DataFrame]) -> D
             (stored[QUARANTINE_TABLE], F.col("fault")),
         )
     )
-    return entries.groupBy("file_name").agg(
+    account = entries.groupBy("file_name").agg(
         *_counts_of("outcome", ("records", "loaded")),
         F.count_if(F.col("outcome").isin(*FAULTS)).alias("quarantined"),
         *_counts_of("outcome", FAULTS),
     )
+    return landing.replace(ACCOUNT_TABLE, account)
 
 
 def read_raw_table(landing: Warehouse) -> DataFrame:
@@ -73,6 +77,15 @@ def read_raw_table(landing: Warehouse) -> DataFrame:
     return landing.read(RAW_TABLE, RAW_ROSTER)
 
 
+def _replace_tables(
+    deliveries: Deliveries, landing: Warehouse, tables: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Replace the tables and the list of skipped files, and return the former as stored."""
+    outputs = {**tables, SKIPPED_FILES_TABLE: deliveries.skipped}
+    writes = [partial(landing.replace, name, rows) for name, rows in outputs.items()]
+    return dict(zip(tables, run_together(landing.spark, writes)))
+
+
 def _raw_rows(records: DataFrame) -> DataFrame:
     """The raw table also notes which delivery each record came from."""
     return records.select(*RAW_ROSTER.names, "file_name")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterworks.operators.constraints import require_rows, union_all
-from rosterworks.plans.build import FACT_TABLE, build_warehouse, stored_fact
-from rosterworks.plans.landing import RAW_TABLE, load_sound_records, read_raw_table
+from rosterworks.plans.build import build_warehouse, stored_fact
+from rosterworks.plans.landing import account_for_files, load_sound_records, read_raw_table
 from rosterworks.plans.publish import ALL_EXPORTS, Export, publish
-from rosterworks.schema import DIMENSIONS
+from rosterworks.schema import DIMENSIONS, FACT_TABLE, LANDING_LAYER, RAW_TABLE, WAREHOUSE_LAYER
+from rosterworks.session import run_together
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.warehouse import Warehouse
 
@@ -20,8 +21,8 @@ class Refresh:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.location = location.rstrip("/")
-        self.landing = Warehouse(spark, f"{self.location}/landing", database)
-        self.warehouse = Warehouse(spark, f"{self.location}/warehouse", database)
+        self.landing = Warehouse(spark, f"{self.location}/{LANDING_LAYER}", database)
+        self.warehouse = Warehouse(spark, f"{self.location}/{WAREHOUSE_LAYER}", database)
 
     def loaded_roster(self) -> DataFrame:
         """The landed raw table. Raises if it is empty, before it can wipe out a good warehouse."""
@@ -56,8 +57,13 @@ def run_refresh(
     ``dataset`` and the ``row_count`` found in what was written.
     """
     refresh = Refresh(spark, location, database)
-    landed = load_sound_records(Deliveries(spark, input_folder, line_ending), refresh.landing)
-    refresh.build(refresh.loaded_roster(), as_of)
+    deliveries = Deliveries(spark, input_folder, line_ending)
+    landed = load_sound_records(deliveries, refresh.landing)
+    next_steps = [
+        lambda: account_for_files(deliveries, landed, refresh.landing),
+        lambda: refresh.build(refresh.loaded_roster(), as_of),
+    ]
+    run_together(spark, next_steps)
     exported = refresh.publish()
 
     outputs = {("landing", name): rows for name, rows in landed.items()}

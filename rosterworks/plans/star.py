@@ -4,6 +4,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterworks.operators import publishing
 from rosterworks.operators.cleaning import clean_labels, employee_fact
@@ -12,13 +13,14 @@ from rosterworks.operators.dimensions import (
     as_id_table,
     attach_ids,
     attach_labels,
-    distinct_labels,
+    label_counts,
     number_members,
 )
 from rosterworks.operators.features import add_event_features, employees_from_fact
 from rosterworks.operators.monthly import monthly_attrition
-from rosterworks.plans.build import FACT_TABLE, stored_fact, stored_members
-from rosterworks.schema import DIMENSIONS, WIDE_COLUMNS, Dimension
+from rosterworks.plans.build import stored_fact, stored_members
+from rosterworks.scaling.joins import MAX_HOT_KEYS, join_null_safe
+from rosterworks.schema import DIMENSIONS, FACT_TABLE, MANAGER, WIDE_COLUMNS, Dimension
 from rosterworks.sources.scratch import materialize, materialize_parts
 from rosterworks.sources.warehouse import Warehouse
 
@@ -28,29 +30,39 @@ class Star:
 
     The ids are issued once, so every table taken from one ``Star`` agrees on them. Each dimension
     is stored apart: the small ones are then broadcast even when the managers have outgrown that.
+    Members know their number of fact rows, so no join has to run the fact to find its hot keys.
     """
 
     def __init__(self, fact: DataFrame, members: DataFrame):
-        names = [item.name for item in DIMENSIONS]
-        numbered = materialize_parts(number_members(members), "dimension", names)
+        """``members`` has ``dimension``, ``label``, ``member_id`` and ``n_rows``."""
+        parts = materialize_parts(members, "dimension", [item.name for item in DIMENSIONS])
         self.fact = fact
-        self.id_tables = {item: as_id_table(numbered[item.name], item) for item in DIMENSIONS}
+        self._counted = {item: as_id_table(parts[item.name], item, "n_rows") for item in DIMENSIONS}
+        self.id_tables = {item: table.drop("n_rows") for item, table in self._counted.items()}
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> "Star":
         """Read the five stored tables. A missing one is empty, and an empty fact is an error."""
         fact = require_rows(stored_fact(warehouse), FACT_TABLE)
-        return cls(fact, stored_members(warehouse).drop("member_key"))
+        members = _with_counts(stored_members(warehouse).drop("member_key"), fact)
+        return cls(fact, number_members(materialize(members)))
+
+    @classmethod
+    def from_numbered(cls, fact: DataFrame, members: DataFrame) -> "Star":
+        """Keep the ids that stored members have. An empty fact is an error."""
+        numbered = members.select("dimension", "label", "member_id")
+        return cls(require_rows(fact, FACT_TABLE), _with_counts(numbered, fact))
 
     @classmethod
     def from_roster(cls, raw: DataFrame, as_of: date) -> "Star":
         """Derive the star straight from the raw roster, for a one-off look without a warehouse."""
-        return cls(employee_fact(raw, as_of), materialize(distinct_labels(clean_labels(raw))))
+        members = number_members(materialize(label_counts(clean_labels(raw))))
+        return cls(employee_fact(raw, as_of), members)
 
     @cached_property
     def wide_table(self) -> DataFrame:
         """Every fact row with its dimension labels and ids and its event features."""
-        return add_event_features(attach_ids(self.fact, self.id_tables)).select(*WIDE_COLUMNS)
+        return add_event_features(attach_ids(self.fact, self._counted)).select(*WIDE_COLUMNS)
 
     @cached_property
     def reporting_fact(self) -> DataFrame:
@@ -65,9 +77,21 @@ class Star:
     @cached_property
     def labelled_fact(self) -> DataFrame:
         """The reporting fact with the labels that a dashboard finds for its ids."""
-        return attach_labels(self.reporting_fact, self.published_dimensions)
+        tables = {item: publishing.clean_dimension(table) for item, table in self._counted.items()}
+        return attach_labels(self.reporting_fact, tables)
+
+    @cached_property
+    def busiest_managers(self) -> DataFrame:
+        """The ids of the ``MAX_HOT_KEYS`` largest teams, with their published label, if any."""
+        largest = self._counted[MANAGER].orderBy(F.desc("n_rows"), MANAGER.id_column)
+        return publishing.sentinel_to_null(largest.limit(MAX_HOT_KEYS).drop("n_rows"))
 
     @cached_property
     def monthly_summary(self) -> DataFrame:
         """Monthly attrition over all fact rows, complete or not, in month order."""
         return monthly_attrition(employees_from_fact(self.fact)).orderBy("event_month")
+
+
+def _with_counts(members: DataFrame, fact: DataFrame) -> DataFrame:
+    counted = join_null_safe(members, label_counts(fact), ["dimension", "label"])
+    return counted.fillna(0, "n_rows")

@@ -4,22 +4,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rosterworks.plans.publish import DIMENSION_EXPORTS, REPORTING_FACT
+from rosterworks.plans.publish import DIMENSION_EXPORTS, REPORTING_FACT, Export
 from rosterworks.plans.star import Star
 from rosterworks.session import run_together
 from rosterworks.sources.warehouse import Warehouse
 
-_TABLES = (REPORTING_FACT, *DIMENSION_EXPORTS)
+_BUSIEST_MANAGERS = Export("star", "busiest_managers", lambda star: star.busiest_managers)
+_TABLES = (REPORTING_FACT, *DIMENSION_EXPORTS, _BUSIEST_MANAGERS)
 
-# The summaries aggregate by id before they join, so a label is looked up once per group.
+# The summaries aggregate by id before they join, so a label is looked up once per group. In the
+# list of employees, the largest teams find their manager in a table of fixed size, and pass the
+# join with all managers under a key of their own that matches nothing.
 VIEWS = {
     "labelled_employees": """
-        SELECT fact.*, department_name, position_title, manager_name, race_name
+        SELECT /*+ BROADCAST(busy) */ fact.*, department_name, position_title,
+               coalesce(busy.manager_name, other.manager_name) AS manager_name, race_name
         FROM {fact_hr_clean} AS fact
         LEFT JOIN {dim_departments} USING (department_id)
         LEFT JOIN {dim_positions} USING (position_id)
         LEFT JOIN {dim_race} USING (race_id)
-        LEFT JOIN {dim_managers} USING (manager_id)
+        LEFT JOIN {busiest_managers} AS busy ON busy.manager_id = fact.manager_id
+        LEFT JOIN {dim_managers} AS other
+            ON other.manager_id = if(busy.manager_id IS NULL, fact.manager_id, -fact.id)
     """,
     "manager_scorecard": """
         SELECT manager_name, employees, leavers, leavers / employees * 100 AS attrition_percent,

@@ -29,6 +29,8 @@ def key_ranges(key: str, cuts: Sequence[str]) -> list[str]:
 
     Spark can split only numeric and date keys by itself. Each row meets exactly one condition.
     """
+    if not cuts:
+        return ["1 = 1"]
     values = ["'" + cut.replace("'", "''") + "'" for cut in cuts]
     between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(values)]
     return [f"{key} IS NULL OR {key} < {values[0]}", *between, f"{key} >= {values[-1]}"]

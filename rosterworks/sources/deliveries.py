@@ -1,11 +1,18 @@
 """Roster CSV files as sites deliver them: a header, then one record of 36 fields per line.
 
-A delivery is a file anywhere under the landing folder. One that is too large for a single file
-can be a folder named ``file_name=<name>`` of parts that each start with a header. Files are read
-as plain lines, so Spark can split large ones and no faulty line gets lost. Names that begin with
-'_' or '.' are passed over, which lets a site upload under such a name and rename when done.
+A delivery is a file anywhere under the landing folder, and is known by its path from there. One
+that is too large for a single file can be a folder named ``file_name=<name>`` of parts that each
+start with a header. Files are read as plain lines, so Spark can split large ones and no faulty line
+gets lost. Names that begin with '_' or '.' are reported but not read, which lets a site upload
+under such a name and rename when done.
 """
 
+import logging
+from collections.abc import Iterator
+from itertools import takewhile
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,7 +21,8 @@ from rosterworks.functions.csv_fields import is_well_formed, split_fields, typed
 from rosterworks.scaling.joins import lookup
 from rosterworks.schema import INT, RAW_ROSTER
 from rosterworks.session import preferring
-from rosterworks.sources.scratch import materialize
+from rosterworks.sources.files import Folder
+from rosterworks.sources.scratch import materialize, materialize_parts
 
 # Why a record can't be loaded, in the order that is checked.
 FAULTS = ("bad_shape", "bad_integer", "missing_key", "repeated_key")
@@ -24,23 +32,42 @@ BAD_SHAPE, BAD_INTEGER, MISSING_KEY, REPEATED_KEY = FAULTS
 # at that rate small deliveries would get most of the tasks and the large ones would share a few.
 PARSING_COSTS = {"spark.sql.files.openCostInBytes": "128k"}
 
-# Where a line stands in its file; what ``find_headers`` and ``drop_headers`` work from.
-PLACE_COLUMNS = ("_place", "_first_split_of")
+# The second field of a line, which holds the key, found without parsing the others.
+_KEY_FIELD = r'^(?:(?:"[^"]*+")++|[^,]*+),((?:"[^"]*+")++|[^,]*+)'
+
+log = logging.getLogger(__name__)
 
 
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_ending: str | None = None
 ) -> DataFrame:
-    """Every line of every delivery, as a batch or a stream. By default any line ending will do."""
+    """Every line of every delivery, as a batch or a stream. By default any line ending will do.
+
+    ``is_header`` marks each file's first line, whatever it says. It follows from the order of
+    reading, so store or cache the lines before filtering them.
+    """
     lines = reader.text(folder, lineSep=line_ending, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
+    first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path)).otherwise(0)
     return lines.select(
-        _delivery_name(path).alias("file_name"),
+        _delivery_name(path, Folder(lines.sparkSession, folder)).alias("file_name"),
         F.col("value").alias("line_text"),
-        F.when(F.col("_metadata.file_block_start") == 0, path).alias("_first_split_of"),
+        (_differs_from_previous(first_split) & (first_split != 0)).alias("is_header"),
     )
 
 
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file or folder that is passed over for its name. Also logs them."""
+    landing, level, skipped = Folder(spark, folder), "", []
+    while landing.has(level + "*"):
+        skipped += landing.names(level + "{_*,.*,*._COPYING_}")
+        level += "[^_.]*/"
+    skipped = [path for path in skipped if path.rpartition("/")[2] != "_SUCCESS"]
+    for path in skipped:
+        log.warning("%s is not read as long as it has that name", path)
+    return spark.createDataFrame(pa.table({"file_name": pa.array(skipped, pa.string())}))
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the 36 typed fields of ``line_text``, and the ``fault`` that it shows on its own."""
     line, fields = F.col("line_text"), F.col("_fields")
@@ -65,47 +92,43 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Number the rows from ``read_lines``. Store or cache the result, so the numbers stay fixed."""
-    return lines.withColumn("_place", F.monotonically_increasing_id())
-
-
-def find_headers(numbered: DataFrame) -> DataFrame:
-    """The number of each file's first line, whatever that line says."""
-    first_splits = numbered.where("_first_split_of IS NOT NULL").groupBy("_first_split_of")
-    return first_splits.agg(F.min("_place").alias("_place")).select("_place")
-
-
-def drop_headers(numbered: DataFrame, headers: DataFrame) -> DataFrame:
-    """Leave out the headers. If their size is known to be small, the lines aren't shuffled."""
-    return numbered.join(headers, "_place", "anti").drop(*PLACE_COLUMNS)
-
-
 def flag_repeated_keys(records: DataFrame) -> DataFrame:
     """Fault every otherwise sound record whose ``empid`` is held by another, in any file."""
-    repeated = materialize(
-        records.where("fault IS NULL")
-        .groupBy("empid")
-        .agg(F.count("*").alias("_copies"))
-        .where("_copies > 1")
-    )
-    fault = F.coalesce("fault", F.when(F.isnotnull("_copies"), REPEATED_KEY))
-    return lookup(records, repeated, ["empid"]).withColumn("fault", fault).drop("_copies")
+    marked = _mark_repeats(records, records.where("fault IS NULL"), "empid")
+    fault = F.coalesce("fault", F.when(F.col("_is_repeated"), REPEATED_KEY))
+    return marked.withColumn("fault", fault).drop("_is_repeated")
 
 
 class Deliveries:
     """The deliveries in a landing folder, parsed once and validated.
 
-    ``records`` has ``file_name``, ``line_text``, the 36 fields and ``fault``, which is null for a
-    sound record. ``files`` names every delivery, even one with nothing but a header.
+    ``records`` has ``file_name``, the 36 fields, and for a faulty record its ``fault`` and
+    ``line_text``. ``files`` names every delivery, even one with nothing but a header, and
+    ``skipped`` those that weren't read. All three are stored, so using them repeats no work.
+
+    A quick first pass finds the keys that stand on several lines. The lines then meet those keys in
+    their only shuffle, if they need one, and are parsed and written. Only the suspects, whose key
+    may be held by another sound record, are looked at again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_ending: str | None = None):
-        lines = in_reading_order(read_lines(spark.read, folder, line_ending))
+        key = F.xxhash64(F.replace(F.regexp_extract("line_text", _KEY_FIELD, 1), F.lit('"')))
+        lines = read_lines(spark.read, folder, line_ending).withColumn("_key", key)
+        outcome = (
+            F.when(F.col("is_header"), "header")
+            .when(F.isnull("fault") & F.col("_is_repeated"), "suspect")
+            .otherwise("settled")
+        )
         with preferring(spark, PARSING_COSTS):
-            parsed = materialize(parse_records(lines))
-        self.files = parsed.select("file_name").distinct()
-        self.records = flag_repeated_keys(drop_headers(parsed, materialize(find_headers(parsed))))
+            marked = _mark_repeats(lines, lines, "_key")
+            parsed = parse_records(marked).withColumn("outcome", outcome)
+            slim = _keep_text(parsed, "fault IS NOT NULL OR outcome = 'suspect'")
+            slim = slim.drop("_key", "_is_repeated", "is_header")
+            parts = materialize_parts(slim, "outcome", ("header", "suspect", "settled"))
+        judged = materialize(_keep_text(flag_repeated_keys(parts["suspect"]), "fault IS NOT NULL"))
+        self.records = parts["settled"].unionByName(judged)
+        self.files = parts["header"].select("file_name").distinct()
+        self.skipped = skipped_files(spark, folder)
 
 
 def faulty_lines(roster_lines: DataFrame) -> DataFrame:
@@ -115,14 +138,39 @@ def faulty_lines(roster_lines: DataFrame) -> DataFrame:
     return flag_repeated_keys(checked).where("fault IS NOT NULL").drop("empid")
 
 
-def _delivery_name(path: Column) -> Column:
+def _mark_repeats(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Add ``_is_repeated``: true if several of the counted rows have the key, or else null."""
+    repeated = materialize(counted.groupBy(key).count().where("count > 1"))
+    marks = repeated.withColumn("_is_repeated", F.lit(True))
+    return lookup(rows, marks, [key], counted_in="count")
+
+
+def _keep_text(records: DataFrame, condition: str) -> DataFrame:
+    return records.withColumn("line_text", F.when(F.expr(condition), F.col("line_text")))
+
+
+def _differs_from_previous(number: Column) -> Column:
+    """Compare each row with the one before it in its task. Spark's own ``lag`` would shuffle."""
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            numbers = np.concatenate([previous, batch.to_numpy()])
+            previous = numbers[-1:]
+            yield pa.array(numbers[1:] != numbers[:-1])
+
+    return differs.asNondeterministic()(number)
+
+
+def _delivery_name(path: Column, landing: Folder) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    # What a pattern in the landing folder's path matches belongs to the name.
+    depth = len(list(takewhile(lambda name: not set(name) & set("*?[{"), landing.parts())))
+    relative = F.regexp_replace(path, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/", "")
     # Paths come as URLs, and a partition folder escapes its value once more.
-    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    return unescape(
-        F.when(path.contains("/file_name="), unescape(folder)).otherwise(
-            F.substring_index(path, "/", -1)
-        )
-    )
+    parent, name = (F.regexp_extract(relative, "^(.*/)?file_name=([^/]*)/", n) for n in (1, 2))
+    in_parts = F.concat(parent, unescape(name))
+    return unescape(F.when(relative.rlike("(?:^|/)file_name=.*/"), in_parts).otherwise(relative))

@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterworks.operators.cleaning import clean_records
+from rosterworks.plans.landing import SKIPPED_FILES_TABLE
 from rosterworks.schema import DATE, FLAG, NUMBER, QUARANTINE, TEXT, declare
-from rosterworks.sources.deliveries import (
-    PARSING_COSTS,
-    PLACE_COLUMNS,
-    drop_headers,
-    find_headers,
-    in_reading_order,
-    parse_records,
-    read_lines,
-)
+from rosterworks.sources.deliveries import PARSING_COSTS, parse_records, read_lines, skipped_files
 from rosterworks.sources.inputs import MAX_BYTES_PER_BATCH, file_stream
 from rosterworks.sources.scratch import cached
 from rosterworks.sources.versioned import VersionedTable
+from rosterworks.sources.warehouse import Warehouse
 from rosterworks.streaming.job import StreamJob
 
 INGESTED = declare(
@@ -43,7 +37,8 @@ def stream_deliveries(
 class CsvIngest(StreamJob):
     """Append each file's sound records, cleaned, to a table, and its faulty ones to a quarantine.
 
-    Every file is taken exactly once. Keys are not compared between records.
+    Every file is taken exactly once. Keys are not compared between records. A record has the bare
+    name of its file, and a quarantined line the path from the landing folder.
     """
 
     preferred_settings = PARSING_COSTS
@@ -59,13 +54,17 @@ class CsvIngest(StreamJob):
     def read_quarantine(self) -> DataFrame:
         return self._quarantine.read()
 
+    def report_skipped(self, folder: str) -> DataFrame:
+        """Store and return the names in the landing folder that the stream now passes over."""
+        skipped = skipped_files(self.spark, folder)
+        return Warehouse(self.spark, self.location).replace(SKIPPED_FILES_TABLE, skipped)
+
     def _apply(self, batch: DataFrame, label: str) -> None:
         faulty_text = F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text")
-        cleaned = clean_records(parse_records(in_reading_order(batch))).select(
-            *INGESTED.names, "fault", faulty_text, *PLACE_COLUMNS
-        )
-        with cached(cleaned) as parsed, cached(find_headers(parsed)) as headers:
-            records = drop_headers(parsed, headers)
+        cleaned = clean_records(parse_records(batch))
+        with cached(cleaned.select(*INGESTED.names, "fault", faulty_text, "is_header")) as lines:
+            records = lines.where("NOT is_header")
             sound, faulty = records.where("fault IS NULL"), records.where("fault IS NOT NULL")
+            sound = sound.withColumn("file_name", F.substring_index("file_name", "/", -1))
             self._records.append(sound.select(*INGESTED.names), label)
             self._quarantine.append(faulty.select(*QUARANTINE.names), label)

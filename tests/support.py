@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results. All people here are made up."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -143,6 +144,26 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list that afterwards has ``(rows read, rows shuffled)`` for each stage of the block.
+
+    A final plan doesn't show the jobs that ran while it was being built; this does.
+    """
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
+        stages.append((stage.inputRecords(), stage.shuffleWriteRecords()))
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

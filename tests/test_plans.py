@@ -1,8 +1,11 @@
 """The stages of a refresh: loading, rerunning, stopping and resuming."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from rosterworks.crosscheck import Statements
 from rosterworks.operators.constraints import ConstraintError
@@ -18,6 +21,7 @@ from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.inputs import read_roster
 from rosterworks.sources.warehouse import Warehouse
 from tests.support import (
+    LARGE_CLUSTER_PATHS,
     assert_matches_sql,
     assert_same_rows,
     csv_line,
@@ -25,6 +29,8 @@ from tests.support import (
     frame,
     record,
     rows_of,
+    settings,
+    stages_run,
     write_delivery,
 )
 
@@ -58,15 +64,58 @@ def test_a_file_with_a_fault_is_refused_whole(spark, landing_folder, tmp_path):
 
 def test_quarantine_accounts_for_every_line(spark, landing_folder, tmp_path):
     deliveries = Deliveries(spark, landing_folder)
-    stored = landing.load_sound_records(deliveries, Warehouse(spark, str(tmp_path / "tables")))
+    tables = Warehouse(spark, str(tmp_path / "tables"))
+    stored = landing.load_sound_records(deliveries, tables)
     assert rows_of(stored[landing.QUARANTINE_TABLE]) == [("damaged.csv", "cut,off", "bad_shape")]
-    assert rows_of(landing.account_for_files(deliveries, stored)) == [
+    assert rows_of(landing.account_for_files(deliveries, stored, tables)) == [
         ("damaged.csv", 2, 1, 1, 1, 0, 0, 0),
         ("empty.csv", 0, 0, 0, 0, 0, 0, 0),
         ("sound.csv", 2, 2, 0, 0, 0, 0, 0),
     ]
 
 
+def test_files_of_one_name_are_judged_apart_and_skipped_ones_are_listed(spark, tmp_path):
+    folder, tables = tmp_path / "in 1", Warehouse(spark, str(tmp_path / "tables"))
+    write_delivery(folder / "a" / "roster.csv", csv_line(RECORDS[2]), "cut,off")
+    write_delivery(folder / "b" / "roster.csv", *map(csv_line, RECORDS[:2]))
+    for hidden in ("_north.csv", "b/.upload.csv", "_drafts/_south.csv", "b/_SUCCESS"):
+        write_delivery(folder / hidden, csv_line(record(hidden)))
+    deliveries = Deliveries(spark, str(folder))
+    assert rows_of(landing.load_whole_files(deliveries, tables), "file_name") == [("a/roster.csv",)]
+    assert landing.read_raw_table(tables).count() == 2
+
+    landing.account_for_files(deliveries, landing.load_sound_records(deliveries, tables), tables)
+    account = spark.read.parquet(tables.path(landing.ACCOUNT_TABLE))
+    assert rows_of(account, "file_name", "loaded") == [("a/roster.csv", 1), ("b/roster.csv", 2)]
+    skipped = spark.read.parquet(tables.path(landing.SKIPPED_FILES_TABLE))
+    assert rows_of(skipped) == [("_drafts",), ("_north.csv",), ("b/.upload.csv",)]
+
+
+def test_all_outputs_of_a_landing_share_one_shuffle_of_its_lines(spark, tmp_path):
+    for site in range(20):
+        lines = [csv_line(record(f"{site}/{number}")) for number in range(50)]
+        write_delivery(tmp_path / "in" / f"{site}.csv", *lines, lines[0], "cut,off")
+    tables = Warehouse(spark, str(tmp_path / "tables"))
+    with settings(spark, LARGE_CLUSTER_PATHS), stages_run(spark) as stages:
+        deliveries = Deliveries(spark, str(tmp_path / "in"))
+        stored = landing.load_sound_records(deliveries, tables)
+        account = landing.account_for_files(deliveries, stored, tables)
+    assert {row[1:] for row in rows_of(account)} == {(52, 49, 3, 1, 0, 0, 2)}
+    # One shuffle counts the keys' hashes, and the other moves the lines.
+    assert sum(shuffled > 500 for _, shuffled in stages) == 2
+
+
+def test_an_empty_or_failed_build_leaves_the_warehouse_as_it_was(spark, tmp_path):
+    refresh, raw = Refresh(spark, str(tmp_path)), frame(spark, RECORDS)
+    refresh.build(raw, ROSTER_DATE)
+    with pytest.raises(ConstraintError):
+        refresh.build(frame(spark, []), ROSTER_DATE)
+    failing = raw.repartition(2).withColumn("salary", F.expr("string(raise_error(empid))"))
+    with pytest.raises(SparkRuntimeException):
+        refresh.build(failing, ROSTER_DATE)
+    assert refresh.publish([publish.WIDE_TABLE])[publish.WIDE_TABLE].count() == len(RECORDS)
+
+
 def test_a_second_refresh_gives_the_same_manifest(spark, landing_folder, tmp_path):
     expected = {
         "landing": {"raw_employees": 3, "quarantine": 1},
@@ -177,3 +226,16 @@ def test_views_show_the_new_rows_after_the_tables_are_replaced(spark, tmp_path,
         views.read_view(mart, "manager_scorecard").collect(),
         manager_scorecard(keep_complete_rows(employees(spark, RECORDS))).collect(),
     )
+
+
+def test_the_list_of_employees_spreads_a_huge_team_over_the_tasks(spark, tmp_path):
+    managers = ["Ola Brenn"] * 2000 + ["Unknown"] * 200 + [f"Boss {n}" for n in range(600)]
+    raw = frame(spark, [record(n, managername=name) for n, name in enumerate(managers)])
+    mart = Warehouse(spark, str(tmp_path))
+    views.store_star(Star.from_roster(raw, ROSTER_DATE), mart)
+    views.create_views(mart)
+    with settings(spark, {**LARGE_CLUSTER_PATHS, "spark.sql.adaptive.enabled": "false"}):
+        labelled = views.read_view(mart, "labelled_employees")
+        rows = labelled.select("employee_id", "manager_name", F.spark_partition_id()).collect()
+    assert {int(row[0]): row[1] or "Unknown" for row in rows} == dict(enumerate(managers))
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 5

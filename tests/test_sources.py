@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,7 +16,7 @@ from rosterworks.sources.database import key_ranges, read_database_table
 from rosterworks.sources.deliveries import Deliveries
 from rosterworks.sources.exports import read_csv, write_csv
 from rosterworks.sources.inputs import read_roster_csv
-from rosterworks.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from rosterworks.sources.scratch import SHARED_FOLDER_SETTING, Passes, materialize, scratch_folder
 from rosterworks.sources.versioned import KeyedTable, VersionedTable
 from rosterworks.sources.warehouse import Warehouse
 from tests.support import HEADER, csv_line, frame, record, rows_of, settings, write_delivery
@@ -45,8 +46,8 @@ def test_key_ranges_read_each_database_row_once(spark, monkeypatch):
         return union_all(roster.select(*roster.columns[::-1]).where(part) for part in predicates)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
-    ranges = key_ranges("empid", ["5", "O'"])
-    assert rows_of(read_database_table(spark, "", "raw", RAW_ROSTER, ranges)) == rows_of(roster)
+    for ranges in (key_ranges("empid", ["5", "O'"]), key_ranges("empid", [])):
+        assert rows_of(read_database_table(spark, "", "raw", RAW_ROSTER, ranges)) == rows_of(roster)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -56,6 +57,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_only_the_latest_pass_of_an_iteration_stays_on_disk(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    assert rows_of(passes.store(first.where("id > 1"))) == [(2,)]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -149,7 +158,9 @@ def test_faults_are_found_in_order_of_precedence(spark, tmp_path):
     write_delivery(tmp_path / "a.csv", *faults)
     write_delivery(tmp_path / "b.csv", csv_line(record(2)).replace('"', ""))
     records = Deliveries(spark, str(tmp_path)).records
-    assert dict(rows_of(records.where("file_name = 'a.csv'"), "line_text", "fault")) == faults
+    faulty = records.where("file_name = 'a.csv' AND line_text IS NOT NULL")
+    assert dict.fromkeys(faults) | dict(rows_of(faulty, "line_text", "fault")) == faults
+    assert rows_of(records.where("fault IS NULL"), "empid") == [("",), (" 2",), ("1",)]
     assert rows_of(records.where("file_name = 'b.csv'"), "fault") == [("repeated_key",)]
 
 
@@ -169,6 +180,6 @@ def test_only_the_first_line_of_each_file_is_skipped_however_files_are_split(spa
         ("large 1+1%.csv", None, 400),
         ("packed.csv.gz", None, 5),
         ("parts.csv", None, 4),
-        ("windows.csv", None, 3),
+        ("site/windows.csv", None, 3),
     ]
     assert ("empty.csv",) in rows_of(deliveries.files)
