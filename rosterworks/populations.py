@@ -4,18 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterworks.operators.features import employment_spells, prepare_employees
+from rosterworks.operators.cleaning import add_tenure
+from rosterworks.operators.features import employees_from_fact, employment_spells, prepare_employees
 from rosterworks.operators.publishing import keep_complete_rows
 from rosterworks.schema import ROSTER_DATE
-from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.inputs import read_built_fact, read_roster
 
 
-def read_employees(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
-    """Every record of the roster, cleaned and with its event features."""
-    return prepare_employees(read_roster(spark, data_dir), as_of)
+def read_employees(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Every record of the roster, cleaned and with its event features.
 
+    The output of a refresh gives its stored fact, so nothing is parsed again. Without ``as_of``,
+    tenure runs up to that refresh's date, or for an extract up to the day it was taken.
+    """
+    fact = read_built_fact(spark, data_dir)
+    if fact is None:
+        return prepare_employees(read_roster(spark, data_dir), as_of or ROSTER_DATE)
+    return employees_from_fact(add_tenure(fact, as_of) if as_of else fact)
 
-def read_reported(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
+
+def read_reported(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The complete records, which are the ones that dashboards show."""
     return keep_complete_rows(read_employees(spark, data_dir, as_of))
 

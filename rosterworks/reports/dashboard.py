@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, NumericType
 
 from rosterworks.functions.ratios import (
     decimal_mean,
@@ -14,7 +15,7 @@ from rosterworks.functions.ratios import (
 )
 from rosterworks.operators.features import tenure_bucket
 from rosterworks.scaling.groups import count_with_share, stack
-from rosterworks.schema import NO_MANAGER, UNKNOWN
+from rosterworks.schema import NO_MANAGER, TEXT, UNKNOWN, declare
 
 MIX_ATTRIBUTES = {
     "race": "racedesc",
@@ -23,6 +24,7 @@ MIX_ATTRIBUTES = {
 }
 CUBE_BREAKDOWNS = ("department", "racedesc", "gender", "performance_category")
 NO_BUCKET = "none"
+FIGURES = declare(report=TEXT, attribute=TEXT, label=TEXT, measure=TEXT, value=DoubleType())
 
 
 def overall_attrition(monthly: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def manager_scorecard(reported: DataFrame) -> DataFrame:
 
 def manager_drill_through(reported: DataFrame, manager: str) -> DataFrame:
     """The scorecard of one manager: always one row, with zero counts if there is no such team."""
-    team = reported.where(_published_manager() == manager)
+    team = reported.where((F.col("manager_name") == manager) & F.lit(manager != UNKNOWN))
     return team.agg(F.lit(manager).alias("manager_name"), *_team_measures())
 
 
@@ -82,6 +84,16 @@ def possible_team(raw: DataFrame, manager: str) -> DataFrame:
     return raw if manager == NO_MANAGER else raw.where(F.col("managername").contains(manager))
 
 
+def as_figures(
+    name: str, report: DataFrame, attribute: Column | str, label: Column | str
+) -> DataFrame:
+    """One ``(report, attribute, label, measure, value)`` row per row and number of a report."""
+    numbers = [item.name for item in report.schema if isinstance(item.dataType, NumericType)]
+    values = {number: {"value": F.col(number).cast("double")} for number in numbers}
+    figures = report.select(F.lit(name), attribute, label, stack("measure", values))
+    return figures.toDF(*FIGURES.names).to(FIGURES)
+
+
 def dashboard_cube(reported: DataFrame, breakdowns: Sequence[str] = CUBE_BREAKDOWNS) -> DataFrame:
     """The team measures for every combination of the breakdowns, with exact distinct counts.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import is_named
-from rosterworks.functions.ratios import decimal_mean, percent, percent_or_zero
+from rosterworks.functions.ratios import decimal_mean, percent, percent_or_zero, sum_or_zero
 from rosterworks.scaling.groups import stack
 from rosterworks.scaling.joins import lookup
 from rosterworks.scaling.quantiles import median_of_ranked, rank_values
@@ -19,14 +19,18 @@ def pay_attrition_correlation(reported: DataFrame) -> DataFrame:
     varies = (F.min(salary) < F.max(salary)) & (F.min(left) < F.max(left))
     # Spark's own `corr` raises an error in ANSI mode when either side is constant.
     pearson = F.try_divide(F.covar_pop(salary, left), F.stddev_pop(salary) * F.stddev_pop(left))
-    measures = reported.rollup("position").agg(
+    # A rollup of no rows has no total. A row that counts nowhere sees to it that there is one.
+    placeholder = reported.sparkSession.range(1, numPartitions=1).select()
+    rows = reported.select("position", salary, left).unionByName(placeholder, True)
+    measures = rows.rollup("position").agg(
         F.when(F.grouping("position") == 1, "all").otherwise("position").alias("scope"),
-        F.count("*").alias("employees"),
-        F.sum(left).alias("leavers"),
+        F.count(left).alias("employees"),
+        sum_or_zero(left).alias("leavers"),
         decimal_mean(F.when(left == 1, salary)).alias("avg_salary_leavers"),
         decimal_mean(F.when(left == 0, salary)).alias("avg_salary_stayers"),
         F.when(varies, pearson).alias("correlation"),
     )
+    measures = measures.where("employees > 0 OR scope = 'all'")
     return measures.select("scope", *measures.drop("scope").columns)
 
 

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterworks.operators.constraints import union_all
 from rosterworks.operators.features import prepare_employees
 from rosterworks.operators.monthly import monthly_attrition, monthly_counts
 from rosterworks.operators.publishing import keep_complete_rows
@@ -11,14 +13,14 @@ from rosterworks.populations import read_employees, read_reported, read_spells
 from rosterworks.quality.identity import person_clusters
 from rosterworks.reports import dashboard, estimates, exits, headcount, organisation, pay, retention
 from rosterworks.schema import ROSTER_DATE
-from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.inputs import read_built_fact, read_roster
 from rosterworks.sources.warehouse import Warehouse
 
 # The manager of the staffing pool, whose page the drill-through opens on.
 DEFAULT_MANAGER = "Ysmerel Quorvandt"
 
 
-def kpi_overview(spark: SparkSession, data_dir: str, as_of: date = ROSTER_DATE) -> DataFrame:
+def kpi_overview(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The overview dashboard's figures: employees, attrition, pay, tenure and satisfaction."""
     employees = read_employees(spark, data_dir, as_of)
     return dashboard.kpi_overview(keep_complete_rows(employees), monthly_counts(employees))
@@ -68,11 +70,28 @@ def manager_drill_through(
     spark: SparkSession, data_dir: str, manager: str = DEFAULT_MANAGER
 ) -> DataFrame:
     """The scorecard of one chosen manager's team."""
+    if read_built_fact(spark, data_dir) is not None:
+        return dashboard.manager_drill_through(read_reported(spark, data_dir), manager)
     raw = dashboard.possible_team(read_roster(spark, data_dir), manager)
     reported = keep_complete_rows(prepare_employees(raw, ROSTER_DATE))
     return dashboard.manager_drill_through(reported, manager)
 
 
+def dashboard_figures(
+    spark: SparkSession, data_dir: str, manager: str = DEFAULT_MANAGER
+) -> DataFrame:
+    """Every figure of the overview and of one manager's page, as one long table."""
+    months, managers = (F.lit("month"), "event_month"), (F.lit("manager"), "manager_name")
+    reports = {
+        "kpi_overview": (kpi_overview(spark, data_dir), F.lit(None), F.lit(None)),
+        "attrition_trend": (attrition_trend(spark, data_dir), *months),
+        "workforce_mix": (workforce_mix(spark, data_dir), "attribute", "label"),
+        "manager_scorecard": (manager_scorecard(spark, data_dir), *managers),
+        "manager_drill_through": (manager_drill_through(spark, data_dir, manager), *managers),
+    }
+    return union_all(dashboard.as_figures(name, *report) for name, report in reports.items())
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team measures for every combination of department, race, gender and performance."""
     return dashboard.dashboard_cube(read_reported(spark, data_dir))
@@ -99,7 +118,8 @@ def monthly_employee_snapshots(
 ) -> DataFrame:
     """Store who was employed at the end of each month, and for how long."""
     snapshots = headcount.month_end_snapshots(read_spells(spark, data_dir, as_of), as_of)
-    return Warehouse.at(spark, location).replace("fact_employee_month", snapshots)
+    warehouse = Warehouse.at(spark, location)
+    return warehouse.replace("fact_employee_month", snapshots, partition_by="month")
 
 
 def headcount_rollforward(

@@ -5,10 +5,20 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from rosterworks.catalog import named_queries
 from rosterworks.cli import main
-from tests.support import csv_line, record, write_data_dir, write_delivery
+from rosterworks.crosscheck import Statements
+from rosterworks.operators.constraints import union_all
+from tests.support import (
+    assert_matches_sql,
+    csv_line,
+    frame,
+    record,
+    write_data_dir,
+    write_delivery,
+)
 
 
 def read_dataset(folder) -> list[dict]:
@@ -29,6 +39,43 @@ def test_stages_run_one_after_another(spark, tmp_path):
     fact = read_dataset(tmp_path / "out" / "star" / "fact_hr_clean")
     assert min(float(row["tenure_years"]) for row in fact) == 1.0
 
+    report = ["query", "kpi_overview", "--data", output[1], "--csv", str(tmp_path / "kpis")]
+    empty_extract = ["--data", write_data_dir(tmp_path)]
+    assert main(["build", "--as-of", "2025-01-01", *empty_extract, *output], spark) == 1
+    assert main(report, spark) == 0
+    (figures,) = read_dataset(tmp_path / "kpis")
+    assert float(figures["avg_tenure_years"]) == pytest.approx((1 + 3.16 + 2.08) / 3)
+
+
+def test_reports_on_a_refresh_read_the_stored_fact_and_parse_nothing(
+    spark, awkward_dir, tmp_path, capsys
+):
+    command = ["build", "--data", awkward_dir, "--as-of", "2025-01-01"]
+    assert main([*command, "--output", str(tmp_path)], spark) == 0
+    for name in ("dashboard_figures", "manager_drill_through", "reporting_exclusions"):
+        result = named_queries()[name](spark, str(tmp_path))
+        result.explain()
+        assert "regexp" not in capsys.readouterr().out
+        assert all("/fact_employee_clean/" in file for file in result.inputFiles())
+        assert_matches_sql(result, Statements()[name], awkward_dir)
+
+
+def test_a_build_reads_a_database_by_key_ranges(spark, tmp_path, monkeypatch):
+    roster, requests = frame(spark, map(record, "159")), []
+
+    def jdbc(reader, url, table, predicates, properties):
+        """Stands in for a database. Its address and user are made up."""
+        requests.append((url, table, len(predicates), properties))
+        return union_all(map(roster.where, predicates))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    (tmp_path / "login.json").write_text('{"user": "reader"}')
+    source = ["--jdbc", "jdbc:x:hr", "--jdbc-options", str(tmp_path / "login.json")]
+    command = ["build", *source, "--key-cuts", "3", "7", "--as-of", "2025-01-01"]
+    assert main([*command, "--output", str(tmp_path)], spark) == 0
+    assert requests == [("jdbc:x:hr", "raw_employees", 3, {"user": "reader"})]
+    assert named_queries()["kpi_overview"](spark, str(tmp_path)).first().total_employees == 3
+
 
 def test_an_extract_with_a_repeated_id_is_not_built(spark, tmp_path):
     write_delivery(tmp_path / "roster.csv", csv_line(record(1)), csv_line(record(1)))

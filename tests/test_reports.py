@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from rosterworks.crosscheck import Statements
 from rosterworks.reports import dashboard, estimates, exits, pay, queries
-from tests.support import employees, record, rows_of, run_sql
+from tests.support import assert_same_rows, employees, record, rows_of, run_sql, write_data_dir
 
 EMPLOYEES_SQL = Statements()["employees"]
 
@@ -69,3 +69,55 @@ def test_statistics_are_null_where_nothing_varies(spark):
     assert rows_of(exits.attrition_drivers(staff, ["salary"])) == [("salary", 12, None, None)]
     outliers = exits.manager_attrition_outliers(staff)
     assert rows_of(outliers) == [("Ola Brenn", 12, 0, 0.0, None, False)]
+
+
+def test_the_overall_correlation_has_its_row_even_without_employees(spark):
+    result = pay.pay_attrition_correlation(employees(spark, []))
+    assert rows_of(result) == [("all", None, 0, 0, None, None, None)]
+
+
+def spell(empid, hired: str, left: str | None = None, **values) -> dict:
+    return record(empid, dateofhire=hired, dateoftermination=left, **values)
+
+
+def test_exit_waves_by_hand(spark, tmp_path):
+    team = [
+        spell("a", "2020-01-01", "2021-01-01"),
+        spell("b", "2020-01-01", "2021-04-01"),
+        spell("c", "2021-04-01", "2021-04-01"),
+        spell("d", "2020-01-01", "2021-04-02"),
+        spell("e", "2021-02-01"),
+        spell("other team", "2020-01-01", "2021-03-01", managername="Unknown"),
+    ]
+    waves = queries.team_exit_waves(spark, write_data_dir(tmp_path, team))
+    # From 1 January, 1 April is day 90 and 2 April is day 91.
+    expected = [("a", 0, 3), ("b", 1, 4), ("c", 1, 4), ("d", 2, 2)]
+    assert rows_of(waves, "empid", "prior_exits_90d", "team_size") == expected
+
+
+def test_survival_by_hand(spark, tmp_path):
+    left = [spell(n, "2024-01-01", f"2024-01-{day}") for n, day in enumerate([11, 21, 21, 31])]
+    still_there_after_15_days = spell("new", "2024-12-17")
+    data_dir = write_data_dir(tmp_path, [*left, still_there_after_15_days])
+    curve = queries.tenure_survival(spark, data_dir)
+    expected = [(10, 5, 1, 4 / 5), (20, 3, 2, 4 / 15), (30, 1, 1, 0.0)]
+    assert_same_rows(curve.drop("department").collect(), expected)
+
+
+def test_rehires_by_hand(spark, tmp_path):
+    jo = {"employee_name": "Tarn, Jo", "dob": "1980-05-06", "zip": "12345"}
+    hires = [
+        spell(1, "2019-03-01", "2020-01-01", **jo),
+        spell(2, "2020-01-31", **jo),
+        spell(" 2", "2020-01-31", **jo),
+        spell(3, "2020-06-01", employee_name="Voss, Ira", dob="1991-02-03"),
+    ]
+    summary = queries.rehire_summary(spark, write_data_dir(tmp_path, hires))
+    assert rows_of(summary) == [(2019, 1, 0, 0.0, None), (2020, 2, 1, 50.0, 30.0)]
+
+
+def test_snapshots_are_stored_by_month(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, [spell(1, "2024-11-30")])
+    snapshots = queries.monthly_employee_snapshots(spark, data_dir, location=data_dir)
+    assert rows_of(snapshots, "month", "tenure_days") == [("2024-11", 0), ("2024-12", 31)]
+    assert len(list(tmp_path.glob("fact_employee_month/month=2024-1[12]/*.parquet"))) == 2
