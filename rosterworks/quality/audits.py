@@ -1,6 +1,6 @@
 """Records and keys that pass cleaning but need a second look."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from rosterworks.functions.ratios import percent, sum_or_zero
 from rosterworks.operators import cleaning
-from rosterworks.operators.constraints import key_violations, union_all
-from rosterworks.operators.dimensions import hash_dimension
+from rosterworks.operators.constraints import key_violations
+from rosterworks.operators.dimensions import each_label, member_key
 from rosterworks.operators.features import REPORTING_CALENDAR
-from rosterworks.operators.publishing import REQUIRED_COLUMNS, is_known
+from rosterworks.operators.publishing import REQUIRED_COLUMNS, is_complete, is_known
 from rosterworks.scaling.groups import stack
-from rosterworks.schema import DIMENSIONS, Dimension
+from rosterworks.schema import DIMENSIONS
 
 # Values outside these ranges, ends included, can't be right.
 PLAUSIBLE_SALARY = (10_000, 1_000_000)
@@ -21,17 +21,30 @@ PLAUSIBLE_AGE_AT_HIRE = (14, 100)
 MAX_DAYS_LATE = 30
 
 
-def key_check(raw: DataFrame) -> DataFrame:
-    """Null and repeated values in the keys of the raw table, the fact and the four dimensions."""
-    labelled = cleaning.clean_labels(raw)
-    return key_violations(
-        {
-            "empid": raw,
-            "id": cleaning.number_employees(raw),
-            "employee_id": labelled,
-            **{item.key_column: hash_dimension(labelled, item) for item in DIMENSIONS},
-        }
+def key_check(raw: DataFrame, fact: DataFrame | None = None) -> DataFrame:
+    """Null and repeated values in the keys of the raw table, the fact and the four dimensions.
+
+    One scan of the roster serves all keys but ``id``. Ids are issued as 1 to N, so only a stored
+    ``fact`` can have faulty ones, and they are checked there.
+    """
+    record_keys = {name: {"value": F.col(name)} for name in ("empid", "employee_id")}
+    labels = {item.key_column: {"value": F.col(item.fact_label)} for item in DIMENSIONS}
+    is_label, offends = F.col("key_name").isin(*labels), "n_rows > 1 OR value IS NULL"
+    violations = (
+        cleaning.clean_labels(raw)
+        .select(stack("key_name", record_keys | labels))
+        .groupBy("key_name", "value")
+        .agg(F.count("*").alias("n_rows"))
+        .where(is_label | F.expr(offends))
+        # However many records have a label, it is one row of its dimension, under its hash.
+        .withColumn("n_rows", F.when(is_label, 1).otherwise(F.col("n_rows")))
+        .withColumn("value", F.when(is_label, member_key("value")).otherwise(F.col("value")))
+        .groupBy("key_name", "value")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(offends)
+        .withColumnRenamed("value", "key_value")
     )
+    return violations if fact is None else violations.unionByName(key_violations({"id": fact}))
 
 
 def reporting_exclusions(employees: DataFrame) -> DataFrame:
@@ -46,28 +59,22 @@ def reporting_exclusions(employees: DataFrame) -> DataFrame:
     ).where("missing_columns <> ''")
 
 
-def star_orphans(fact: DataFrame, published: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Per relationship of the star, fact rows without a member and members without fact rows."""
-    ids = {item.name: {"id": F.col(item.id_column)} for item in published}
-    uses = fact.select(stack("dimension", ids), F.lit(1).alias("uses"), F.lit(0).alias("listed"))
-    members = [
-        table.selectExpr(
-            f"'{item.name}' AS dimension", f"{item.id_column} AS id", "0 AS uses", "1 AS listed"
-        )
-        for item, table in published.items()
-    ]
-    # An entry that counts nowhere gives each dimension its row even if both tables are empty.
-    placeholders = fact.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(ids))).alias("dimension"),
-        *[F.lit(0).alias(name) for name in ("id", "uses", "listed")],
+def star_orphans(employees: DataFrame) -> DataFrame:
+    """Per relationship of the star, fact rows without a member and members without fact rows.
+
+    Every label has exactly one id, so counting by label needs neither the ids nor a join.
+    """
+    per_label = (
+        employees.select(each_label(), is_complete(employees).alias("is_reported"))
+        .groupBy("dimension", "label")
+        .agg(F.count_if("is_reported").alias("uses"))
     )
-    per_id = (
-        union_all([uses, *members, placeholders])
-        .groupBy("dimension", "id")
-        .agg(F.sum("uses").alias("uses"), F.max("listed").alias("listed"))
+    # An entry that counts nowhere gives each dimension its row even if the roster is empty.
+    placeholders = employees.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([item.name for item in DIMENSIONS])), F.lit(None), F.lit(0)
     )
-    is_used, is_member = F.col("uses") > 0, F.col("listed") == 1
-    return per_id.groupBy("dimension").agg(
+    is_used, is_member = F.col("uses") > 0, is_known(per_label, "label")
+    return per_label.union(placeholders).groupBy("dimension").agg(
         F.sum("uses").alias("fact_rows"),
         sum_or_zero(F.when(~is_member, F.col("uses"))).alias("orphan_rows"),
         F.count_if(is_used & ~is_member).alias("orphan_ids"),

@@ -33,8 +33,13 @@ def column_profile(table: DataFrame) -> DataFrame:
         return sum_or_zero(F.when(condition, F.col("n_rows")))
 
     top = F.min(F.when(value.isNotNull(), commonest_first("n_rows", "value")))
+    # An entry that counts nowhere gives each column its row even if the table is empty.
+    placeholders = table.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(table.columns)), F.lit(None), F.lit(0)
+    )
     return (
         value_counts(table, table.columns)
+        .union(placeholders)
         .groupBy("column_name")
         .agg(
             rows_where(value.isNull()).alias("null_count"),

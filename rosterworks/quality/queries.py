@@ -5,17 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.operators.cleaning import clean_dates, clean_labels
-from rosterworks.plans.star import Star
 from rosterworks.populations import read_employees
 from rosterworks.quality import audits, identity, profiles, spellings
 from rosterworks.schema import ROSTER_DATE
-from rosterworks.sources.inputs import read_roster
+from rosterworks.sources.inputs import read_built_fact, read_roster
 from rosterworks.sources.scratch import materialize
 
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List null and repeated keys of the raw table, the fact and the dimensions."""
-    return audits.key_check(read_roster(spark, data_dir))
+    return audits.key_check(read_roster(spark, data_dir), read_built_fact(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +34,7 @@ def reporting_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the star's relationships for fact rows without a member and for unused members."""
-    star = Star.from_roster(read_roster(spark, data_dir), ROSTER_DATE)
-    return audits.star_orphans(star.reporting_fact, star.published_dimensions)
+    return audits.star_orphans(read_employees(spark, data_dir))
 
 
 def attrition_signal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +65,9 @@ def job_title_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonized_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's department and position in their standard spellings."""
-    jobs = clean_labels(read_roster(spark, data_dir)).select("empid", "department", "position")
-    return spellings.apply_spellings(jobs, materialize(spellings.standard_spellings(jobs)))
+    cleaned = clean_labels(read_roster(spark, data_dir))
+    jobs = cleaned.select("empid", "department", "position")
+    return spellings.apply_spellings(jobs, materialize(spellings.standard_spellings(cleaned)))
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

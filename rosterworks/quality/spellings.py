@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterworks.functions.labels import fold, is_named, non_blank
-from rosterworks.operators.dimensions import each_label
+from rosterworks.operators.dimensions import label_counts
 from rosterworks.scaling.graphs import find_tops
 from rosterworks.scaling.groups import commonest_first, stack, with_group_values
 from rosterworks.scaling.joins import lookup
@@ -21,8 +21,13 @@ CODED_LABELS = {
     "managerid": "managername",
 }
 
-# A spelling is taken for a typo of a near one that is at least this many times as frequent.
+# A spelling is taken for a typo of a near one only if that is this many times as frequent, and if
+# slips in this share of its records, give or take so many standard deviations, explain the count.
 TYPO_RATIO = 3
+TYPO_SHARE = 0.05
+TYPO_DEVIATIONS = 3
+# A spelling has a source code of its own if most of its records, and at least so many, carry it.
+MIN_CODED_ROWS = 3
 # Shorter labels, such as 'CEO' and 'CFO', are too easily one letter from a different real one.
 MIN_TYPO_LENGTH = 5
 # Numbers, Roman numerals and a single closing letter tell grades apart and are never typos.
@@ -52,7 +57,7 @@ def code_label_conflicts(raw: DataFrame, pairs: Mapping[str, str] = CODED_LABELS
 def label_variants(cleaned: DataFrame) -> DataFrame:
     """Dimension members that differ only in case, spacing or full stops, and the one to keep."""
     labels = materialize(
-        _label_counts(cleaned, DIMENSIONS).withColumn("folded", fold("label")).where("folded <> ''")
+        label_counts(cleaned, DIMENSIONS).withColumn("folded", fold("label")).where("folded <> ''")
     )
     shared_forms = (
         labels.groupBy("dimension", "folded")
@@ -69,18 +74,21 @@ def standard_spellings(
     """Map every named label to its ``standard_label``, and say what kind of ``match`` that is.
 
     Labels with the same letters and digits are a 'variant' of their commonest spelling. A rare
-    form that is one slip away from a much commoner one is a 'typo' of it. The rest are 'standard'.
+    form that is one slip away from a much commoner one is a 'typo' of it, unless the two have
+    different source codes. The rest are 'standard'. Code columns that the table lacks are skipped.
     """
     letters = F.regexp_replace(F.lower("label"), r"[\s\p{Z}.,;:'’_-]+", "")
     labels = materialize(
-        _label_counts(cleaned, dimensions)
+        _labels_with_codes(cleaned, dimensions)
         .where(is_named("label"))
         .withColumn("letters", letters)
         .withColumn("node", F.md5(F.concat_ws(":", "dimension", "letters")))
     )
     forms = materialize(
         labels.groupBy("node", "dimension", "letters").agg(
-            F.sum("n_rows").alias("n_rows"), _commonest_label().alias("standard_label")
+            F.sum("n_rows").alias("n_rows"),
+            _commonest_label().alias("standard_label"),
+            F.min_by("code", commonest_first("n_rows", "label")).alias("code"),
         )
     )
     corrections = forms.select("node").join(_likely_typos(forms), "node", "left")
@@ -120,10 +128,13 @@ def _likely_typos(forms: DataFrame) -> DataFrame:
     missing, extra, wrong or swapped letter. Each such shortening keeps just its commonest form, so
     a form costs one short row per letter and no pairs of labels are ever listed.
     """
-    best = commonest_first("n_rows", "node")
+    best = commonest_first("n_rows", "node").withField("code", F.col("code"))
+    slips = F.col("best.n_rows") * TYPO_SHARE
     rivals = with_group_values(_shortenings(forms), ["key"], ["node"], F.min, best=best)
     return (
         rivals.where(F.col("best.n_rows") >= F.col("n_rows") * TYPO_RATIO)
+        .where(F.col("n_rows") <= slips + TYPO_DEVIATIONS * F.sqrt(slips))
+        .where("(code <> best.code) IS NOT TRUE")
         .groupBy("node")
         .agg(F.min("best")["node"].alias("parent"))
     )
@@ -139,6 +150,7 @@ def _shortenings(forms: DataFrame) -> DataFrame:
     letters = forms.select(
         "node",
         "n_rows",
+        "code",
         F.xxhash64("dimension", grade).alias("kind"),
         F.length("letters").alias("size"),
         # This extra space hashes to nothing, so deleting it gives the form itself.
@@ -153,13 +165,30 @@ def _shortenings(forms: DataFrame) -> DataFrame:
     return (
         letters.withColumn("key", F.xxhash64("kind", digest))
         .where((F.col("size") >= MIN_TYPO_LENGTH) | ~is_letter)
-        .select("node", "n_rows", "key")
+        .select("node", "n_rows", "code", "key")
     )
 
 
-def _label_counts(cleaned: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    labels = cleaned.select(each_label(dimensions))
-    return labels.groupBy("dimension", "label").agg(F.count("*").alias("n_rows"))
+def _labels_with_codes(cleaned: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each label's ``n_rows`` and its own source ``code``, or null if it has none."""
+    codes = {label: F.col(code) for code, label in CODED_LABELS.items() if code in cleaned.columns}
+    cases = {
+        item.name: {
+            "label": F.col(item.fact_label),
+            "code": codes.get(item.fact_label, F.lit(None)).cast("string"),
+        }
+        for item in dimensions
+    }
+    usual = F.min(F.when(F.isnotnull("code"), commonest_first("count", "code")))
+    total = F.sum("count")
+    is_own = (usual["count"] >= MIN_CODED_ROWS) & (2 * usual["count"] > total)
+    return (
+        cleaned.select(stack("dimension", cases))
+        .groupBy("dimension", "label", "code")
+        .count()
+        .groupBy("dimension", "label")
+        .agg(total.alias("n_rows"), F.when(is_own, usual["code"]).alias("code"))
+    )
 
 
 def _commonest_label() -> Column:

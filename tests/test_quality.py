@@ -3,9 +3,10 @@
 from collections import Counter, defaultdict
 
 from rosterworks.operators.cleaning import clean_labels
-from rosterworks.quality.queries import harmonized_jobs
+from rosterworks.quality.profiles import column_profile
+from rosterworks.quality.queries import harmonized_jobs, job_title_harmonization
 from rosterworks.quality.spellings import apply_spellings, standard_spellings
-from rosterworks.schema import POSITION
+from rosterworks.schema import POSITION, RAW_ROSTER
 from rosterworks.sources.inputs import read_roster
 from tests.support import frame, record, rows_of, write_data_dir
 
@@ -29,8 +30,13 @@ SPELLINGS = {
     "Technician II": (1, "Technician II", "standard"),
     "Operator A": (40, "Operator A", "standard"),
     "Operator B": (1, "Operator B", "standard"),
-    "Order Picker": (40, "Order Picker", "standard"),
-    "Order Packer": (30, "Order Packer", "standard"),
+    "Order Picker": (900, "Order Picker", "standard"),
+    "Order Packer": (300, "Order Packer", "standard"),
+    "Order Pcker": (20, "Order Picker", "typo"),
+    "Banker": (600, "Banker", "standard"),
+    "Baker": (200, "Baker", "standard"),
+    "Fitter": (40, "Fitter", "standard"),
+    "Sitter": (30, "Sitter", "standard"),
     "CEO": (9, "CEO", "standard"),
     "CFO": (1, "CFO", "standard"),
     ".": (1, ".", "standard"),
@@ -51,6 +57,11 @@ def test_typos_are_mapped_but_grades_and_common_look_alikes_stay_apart(spark):
     assert Counter(row.position for row in harmonized.collect()) == expected
 
 
+def test_an_empty_table_has_a_profile_of_every_column(spark):
+    expected = [(name, 0, 0, 0, 0, None, None, 0) for name in sorted(RAW_ROSTER.names)]
+    assert rows_of(column_profile(frame(spark, []))) == expected
+
+
 def test_titles_and_departments_are_harmonized_apart(spark, tmp_path):
     records = [record(number, department="Design", position="Designer") for number in range(4)]
     records.append(record("misspelt", department="Desgn", position="designer"))
@@ -62,6 +73,19 @@ def test_titles_and_departments_are_harmonized_apart(spark, tmp_path):
     ]
 
 
+def test_a_rare_job_with_a_code_of_its_own_is_no_typo(spark):
+    rows = [("Banker", 1)] * 600 + [("Baker", 2)] * 4 + [("Bankr", 1)] * 4 + [("Bnker", 9)]
+    spellings = standard_spellings(
+        frame(spark, rows, "position string, positionid int"), [POSITION]
+    )
+    assert rows_of(spellings.where("match = 'typo'"), "label") == [("Bankr",), ("Bnker",)]
+
+
+def test_the_sample_has_fourteen_departments(spark, data_root):
+    spellings = job_title_harmonization(spark, str(data_root / "sf0.1"))
+    assert spellings.where("dimension = 'department' AND match = 'standard'").count() == 14
+
+
 def test_standard_titles_agree_with_the_position_codes_that_the_job_never_sees(spark, data_root):
     cleaned = clean_labels(read_roster(spark, str(data_root / "sf0.1")))
     named = cleaned.where("positionid IS NOT NULL AND position NOT IN ('', 'Unknown')")
@@ -70,7 +94,8 @@ def test_standard_titles_agree_with_the_position_codes_that_the_job_never_sees(s
         titles[title][code] += count
     code_of = {title: codes.most_common(1)[0][0] for title, codes in titles.items()}
 
-    changed = standard_spellings(named, [POSITION]).where("match <> 'standard'").collect()
+    spellings = standard_spellings(named.drop("positionid"), [POSITION])
+    changed = spellings.where("match <> 'standard'").collect()
     right = sum(code_of[row.label] == code_of[row.standard_label] for row in changed)
     assert right >= 0.95 * len(changed)
     assert len(titles) - len(changed) <= 1.05 * len(set(code_of.values()))

@@ -7,7 +7,7 @@ import pytest
 from rosterworks.catalog import named_queries
 from rosterworks.operators.cleaning import number_employees
 from rosterworks.sources.inputs import read_roster
-from tests.support import LARGE_CLUSTER_PATHS, settings
+from tests.support import LARGE_CLUSTER_PATHS, settings, stages_run
 
 QUERIES = named_queries()
 
@@ -55,6 +55,25 @@ def test_reports_with_totals_scan_once_and_force_no_broadcast(spark, sample_dir,
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [
+        ("reporting_fact", 5, 2),
+        ("star_navigate", 5, 3),
+        ("star_orphans", 1, 0),
+        ("key_check", 1, 1),
+    ],
+)
+def test_joins_do_not_run_their_input_again(spark, sample_dir, name, scans, shuffles):
+    """Only the managers are too many to broadcast. Numbering reads the key three more times."""
+    size = read_roster(spark, sample_dir).count()
+    low_limit = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, low_limit), stages_run(spark) as stages:
+        QUERIES[name](spark, sample_dir).write.format("noop").mode("append").save()
+    assert sum(read >= size for read, _ in stages) == scans
+    assert sum(shuffled > size / 2 for _, shuffled in stages) == shuffles
+
+
 def test_drill_through_filters_at_the_scan(spark, sample_dir, capsys):
     plan = final_plan(QUERIES["manager_drill_through"](spark, sample_dir), capsys)
     assert re.search(r"PushedFilters: \[[^]]*StringContains\(managername", plan)
