@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterworks.changes import differences, history
+from rosterworks.changes.editions import StarEditions
 from rosterworks.changes.edits import EmployeeTable, delivery_label
 from rosterworks.changes.stores import DimensionStore, FactStore, MonthlyAttritionStore
 from rosterworks.schema import FEED_END_DATE, RAW_ROSTER
@@ -60,16 +61,28 @@ def dimension_upsert(spark: SparkSession, data_dir: str, location: str | None =
     return members.read()
 
 
+def incremental_star_export(
+    spark: SparkSession, data_dir: str, as_of: date = FEED_END_DATE, location: str | None = None
+) -> DataFrame:
+    """Publish the star anew after each monthly delivery of edits, without changing any id.
+
+    Returns each edition's members and months with their counts, as read back from the files.
+    """
+    editions = StarEditions(spark, location or scratch_folder(spark, "editions"), as_of)
+    editions.create(read_roster(spark, data_dir))
+    editions.catch_up(read_updates(spark, data_dir))
+    return editions.summary()
+
+
 def attrition_restatement(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Bring the stored monthly attrition table up to date, and list the restated months."""
     monthly = MonthlyAttritionStore(spark, location or scratch_folder(spark, "monthly"))
     monthly.create(read_roster(spark, data_dir))
-    published = monthly.read()
     updates = read_updates(spark, data_dir)
     monthly.apply(updates, _label_of(updates))
-    return differences.restated_months(published, monthly.read())
+    return differences.restated_months(monthly.as_first_published(), monthly.read())
 
 
 def employee_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -16,8 +16,9 @@ from rosterworks.operators.cleaning import clean_records
 from rosterworks.operators.features import coerce_dates
 from rosterworks.scaling.joins import lookup
 from rosterworks.schema import DATE, FLAG, INSTANT, LONG, NUMBER, TEXT, declare
+from rosterworks.session import shuffle_partitions
 from rosterworks.sources.scratch import cached
-from rosterworks.sources.versioned import KeyedTable, VersionedTable
+from rosterworks.sources.versioned import KeyedTable, VersionedTable, hash_bucket
 from rosterworks.streaming.job import StreamJob
 from rosterworks.streaming.ledger import EditLedger, sent_on
 
@@ -41,6 +42,7 @@ DAILY_ACTIVITY = declare(
     late_updates=LONG,
     max_delay_seconds=LONG,
 )
+REPORTED_EXIT = declare(manager_name=TEXT, week=DATE, empid=TEXT)
 ALERTS = declare(manager_name=TEXT, window_start=DATE, exits=LONG)
 CURRENT_COLUMNS = (
     "department",
@@ -157,7 +159,9 @@ class TeamExitAlerts(StreamJob):
     """An alert for each team and window of weeks in which several new exits are reported.
 
     Windows start every Monday. People who had left according to the roster are not new exits.
-    A batch stores its reports, and then recounts just the windows that they fall into.
+    A batch stores its reports, and then recounts just the windows that they fall into. Reports lie
+    in periods as long as a window, and known leavers in hash buckets, so it reads only those near
+    its own.
     """
 
     _WINDOW = ("manager_name", "window_start")
@@ -168,11 +172,14 @@ class TeamExitAlerts(StreamJob):
         super().__init__(spark, location)
         self._weeks = weeks
         self._min_exits = min_exits
-        self._reports = VersionedTable(spark, f"{location}/reports")
+        period = F.floor(F.unix_date("week") / (7 * weeks))
+        self._reports = VersionedTable(spark, f"{location}/reports", REPORTED_EXIT, period)
         # A count only rises, so it can serve as the alert's version.
         alerts = VersionedTable(spark, f"{location}/alerts", ALERTS)
         self._alerts = KeyedTable(alerts, self._WINDOW, version=["exits"])
-        self._leavers = VersionedTable(spark, f"{location}/known_leavers")
+        leavers = f"{location}/known_leavers"
+        bucket = hash_bucket(spark, leavers, "empid", shuffle_partitions(spark))
+        self._leavers = VersionedTable(spark, leavers, declare(empid=TEXT), bucket)
         self._leavers.replace(clean_records(raw).where("attrition_flag").select("empid"), "initial")
 
     def read(self) -> DataFrame:
@@ -187,11 +194,13 @@ class TeamExitAlerts(StreamJob):
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
-            new_exits = lookup(batch, self._leavers.read(), ["empid"], "anti")
-            self._reports.append(new_exits.distinct(), label)
-        touched = self._by_window(self._reports.last_written()).select(*self._WINDOW).distinct()
+            known = self._leavers.read(parts=self._leavers.parts_of(batch))
+            self._reports.append(lookup(batch, known, ["empid"], "anti").distinct(), label)
+        reported = self._reports.last_written()
+        touched = self._by_window(reported).select(*self._WINDOW).distinct()
+        near = {period + step for period in self._reports.parts_of(reported) for step in (-1, 0, 1)}
         counts = (
-            lookup(self._by_window(self._reports.read()), touched, self._WINDOW, "semi")
+            lookup(self._by_window(self._reports.read(parts=near)), touched, self._WINDOW, "semi")
             .groupBy(*self._WINDOW)
             .agg(F.count_distinct("empid").alias("exits"))
         )

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterworks.changes import queries
+from rosterworks.changes.editions import StarEditions
 from rosterworks.changes.edits import EmployeeTable
-from rosterworks.changes.history import employee_history
+from rosterworks.changes.history import employee_history, headcount_as_of
 from rosterworks.changes.stores import DimensionStore, FactStore, MonthlyAttritionStore
 from rosterworks.crosscheck import Statements
+from rosterworks.operators.constraints import ConstraintError
 from rosterworks.schema import FEED_END_DATE, RAW_ROSTER, ROSTER_UPDATES
 from rosterworks.sources.inputs import read_roster
 from rosterworks.sources.versioned import VersionedTable
@@ -135,3 +137,50 @@ def test_versions_of_one_record(spark):
         ("a", 2, datetime(2025, 2, 1), datetime(2025, 3, 1), "Lab"),
         ("a", 3, datetime(2025, 5, 1), None, "Lab"),
     ]
+
+
+def test_headcount_as_known_and_as_it_turned_out(spark):
+    edits = feed(
+        spark,
+        edit(1, "a", "2025-01-31T23:59:59", sent_at="2025-02-01", department="Lab"),
+        edit(2, "b", "2025-02-10", sent_at="2025-03-05", termd=1),
+        edit(3, "c", "2025-02-11"),
+    )
+    assert rows_of(headcount_as_of(frame(spark, [record("a"), record("b")]), edits)) == [
+        ("2025-01", "Assembly", 1, 2),
+        ("2025-01", "Lab", 1, 0),
+        ("2025-02", "Assembly", 1, 2),
+        ("2025-02", "Lab", 1, 1),
+    ]
+
+
+def test_a_rerun_reports_the_same_restated_months(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        restated = queries.attrition_restatement(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(restated, STATEMENTS["attrition_restatement"], awkward_dir)
+
+
+def test_published_ids_survive_new_labels_and_reruns(spark, tmp_path):
+    def restarted(*edits) -> list[tuple]:
+        editions = StarEditions(spark, str(tmp_path), FEED_END_DATE)
+        editions.create(frame(spark, [record("z", department="Lab")]))
+        editions.catch_up(feed(spark, *edits))
+        return rows_of(editions.summary().where("dimension = 'department'").drop("dimension"))
+
+    hire, second_hire = edit(1, "a", "2025-01-05"), edit(2, "b", "2025-01-06", termd=1)
+    restarted(hire)
+    assert restarted(hire, second_hire) == [
+        ("2025-01", "Assembly", 2, 2, 1),
+        ("2025-01", "Lab", 1, 1, 0),
+        ("initial", "Lab", 1, 1, 0),
+    ]
+    facts = spark.read.csv(f"{tmp_path}/editions/*/star/fact_hr_clean", header=True)
+    assert rows_of(facts.where("employee_id = 'z'"), "id") == [("1",)] * 2
+    written = set(tmp_path.rglob("*"))
+    restarted(hire, second_hire)
+    assert set(tmp_path.rglob("*")) == written
+
+    deletes = [edit(ord(empid), empid, "2025-02-01", change_type="delete") for empid in "abz"]
+    with pytest.raises(ConstraintError):
+        restarted(hire, second_hire, *deletes)
+    assert not (tmp_path / "editions" / "2025-02").exists()

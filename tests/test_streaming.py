@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterworks.catalog import named_queries
+from rosterworks.changes.stores import MonthlyAttritionStore
 from rosterworks.crosscheck import Statements
 from rosterworks.schema import LONG, RAW_ROSTER, ROSTER_UPDATES, declare
 from rosterworks.streaming.ingest import CsvIngest, stream_deliveries
@@ -18,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     csv_line,
+    edit,
     frame,
     record,
     rows_of,
@@ -70,6 +72,39 @@ def test_the_ledger_looks_back_as_far_as_needed_and_no_further(spark, tmp_path):
     assert add(4, (2, 3), (4, 3)) == [4]
 
 
+def damage(folders) -> int:
+    """Made-up damage, which shows that these folders aren't read. Returns the number of files."""
+    return sum(
+        bool(part.write_text("unreadable")) for one in folders for part in one.glob("*.parquet")
+    )
+
+
+def test_a_delivery_reads_only_the_buckets_of_its_employees(spark, tmp_path):
+    store = MonthlyAttritionStore(spark, str(tmp_path), buckets=16)
+    store.create(frame(spark, map(record, range(200))))
+    buckets = tmp_path.glob("events/data/*/part=*")
+    others = [one for one in buckets if "7" not in pq.read_table(one)["empid"].to_pylist()]
+    assert damage(others) == 15
+    leaves = edit(1, 7, "2025-01-01", dateoftermination="3/1/2020")
+    MonthlyAttritionStore(spark, str(tmp_path)).apply(frame(spark, [leaves], ROSTER_UPDATES), "one")
+    counts = rows_of(store.read(), "event_month", "employees_start")
+    assert counts == [("2020-01", 199), ("2020-03", 1)]
+
+
+def test_a_batch_of_exits_reads_only_the_weeks_near_its_own(spark, tmp_path):
+    def deliver(*days: str) -> list[tuple]:
+        exits = [edit(1, f"left {day}", "2025-01-01", dateoftermination=day) for day in days]
+        pq.write_table(arrow_table(exits, ROSTER_UPDATES), feed / f"{days[0]}.parquet")
+        alerts = FEED_JOBS["stream_team_exit_alerts"](spark, str(tmp_path), str(tmp_path / "job"))
+        return rows_of(alerts, "window_start", "exits")
+
+    (feed := tmp_path / "roster_updates.parquet").mkdir()
+    pq.write_table(arrow_table([], RAW_ROSTER), tmp_path / "raw_employees.parquet")
+    assert deliver("2023-05-01", "2024-06-03", "2024-06-04") == []
+    assert damage([min(tmp_path.glob("job/reports/data/*/part=*"))]) == 1
+    assert deliver("2024-06-30") == [(date(2024, 6, 3), 3)]
+
+
 def test_each_landing_file_is_ingested_exactly_once(spark, tmp_path):
     landing, location = tmp_path / "landing", tmp_path / "job"
 
