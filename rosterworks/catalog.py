@@ -6,7 +6,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("operators", "sources", "plans", "reports", "quality", "changes", "streaming", "models")
+PACKAGES = (
+    "operators",
+    "sources",
+    "plans",
+    "reports",
+    "quality",
+    "changes",
+    "streaming",
+    "models",
+    "privacy",
+)
 
 
 def named_queries(packages: tuple[str, ...] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
