@@ -63,10 +63,7 @@ def lower_bounds(
 ) -> np.ndarray:
     """Many binary searches at once: the first place of each sorted range with ``wanted`` or more."""
     low, high = low.astype(np.int64), high.astype(np.int64)
-    while (searching := low < high).any():
-        middle = (low + high) >> 1
-        # A search that has ended at the end of its range looks at its last place and stays there.
-        below = value_at(np.maximum(middle - ~searching, 0)) < wanted
-        low = np.where(searching & below, middle + 1, low)
-        high = np.where(below, high, middle)
+    for bit in reversed(range(int((high - low).max(initial=0)).bit_length())):
+        further = np.minimum(low + (1 << bit), high)
+        low += (further - low) * (value_at(further - 1) < wanted)
     return low
