@@ -31,6 +31,7 @@ from rosterworks.llm.words import WHITESPACE, Words
 from rosterworks.llm.workers import ChunkFunction, per_text, ship_library, text_chunks
 from rosterworks.scaling.ordering import number_rows
 from rosterworks.sources.files import Folder
+from rosterworks.sources.scratch import temporary_steps
 
 TOKENS_PER_SHARD = 1_000_000
 # The discounts of counts 1, 2 and 3 or more, for an order with too few n-grams to estimate them.
@@ -40,7 +41,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _START_ID = 1
 _END_HASH = np.uint64(0)
 # Below the highest order, an n-gram's count is followed by four about the n-grams that continue it:
-# the sum of their counts, and how many have count 1, count 2 and a higher one.
+# how many have count 1, count 2 and a higher one, and the sum of those higher counts.
 _COUNTS_WITH_FOLLOWERS = 5
 _SCORE_FIELDS = "n_tokens long, n_known long, score double, perplexity double, unigram_score double"
 
@@ -78,11 +79,12 @@ class KneserNeyModel:
         ship_library(spark)
         texts = documents.select(whole_text().alias("text"))
         counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word")
-        counts = stored(counts.agg(F.sum("count").alias("count")))
-        tokens, words = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        model = cls(location, order, tokens_per_shard, tokens, words)
         with releasing_shuffles(spark):
-            model._store_vocabulary(counts)
+            with temporary_steps():
+                counts = stored(counts.agg(F.sum("count").alias("count")))
+                tokens, words = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
+                model = cls(location, order, tokens_per_shard, tokens, words)
+                model._store_vocabulary(counts)
             model._store_ngrams(texts)
         model = replace(model, count_profiles=model._profile_counts(spark))
         with new_file(f"{location}/model.json") as stream:
@@ -139,10 +141,10 @@ class KneserNeyModel:
         """Each order keeps its discounted counts and hands what it took to the order below."""
         probability = np.full(len(tokens.places), 1 / (self.vocabulary_size + 1))
         once, twice, *more_often, total = self.count_profiles[0]
-        context = [total, once, twice, sum(more_often)]
+        context = np.array([once, twice, sum(more_often), total - once - 2 * twice])
         for order, table in enumerate(tables, 1):
             discounts = np.array([0, *self.discounts(order)])
-            total, taken = context[0], discounts[1:] @ context[1:]
+            total, taken = context[0] + 2 * context[1] + context[3], discounts[1:] @ context[:3]
             shifted = (np.roll(tokens.ids, back) for back in reversed(range(order)))
             found = table.find(hash_rows(shifted))
             counts, context = found[0, tokens.places], found[1:, tokens.places - 1]
@@ -175,11 +177,9 @@ class KneserNeyModel:
     def _store_ngrams(self, texts: DataFrame) -> None:
         def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = MappedArrays(self._vocabulary())
-            for chunk in _chunks(batches):
-                tokens = _Tokens.of(chunk, vocabulary, self.order)
-                words = [tokens.ids[tokens.places - back] for back in reversed(range(self.order))]
-                once_each = NGrams(np.array(words), np.ones((1, len(tokens.places)), np.uint8))
-                yield NGrams.summed([once_each]).to_blocks(self._table(self.order))
+            chunks = (_Tokens.of(texts, vocabulary, self.order) for texts in _chunks(batches))
+            for ngrams in NGrams.summed_in_runs(tokens.ngrams(self.order) for tokens in chunks):
+                yield ngrams.to_blocks(self._table(self.order))
 
         blocks = texts.mapInArrow(count_ngrams, BLOCK_FIELDS)
         for order in range(self.order, 0, -1):
@@ -241,6 +241,11 @@ class _Tokens:
         ids[places] = known_ids[tokens]
         return cls(ids, places, owners, known_counts[tokens])
 
+    def ngrams(self, order: int) -> NGrams:
+        """The n-gram that ends in each token, counted once."""
+        words = [self.ids[self.places - back] for back in reversed(range(order))]
+        return NGrams(np.array(words), np.ones((1, len(self.places)), np.uint8))
+
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][run] for batch in batches for run in text_chunks(batch["text"]))
@@ -260,7 +265,7 @@ def _one_word_shorter(ngrams: NGrams) -> NGrams:
     count = seen.counts[0]
     as_suffix = np.zeros((_COUNTS_WITH_FOLLOWERS, len(seen)), np.uint8)
     as_suffix[0] = 1
-    as_prefix = np.array([np.zeros_like(count), count, count == 1, count == 2, count > 2])
+    as_prefix = np.array([0 * count, count == 1, count == 2, count > 2, count * (count > 2)])
     return NGrams.summed([NGrams(seen.words[1:], as_suffix), NGrams(seen.words[:-1], as_prefix)])
 
 

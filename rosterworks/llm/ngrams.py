@@ -1,8 +1,10 @@
 """Counted n-grams as columns of word ids, and the compact blocks in which Spark shuffles them."""
 
+import io
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ BLOCK_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.binary()})
 
 # A reducer sums what it has unpacked whenever this many further rows have come.
 _ROWS_AT_ONCE = 1 << 20
+# So many n-grams are summed and cut into blocks together. Larger blocks compress better.
+_ROWS_PER_RUN = 1_800_000
 _BLOCK_HEAD = struct.Struct("<IBB")
 # The bytes have little order but skewed values, so entropy coding pays and short matches don't.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6}
@@ -47,13 +51,26 @@ class NGrams:
             sums.append(row.astype(np.min_scalar_type(row.max(initial=0))))
         return cls(words.take(order[firsts], axis=1), np.array(sums))
 
+    @classmethod
+    def summed_in_runs(cls, parts: Iterable["NGrams"]) -> Iterator["NGrams"]:
+        """Partial sums of a stream of any length, each of a bounded size."""
+        run = []
+        for part in parts:
+            run.append(part)
+            if sum(map(len, run)) >= _ROWS_PER_RUN:
+                total, run = cls.summed(run), []
+                yield total
+        if run:
+            yield cls.summed(run)
+
     @classmethod
     def from_blocks(cls, blocks: Iterable[bytes], order: int, n_counts: int) -> "NGrams":
         """The sum of any number of blocks, in memory for the distinct n-grams and little more."""
         parts = [cls(np.zeros((order, 0), np.uint8), np.zeros((n_counts, 0), np.uint8))]
         waiting, decompressor = 0, zstandard.ZstdDecompressor()
         for block in blocks:
-            parts.append(cls._unpack(block, order, decompressor))
+            planes = io.BytesIO(decompressor.decompress(block[_BLOCK_HEAD.size :]))
+            parts.append(cls._unpack(block[: _BLOCK_HEAD.size], planes, order, n_counts))
             waiting += len(parts[-1])
             if waiting >= _ROWS_AT_ONCE:
                 parts, waiting = [cls.summed(parts)], 0
@@ -72,31 +89,38 @@ class NGrams:
         return pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
     def _pack(self, compressor: zstandard.ZstdCompressor) -> bytes:
-        """Code the first words as steps, and compress each byte position of each row on its own.
+        """Code the first words as steps, and compress each plane of each row on its own.
 
         Common words have small ids, so an n-gram takes about four bytes, a tenth of a Spark row.
         """
         steps = np.diff(self.words[0], prepend=self.words.dtype.type(0))
-        rows = [steps, *self.words[1:], *self.counts]
-        widths = [(int(row.max()).bit_length() + 7) // 8 for row in rows]
-        stream = compressor.compressobj(len(self) * sum(widths))
-        pieces = [_BLOCK_HEAD.pack(len(self), self.words.itemsize, len(rows)), bytes(widths)]
-        for row, width in zip(rows, widths):
-            for plane in row.view(np.uint8).reshape(len(self), -1).T[:width]:
-                pieces.append(stream.compress(plane.tobytes()))
-                pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        planes = [plane for row in (steps, *self.words[1:], *self.counts) for plane in _planes(row)]
+        stream = compressor.compressobj(sum(map(len, planes)))
+        pieces = [_BLOCK_HEAD.pack(len(self), self.words.itemsize, self.counts.itemsize)]
+        for plane in planes:
+            pieces += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         return b"".join([*pieces, stream.flush()])
 
     @classmethod
-    def _unpack(cls, block: bytes, order: int, decompressor: zstandard.ZstdDecompressor) -> "NGrams":
-        size, id_bytes, n_rows = _BLOCK_HEAD.unpack_from(block)
-        rest = memoryview(block)[_BLOCK_HEAD.size :]
-        widths, content = rest[:n_rows], decompressor.decompress(rest[n_rows:])
-        planes = iter(np.frombuffer(content, np.uint8).reshape(-1, size))
-        words = np.zeros((order, size), f"u{id_bytes}")
-        counts = np.zeros((n_rows - order, size), np.min_scalar_type(256 ** max(widths[order:]) - 1))
-        for row, width in zip([*words, *counts], widths):
-            for plane in row.view(np.uint8).reshape(size, -1).T[:width]:
-                plane[:] = next(planes)
+    def _unpack(cls, head: bytes, planes: BinaryIO, order: int, n_counts: int) -> "NGrams":
+        size, id_bytes, count_bytes = _BLOCK_HEAD.unpack(head)
+        words = np.array([_read_row(planes, size, f"u{id_bytes}") for _ in range(order)])
+        counts = np.array([_read_row(planes, size, f"u{count_bytes}") for _ in range(n_counts)])
         np.cumsum(words[0], out=words[0])
         return cls(words, counts)
+
+
+def _planes(row: np.ndarray) -> Iterator[bytes]:
+    """Variable-length integers: the low seven bits of all, then the next of those that have more."""
+    while len(row):
+        has_more = row > 0x7F
+        yield ((row & 0x7F).astype(np.uint8) | has_more.view(np.uint8) << 7).tobytes()
+        row = row[has_more] >> 7
+
+
+def _read_row(planes: BinaryIO, size: int, dtype: str) -> np.ndarray:
+    plane = np.frombuffer(planes.read(size), np.uint8)
+    row, longer = (plane & 0x7F).astype(dtype), np.flatnonzero(plane > 0x7F)
+    if len(longer):
+        row[longer] |= _read_row(planes, len(longer), dtype) << 7
+    return row
