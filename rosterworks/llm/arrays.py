@@ -61,7 +61,7 @@ def lower_bounds(
     high: np.ndarray,
     wanted: np.ndarray,
 ) -> np.ndarray:
-    """Many binary searches at once: the first place of each sorted range with ``wanted`` or more."""
+    """Many binary searches at once: each sorted range's first place with ``wanted`` or more."""
     low, high = low.astype(np.int64), high.astype(np.int64)
     for bit in reversed(range(int((high - low).max(initial=0)).bit_length())):
         further = np.minimum(low + (1 << bit), high)

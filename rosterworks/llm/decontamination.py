@@ -42,8 +42,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and any non-ASCII characters, with A to Z in lower case.
     A match is a run of at least ``window`` words of an item, or all words of a shorter item.
     ``n_hit`` counts a document's words that lie in any match. ``matches`` has the longest match of
-    each item as ``(item_id, length, text_start, item_start)``, in words from 0, with the id as text.
-    Of equally long matches the earliest is given, and the list is in the order of the text.
+    each item as ``(item_id, length, text_start, item_start)``, in words from 0, with the id as
+    text. Of equally long matches the earliest is given, and the list is in the order of the text.
 
     Null and empty texts have no words and match nothing, on either side. An item without an id is
     matched like any other, repeated items count once, and an empty benchmark hits nothing.

@@ -1,8 +1,8 @@
 """Tables from a hash to a few counts, kept as sorted arrays in files that workers map into memory.
 
-A table is cut into shards by hash, and one task writes each. In a shard the hashes are sorted. Their
-top 16 bits are implied by a directory, and each holds only the number of its row of counts, since
-few rows are distinct (Pauls and Klein, "Faster and Smaller N-Gram Language Models", 2011).
+A table is cut into shards by hash, and one task writes each. In a shard the hashes are sorted.
+Their top 16 bits are implied by a directory, and each holds only the number of its row of counts,
+since few rows are distinct (Pauls and Klein, "Faster and Smaller N-Gram Language Models", 2011).
 
 A narrow table stores 32 further bits of a hash, about six bytes per entry in all. Shards have a
 bounded size, so the chance to mistake one hash for another stays near 1 in 10⁸ however large the

@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within that family.
 
 Both steps are votes among one-versus-one linear support vector machines over hashed byte n-grams of
-the words. A machine for two related languages sees only those two, so it spends all of its weights on
-what tells them apart, and far fewer machines are needed than for all pairs of languages.
+the words. A machine for two related languages sees only those two, so it spends all of its weights
+on what tells them apart, and far fewer machines are needed than for all pairs of languages.
 
 Spark draws a bounded sample per language and trains every machine in a task of its own. Prediction
 reads whole texts, without a shuffle.
@@ -111,7 +111,7 @@ class LanguageIdentifier:
         )
 
     def keep_identified(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The documents whose language is determined with at least that score, with ``lang_pred``."""
+        """``predict``, keeping the documents whose language is determined with that score."""
         predicted = self.predict(documents)
         is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
         return predicted.where(is_identified)

@@ -1,15 +1,16 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted in Spark.
 
-Spark first counts the words and numbers them by frequency. It then counts the n-grams of the highest
-order, and derives each lower order from the one above. Every shuffle is keyed by the hash of a whole
-n-gram and follows a sum within the task, so neither a common word nor a common phrase makes a hot
-key. Nothing is pruned or quantized.
+Spark first counts the words and numbers them by frequency. It then counts the n-grams of the
+highest order, and derives each lower order from the one above. Every shuffle is keyed by the hash
+of a whole n-gram and follows a sum within the task, so neither a common word nor a common phrase
+makes a hot key. Nothing is pruned or quantized.
 
-The reducers store their n-grams as sorted hash arrays. Scoring is a scan without a shuffle, in which
-each worker maps those files into memory. The driver holds only the discounts and a few totals.
+The reducers store their n-grams as sorted hash arrays. Scoring is a scan without a shuffle, in
+which each worker maps those files into memory. The driver holds only the discounts and a few
+totals.
 
-A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end mark.
-Start marks fill the contexts of its first words. All unknown words count as one more word.
+A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end
+mark. Start marks fill the contexts of its first words. All unknown words count as one more word.
 """
 
 import json

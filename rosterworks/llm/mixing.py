@@ -1,10 +1,10 @@
 """A training mixture with target weights, by hierarchical budgeting. It runs without Python.
 
-A token budget flows down a tree, typically domain, language and source. Each node divides its budget
-among its children by weight, but gives none more than its subtree can supply in ``max_epochs``
-passes. What a child falls short of goes to its siblings, and only when all of them are exhausted to
-the siblings of an ancestor. Each leaf then lays its documents out in a seeded order per epoch and
-takes the prefix of that sequence which comes nearest to its budget.
+A token budget flows down a tree, typically domain, language and source. Each node divides its
+budget among its children by weight, but gives none more than its subtree can supply in
+``max_epochs`` passes. What a child falls short of goes to its siblings, and only when all of them
+are exhausted to the siblings of an ancestor. Each leaf then lays its documents out in a seeded
+order per epoch and takes the prefix of that sequence which comes nearest to its budget.
 
 The tree stays a DataFrame, so sources may be as many as web hosts. A leaf's prefix is stated as one
 cut-off value, so choosing documents is a filter, and texts are never sorted.
@@ -37,6 +37,9 @@ class Level:
         if min([self.default_weight, *self.weights.values()]) < 0:
             raise ValueError("weights can't be negative")
 
+    def as_text(self) -> Column:
+        return (F.col(self.label) if isinstance(self.label, str) else self.label).cast("string")
+
     def weight_of(self, label: str) -> Column:
         pairs = [(F.lit(name), F.lit(float(weight))) for name, weight in self.weights.items()]
         listed = F.create_map(*[part for pair in pairs for part in pair])
@@ -71,10 +74,7 @@ class Mixture:
         self._levels = {f"level_{depth}": level for depth, level in enumerate(levels, 1)}
         self._leaf = list(self._levels)
         self._seed = seed
-        labels = {
-            name: (F.col(level.label) if isinstance(level.label, str) else level.label).cast("string")
-            for name, level in self._levels.items()
-        }
+        labels = {name: level.as_text() for name, level in self._levels.items()}
         self._documents = pack(
             documents, key=document_key(), tokens=tokens.cast("long"), **labels
         ).select("key", "tokens", *labels, "row")
@@ -86,7 +86,7 @@ class Mixture:
         return self._budgets
 
     def documents(self) -> DataFrame:
-        """Each chosen document once per ``epoch``, from 0. ``epoch_order`` sorts an epoch's rows."""
+        """Each chosen document once per ``epoch``, from 0. ``epoch_order`` sorts each epoch."""
         plan = self._budgets.selectExpr(
             *self._leaf, "n_documents", "budget DIV tokens AS epochs", "budget % tokens AS rest"
         )
@@ -141,8 +141,8 @@ class Mixture:
 def _divide(parents: DataFrame, children: DataFrame, parent_key: list[str]) -> DataFrame:
     """Give each child ``min(supply, rate * weight)``, at the rate that uses up its parent's budget.
 
-    Children run dry in the order of supply per weight. Supposing that the first so many do gives one
-    rate for each such prefix, and the true rate is the highest of them. Children that run dry
+    Children run dry in the order of supply per weight. Supposing that the first so many do gives
+    one rate for each such prefix, and the true rate is the highest of them. Children that run dry
     together are summed first, so the window sees distinct ratios, not all sources.
     """
     by_ratio = Window.partitionBy(*parent_key).orderBy("ratio")

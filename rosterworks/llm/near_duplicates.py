@@ -1,16 +1,16 @@
 """Classes of near-duplicate documents: ProbMinHash signatures, banding and exact verification.
 
-Two texts are linked if their signatures agree in a whole band and their exact similarity reaches the
-threshold. A class is a connected component of those links. No step lists the pairs of a bucket:
+Two texts are linked if their signatures agree in a whole band and their exact similarity reaches
+the threshold. A class is a connected component of those links. No step lists the pairs of a bucket:
 
 1. Exact copies are reduced to one text, and only texts that share a bucket go on.
 2. Buckets are cut into tiles of bounded size. A task compares a tile's texts and returns just a
    spanning forest. Each band cuts differently, so even a huge group of near copies comes out
    connected, at a cost in proportion to its size.
 3. A bucket of several tiles may still hold several classes. Its texts outside the largest class are
-   then compared with all of its texts, again in tiles, so cutting loses no link. Texts with too much
-   wording of their own to resemble any other are ruled out first, which empties the buckets that
-   form around boilerplate.
+   then compared with all of its texts, again in tiles, so cutting loses no link. Texts with too
+   much wording of their own to resemble any other are ruled out first, which empties the buckets
+   that form around boilerplate.
 """
 
 import math
@@ -212,8 +212,9 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
         .where("other_blocks > 0")
     )
     spread, others, main = F.xxhash64("bucket", "node"), F.col("other_blocks"), F.col("main_blocks")
-    block = F.when(F.col("is_main"), others + F.pmod(spread, main)).otherwise(F.pmod(spread, others))
-    partners = F.when(F.col("is_main"), others).otherwise(others + main)
+    is_main = F.col("is_main")
+    block = F.when(is_main, others + F.pmod(spread, main)).otherwise(F.pmod(spread, others))
+    partners = F.when(is_main, others).otherwise(others + main)
     tile = F.struct("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
         lookup(members, sizes, ["bucket"], "inner", counted_in="texts")

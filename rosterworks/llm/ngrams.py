@@ -111,7 +111,7 @@ class NGrams:
 
 
 def _planes(row: np.ndarray) -> Iterator[bytes]:
-    """Variable-length integers: the low seven bits of all, then the next of those that have more."""
+    """Variable-length integers: the low seven bits of all, then the next of the larger ones."""
     while len(row):
         has_more = row > 0x7F
         yield ((row & 0x7F).astype(np.uint8) | has_more.view(np.uint8) << 7).tobytes()

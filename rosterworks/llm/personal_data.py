@@ -77,7 +77,7 @@ def _expand_ip(text: str, start: int, end: int, floor: int) -> Span | None:
 
 
 def _expand_iban(text: str, start: int, end: int, floor: int) -> Span | None:
-    """The number may be printed in groups, so it ends at the last break where its checksum holds."""
+    """It may be printed in groups, so it ends at the last break where its checksum holds."""
     left, right = _after_cue(_IBAN)(text, start, end, floor) or (0, 0)
     breaks = (place for place in range(right, left, -1) if not text[place : place + 1].isalnum())
     return next(((left, place) for place in breaks if _is_iban(text[left:place])), None)
@@ -124,6 +124,10 @@ def _is_iban(candidate: str) -> bool:
     return len(compact) >= 15 and int(number) % 97 == 1
 
 
+def _is_secret(candidate: str) -> bool:
+    return len(candidate) >= 8 and not candidate.isalpha()
+
+
 KINDS = (
     Kind("email", "@", _expand_email, bool),
     Kind("ip", [f"{digit}." for digit in string.digits], _expand_ip, _is_ip),
@@ -137,7 +141,7 @@ KINDS = (
     Kind("url", SCHEMES, _continued_by(_URL_REST), lambda url: bool(_URL_HOST.match(url))),
     Kind("iban", ["iban"], _expand_iban, _is_iban),
     Kind("account", ACCOUNT_CUES, _after_cue(_ACCOUNT), lambda code: len(_digits(code)) >= 6),
-    Kind("secret", SECRET_CUES, _after_cue(_SECRET), lambda key: len(key) > 7 and not key.isalpha()),
+    Kind("secret", SECRET_CUES, _after_cue(_SECRET), _is_secret),
 )
 
 
@@ -155,7 +159,7 @@ class Scanner:
         self._automaton.make_automaton()
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """The ``(kind, start, end)`` spans of each text, by start and then in the order of KINDS."""
+        """The ``(kind, start, end)`` spans of each text, by start and then as in ``KINDS``."""
         return [self._spans(text) for text in pc.ascii_lower(texts).to_pylist()]
 
     def _spans(self, text: str) -> list[tuple[str, int, int]]:

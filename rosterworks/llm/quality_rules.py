@@ -78,7 +78,9 @@ def judge_quality(
     counters = _counters(sorted({word.lower() for word in stop_words}))
 
     def counted(parts: Column) -> Column:
-        return F.struct(*[count(parts).cast("long").alias(name) for name, count in counters.items()])
+        return F.struct(
+            *[count(parts).cast("long").alias(name) for name, count in counters.items()]
+        )
 
     def judged(counts: Column) -> Column:
         broken = [F.when(rule.is_broken(counts), rule.name) for rule in rules]

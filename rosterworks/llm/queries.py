@@ -52,7 +52,7 @@ def archived_pages(spark: SparkSession, data_dir: str, location: str | None = No
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document passes the quality rules; ``base_failed`` if too short or repetitive."""
+    """Whether each document passes the quality rules; ``base_failed`` if short or repetitive."""
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judge_quality(corpus.read_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -68,7 +68,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with shards of nearly equal bytes and equal texts together."""
+    """Each document's shard and slot. Shards have nearly equal bytes, and copies share one."""
     sized = corpus.read_documents(spark, data_dir).select(
         "doc_id",
         text_size().alias("size"),

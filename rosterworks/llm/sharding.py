@@ -1,7 +1,8 @@
 """Shards of nearly equal size from indivisible groups, by Karmarkar-Karp differencing.
 
-Differencing starts with one partial partition per group. It keeps combining the two with the largest
-spread, the heaviest part of one with the lightest of the other, until one partition is left.
+Differencing starts with one partial partition per group. It keeps combining the two with the
+largest spread, the heaviest part of one with the lightest of the other, until one partition is
+left.
 
 One task differences a bounded block of groups, and the blocks are placed in three tiers:
 
@@ -90,7 +91,7 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int
     heapq.heapify(partitions)
     while len(partitions) > 1:
         (_, first), (_, second) = heapq.heappop(partitions), heapq.heappop(partitions)
-        # Empty parts aren't listed. They pair with the other side's heaviest, which stay as they are.
+        # Empty parts aren't listed. They pair with the other's heaviest, which stay as they are.
         alone_first, alone_second = shards - len(second), shards - len(first)
         parts = first[:alone_first] + second[:alone_second]
         for (heavy, one), (light, other) in zip(first[alone_first:], second[alone_second:][::-1]):

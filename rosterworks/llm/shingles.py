@@ -69,10 +69,10 @@ class Shingles:
     def signatures(self, size: int) -> np.ndarray:
         """``size`` components per text. Two texts agree in one with their similarity as the chance.
 
-        Each shingle seeds a Poisson process whose rate is its weight. Every arrival goes to a random
-        component, which keeps the shingle that came first. A shingle stops as soon as its clock has
-        passed the latest of its text's components, so a long text costs about one arrival per
-        shingle and not ``size``.
+        Each shingle seeds a Poisson process whose rate is its weight. Every arrival goes to a
+        random component, which keeps the shingle that came first. A shingle stops as soon as its
+        clock has passed the latest of its text's components, so a long text costs about one arrival
+        per shingle and not ``size``.
         """
         earliest = np.full(len(self) * size, np.inf)
         winners = np.zeros(len(self) * size, np.uint64)

@@ -1,9 +1,9 @@
 """Token counts per field or section, from one encoding of each whole document.
 
-Encoding the sections one by one would give other tokens than a model sees, because tokens run across
-their boundaries. Here the document is encoded once, each token is mapped back to the characters that
-it covers, and those spans are joined to the sections' intervals. The join stays within a document,
-so tokens never leave their task and nothing is shuffled.
+Encoding the sections one by one would give other tokens than a model sees, because tokens run
+across their boundaries. Here the document is encoded once, each token is mapped back to the
+characters that it covers, and those spans are joined to the sections' intervals. The join stays
+within a document, so tokens never leave their task and nothing is shuffled.
 """
 
 import base64
@@ -111,13 +111,16 @@ class Tokenizer:
         try:
             return self._sizes[self._encoding.encode_to_numpy(text, disallowed_special=())]
         except ValueError:
-            # Its splitter runs out of stack on a million spaces in a row. Another finds the same pieces.
+            # Its splitter runs out of stack on a million spaces in a row; this one doesn't.
             whole = self._splitting_by(r"(?s).+")
             pieces = (found[0] for found in regex.finditer(self._pattern, text))
-            return self._sizes[[token for piece in pieces for token in whole.encode_ordinary(piece)]]
+            tokens = [token for piece in pieces for token in whole.encode_ordinary(piece)]
+            return self._sizes[tokens]
 
     def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def _section(name: str, start: Column, end: Column) -> Column:
@@ -158,7 +161,11 @@ def _attribute(tokenizer: Tokenizer, texts: pa.Array, sections: pa.ListArray, ru
 
 
 def _join_intervals(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each section's whole tokens and its share of the crossing ones, and which those are.
 

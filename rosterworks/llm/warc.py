@@ -2,7 +2,8 @@
 
 An archive is a folder. ``bundles/`` holds files of independent frames with a seek table at the end,
 and the Parquet table ``index/`` maps each record id to its bundle, its frame and its offset within
-that frame. So one record costs one frame, and any number of tasks can share the reading of a bundle.
+that frame. So one record costs one frame, and any number of tasks can share the reading of a
+bundle.
 
 Every attempt of a task writes bundles under new names, and Spark commits the index rows of just one
 attempt. The index thus defines the archive, and what a lost executor left behind is never read.

@@ -27,7 +27,8 @@ class Words:
     def split(cls, texts: pa.Array, separators: bytes) -> "Words":
         """Lower-case A to Z and take the longest runs of bytes between the separators."""
         data, text_offsets = raw_bytes(texts)
-        in_word = np.frombuffer(data.translate(bytes(c not in separators for c in range(256))), bool)
+        is_word_byte = bytes(code not in separators for code in range(256))
+        in_word = np.frombuffer(data.translate(is_word_byte), bool)
         goes_on = np.zeros(len(data) + 1, bool)
         goes_on[1:-1] = in_word[1:] & in_word[:-1]
         goes_on[text_offsets] = False
@@ -36,7 +37,8 @@ class Words:
         letters = data.translate(bytes(range(256)).lower(), separators)
         buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, text_offsets))
+        bounds = np.searchsorted(starts, text_offsets)
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
 
     @cached_property
     def counts(self) -> np.ndarray:

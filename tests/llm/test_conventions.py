@@ -35,7 +35,9 @@ def test_own_columns_replace_clashing_ones_and_all_others_stay(spark, operator):
     plain = plain.union(plain).withColumn("lang", F.expr("if(doc_id < 5, 'de', 'en')")).coalesce(2)
     expected = operator(plain)
     added = expected.columns[len(plain.columns) :]
-    bystanders = {name: F.create_map(F.lit(1), F.lit(2)) for name in ("fields", "row", "a.b", "draw")}
+    bystanders = {
+        name: F.create_map(F.lit(1), F.lit(2)) for name in ("fields", "row", "a.b", "draw")
+    }
     crowded = plain.withColumns(bystanders | dict.fromkeys(added, F.lit("old")))
 
     result = operator(crowded)

@@ -65,7 +65,8 @@ def test_matches_agree_with_plain_python(spark, window):
 
 def test_long_texts_and_a_benchmark_of_several_blocks(spark):
     long = prose(1, 700_000)
-    items = [(n, " ".join(prose(10 + n, 100))) for n in range(7000)] + [(-1, " ".join(long[-3000:]))]
+    items = [(n, " ".join(prose(10 + n, 100))) for n in range(7000)]
+    items.append((-1, " ".join(long[-3000:])))
     texts = [" ".join(long), f"so {items[6999][1]}", " ".join(long[-20:]), items[0][1]]
     searched = find_contamination(documents(spark, texts), benchmark(spark, items))
     assert rows_of(longest_matches(searched)) == [
@@ -83,7 +84,9 @@ def test_a_match_does_not_run_from_one_text_into_the_next(spark):
 
 
 def test_removal_with_odd_items_and_clashing_columns(spark):
-    corpus = documents(spark, ["clean", "a leak here", None]).selectExpr("*", "7 AS n_hit", "8 AS row")
+    corpus = documents(spark, ["clean", "a leak here", None]).selectExpr(
+        "*", "7 AS n_hit", "8 AS row"
+    )
     items = benchmark(spark, [(None, "LEAK"), (1, "leak here"), (1, "leak here"), (2, None)])
     assert rows_of(drop_contaminated(corpus, items)) == [(0, "clean", 7, 8), (2, None, 7, 8)]
     leak = find_contamination(corpus, items).where("doc_id = 1").first()

@@ -57,7 +57,9 @@ def test_related_languages_are_told_apart(spark, identifier):
 
 def test_the_order_of_the_rows_does_not_change_the_model(training, identifier):
     again = LanguageIdentifier.train(training.orderBy(F.desc("text")).repartition(3), 60)
-    assert all((again.machines[key] == weights).all() for key, weights in identifier.machines.items())
+    assert all(
+        (again.machines[key] == weights).all() for key, weights in identifier.machines.items()
+    )
 
 
 def test_odd_texts_and_the_end_of_a_long_one(spark, identifier):
@@ -72,11 +74,15 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, identifier):
 @pytest.mark.parametrize("rows, expected", [([], (UNDETERMINED, 0)), ([("ja", "de")], ("de", 1))])
 def test_no_language_or_only_one(spark, rows, expected):
     trained = LanguageIdentifier.train(frame(spark, rows, LABELLED))
-    assert rows_of(trained.predict(documents(spark, ["hi"])), "lang_pred", "lang_score") == [expected]
+    assert rows_of(trained.predict(documents(spark, ["hi"])), "lang_pred", "lang_score") == [
+        expected
+    ]
 
 
 def test_a_machine_reaches_the_known_optimum():
-    examples = [(np.array([feature]), np.array([value])) for feature, value in ((1, 0.1), (2, -0.5))]
+    examples = [
+        (np.array([feature]), np.array([value])) for feature, value in ((1, 0.1), (2, -0.5))
+    ]
     optimum = [2 * PENALTY * x / (1 + 2 * PENALTY * x**2) for x in (0.1, -0.5)]
     beyond_the_margin = (np.array([1]), np.array([5.0]))
     assert train_machine([beyond_the_margin, *examples])[1:3] == pytest.approx(optimum, rel=0.02)

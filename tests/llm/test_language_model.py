@@ -65,7 +65,9 @@ class Textbook:
 
 def zipf_texts(seed: int, count: int, length: int) -> list[str]:
     rng = random.Random(seed)
-    return [" ".join(f"W{int(rng.paretovariate(0.6))}" for _ in range(length)) for _ in range(count)]
+    return [
+        " ".join(f"W{int(rng.paretovariate(0.6))}" for _ in range(length)) for _ in range(count)
+    ]
 
 
 def test_the_textbook_model_sums_to_one():

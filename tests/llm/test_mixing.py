@@ -33,7 +33,9 @@ def by_recursion(supplies: dict, weights: dict, budget: float, path: tuple = ())
         offers = {name: rate * weights.get(name, 1) for name in waiting}
         short = [name for name in waiting if waiting[name] <= offers[name]]
         shares |= {name: min(offers[name], waiting.pop(name)) for name in short or list(waiting)}
-    below = [by_recursion(supplies, weights, share, (*path, name)) for name, share in shares.items()]
+    below = [
+        by_recursion(supplies, weights, share, (*path, name)) for name, share in shares.items()
+    ]
     return {leaf: share for part in below for leaf, share in part.items()}
 
 
@@ -81,7 +83,9 @@ def test_weight_zero_gets_nothing_even_if_all_else_is_short(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     table = documents(spark, [*ODD_TEXTS, "long " * 300_000])
-    table = table.union(table).selectExpr("nullif(doc_id, 3) AS doc_id", "text", "'x' epoch", "1 key")
+    table = table.union(table).selectExpr(
+        "nullif(doc_id, 3) AS doc_id", "text", "'x' epoch", "1 key"
+    )
     levels = [Level(F.lit(None)), Level("key")]
     chosen = Mixture(table, levels).documents()
     assert chosen.columns == ["doc_id", "text", "key", "epoch", "epoch_order"]

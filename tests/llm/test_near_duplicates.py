@@ -101,15 +101,22 @@ def test_no_link_is_lost_between_the_blocks_of_a_bucket(spark):
 
 
 def test_a_similarity_on_the_threshold_links(spark):
-    texts = [" ".join(prose(seed, 104)[:length]) for seed, length in ((1, 104), (1, 84), (2, 104), (2, 83))]
+    texts = [
+        " ".join(prose(seed, 104)[:length])
+        for seed, length in ((1, 104), (1, 84), (2, 104), (2, 83))
+    ]
     found = in_id_order(near_duplicate_classes(documents(spark, texts)))
     assert [row.class_id for row in found] == [0, 0, 2, 3]
 
 
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
-    rows = [(2, "a b", 1), (2, "a b", 1), (5, "A  b", 2), (None, "a b", 3), (None, "c", 4), (7, None, 5)]
+    rows = [
+        (2, "a b", 1), (2, "a b", 1), (5, "A  b", 2), (None, "a b", 3), (None, "c", 4), (7, None, 5)
+    ]
     table = frame(spark, rows, "doc_id long, text string, node int").selectExpr("*", "0 AS row")
-    assert rows_of(drop_near_duplicates(table)) == [(None, "c", 4, 0), (2, "a b", 1, 0), (7, None, 5, 0)]
+    assert rows_of(drop_near_duplicates(table)) == [
+        (None, "c", 4, 0), (2, "a b", 1, 0), (7, None, 5, 0)
+    ]
     assert drop_near_duplicates(table.where("false")).collect() == []
 
 

@@ -23,7 +23,9 @@ def by_regex(text: str | None) -> list[tuple[str, int, int]]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: max(map(int, ip.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda n: 13 < len(digits(n)) < 20 and passes_luhn(digits(n))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda n: 13 < len(digits(n)) < 20 and passes_luhn(digits(n))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda number: 9 < len(digits(number)) < 16),
     }
     spans = [

@@ -13,7 +13,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     words = sample.where("lang = 'en' AND n_chars > 3000").orderBy("doc_id").first().text.split()
     fresh, other = " ".join(words[::-1]), " ".join(words[::-2])
     item = corpus.read_benchmark(spark, sample_dir).first().text
-    planted = {-6: fresh, -5: fresh, -4: f"{fresh} more", -3: f"{other} {item}", -2: "1 2", -1: None}
+    planted = {
+        -6: fresh, -5: fresh, -4: f"{fresh} more", -3: f"{other} {item}", -2: "1 2", -1: None
+    }
     rows = [(doc_id, text, None, "src1", 0) for doc_id, text in planted.items()]
     docs, survivors = sample.union(frame(spark, rows, sample.schema)), {}
     for name, stage in corpus_pipeline.STAGES:

@@ -22,7 +22,9 @@ def by_hand(text: str | None) -> tuple[int, ...]:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {n + shift for n, window in enumerate(windows) if seen[window] > 1 for shift in range(3)}
+    covered = {
+        n + shift for n, window in enumerate(windows) if seen[window] > 1 for shift in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 

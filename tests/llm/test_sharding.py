@@ -66,7 +66,9 @@ def test_many_blocks_make_up_for_a_heavy_group(spark, copies):
 
 def test_odd_rows_and_clashing_columns(spark):
     table = documents(spark, [*ODD_TEXTS, None, "long " * 500_000])
-    table = table.union(table).selectExpr("nullif(doc_id, 3) AS doc_id", "text", "'x' AS shard", "1 row")
+    table = table.union(table).selectExpr(
+        "nullif(doc_id, 3) AS doc_id", "text", "'x' AS shard", "1 row"
+    )
     result = assign_shards(table, 16)
     assert result.columns == ["doc_id", "text", "row", "shard", "slot"]
     rows = result.collect()

@@ -30,13 +30,17 @@ SECTIONED = "doc_id long, text string, parts array<struct<name: string, start: i
 def encoding() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def by_hand(encoding, text: str, sections: list[tuple], rule: str) -> tuple[Counter, int]:
     """The tokens of each section, with None for those outside all, and the crossing tokens."""
     by_start = sorted(sections, key=lambda section: min(max(section[1], 0), len(text)))
-    owner = [next((n for n, a, b in by_start if a <= place < b), None) for place in range(len(text))]
+    owner = [
+        next((n for n, a, b in by_start if a <= place < b), None) for place in range(len(text))
+    ]
     character_of = [place for place, character in enumerate(text) for _ in character.encode()]
     counts, crossing, done = Counter(), 0, 0
     for token in encoding.decode_tokens_bytes(encoding.encode_ordinary(text)):
@@ -95,4 +99,6 @@ def test_query_against_another_tokenizer_library(spark, sample_dir):
     for text, encoded, row in zip(texts, other.encode_batch(texts), rows, strict=True):
         assert row.n_tokens == row.opening_tokens + row.body_tokens + row.closing_tokens
         assert row.n_tokens == len(encoded)
-        assert row.opening_tokens == sum(end <= len(text.split("\n")[0]) for _, end in encoded.offsets)
+        assert row.opening_tokens == sum(
+            end <= len(text.split("\n")[0]) for _, end in encoded.offsets
+        )

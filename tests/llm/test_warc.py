@@ -30,7 +30,9 @@ def site(count: int) -> list[tuple]:
 def test_round_trip_with_a_hot_payload(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\né😀\0"
     copies = [(n, f"https://example.org/{n}", "not found") for n in range(100, 150)]
-    pages = [*site(100), *copies, (-1, "https://example.org/é", tricky), (-2, "x:", "y" * 3_000_000)]
+    pages = [
+        *site(100), *copies, (-1, "https://example.org/é", tricky), (-2, "x:", "y" * 3_000_000)
+    ]
     with settings(spark, LARGE_CLUSTER_PATHS):
         archive = written(spark, tmp_path, pages, frame_bytes=5000, bundle_bytes=30_000)
         assert rows_of(archive.pages()) == sorted(pages)
@@ -47,13 +49,16 @@ def test_a_bundle_is_one_zstandard_stream_with_a_seek_table(spark, tmp_path):
         content = bundle.read_bytes()
         frames, _, magic = struct.unpack("<IBI", content[-9:])
         sizes = list(struct.iter_unpack("<II", content[-9 - 8 * frames : -9]))
-        reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=1)
+        reader = zstandard.ZstdDecompressor().stream_reader(
+            io.BytesIO(content), read_across_frames=1
+        )
         plain = reader.read()
         assert magic == 0x8F92EAB1 and frames > 1 and len(plain) == sum(size for _, size in sizes)
         for entry in archive.index().where(f"bundle = '{bundle.name}'").collect():
             start = sum(size for _, size in sizes[: entry.frame]) + entry.offset
             record = plain[start : start + entry.length]
-            assert record.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2025-01-01T12:00:00Z" in record
+            assert record.startswith(b"WARC/1.1\r\n")
+            assert b"WARC-Date: 2025-01-01T12:00:00Z" in record
             assert warc_records.decode(record)["record_id"] == entry.record_id
 
 
@@ -93,11 +98,15 @@ def test_leftovers_are_ignored_and_an_archive_is_not_overwritten(spark, tmp_path
 
 def test_no_pages_and_clashing_columns(spark, tmp_path):
     assert written(spark, tmp_path / "none", []).records().count() == 0
-    extra = frame(spark, [(1, "u", "h", 7, 7, 7)], f"{PAGES}, payload int, content int, refers_to int")
+    extra = frame(
+        spark, [(1, "u", "h", 7, 7, 7)], f"{PAGES}, payload int, content int, refers_to int"
+    )
     archive = Archive(spark, str(tmp_path / "extra"))
     archive.write(extra, NOON)
     assert rows_of(archive.pages()) == [(1, "u", "h")]
 
 
 def test_query_on_the_sample(spark, sample_dir):
-    assert_matches_statement(queries.archived_pages(spark, sample_dir), "archived_pages", sample_dir)
+    assert_matches_statement(
+        queries.archived_pages(spark, sample_dir), "archived_pages", sample_dir
+    )
