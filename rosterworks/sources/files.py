@@ -29,6 +29,10 @@ class Folder:
         """True if any entry matches a glob."""
         return len(self._matches(pattern)) > 0
 
+    def full_path(self) -> str:
+        """The path with the scheme and host that Spark would supply, for other readers."""
+        return self._system.makeQualified(self._path).toString()
+
     def parts(self) -> list[str]:
         """The names along the absolute path, without scheme and host."""
         path = self._system.makeQualified(self._path).toUri().getPath()
