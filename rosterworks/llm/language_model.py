@@ -75,6 +75,7 @@ class KneserNeyModel:
         spark = documents.sparkSession
         if order < 1:
             raise ValueError("the order must be at least 1")
+        location = Folder(spark, location).full_path()
         if Folder(spark, f"{location}/model.json").exists():
             raise FileExistsError(f"{location} holds a model already")
         ship_library(spark)
@@ -93,7 +94,8 @@ class KneserNeyModel:
         return model
 
     @classmethod
-    def load(cls, location: str) -> "KneserNeyModel":
+    def load(cls, spark: SparkSession, location: str) -> "KneserNeyModel":
+        location = Folder(spark, location).full_path()
         with open_file(f"{location}/model.json") as file:
             saved = json.loads(file.read())
         profiles = tuple(map(tuple, saved["count_profiles"]))

@@ -1,4 +1,8 @@
-"""Files and tables in a folder that all executors share."""
+"""Files and tables in a folder that all executors share.
+
+Workers reach files through Arrow, to which a path without a scheme is local. So a path that Spark
+also uses must first be made a ``Folder.full_path``.
+"""
 
 import hashlib
 import os

@@ -28,6 +28,7 @@ from rosterworks.llm.storage import new_file, open_file, releasing_shuffles, sto
 from rosterworks.llm.workers import ship_library
 from rosterworks.scaling.joins import lookup
 from rosterworks.session import shuffle_partitions
+from rosterworks.sources.files import Folder
 
 INDEX_FIELDS = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 
@@ -42,7 +43,7 @@ class Archive:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._index = f"{location}/index"
-        self._bundles = f"{location}/bundles"
+        self._bundles = Folder(spark, f"{location}/bundles").full_path()
 
     def write(
         self,

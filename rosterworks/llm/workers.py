@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from rosterworks.llm.arrays import bounded_runs
 from rosterworks.llm.columns import whole_text
 from rosterworks.llm.storage import new_file
+from rosterworks.sources.files import Folder
 from rosterworks.sources.scratch import scratch_folder
 
 # A worker handles about this much text at once. A longer text is handled whole, on its own.
@@ -39,10 +41,11 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        location = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip"
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        location = f"{folder.full_path()}/{_PACKAGE.name}-tasks.zip"
         with new_file(location) as stream:
             stream.write(content.getvalue())
-        spark.sparkContext.addPyFile(location)
+        spark.sparkContext.addPyFile(quote(location, safe="/:@"))
         _shipped.add(spark.sparkContext)
 
 

@@ -82,7 +82,7 @@ def test_scores_equal_the_textbook(spark, tmp_path, order):
     training = [*ODD_TEXTS, *zipf_texts(1, 200, 40), *["w1 w2 w1"] * 100, *zipf_texts(2, 1, 70_000)]
     scored = [*training[:20], training[-1], *zipf_texts(3, 20, 40), "never seen"]
     trained = KneserNeyModel.train(documents(spark, training), str(tmp_path), order, 9000)
-    assert KneserNeyModel.load(str(tmp_path)) == trained
+    assert KneserNeyModel.load(spark, str(tmp_path)) == trained
     result = trained.score(documents(spark, scored))
     rows, textbook = in_id_order(result.drop("text")), Textbook(training, order)
     assert [row.score for row in rows] == pytest.approx(list(map(textbook.score, scored)))
