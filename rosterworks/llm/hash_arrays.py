@@ -4,9 +4,9 @@ A table is cut into shards by hash, and one task writes each. In a shard the has
 Their top 16 bits are implied by a directory, and each holds only the number of its row of counts,
 since few rows are distinct (Pauls and Klein, "Faster and Smaller N-Gram Language Models", 2011).
 
-A narrow table stores 32 further bits of a hash, about six bytes per entry in all. Shards have a
-bounded size, so the chance to mistake one hash for another stays near 1 in 10⁸ however large the
-table is. A wide table stores whole hashes.
+A narrow table stores 32 further bits of a hash, about six bytes per entry in all. With a million
+entries per shard, it mistakes about one in 300 million absent hashes for another. A wide table
+stores whole hashes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,13 +37,10 @@ class HashArrays:
     n_counts: int
     is_wide: bool = False
 
-    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        shards = (hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(self.shards)
-        return shards.astype(np.min_scalar_type(self.shards))
-
-    def by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that some of the hashes belong to, with their places in ascending order."""
-        shards = self.shard_of(hashes)
+    def by_shard(self, hashes: np.ndarray, stride: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard, or run of ``stride`` shards, with the ascending places of its hashes."""
+        shards = (hashes >> np.uint64(32)).astype(np.uint32) % self.shards // stride
+        shards = shards.astype(np.min_scalar_type(self.shards // stride))
         order = np.argsort(shards, kind="stable")
         for start, end in pairwise([*np.flatnonzero(starts_run(shards[order])), len(order)]):
             yield int(shards[order[start]]), order[start:end]

@@ -17,6 +17,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ from rosterworks.sources.files import Folder
 from rosterworks.sources.scratch import temporary_steps
 
 TOKENS_PER_SHARD = 1_000_000
+# A task cuts its n-grams into at most so many blocks. With more shards than that they get there in
+# several steps, so that blocks stay large however large the corpus is.
+FAN_OUT = 4096
 # The discounts of counts 1, 2 and 3 or more, for an order with too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -66,6 +70,7 @@ class KneserNeyModel:
         location: str,
         order: int = 3,
         tokens_per_shard: int = TOKENS_PER_SHARD,
+        fan_out: int = FAN_OUT,
     ) -> "KneserNeyModel":
         """Count all n-grams of all whole texts and store the model. Fails if there is one already.
 
@@ -73,8 +78,8 @@ class KneserNeyModel:
         every token is unknown and has probability 1. Only ``text`` is read.
         """
         spark = documents.sparkSession
-        if order < 1:
-            raise ValueError("the order must be at least 1")
+        if order < 1 or fan_out < 2:
+            raise ValueError("the order must be at least 1, and the fan-out at least 2")
         location = Folder(spark, location).full_path()
         if Folder(spark, f"{location}/model.json").exists():
             raise FileExistsError(f"{location} holds a model already")
@@ -87,7 +92,7 @@ class KneserNeyModel:
                 tokens, words = counts.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
                 model = cls(location, order, tokens_per_shard, tokens, words)
                 model._store_vocabulary(counts)
-            model._store_ngrams(texts)
+            model._store_ngrams(texts, fan_out)
         model = replace(model, count_profiles=model._profile_counts(spark))
         with new_file(f"{location}/model.json") as stream:
             stream.write(json.dumps(asdict(model)).encode())
@@ -177,28 +182,48 @@ class KneserNeyModel:
         rows = ranked.select(shard.alias("shard"), "word", F.col("id") + _START_ID, "count")
         _run(_per_shard(rows, table, write_shard, "shard long"))
 
-    def _store_ngrams(self, texts: DataFrame) -> None:
+    def _store_ngrams(self, texts: DataFrame, fan_out: int) -> None:
+        # How many shards share a block at each step of the n-grams' way to their own shard.
+        strides = [1]
+        while strides[0] * fan_out < self._table(1).shards:
+            strides.insert(0, strides[0] * fan_out)
+
         def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = MappedArrays(self._vocabulary())
             chunks = (_Tokens.of(texts, vocabulary, self.order) for texts in _chunks(batches))
             for ngrams in NGrams.summed_in_runs(tokens.ngrams(self.order) for tokens in chunks):
-                yield ngrams.to_blocks(self._table(self.order))
+                yield ngrams.to_blocks(self._table(self.order), strides[0])
 
         blocks = texts.mapInArrow(count_ngrams, BLOCK_FIELDS)
         for order in range(self.order, 0, -1):
-            blocks = _per_shard(blocks, self._table(order), self._reducer(order), BLOCK_FIELDS)
+            for coarse, fine in pairwise(strides):
+                pieces = blocks.withColumn("piece", F.spark_partition_id() % coarse)
+                splitter = self._splitter(order, fine)
+                blocks = pieces.groupBy("shard", "piece").applyInArrow(splitter, BLOCK_FIELDS)
+            reducer = self._reducer(order, strides[0])
+            blocks = _per_shard(blocks, self._table(order), reducer, BLOCK_FIELDS)
         _run(blocks)
 
-    def _reducer(self, order: int) -> Callable:
+    def _splitter(self, order: int, stride: int) -> Callable:
+        """Sums some blocks of one run of shards, and cuts them for shorter runs."""
+        table = self._table(order)
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ngrams in NGrams.summed_in_runs(NGrams.from_blocks(batches, order, table.n_counts)):
+                yield ngrams.to_blocks(table, stride)
+
+        return split
+
+    def _reducer(self, order: int, stride: int) -> Callable:
         """Sums the blocks of one shard, stores the shard, and passes on the next lower order."""
         table = self._table(order)
 
         def reduce(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block.as_py() for batch in batches for block in batch["block"].drop_null())
-            ngrams = NGrams.from_blocks(blocks, order, table.n_counts)
+            parts = NGrams.from_blocks(batches, order, table.n_counts)
+            ngrams = NGrams.total(parts, order, table.n_counts)
             table.write_shard(key[0].as_py(), hash_rows(ngrams.words), ngrams.counts)
             if order > 1:
-                yield _one_word_shorter(ngrams).to_blocks(self._table(order - 1))
+                yield _one_word_shorter(ngrams).to_blocks(self._table(order - 1), stride)
 
         return reduce
 

@@ -16,8 +16,6 @@ from rosterworks.llm.hash_arrays import HashArrays
 BLOCK_FIELDS = "shard long, block binary"
 BLOCK_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.binary()})
 
-# A reducer sums what it has unpacked whenever this many further rows have come.
-_ROWS_AT_ONCE = 1 << 20
 # So many n-grams are summed and cut into blocks together. Larger blocks compress better.
 _ROWS_PER_RUN = 1_800_000
 _BLOCK_HEAD = struct.Struct("<IBB")
@@ -64,27 +62,36 @@ class NGrams:
             yield cls.summed(run)
 
     @classmethod
-    def from_blocks(cls, blocks: Iterable[bytes], order: int, n_counts: int) -> "NGrams":
-        """The sum of any number of blocks, in memory for the distinct n-grams and little more."""
-        parts = [cls(np.zeros((order, 0), np.uint8), np.zeros((n_counts, 0), np.uint8))]
-        waiting, decompressor = 0, zstandard.ZstdDecompressor()
-        for block in blocks:
+    def total(cls, parts: Iterable["NGrams"], order: int, n_counts: int) -> "NGrams":
+        """The sum of a stream of any length, in memory for the distinct n-grams and one run."""
+        total = cls(np.zeros((order, 0), np.uint8), np.zeros((n_counts, 0), np.uint8))
+        for run in cls.summed_in_runs(parts):
+            total = cls.summed([total, run]) if len(total) else run
+        return total
+
+    @classmethod
+    def from_blocks(
+        cls, batches: Iterable[pa.RecordBatch], order: int, n_counts: int
+    ) -> Iterator["NGrams"]:
+        """The n-grams of each row from ``to_blocks``. Null blocks are passed over."""
+        decompressor = zstandard.ZstdDecompressor()
+        for block in (block.as_py() for batch in batches for block in batch["block"].drop_null()):
+            size, id_bytes, count_bytes = _BLOCK_HEAD.unpack_from(block)
             planes = io.BytesIO(decompressor.decompress(block[_BLOCK_HEAD.size :]))
-            parts.append(cls._unpack(block[: _BLOCK_HEAD.size], planes, order, n_counts))
-            waiting += len(parts[-1])
-            if waiting >= _ROWS_AT_ONCE:
-                parts, waiting = [cls.summed(parts)], 0
-        return cls.summed(parts)
-
-    def to_blocks(self, table: HashArrays) -> pa.RecordBatch:
-        """One ``(shard, block)`` row for each shard of the table that gets some of the n-grams."""
+            words = np.array([_read_row(planes, size, f"u{id_bytes}") for _ in range(order)])
+            counts = np.array([_read_row(planes, size, f"u{count_bytes}") for _ in range(n_counts)])
+            np.cumsum(words[0], out=words[0])
+            yield cls(words, counts)
+
+    def to_blocks(self, table: HashArrays, stride: int = 1) -> pa.RecordBatch:
+        """A ``(shard, block)`` row per shard, or run of ``stride`` shards, that gets any n-gram."""
         first, second = self.words[0].astype(np.uint64), self.words[:2][-1].astype(np.uint32)
         ordered = self.take(np.argsort(first << np.uint64(32) | second))
         parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
         compressor = zstandard.ZstdCompressor(compression_params=parameters)
         rows = [
             {"shard": shard, "block": ordered.take(places)._pack(compressor)}
-            for shard, places in table.by_shard(hash_rows(ordered.words))
+            for shard, places in table.by_shard(hash_rows(ordered.words), stride)
         ]
         return pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
@@ -101,14 +108,6 @@ class NGrams:
             pieces += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         return b"".join([*pieces, stream.flush()])
 
-    @classmethod
-    def _unpack(cls, head: bytes, planes: BinaryIO, order: int, n_counts: int) -> "NGrams":
-        size, id_bytes, count_bytes = _BLOCK_HEAD.unpack(head)
-        words = np.array([_read_row(planes, size, f"u{id_bytes}") for _ in range(order)])
-        counts = np.array([_read_row(planes, size, f"u{count_bytes}") for _ in range(n_counts)])
-        np.cumsum(words[0], out=words[0])
-        return cls(words, counts)
-
 
 def _planes(row: np.ndarray) -> Iterator[bytes]:
     """Variable-length integers: the low seven bits of all, then the next of the larger ones."""

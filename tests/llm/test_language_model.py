@@ -77,11 +77,11 @@ def test_the_textbook_model_sums_to_one():
         assert sum(chances) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_scores_equal_the_textbook(spark, tmp_path, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 2), (3, 3), (5, 100)])
+def test_scores_equal_the_textbook(spark, tmp_path, order, fan_out):
     training = [*ODD_TEXTS, *zipf_texts(1, 200, 40), *["w1 w2 w1"] * 100, *zipf_texts(2, 1, 70_000)]
     scored = [*training[:20], training[-1], *zipf_texts(3, 20, 40), "never seen"]
-    trained = KneserNeyModel.train(documents(spark, training), str(tmp_path), order, 9000)
+    trained = KneserNeyModel.train(documents(spark, training), str(tmp_path), order, 9000, fan_out)
     assert KneserNeyModel.load(spark, str(tmp_path)) == trained
     result = trained.score(documents(spark, scored))
     rows, textbook = in_id_order(result.drop("text")), Textbook(training, order)
@@ -104,9 +104,9 @@ def test_too_little_text_and_empty_shards(spark, tmp_path, training):
 def test_blocks_keep_large_ids_and_counts():
     rng = np.random.default_rng(0)
     ngrams = NGrams.summed([NGrams(*rng.integers(0, 2**40, (2, 3, 5000), np.uint64))])
-    blocks = ngrams.to_blocks(HashArrays("unused", 7, 3))["block"].to_pylist()
-    doubled = NGrams.from_blocks(blocks * 2, 3, 3)
-    assert (doubled.words == ngrams.words).all() and (doubled.counts == 2 * ngrams.counts).all()
+    blocks = ngrams.to_blocks(HashArrays("unused", 7, 3))
+    total = NGrams.total(NGrams.from_blocks([blocks] * 400, 3, 3), 3, 3)
+    assert (total.words == ngrams.words).all() and (total.counts == 400 * ngrams.counts).all()
 
 
 @pytest.mark.parametrize("is_wide", [False, True])
