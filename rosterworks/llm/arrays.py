@@ -7,15 +7,18 @@ import numpy as np
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Several passes over so many values run within the processor's cache.
+_FITS_CACHE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    mixed = values + GOLDEN_GAMMA
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
+    mixed = np.add(values, GOLDEN_GAMMA, order="C")
+    for piece in np.split(mixed.reshape(-1), range(_FITS_CACHE, mixed.size, _FITS_CACHE)):
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            piece ^= piece >> np.uint64(shift)
+            piece *= multiplier
+        piece ^= piece >> np.uint64(31)
     return mixed
 
 
@@ -29,7 +32,9 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some adjoining runs starts, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return np.cumsum(offsets, out=offsets)
 
 
 def starts_run(values: np.ndarray) -> np.ndarray:

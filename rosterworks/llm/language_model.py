@@ -149,14 +149,16 @@ class KneserNeyModel:
         """Each order keeps its discounted counts and hands what it took to the order below."""
         probability = np.full(len(tokens.places), 1 / (self.vocabulary_size + 1))
         once, twice, *more_often, total = self.count_profiles[0]
-        context = np.array([once, twice, sum(more_often), total - once - 2 * twice])
+        context = once, twice, sum(more_often), total - once - 2 * twice
         for order, table in enumerate(tables, 1):
             discounts = np.array([0, *self.discounts(order)])
-            total, taken = context[0] + 2 * context[1] + context[3], discounts[1:] @ context[:3]
+            once, twice, more_often, their_sum = context
+            total = once + 2 * twice + their_sum
+            taken = discounts[1] * once + discounts[2] * twice + discounts[3] * more_often
             shifted = (np.roll(tokens.ids, back) for back in reversed(range(order)))
             found = table.find(hash_rows(shifted))
-            counts, context = found[0, tokens.places], found[1:, tokens.places - 1]
-            mass = counts - discounts[np.minimum(counts, 3)] + taken * probability
+            counts, context = found[0].take(tokens.places), found[1:].take(tokens.places - 1, 1)
+            mass = counts - discounts.take(counts, mode="clip") + taken * probability
             np.divide(mass, total, out=probability, where=total > 0)
         return probability
 

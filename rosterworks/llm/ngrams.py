@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from rosterworks.llm.arrays import hash_rows, starts_run
+from rosterworks.llm.arrays import hash_rows, offsets_of, starts_run
 from rosterworks.llm.hash_arrays import HashArrays
 
 BLOCK_FIELDS = "shard long, block binary"
@@ -43,9 +43,9 @@ class NGrams:
         hashes = hash_rows(words)
         order = np.argsort(hashes)
         firsts = np.flatnonzero(starts_run(hashes[order]))
-        sums = []
+        sums, bounds = [], np.append(firsts, len(order))
         for rows in zip(*[part.counts for part in parts]):
-            row = np.add.reduceat(np.concatenate(rows)[order], firsts, dtype=np.uint64)
+            row = np.diff(offsets_of(np.concatenate(rows).take(order)).take(bounds))
             sums.append(row.astype(np.min_scalar_type(row.max(initial=0))))
         return cls(words.take(order[firsts], axis=1), np.array(sums))
 
