@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterworks.llm.arrays import hash_rows
@@ -90,7 +90,7 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep one row of each class: that with the smallest id, and of those the smallest text."""
     kept = stored(_classes(documents, matching).where("node = class_id").select("node"))
-    rows = _join_by_node(pack(documents, node=document_key()), kept, "semi")
+    rows = _among(pack(documents, node=document_key()), kept)
     first = F.min_by("row", F.coalesce(F.col("row")["text"], F.lit("")))
     return unpack(rows.groupBy("node").agg(first.alias("row")))
 
@@ -115,7 +115,7 @@ def _classes(documents: DataFrame, matching: Matching) -> DataFrame:
     )
     members = stored(_in_shared_buckets(originals))
     texts = documents.select(document_key().alias("node"), whole_text().alias("text"))
-    texts = stored(_join_by_node(texts, members.select("node").distinct(), "semi").distinct())
+    texts = stored(_among(texts, members).distinct())
     links = _components(_verify(_tiles_within_blocks(members), texts, matching))
     undecided = stored(_in_mixed_buckets(_labelled(members.where("blocks > 1"), links)))
     if not undecided.isEmpty():
@@ -140,9 +140,9 @@ def _in_shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup(members, shared, ["bucket"], "inner", counted_in="texts")
 
 
-def _join_by_node(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """A join that moves texts. Both sides grow with the corpus, so neither is ever broadcast."""
-    return left.join(right.hint("merge"), "node", how)
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of some nodes. Both sides grow with the corpus, so neither is ever broadcast."""
+    return rows.join(nodes.select("node").distinct().hint("merge"), "node", "semi")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -152,8 +152,21 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    tile = F.struct("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("blocks")))
-    return members.select(tile.alias("tile"), "node", F.col("node").alias("label"))
+    """A tile per block. The blocks of a large bucket all get its most typical text as well.
+
+    That is the text which shares most buckets with most others. Copies that resemble their original
+    more than one another are thereby linked at once, and need not be compared among themselves.
+    """
+    typical = F.sum("blocks").over(Window.partitionBy("node"))
+    hubs = (
+        members.where("blocks > 1")
+        .withColumn("typical", typical)
+        .groupBy("bucket", "blocks")
+        .agg(F.max_by("node", F.struct("typical", "node")).alias("node"))
+        .selectExpr("bucket", "explode(sequence(0, blocks - 1)) AS block", "node")
+    )
+    blocks = members.selectExpr("bucket", "pmod(xxhash64(bucket, node), blocks) AS block", "node")
+    return blocks.union(hubs).selectExpr("struct(bucket, block) AS tile", "node", "node AS label")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -189,7 +202,7 @@ def _loners(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFra
                 yield pa.record_batch(columns, names=["shingle", "holders", "node", "share"])
 
     return (
-        texts.join(members.select("node").distinct(), "node", "semi")
+        _among(texts, members)
         .mapInArrow(shingle_shares, "shingle long, holders long, node long, share double")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"), *[F.min(n).alias(n) for n in ("node", "share")])
@@ -225,17 +238,16 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
 
 def _verify(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The links within each tile. Tiles with the same members, from several bands, count once."""
-    return (
+    members = stored(
         tiles.groupBy("tile")
         .agg(F.array_sort(F.collect_set(F.struct("node", "label"))).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
         .distinct()
         .select(F.xxhash64("members").alias("tile"), F.inline("members"))
-        .transform(_join_by_node, texts, "inner")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: matching.spanning_links(tile), "node long, peer long")
     )
+    filled = lookup(members, texts, ["node"], "inner").groupBy("tile")
+    return filled.applyInArrow(lambda tile: matching.spanning_links(tile), "node long, peer long")
 
 
 def _components(links: DataFrame) -> DataFrame:

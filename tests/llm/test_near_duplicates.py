@@ -13,7 +13,7 @@ from rosterworks.llm import corpus, queries
 from rosterworks.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from rosterworks.llm.shingles import Shingles
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, lowered, prose, soup, words_of
-from tests.support import LARGE_CLUSTER_PATHS, frame, rows_of, settings
+from tests.support import LARGE_CLUSTER_PATHS, frame, rows_of, settings, stages_run
 
 
 def weighted(text: str | None, length: int = 5) -> Counter:
@@ -100,6 +100,16 @@ def test_no_link_is_lost_between_the_blocks_of_a_bucket(spark):
     assert [row.class_id for row in found] == expected
 
 
+def test_copies_that_resemble_only_their_original_are_not_compared_in_pairs(spark):
+    original, matching = prose(1, 600), Matching(block_texts=16)
+    texts = [*[edited(original, n, 10) for n in range(1000)], " ".join(original)]
+    assert classes_by_all_pairs(texts[:20]) == list(range(20))
+    with stages_run(spark) as stages:
+        found = near_duplicate_classes(documents(spark, texts), matching).collect()
+    assert {row.class_id for row in found} == {0}
+    assert max(shuffled for _, shuffled in stages) <= len(texts) * matching.bands
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     texts = [
         " ".join(prose(seed, 104)[:length])
