@@ -178,9 +178,11 @@ class _Features:
                 yield self._vector(words[start : start + length])
 
     def _vector(self, words: np.ndarray) -> Example:
-        _, places = expand_ranges(self._starts[words], self._starts[words + 1])
+        words, uses = np.unique(words, return_counts=True)
+        owners, places = expand_ranges(self._starts[words], self._starts[words + 1])
         found = self._features[:, places]
-        features, counts = np.unique(found[found > 0], return_counts=True)
+        features, numbers = np.unique(found[found > 0], return_inverse=True)
+        counts = np.bincount(numbers, np.broadcast_to(uses[owners], found.shape)[found > 0])
         return features, (counts / max(counts.sum(), 1)).astype(np.float32)
 
     def _per_text(self, per_ngram: np.ndarray) -> np.ndarray:
