@@ -39,13 +39,17 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
-def standard_mixture(documents: DataFrame) -> Mixture:
-    """As many tokens as the documents have, weighted by domain and language, sources alike."""
-    domain = F.coalesce(
+def domain() -> Column:
+    """The domain of a document's source, or null."""
+    return F.coalesce(
         *[F.when(F.col("source").isin(sources), name) for name, sources in DOMAIN_SOURCES.items()]
     )
+
+
+def standard_mixture(documents: DataFrame) -> Mixture:
+    """As many tokens as the documents have, weighted by domain and language, sources alike."""
     levels = [
-        Level(domain, DOMAIN_WEIGHTS, UNLISTED_WEIGHT),
+        Level(domain(), DOMAIN_WEIGHTS, UNLISTED_WEIGHT),
         Level("lang", LANGUAGE_WEIGHTS, UNLISTED_WEIGHT),
         Level("source"),
     ]

@@ -86,7 +86,10 @@ class Mixture:
         return self._budgets
 
     def documents(self) -> DataFrame:
-        """Each chosen document once per ``epoch``, from 0. ``epoch_order`` sorts each epoch."""
+        """Each chosen document once per ``epoch``, from 0, with its ``n_tokens``.
+
+        Sorting an epoch's rows by ``epoch_order`` gives its seeded order.
+        """
         plan = self._budgets.selectExpr(
             *self._leaf, "n_documents", "budget DIV tokens AS epochs", "budget % tokens AS rest"
         )
@@ -97,7 +100,8 @@ class Mixture:
         epochs = F.when((copies > 0) & (F.col("tokens") > 0), F.sequence(F.lit(0), copies - 1))
         chosen = planned.withColumn("epoch", F.explode(epochs))
         ordered = chosen.withColumn("epoch_order", self._order_in(F.col("epoch")))
-        return unpack(ordered, "epoch", "epoch_order")
+        counted = ordered.withColumnRenamed("tokens", "n_tokens")
+        return unpack(counted, "epoch", "epoch_order", "n_tokens")
 
     def _order_in(self, epoch: Column) -> Column:
         return F.xxhash64(F.lit(self._seed), epoch, "key")

@@ -98,7 +98,8 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the standard mixture, once for each epoch that they appear in."""
     chosen = corpus.standard_mixture(corpus.read_documents(spark, data_dir)).documents()
-    return chosen.select("doc_id", "lang", "source", "epoch", "epoch_order")
+    leaf = (corpus.domain().alias("domain"), "lang", "source")
+    return chosen.select("doc_id", *leaf, "n_tokens", "epoch", "epoch_order")
 
 
 def language_model_scores(

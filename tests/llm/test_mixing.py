@@ -88,7 +88,7 @@ def test_odd_rows_and_clashing_columns(spark):
     )
     levels = [Level(F.lit(None)), Level("key")]
     chosen = Mixture(table, levels).documents()
-    assert chosen.columns == ["doc_id", "text", "key", "epoch", "epoch_order"]
+    assert chosen.columns == ["doc_id", "text", "key", "epoch", "epoch_order", "n_tokens"]
     assert rows_of(chosen, "doc_id", "epoch") == [(n, 0) for n in (None, 4, 5, 6, 7) for _ in "ab"]
     assert Mixture(table.where("false"), levels).documents().collect() == []
 
@@ -99,7 +99,8 @@ def test_query_meets_its_weights_without_python(spark, sample_dir):
     texts = dict(corpus.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     tokens = Counter()
     for row in chosen.collect():
-        tokens[row.source] += len(words_of(texts[row.doc_id]))
+        assert row.n_tokens == len(words_of(texts[row.doc_id]))
+        tokens[row.source] += row.n_tokens
     assert tokens.total() == pytest.approx(sum(len(words_of(t)) for t in texts.values()), rel=0.03)
     for domain, sources in corpus.DOMAIN_SOURCES.items():
         share = sum(tokens[source] for source in sources) / tokens.total()
