@@ -4,6 +4,9 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
 cluster's shared folder and read again, so a lost executor costs part of one stage at most.
+
+Every stage reads whole texts and gives no rows for none. Further columns pass through unchanged,
+whatever their names, except that the last stage sets ``shard`` and ``slot``.
 """
 
 import argparse
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterworks.llm import corpus
+from rosterworks.llm.columns import pack, unpack
 from rosterworks.llm.decontamination import drop_contaminated
 from rosterworks.llm.language_id import LanguageIdentifier
 from rosterworks.llm.near_duplicates import drop_near_duplicates
@@ -21,28 +25,47 @@ from rosterworks.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in no language of the corpus, and label those that lack a language."""
-    identified = LanguageIdentifier.train(docs).keep_identified(docs)
-    return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop the documents in no language of the corpus, and label those that lack a language.
+
+    The languages are learnt from the labelled documents, so without any, all documents go. Null and
+    empty texts, and others without a letter, always do. Repeated rows stay or go together.
+    """
+    identified = LanguageIdentifier.train(docs).keep_identified(pack(docs, text=F.col("text")))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return unpack(identified.withColumn("row", labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Repeated rows are copies too, texts without a word are one group, and a null id ranks last.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the folder's benchmark."""
+    """Drop the documents that repeat a passage of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, corpus.read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources above their target weight, and repeat documents of those below it."""
-    return corpus.standard_mixture(docs).documents().select(docs.columns)
+    """Thin out the sources above their target weight, and repeat documents of those below it.
+
+    A null language or source is one of its own. Texts without a word go, and repeated rows are
+    chosen together.
+    """
+    inputs = {name: F.col(name) for name in ("doc_id", "text", "lang", "source")}
+    return unpack(corpus.standard_mixture(pack(docs, **inputs)).documents())
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``shard`` and its ``slot`` there; the shards have nearly equal bytes."""
+    """Give each row its ``shard`` and its ``slot`` there; the shards have nearly equal bytes.
+
+    Equal texts share a shard, as do null ones. Repeated rows get a slot each.
+    """
     return assign_shards(docs, corpus.SHARDS)
 
 
