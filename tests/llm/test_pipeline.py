@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rosterworks.llm import corpus
 from rosterworks.llm.storage import stored
@@ -34,6 +37,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert len(loads) == corpus.SHARDS and max(loads) - min(loads) < 100
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", {None, 3, 4, 5}),
+        ("near_dedup", {None, 1, 3, 5}),
+        ("decontamination", {None, 1, 2, 3, 4, 5}),
+        ("mixing", {None, 3, 4, 5}),
+        ("sharding", {None, 1, 2, 3, 4, 5}),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_leaves_further_columns_alone(spark, sample_dir, name, kept):
+    rows = [
+        (None, "no id", None, None),
+        (1, None, "en", "src0"),
+        (2, "", None, "src0"),
+        *[(doc_id, "the same", "en", None) for doc_id in (3, 3, 4)],
+        (5, "very long " * 500_000, "en", "src9"),
+    ]
+    clashing = ("row", "node", "lang_pred", "n_hit", "epoch", "n_tokens", "group", "a.b")
+    docs = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({column: F.lit(column) for column in clashing})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir).drop("shard", "slot")
+    assert result.dtypes == docs.dtypes
+    assert set(rows_of(result.drop("text", "lang", "source"))) == {(n, *clashing) for n in kept}
+
+
 def test_an_empty_corpus_gives_an_empty_training_set(spark, sample_dir, tmp_path):
     for table in ("documents", "benchmark"):
         no_rows = spark.read.parquet(f"{sample_dir}/{table}.parquet").where("false")
