@@ -257,7 +257,7 @@ def _components(links: DataFrame) -> DataFrame:
     """
     links = stored(links)
     tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    stars = links.repartitionByRange(tasks, "peer", "node").mapInArrow(_contract, links.schema)
+    stars = links.coalesce(tasks).mapInArrow(_contract, links.schema)
     return connected_components(stars).withColumnRenamed("component", "peer")
 
 
