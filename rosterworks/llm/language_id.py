@@ -41,8 +41,9 @@ FAMILIES = {
 }
 
 SAMPLE_PER_LANGUAGE = 1000
-# Below this score a text is as likely to be in another language as in the predicted one.
-MIN_SCORE = 0.5
+# A text in an unknown script is a toss-up at both steps and scores about 0.25. One that quotes a
+# second known language at length is a toss-up at one step, scores about 0.5, and should stay.
+MIN_SCORE = 0.35
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
 # Besides each whole text, machines learn from excerpts of so many words, to judge short texts well.
