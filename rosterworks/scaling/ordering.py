@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterworks.scaling.joins import hash_is_in, join_null_safe, key_hash
-from rosterworks.session import tasks_for
+from rosterworks.session import MIN_ROWS_PER_TASK, tasks_for
 
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
@@ -37,11 +37,16 @@ class Slices:
     """
 
     def __init__(
-        self, like: DataFrame, group_by: Sequence[str], order_by: Sequence[str], per_task: int = 1
+        self,
+        like: DataFrame,
+        group_by: Sequence[str],
+        order_by: Sequence[str],
+        per_task: int = 1,
+        rows_per_task: int = MIN_ROWS_PER_TASK,
     ):
         keys = like.select(*group_by, *order_by)
         size = keys.count()
-        count = min(MAX_SLICES, per_task * tasks_for(like.sparkSession, size))
+        count = min(MAX_SLICES, per_task * tasks_for(like.sparkSession, size, rows_per_task))
         wanted = count * SAMPLES_PER_SLICE
         sample = (
             keys.sample(wanted / max(size, wanted), seed=0)
@@ -74,16 +79,21 @@ class Slices:
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], restart_for: str | None = None
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    restart_for: str | None = None,
+    rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, in ascending order, with a single shuffle.
 
     The key columns are read beforehand to place the cuts, so the rows must be the same each time.
     ``restart_for`` names a text column with a few values, never null, that are numbered apart.
+    Large rows call for fewer ``rows_per_task``.
     """
     key = [restart_for, *order_by] if restart_for else list(order_by)
     section = F.col(restart_for) if restart_for else F.lit("")
-    slices = Slices(rows, [], key)
+    slices = Slices(rows, [], key, rows_per_task=rows_per_task)
     sliced = slices.assign(rows, _SLICE)
 
     slice_sizes, section_sizes = [0] * len(slices), Counter()

@@ -47,9 +47,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
     """Tasks for a shuffle that adaptive execution can't coalesce: all cores, but no tiny tasks."""
-    worthwhile = max(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    worthwhile = max(spark.sparkContext.defaultParallelism, rows // rows_per_task)
     return min(shuffle_partitions(spark), worthwhile)
 
 
