@@ -75,29 +75,35 @@ def stratified_sample(
     """Take one in so many of each stratum, rounded up: those with the smallest salted id hash.
 
     Anyone can repeat the draw. A histogram of the hashes' first digits shows which ranges the
-    sample reaches into, so only their rows are ranked, each range on its own.
+    sample reaches into, so only their rows are ranked, each range on its own. The histogram is
+    summed in two levels, so that no task sees all ranges of a stratum.
     """
     # Enough digits that even a single stratum's sample spans several ranges per task.
     digits = math.ceil(math.log(4 * one_in * shuffle_partitions(employees.sparkSession), 16))
     hashed = materialize(
         employees.select("empid", *strata, F.md5(F.concat(F.lit(salt), "empid")).alias("ticket"))
     ).withColumn("range", F.substring("ticket", 1, digits))
-    stratum = Window.partitionBy(*strata)
-    ranges = (
-        hashed.groupBy(*strata, "range")
-        .count()
-        .withColumns(
-            {
-                "stratum_size": F.sum("count").over(stratum),
-                "before": F.sum("count").over(stratum.orderBy("range")) - F.col("count"),
-            }
-        )
+    counts = materialize(
+        hashed.groupBy(*strata, F.substring("range", 1, digits // 2).alias("span"), "range").count()
+    )
+    stratum, span = Window.partitionBy(*strata), Window.partitionBy(*strata, "span")
+    spans = (
+        counts.groupBy(*strata, "span")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("stratum_size", F.sum("count").over(stratum))
+        .withColumn("before", F.sum("count").over(stratum.orderBy("span")) - F.col("count"))
         .withColumn("sample_size", F.ceil(F.col("stratum_size") / one_in))
         .where("before < sample_size")
     )
+    within_span = F.sum("count").over(span.orderBy("range")) - F.col("count")
+    ranges = materialize(
+        join_null_safe(counts, spans.drop("count"), [*strata, "span"], "inner")
+        .withColumn("before", F.col("before") + within_span)
+        .where("before < sample_size")
+    )
     place = F.row_number().over(Window.partitionBy(*strata, "range").orderBy("ticket", "empid"))
     return (
-        lookup(hashed, ranges, [*strata, "range"], "inner")
+        lookup(hashed, ranges, [*strata, "range"], "inner", counted_in="count")
         .withColumn("place", F.col("before") + place)
         .where("place <= sample_size")
         .selectExpr(
