@@ -19,7 +19,7 @@ from rosterworks.operators.dimensions import (
 from rosterworks.operators.features import add_event_features, employees_from_fact
 from rosterworks.operators.monthly import monthly_attrition
 from rosterworks.plans.build import stored_fact, stored_members
-from rosterworks.scaling.joins import MAX_HOT_KEYS, join_null_safe
+from rosterworks.scaling.joins import MAX_HOT_KEYS, join_null_safe, within_broadcast_limit
 from rosterworks.schema import DIMENSIONS, FACT_TABLE, MANAGER, WIDE_COLUMNS, Dimension
 from rosterworks.sources.scratch import materialize, materialize_parts
 from rosterworks.sources.warehouse import Warehouse
@@ -64,6 +64,11 @@ class Star:
         """Every fact row with its dimension labels and ids and its event features."""
         return add_event_features(attach_ids(self.fact, self._counted)).select(*WIDE_COLUMNS)
 
+    def share_wide_table(self) -> None:
+        """Store the wide table before it serves several outputs, if its joins shuffle the fact."""
+        if not all(map(within_broadcast_limit, self.id_tables.values())):
+            self.wide_table = materialize(self.wide_table)
+
     @cached_property
     def reporting_fact(self) -> DataFrame:
         """The complete rows of the wide table, with ids in place of labels."""
@@ -91,6 +96,10 @@ class Star:
         """Monthly attrition over all fact rows, complete or not, in month order."""
         return monthly_attrition(employees_from_fact(self.fact)).orderBy("event_month")
 
+    def share_monthly_summary(self) -> None:
+        """Store the monthly summary before it serves several outputs."""
+        self.monthly_summary = materialize(self.monthly_summary).orderBy("event_month")
+
 
 def _with_counts(members: DataFrame, fact: DataFrame) -> DataFrame:
     counted = join_null_safe(members, label_counts(fact), ["dimension", "label"])

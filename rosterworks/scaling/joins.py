@@ -53,7 +53,7 @@ def lookup(
             raise TypeError(f"{name} and {other} differ in type, and so would their hashes")
 
     counts, table = table, table.drop(*filter(None, [counted_in]))
-    if _within_broadcast_limit(table):
+    if within_broadcast_limit(table):
         return join_null_safe(rows, table, keys, how)
     total, commonest = (
         _commonest_counted(counts, keys.values(), counted_in)
@@ -82,6 +82,13 @@ def lookup(
     return join_null_safe(salted, repeated, {**keys, _SALT: _SALT}, how).drop(_SALT)
 
 
+def within_broadcast_limit(table: DataFrame) -> bool:
+    """True if Spark would broadcast the table rather than shuffle what is joined to it."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
+
+
 def key_hash(key: Iterable[str]) -> Column:
     """A 64-bit stand-in for a key of any number of columns, none included."""
     return F.expr(_hash_sql(key))
@@ -100,12 +107,6 @@ def _as_mapping(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _within_broadcast_limit(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def _commonest_sketched(rows: DataFrame, key: Iterable[str]) -> tuple[int, list[Row]]:
     """The number of rows, and the commonest key hashes with their counts, from a small sketch."""
     return rows.selectExpr(

@@ -105,6 +105,17 @@ def test_all_outputs_of_a_landing_share_one_shuffle_of_its_lines(spark, tmp_path
     assert sum(shuffled > 500 for _, shuffled in stages) == 2
 
 
+def test_the_two_layers_share_their_large_shuffles(spark, sample_dir, tmp_path):
+    refresh, raw = Refresh(spark, str(tmp_path)), read_roster(spark, sample_dir)
+    refresh.build(raw, ROSTER_DATE)
+    low_limit, size = {"spark.sql.autoBroadcastJoinThreshold": "8k"}, raw.count()
+    with settings(spark, low_limit), stages_run(spark) as stages:
+        exported = refresh.publish()
+    # One shuffle joins the managers, and the other counts each month's distinct ids.
+    assert sum(shuffled > 0.9 * size for _, shuffled in stages) == 2
+    assert_matches_sql(exported[publish.WIDE_TABLE], Statements()["export_wide"], sample_dir)
+
+
 def test_an_empty_or_failed_build_leaves_the_warehouse_as_it_was(spark, tmp_path):
     refresh, raw = Refresh(spark, str(tmp_path)), frame(spark, RECORDS)
     refresh.build(raw, ROSTER_DATE)
