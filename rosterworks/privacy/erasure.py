@@ -43,12 +43,14 @@ class PersonnelRecords:
         self._spark = spark
         self._tables = Warehouse(spark, location)
         self._folder = Folder(spark, location)
-        self._is_all_from_this_run = not self._folder.has("*")
+        self._begun_in_this_run = f"_BEGUN-{spark.sparkContext.applicationId}"
 
     def store(self, raw: DataFrame, updates: DataFrame, as_of: date) -> None:
         """Write the five datasets, unless that has been done. No intermediate copy is left."""
         if self._folder.has(_COMPLETE):
             return
+        if not self._folder.has("*"):
+            self._folder.mark(self._begun_in_this_run)
         with temporary_steps():
             fact = self._tables.replace(FACT, employee_fact(raw, as_of, keep=["empid"]))
             tables = {
@@ -70,8 +72,9 @@ class PersonnelRecords:
     def purge(self) -> dict[str, int]:
         """Erase each record whose last edit is a delete. Returns the erased rows per dataset.
 
-        The library removes only files that it wrote in the same run. If the superseded versions may
-        be older, the purge ends in an error that names their folder, until someone has removed it.
+        The library removes only files that it wrote in the same application. If the superseded
+        versions may be older, the purge ends in an error that names their folder, until someone has
+        removed it.
         """
         with temporary_steps():
             edits = self.read(LOG).select("empid", "change_type", *EDIT_VERSION)
@@ -79,7 +82,7 @@ class PersonnelRecords:
             ids = materialize(self.read(FACT).join(erased, "empid", "semi").select("id"))
             counts = {name: self._erase(name, ids if name == WIDE else erased) for name in DATASETS}
         earlier_versions = self._tables.path(SUPERSEDED)
-        if self._is_all_from_this_run:
+        if self._folder.has(self._begun_in_this_run):
             Folder(self._spark, earlier_versions).remove()
         elif self._folder.has(f"{SUPERSEDED}/*"):
             raise ConstraintError(f"erased rows remain until {earlier_versions} has been removed")

@@ -91,7 +91,7 @@ def test_a_purge_leaves_no_trace_and_every_other_row(records, tmp_path):
 
 @pytest.mark.parametrize("moves_before_stop", [2, 5, 14])
 def test_a_purge_stopped_in_mid_switch_can_be_finished(
-    records, tmp_path, monkeypatch, moves_before_stop
+    spark, records, tmp_path, monkeypatch, moves_before_stop
 ):
     moves = []
 
@@ -103,12 +103,13 @@ def test_a_purge_stopped_in_mid_switch_can_be_finished(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "move_to", move_or_stop)
         records.purge()
-    records.purge()
+    PersonnelRecords(spark, str(tmp_path)).purge()
     assert not mentions(tmp_path, "Gone")
     assert [records.read(name).count() for name in DATASETS] == [3, 3, 3, 4, 2]
 
 
 def test_files_of_an_earlier_run_are_named_but_not_removed(spark, records, tmp_path):
+    next(tmp_path.glob("_BEGUN-*")).rename(tmp_path / "_BEGUN-another-application")
     with pytest.raises(ConstraintError, match=SUPERSEDED):
         PersonnelRecords(spark, str(tmp_path)).purge()
     assert [mentions(tmp_path / name, "Gone") for name in (*DATASETS, SUPERSEDED)] == [0] * 5 + [1]
