@@ -8,6 +8,7 @@ under such a name and rename when done.
 """
 
 import logging
+import re
 from collections.abc import Iterator
 from itertools import takewhile
 
@@ -62,7 +63,8 @@ def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     while landing.has(level + "*"):
         skipped += landing.names(level + "{_*,.*,*._COPYING_}")
         level += "[^_.]*/"
-    skipped = [path for path in skipped if path.rpartition("/")[2] != "_SUCCESS"]
+    # A job's mark of success is no delivery, and Spark does read a name like "_a=b".
+    skipped = [path for path in skipped if not re.search(r"(^|/)_(SUCCESS|[^/]*=[^/]*)$", path)]
     for path in skipped:
         log.warning("%s is not read as long as it has that name", path)
     return spark.createDataFrame(pa.table({"file_name": pa.array(skipped, pa.string())}))
