@@ -10,10 +10,10 @@ SHARDS = 8
 # The sources of each domain. Any other source belongs to none, and they share the default weight.
 DOMAIN_SOURCES = {
     "web": [f"src{number}" for number in range(8)],
-    "reference": [f"src{number}" for number in range(8, 14)],
+    "wiki": [f"src{number}" for number in range(8, 14)],
     "books": [f"src{number}" for number in range(14, 20)],
 }
-DOMAIN_WEIGHTS = {"web": 0.45, "reference": 0.3, "books": 0.25}
+DOMAIN_WEIGHTS = {"web": 0.45, "wiki": 0.3, "books": 0.25}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 UNLISTED_WEIGHT = 0.05
 MAX_EPOCHS = 2

@@ -46,12 +46,12 @@ SAMPLE_PER_LANGUAGE = 1000
 MIN_SCORE = 0.35
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
-# Besides each whole text, machines learn from excerpts of so many words, to judge short texts well.
+# Besides each whole text, machines learn from excerpts of so many words, to do well on short texts.
 EXCERPT_WORDS = (2, 4, 8, 32)
 # The price of a margin violation, and the largest gradient at which a machine counts as trained.
 PENALTY = 300.0
 TOLERANCE = 0.02
-# The model passes through the driver and is broadcast. This many machines are 256 MB.
+# The model is collected and broadcast. This many machines are 256 MB.
 MAX_MACHINES = 1024
 
 # Knuth's multiplier for hashing 32-bit keys.

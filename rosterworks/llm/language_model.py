@@ -6,8 +6,7 @@ of a whole n-gram and follows a sum within the task, so neither a common word no
 makes a hot key. Nothing is pruned or quantized.
 
 The reducers store their n-grams as sorted hash arrays. Scoring is a scan without a shuffle, in
-which each worker maps those files into memory. The driver holds only the discounts and a few
-totals.
+which each worker maps those files into memory. Only the discounts and a few totals are collected.
 
 A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end
 mark. Start marks fill the contexts of its first words. All unknown words count as one more word.
