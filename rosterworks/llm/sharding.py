@@ -30,6 +30,8 @@ from rosterworks.scaling.ordering import number_rows
 GROUPS_PER_BLOCK = 16_384
 # A block needs many groups per shard to balance them.
 MIN_GROUPS_PER_SHARD = 32
+# Rows that carry their text are large, so few make a task that is worth while.
+ROWS_PER_TASK = 5_000
 
 
 def text_size() -> Column:
@@ -70,7 +72,9 @@ def assign_shards(
     placed = _place(groups, shards, max(groups_per_block, MIN_GROUPS_PER_SHARD * shards))
     sharded = lookup(packed.drop("size"), placed.drop("size"), ["group"], counted_in="n_rows")
     named = stored(sharded.select("row", "order", F.col("shard").cast("string")))
-    numbered = number_rows(named, "slot", ["order"], restart_for="shard")
+    numbered = number_rows(
+        named, "slot", ["order"], restart_for="shard", rows_per_task=ROWS_PER_TASK
+    )
     from_zero = {"shard": F.col("shard").cast("int"), "slot": F.col("slot") - 1}
     return unpack(numbered.withColumns(from_zero), "shard", "slot")
 
