@@ -5,9 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rosterworks.session import preferring
 from rosterworks.sources.files import current_content, replace_folder
 from rosterworks.sources.scratch import scratch_folder
 
+# A partition costs a folder however few bytes it has. So the writing of small ones is shared out
+# too, and the folders aren't listed with a task each.
+_MANY_FOLDERS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 
 class Warehouse:
     """Parquet tables under one location, each in a folder of its name.
@@ -39,10 +47,11 @@ class Warehouse:
         """
         laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
         write = partial(laid_out.write.parquet, partitionBy=partition_by)
-        replace_folder(self.spark, self.path(name), write)
-        if self.database:
-            self._register(name, is_partitioned=bool(partition_by))
-        return self.read(name, rows.schema)
+        with preferring(self.spark, _MANY_FOLDERS if partition_by else {}):
+            replace_folder(self.spark, self.path(name), write)
+            if self.database:
+                self._register(name, is_partitioned=bool(partition_by))
+            return self.read(name, rows.schema)
 
     def has(self, name: str) -> bool:
         return bool(current_content(self.spark, self.path(name)))
