@@ -108,7 +108,7 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int
 
 
 def _place(groups: DataFrame, shards: int, groups_per_block: int) -> DataFrame:
-    """Add ``shard`` to the groups, tier by tier. Only the shards' loads come to the driver."""
+    """Add ``shard`` to the groups, tier by tier. Only the shards' loads are collected."""
     loads, placed = [0] * shards, []
     for blocks, total_size in _tiers(groups, groups_per_block):
         if placed:
