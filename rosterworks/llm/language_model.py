@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -154,9 +155,9 @@ class KneserNeyModel:
             once, twice, more_often, their_sum = context
             total = once + 2 * twice + their_sum
             taken = discounts[1] * once + discounts[2] * twice + discounts[3] * more_often
-            shifted = (np.roll(tokens.ids, back) for back in reversed(range(order)))
-            found = table.find(hash_rows(shifted))
-            counts, context = found[0].take(tokens.places), found[1:].take(tokens.places - 1, 1)
+            found, ending_at = tokens.find_ngrams(table, order)
+            counts = found[0].take(ending_at[tokens.places])
+            context = found[1:].take(ending_at[tokens.places - 1], axis=1)
             mass = counts - discounts.take(counts, mode="clip") + taken * probability
             np.divide(mass, total, out=probability, where=total > 0)
         return probability
@@ -253,22 +254,36 @@ class KneserNeyModel:
 class _Tokens:
     """The ids of some texts, each after its start marks, and where the tokens are among them."""
 
-    ids: np.ndarray
+    distinct_ids: np.ndarray
+    # Per place, which of those stands there.
+    sequence: np.ndarray
+    # Per token: its place, its text, and how often training saw it.
     places: np.ndarray
-    # Per token: its text, and how often training saw it.
     owners: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: MappedArrays, order: int) -> "_Tokens":
         words = Words.split(texts, WHITESPACE)
-        known_ids, known_counts = vocabulary.find(np.append(words.vocabulary_hashes(), _END_HASH))
+        ids, counts = vocabulary.find(np.append(words.vocabulary_hashes(), _END_HASH))
         tokens = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
         bounds = offsets_of(words.counts + order)
         owners, places = expand_ranges(bounds[:-1] + order - 1, bounds[1:])
-        ids = np.full(bounds[-1], _START_ID, np.min_scalar_type(known_ids.max()))
-        ids[places] = known_ids[tokens]
-        return cls(ids, places, owners, known_counts[tokens])
+        sequence = np.full(bounds[-1], len(ids))
+        sequence[places] = tokens
+        ids = np.append(ids, _START_ID).astype(np.min_scalar_type(ids.max()))
+        return cls(ids, sequence, places, owners, counts[tokens])
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        return self.distinct_ids[self.sequence]
+
+    def find_ngrams(self, table: MappedArrays, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Columns of counts from a table, and per place that of the n-gram which ends there."""
+        if order == 1:
+            return table.find(hash_rows([self.distinct_ids])), self.sequence
+        shifted = (np.roll(self.ids, back) for back in reversed(range(order)))
+        return table.find(hash_rows(shifted)), np.arange(len(self.ids))
 
     def ngrams(self, order: int) -> NGrams:
         """The n-gram that ends in each token, counted once."""
