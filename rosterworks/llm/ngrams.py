@@ -16,8 +16,9 @@ from rosterworks.llm.hash_arrays import HashArrays
 BLOCK_FIELDS = "shard long, block binary"
 BLOCK_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.binary()})
 
-# So many n-grams are summed and cut into blocks together. Larger blocks compress better.
-_ROWS_PER_RUN = 1_800_000
+# So many n-grams are summed and cut into blocks together. More would compress a little better,
+# at the price of the workers' memory.
+_ROWS_PER_RUN = 1_200_000
 _BLOCK_HEAD = struct.Struct("<IBB")
 # The bytes have little order but skewed values, so entropy coding pays and short matches don't.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6}
@@ -40,14 +41,12 @@ class NGrams:
     def summed(cls, parts: list["NGrams"]) -> "NGrams":
         """Each distinct n-gram of the parts once, with the sums of its counts."""
         words = np.concatenate([part.words for part in parts], axis=1)
-        hashes = hash_rows(words)
-        order = np.argsort(hashes)
-        firsts = np.flatnonzero(starts_run(hashes[order]))
-        sums, bounds = [], np.append(firsts, len(order))
+        order, bounds = _group(hash_rows(words))
+        sums = []
         for rows in zip(*[part.counts for part in parts]):
             row = np.diff(offsets_of(np.concatenate(rows).take(order)).take(bounds))
             sums.append(row.astype(np.min_scalar_type(row.max(initial=0))))
-        return cls(words.take(order[firsts], axis=1), np.array(sums))
+        return cls(words.take(order[bounds[:-1]], axis=1), np.array(sums))
 
     @classmethod
     def summed_in_runs(cls, parts: Iterable["NGrams"]) -> Iterator["NGrams"]:
@@ -109,6 +108,12 @@ class NGrams:
         return b"".join([*pieces, stream.flush()])
 
 
+def _group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, and the bounds of their runs in it."""
+    order = np.argsort(hashes)
+    return order, np.flatnonzero(np.append(starts_run(hashes[order]), True))
+
+
 def _planes(row: np.ndarray) -> Iterator[bytes]:
     """Variable-length integers: the low seven bits of all, then the next of the larger ones."""
     while len(row):
