@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# To Spark, white space is only the ASCII space and the control characters from tab to return.
+WORD_PATTERN = r"\S+"
 FINGERPRINT_BYTES = 16
 
 _FIRST_STAND_IN = 1 << 62

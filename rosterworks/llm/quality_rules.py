@@ -6,6 +6,7 @@ shuffle and no Python. The default limits follow Rae et al., "Scaling Language M
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ STOP_WORDS = {
     "pt": "a as com da de do e em não o os para por que um uma",
 }
 
+_PLACE_BITS = 32
+# White space, and after it a whole word without a letter.
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
+
+_Step = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -90,7 +97,7 @@ def judge_quality(
     return with_fields(documents, _chain(whole_text(), _parts, counted, judged))
 
 
-def _chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
+def _chain(value: Column, *steps: _Step) -> Column:
     """Pass a value through some steps. Each result is computed once, however often it is used."""
     boxed = F.array(value)
     for step in steps:
@@ -100,17 +107,18 @@ def _chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
 
 def _parts(text: Column) -> Column:
     return F.struct(
-        text.alias("text"),
+        # With this space, the first word follows white space like all others.
+        F.concat(F.lit(" "), text).alias("text"),
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
     )
 
 
-def _counters(stop_words: list[str]) -> dict[str, Callable[[Column], Column]]:
-    def in_text(pattern: str) -> Callable[[Column], Column]:
+def _counters(stop_words: list[str]) -> dict[str, _Step]:
+    def in_text(pattern: str) -> _Step:
         return lambda parts: F.regexp_count(parts.text, F.lit(pattern))
 
-    def among(part: str, test: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    def among(part: str, test: _Step) -> _Step:
         return lambda parts: F.size(F.filter(parts[part], test))
 
     def is_cut_off(line: Column) -> Column:
@@ -122,7 +130,7 @@ def _counters(stop_words: list[str]) -> dict[str, Callable[[Column], Column]]:
         "word_chars": lambda parts: F.length(F.array_join(parts.words, "")),
         "n_symbols": in_text("[#*$%&|<>]"),
         "n_capitals": in_text(r"\p{Lu}"),
-        "n_letterless_words": among("words", lambda word: ~word.rlike(r"\p{L}")),
+        "n_letterless_words": in_text(_LETTERLESS_WORD),
         "n_stop_words": among("words", lambda word: F.lower(word).isin(stop_words)),
         "n_repeat_words": lambda parts: _words_in_repeated_windows(parts.words),
         "n_lines": lambda parts: F.size(parts.lines),
@@ -133,22 +141,43 @@ def _counters(stop_words: list[str]) -> dict[str, Callable[[Column], Column]]:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows makes equal ones neighbours, so a long text costs n log n, not n²."""
-    count, shifts = F.size(words) - (REPEAT_WINDOW - 1), range(REPEAT_WINDOW)
-    windows = F.arrays_zip(
-        *[F.slice(words, shift + 1, count).alias(f"word_{shift}") for shift in shifts],
-        F.sequence(F.lit(1), count).alias("place"),
+    """Sorting the windows makes equal ones neighbours, so a long text costs n log n, not n².
+
+    Numbers sort much faster than words. So each window is first packed into one, its hash above its
+    place, and only the few windows that share a hash are sorted and compared as words.
+    """
+    last_start, shifts = F.size(words) - REPEAT_WINDOW, range(1, REPEAT_WINDOW)
+
+    def places(start: Column) -> list[Column]:
+        return [start, *[start + shift for shift in shifts]]
+
+    def as_number(start: Column) -> Column:
+        hashed = F.hash(*[words[place] for place in places(start)])
+        return F.shiftleft(hashed.cast("long"), _PLACE_BITS) + start
+
+    def as_words(start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[place] for place in places(start)])
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    suspects = _starts_of_ties(
+        F.transform(F.sequence(F.lit(0), last_start), as_number),
+        key=lambda number: F.shiftright(number, _PLACE_BITS),
+        start=lambda number: number.bitwiseAND(2**_PLACE_BITS - 1).cast("int"),
+    )
+    repeats = _starts_of_ties(
+        F.transform(suspects, as_words), key=itemgetter("window"), start=itemgetter("start")
     )
+    covered = F.flatten(F.transform(repeats, lambda start: F.array(*places(start))))
+    return F.when(last_start > 0, F.size(F.array_distinct(covered))).otherwise(0)
 
-    def covered(ordered: Column) -> Column:
-        def equals_previous(index: Column) -> Column:
-            return ordered[index].dropFields("place") == ordered[index - 1].dropFields("place")
 
-        def places(index: Column) -> Column:
-            starts = (ordered[index - 1].place, ordered[index].place)
-            return F.array(*[start + shift for start in starts for shift in shifts])
+def _starts_of_ties(windows: Column, key: _Step, start: _Step) -> Column:
+    """The start of each window whose key another one has too."""
 
-        repeats = F.filter(F.sequence(F.lit(1), count - 1), equals_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    def among_neighbours(ordered: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(ordered) - 1)
+        ties = F.filter(numbers, lambda n: key(ordered[n]) == key(ordered[n - 1]))
+        pairs = F.transform(ties, lambda n: F.array(start(ordered[n - 1]), start(ordered[n])))
+        return F.when(F.size(ordered) > 1, F.array_distinct(F.flatten(pairs))).otherwise(F.array())
 
-    return F.when(count > 1, _chain(F.sort_array(windows), covered)).otherwise(0)
+    return _chain(F.sort_array(windows), among_neighbours)

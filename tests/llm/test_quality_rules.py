@@ -3,6 +3,7 @@
 from collections import Counter
 
 from rosterworks.llm import corpus, queries
+from rosterworks.llm.columns import WORD_PATTERN
 from rosterworks.llm.quality_rules import DEFAULT_RULES, Rule, judge_quality
 from tests.llm.support import (
     ODD_TEXTS,
@@ -37,6 +38,24 @@ def test_counts_agree_with_plain_python(spark):
     assert [row.failed_rules for row in rows[:3]] == [["length"]] * 3
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    one, other, *_ = spark.sql(
+        "SELECT collect_list(word) FROM (SELECT md5(string(id)) AS word FROM range(300000)) "
+        "GROUP BY hash('a', 'b', word) HAVING count(*) > 1"
+    ).first()[0]
+    texts = [f"a b {one} x a b {other}", f"a b {one} x a b {other} y a b {one}"]
+    rows = in_id_order(judge_quality(documents(spark, texts)))
+    assert [row.n_repeat_words for row in rows] == [0, 6]
+
+
+def test_words_without_letters_agree_with_plain_python(spark):
+    pieces = [" ", " ", "\n", "\v", "\x1c", "\u2003", "12", "-", "a", "é", "𝒜", "😀"]
+    texts = [*ODD_TEXTS, *soup(2, pieces, 400, 12), "1" * 500_000 + "a 2"]
+    expected = [sum(not any(map(str.isalpha, word)) for word in words_of(text)) for text in texts]
+    rows = in_id_order(judge_quality(documents(spark, texts)))
+    assert [row.n_letterless_words for row in rows] == expected
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     lines = [f"the {' '.join(prose(n, 9))}" for n in range(10)]
     clean = "\n".join(lines)
@@ -71,7 +90,8 @@ def test_the_plan_is_a_scan_that_splits_each_text_once(spark, sample_dir):
     for plan in map(plan_of, [judged, judged.where("kept").select("doc_id")]):
         steps = plan.partition("FileScan")[0]
         assert "Exchange" not in steps and "Python" not in steps and "Generate" not in steps
-        assert steps.count("sort_array") == 1
+        # One sort is of the windows' hashes, and one of the windows that share a hash.
+        assert steps.count(f"{WORD_PATTERN}, 0)") == 1 and steps.count("sort_array") == 2
 
 
 def test_query_on_the_sample(spark, sample_dir):
