@@ -24,6 +24,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_documents_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, for work that costs far more than a shuffle.
+
+    One task reads a whole row group, so a table of a few large ones would leave most cores idle.
+    Only such a table is dealt out anew; any other is read as it lies.
+    """
+    documents, cores = read_documents(spark, data_dir), spark.sparkContext.defaultParallelism
+    # Counting the files in the JVM spares a large table the transfer of all their names.
+    if 2 * len(documents._jdf.inputFiles()) > cores:
+        return documents
+    busy = documents.select(F.spark_partition_id()).distinct().count()
+    return documents if 2 * busy > cores else documents.repartition(cores, "doc_id")
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per crawled page: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")

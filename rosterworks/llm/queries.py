@@ -54,7 +54,7 @@ def archived_pages(spark: SparkSession, data_dir: str, location: str | None = No
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the quality rules; ``base_failed`` if short or repetitive."""
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return judge_quality(corpus.read_documents(spark, data_dir)).select(
+    return judge_quality(corpus.read_documents_on_all_cores(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (F.col("kept") & ~base_failed).alias("kept"),
@@ -64,7 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by the smallest id in it."""
-    return near_duplicate_classes(corpus.read_documents(spark, data_dir))
+    return near_duplicate_classes(corpus.read_documents_on_all_cores(spark, data_dir))
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many of them its first line, body and last line take."""
-    counted = count_tokens(corpus.read_documents(spark, data_dir), opening_body_closing())
+    documents = corpus.read_documents_on_all_cores(spark, data_dir)
+    counted = count_tokens(documents, opening_body_closing())
     tokens_of = F.map_from_arrays("section_tokens.name", "section_tokens.tokens")
     sections = ("opening", "body", "closing")
     return counted.select(
@@ -106,7 +107,7 @@ def language_model_scores(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Each document's probability under a trigram model of nine tenths of the documents."""
-    documents = corpus.read_documents(spark, data_dir)
+    documents = corpus.read_documents_on_all_cores(spark, data_dir)
     documents = documents.withColumn("held_out", corpus.is_held_out(10))
     location = location or scratch_folder(spark, "model")
     model = KneserNeyModel.train(documents.where("NOT held_out"), location)
@@ -121,7 +122,7 @@ def language_model_scores(
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, and which items those are."""
     searched = find_contamination(
-        corpus.read_documents(spark, data_dir), corpus.read_benchmark(spark, data_dir)
+        corpus.read_documents_on_all_cores(spark, data_dir), corpus.read_benchmark(spark, data_dir)
     )
     items = F.array_sort(F.array_distinct(F.array_compact("matches.item_id")))
     return searched.select(
