@@ -5,10 +5,12 @@ of each. Every suffix of every benchmark item is then searched for in every shar
 longest verbatim matches and their places. Words are compared as such, not by hash.
 
 The corpus is read once and never shuffled. The benchmark is neither collected nor broadcast: tasks
-stream it in blocks from the shared folder, so it may have any size.
+stream it in blocks from the shared folder, so it may have any size. A task keeps a benchmark of a
+few blocks in memory, so that the shared folder isn't asked for it again with every shard.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import unquote
 
 import numpy as np
@@ -23,9 +25,11 @@ from rosterworks.llm.columns import pack, unpack, whole_text, with_fields
 from rosterworks.llm.storage import open_file, stored
 from rosterworks.llm.suffix_array import NO_MATCH, SuffixArray
 from rosterworks.llm.words import NOT_ALPHANUMERIC, Words
-from rosterworks.llm.workers import per_text, text_chunks
+from rosterworks.llm.workers import ChunkFunction, per_text, text_chunks
 
 WINDOW_WORDS = 10
+# A block has about 4 MB of text.
+KEPT_BLOCKS = 8
 
 _ITEMS_PER_READ = 4096
 _FIELDS = (
@@ -35,7 +39,10 @@ _FIELDS = (
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    kept_blocks: int = KEPT_BLOCKS,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit`` and ``matches`` against a benchmark of ``(item_id, text)``.
 
@@ -47,19 +54,17 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing, on either side. An item without an id is
     matched like any other, repeated items count once, and an empty benchmark hits nothing.
+    ``kept_blocks`` bounds how much of the benchmark a task holds, and never changes the result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     files = [unquote(file) for file in stored(items).inputFiles()]
 
-    def search(texts: pa.Array) -> dict[str, object]:
-        shard = _Shard(texts)
-        for block in _blocks(files):
-            shard.search(block, window)
-        return shard.findings()
+    def start_task() -> ChunkFunction:
+        return BenchmarkSearch(files, window, kept_blocks).findings
 
-    return with_fields(documents, per_text(documents.sparkSession, _FIELDS, lambda: search))
+    return with_fields(documents, per_text(documents.sparkSession, _FIELDS, start_task))
 
 
 def drop_contaminated(
@@ -101,6 +106,24 @@ class _Sequence:
         return texts, places - self.starts[texts]
 
 
+class BenchmarkSearch:
+    """One task's search for the items in some files, shard after shard."""
+
+    def __init__(self, files: list[str], window: int, kept_blocks: int):
+        self._files, self._window = files, window
+        first = list(islice(self._read(), kept_blocks + 1))
+        self._kept = first if len(first) <= kept_blocks else None
+
+    def findings(self, texts: pa.Array) -> dict[str, object]:
+        shard = _Shard(texts)
+        for item_ids, items in self._read() if self._kept is None else self._kept:
+            shard.search(item_ids, items, self._window)
+        return shard.findings()
+
+    def _read(self) -> Iterator[tuple[pa.Array, _Sequence]]:
+        return ((block["item_id"], _Sequence(block["text"])) for block in _blocks(self._files))
+
+
 class _Shard:
     """The suffix array of some documents, and what the searches in it have found so far."""
 
@@ -112,8 +135,7 @@ class _Shard:
         self._reach = np.zeros(len(self._suffixes.symbols), np.int64)
         self._matches: list[list[tuple]] = [[] for _ in range(len(texts))]
 
-    def search(self, block: pa.RecordBatch, window: int) -> None:
-        items = _Sequence(block["text"])
+    def search(self, item_ids: pa.Array, items: _Sequence, window: int) -> None:
         known = pc.index_in(items.words.vocabulary, self._texts.words.vocabulary)
         query = items.symbols(known.fill_null(NO_MATCH).to_numpy()[items.words.ids], NO_MATCH)
         shortest = np.repeat(np.minimum(items.words.counts, window), items.words.counts + 1)
@@ -126,13 +148,12 @@ class _Shard:
             )
             found = np.array([text, item, text_start, item_start])
             found = found[:, np.lexsort(found[::-1])]
-            earliest = found[:, starts_run(found[0] * len(block) + found[1])]
+            earliest = found[:, starts_run(found[0] * len(item_ids) + found[1])]
             for text, item, *starts in earliest.T.tolist():
                 match = (-length, *starts)
                 best[text, item] = min(match, best.get((text, item), match))
-        item_ids = block["item_id"].to_pylist()
         for (text, item), (negated_length, *starts) in best.items():
-            self._matches[text].append((item_ids[item], -negated_length, *starts))
+            self._matches[text].append((item_ids[item].as_py(), -negated_length, *starts))
 
     def findings(self) -> dict[str, object]:
         is_hit = np.maximum.accumulate(self._reach) > np.arange(len(self._reach))

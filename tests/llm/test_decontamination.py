@@ -1,12 +1,22 @@
 """Suffix-array search against a comparison of every place of a text with every place of an item."""
 
 import re
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rosterworks.llm import queries
-from rosterworks.llm.decontamination import drop_contaminated, find_contamination, longest_matches
+from rosterworks.llm.decontamination import (
+    KEPT_BLOCKS,
+    BenchmarkSearch,
+    drop_contaminated,
+    find_contamination,
+    longest_matches,
+)
+from rosterworks.llm.storage import open_file
 from rosterworks.llm.suffix_array import SuffixArray
 from tests.llm.support import (
     ODD_TEXTS,
@@ -63,12 +73,14 @@ def test_matches_agree_with_plain_python(spark, window):
     assert "Exchange" not in plan_of(result)
 
 
-def test_long_texts_and_a_benchmark_of_several_blocks(spark):
+@pytest.mark.parametrize("kept_blocks", [1, KEPT_BLOCKS])
+def test_long_texts_and_a_benchmark_of_several_blocks(spark, kept_blocks):
     long = prose(1, 700_000)
     items = [(n, " ".join(prose(10 + n, 100))) for n in range(7000)]
     items.append((-1, " ".join(long[-3000:])))
     texts = [" ".join(long), f"so {items[6999][1]}", " ".join(long[-20:]), items[0][1]]
-    searched = find_contamination(documents(spark, texts), benchmark(spark, items))
+    tables = documents(spark, texts), benchmark(spark, items)
+    searched = find_contamination(*tables, kept_blocks=kept_blocks)
     assert rows_of(longest_matches(searched)) == [
         ("-1", 2, 3000, 0, 697_000, 0),
         ("0", 1, 100, 3, 0, 0),
@@ -76,6 +88,15 @@ def test_long_texts_and_a_benchmark_of_several_blocks(spark):
     ]
 
 
+@pytest.mark.parametrize("kept_blocks, further_reads", [(1, 0), (0, 3)])
+def test_a_task_reads_a_small_benchmark_only_once(tmp_path, kept_blocks, further_reads):
+    pq.write_table(pa.table({"item_id": ["1"], "text": ["a leak"]}), tmp_path / "items")
+    search = BenchmarkSearch([f"{tmp_path}/items"], 10, kept_blocks)
+    with patch("rosterworks.llm.decontamination.open_file", wraps=open_file) as opened:
+        hits = [search.findings(pa.array([text]))["n_hit"][0] for text in ("a leak", "a", "A LEAK")]
+    assert hits == [2, 0, 2] and opened.call_count == further_reads
+
+
 def test_a_match_does_not_run_from_one_text_into_the_next(spark):
     words = prose(1, 12)
     halves = [" ".join(words[:6]), " ".join(words[6:])]
