@@ -19,8 +19,9 @@ def roster_change_audit(raw: DataFrame, updates: DataFrame) -> DataFrame:
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     is_changed = F.col("change") == "changed"
     names = F.when(is_changed, F.lit(fields)).otherwise(F.lit(["*"]))
+    # Spark takes an array for a single value, so it would broadcast a roster that is far too large.
     return (
-        new.join(old, "empid", "left")
+        new.join(old.hint("merge"), "empid", "left")
         .where("old IS DISTINCT FROM new")
         .withColumn("change", change)
         .select("*", F.posexplode(names).alias("place", "column_name"))

@@ -89,3 +89,8 @@ def test_numbering_shuffles_once_and_never_into_one_task(spark, sample_dir, caps
     plan = final_plan(numbered, capsys)
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
     assert "from_json" not in plan
+
+
+def test_the_change_audit_never_broadcasts_whole_records(spark, awkward_dir, capsys):
+    plan = final_plan(QUERIES["roster_change_audit"](spark, awkward_dir), capsys)
+    assert "Join" in plan and "Broadcast" not in plan
