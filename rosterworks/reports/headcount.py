@@ -1,7 +1,9 @@
 """Headcount and attrition over calendar time."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from rosterworks.functions.periods import month_label, month_number, month_start
 from rosterworks.functions.ratios import percent, percent_or_zero
 from rosterworks.operators.features import REPORTING_CALENDAR, add_tenure_bucket
 from rosterworks.operators.monthly import monthly_attrition
-from rosterworks.session import shuffle_partitions
+
+# A year of so many spells is at most 1.8 million snapshots, which a task sorts in memory.
+SPELLS_PER_TASK = 150_000
 
 
 def date_dimension(employees: DataFrame) -> DataFrame:
@@ -34,8 +38,13 @@ def date_dimension(employees: DataFrame) -> DataFrame:
     )
 
 
-def month_end_snapshots(spells: DataFrame, as_of: date) -> DataFrame:
-    """One row per spell and month end before ``as_of`` at which the person was employed."""
+def month_end_snapshots(
+    spells: DataFrame, as_of: date, spells_per_task: int = SPELLS_PER_TASK
+) -> DataFrame:
+    """One row per spell and month end before ``as_of`` at which the person was employed.
+
+    A task makes snapshots of one year only, so they can be stored by month without a shuffle.
+    """
     months = spells.select(
         "empid",
         "department",
@@ -50,11 +59,13 @@ def month_end_snapshots(spells: DataFrame, as_of: date) -> DataFrame:
         .selectExpr("int(id) AS month_no")
         .withColumns({"month_end": month_end, "month": month_label(month_end)})
     )
-    # Shuffle the spells, not the hundred times as many snapshots, to balance the tasks.
+    each_year = F.expr("explode(sequence(int(first / 12), int(last / 12)))")
+    in_year = F.expr("sequence(greatest(first, year * 12), least(last, year * 12 + 11))")
     return (
         months.where("first <= last")
-        .repartition(shuffle_partitions(spells.sparkSession), "empid")
-        .withColumn("month_no", F.explode(F.sequence("first", "last")))
+        .withColumn("year", each_year)
+        .transform(_deal_out_years, spells_per_task)
+        .withColumn("month_no", F.explode(in_year))
         .join(F.broadcast(calendar), "month_no")
         .withColumn("tenure_days", F.datediff("month_end", "date_of_hire"))
         .select("empid", "month", "department", "tenure_days")
@@ -62,6 +73,20 @@ def month_end_snapshots(spells: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _deal_out_years(spell_years: DataFrame, rows_per_task: int) -> DataFrame:
+    """Give each ``year`` tasks of its own, as many as its rows need. Sorted ids compress well."""
+    # At most one row per year of the reporting calendar.
+    sizes = sorted(spell_years.groupBy("year").count().collect(), reverse=True)
+    if not sizes:
+        return spell_years
+    tasks = {year: math.ceil(size / rows_per_task) for year, size in sizes}
+    starts = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
+    entries = ", ".join(f"{year}, array({starts[year]}, {tasks[year]})" for year in tasks)
+    own = F.expr(f"map({entries})[year]")
+    task = own[0] + F.pmod(F.hash("empid"), own[1])
+    return spell_years.repartitionById(sum(tasks.values()), task).sortWithinPartitions("empid")
+
+
 def movements(spells: DataFrame, *keep: str) -> DataFrame:
     """Each spell's hire and any exit, as rows of ``day``, ``hires`` and ``exits``."""
     both = "stack(2, date_of_hire, 1, 0, exit_date, 0, 1) AS (day, hires, exits)"

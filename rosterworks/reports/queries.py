@@ -118,8 +118,9 @@ def monthly_employee_snapshots(
 ) -> DataFrame:
     """Store who was employed at the end of each month, and for how long."""
     snapshots = headcount.month_end_snapshots(read_spells(spark, data_dir, as_of), as_of)
-    warehouse = Warehouse.at(spark, location)
-    return warehouse.replace("fact_employee_month", snapshots, partition_by="month")
+    return Warehouse.at(spark, location).replace(
+        "fact_employee_month", snapshots, partition_by="month", clustered=True, compression="zstd"
+    )
 
 
 def headcount_rollforward(

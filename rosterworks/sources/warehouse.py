@@ -40,13 +40,23 @@ class Warehouse:
         """How a SQL statement refers to the table."""
         return f"`{self.database}`.`{name}`" if self.database else f"parquet.`{self.path(name)}`"
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        clustered: bool = False,
+        compression: str | None = None,
+    ) -> DataFrame:
         """Store the rows in place of the table's old ones, and return them as stored.
 
         The old rows stay readable until the new ones are complete, so they may be the source.
+        ``clustered`` rows have only a few values of ``partition_by`` in each task, and are written
+        without a shuffle. ``compression`` names a Parquet codec to use instead of the session's.
         """
-        laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
-        write = partial(laid_out.write.parquet, partitionBy=partition_by)
+        laid_out = rows.hint("rebalance", partition_by) if partition_by and not clustered else rows
+        write = partial(laid_out.write.parquet, partitionBy=partition_by, compression=compression)
         with preferring(self.spark, _MANY_FOLDERS if partition_by else {}):
             replace_folder(self.spark, self.path(name), write)
             if self.database:

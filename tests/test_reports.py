@@ -4,9 +4,21 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from rosterworks.crosscheck import Statements
-from rosterworks.reports import dashboard, estimates, exits, pay, queries
-from tests.support import assert_same_rows, employees, record, rows_of, run_sql, write_data_dir
+from rosterworks.operators.features import employment_spells
+from rosterworks.reports import dashboard, estimates, exits, headcount, pay, queries
+from rosterworks.schema import ROSTER_DATE
+from tests.support import (
+    assert_same_rows,
+    employees,
+    record,
+    rows_of,
+    run_sql,
+    stages_run,
+    write_data_dir,
+)
 
 EMPLOYEES_SQL = Statements()["employees"]
 
@@ -121,3 +133,26 @@ def test_snapshots_are_stored_by_month(spark, tmp_path):
     snapshots = queries.monthly_employee_snapshots(spark, data_dir, location=data_dir)
     assert rows_of(snapshots, "month", "tenure_days") == [("2024-11", 0), ("2024-12", 31)]
     assert len(list(tmp_path.glob("fact_employee_month/month=2024-1[12]/*.parquet"))) == 2
+
+
+def test_snapshots_are_stored_without_being_shuffled(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, [spell(empid, "2023-01-15") for empid in range(20)])
+    with stages_run(spark) as stages:
+        snapshots = queries.monthly_employee_snapshots(spark, data_dir)
+    assert snapshots.count() == 20 * 24
+    assert max(shuffled for _, shuffled in stages) == 20 * 2
+
+
+def test_a_task_makes_a_bounded_part_of_one_year_of_snapshots(spark):
+    hires = [spell("early", "2022-12-01"), *[spell(empid, "2024-01-01") for empid in range(399)]]
+    spells = employment_spells(employees(spark, hires), ROSTER_DATE)
+    snapshots = headcount.month_end_snapshots(spells, ROSTER_DATE, spells_per_task=100)
+    parts = snapshots.groupBy(F.spark_partition_id(), F.substring("month", 1, 4)).count()
+    tasks, years, sizes = zip(*rows_of(parts))
+    assert sorted(years) == ["2022", "2023", *["2024"] * 4] and len(set(tasks)) == 6
+    assert sum(sizes) == 13 + 400 * 12 and max(sizes) < 130 * 12
+
+
+def test_a_roster_without_spells_has_no_snapshots(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, [spell(1, "2025-02-01")])
+    assert rows_of(queries.monthly_employee_snapshots(spark, data_dir)) == []
