@@ -1,7 +1,8 @@
 """Erasing the records that the HR system has deleted from every dataset that has a trace of them.
 
 A dataset is written anew without the erased rows and switched in when it is complete, so a purge
-that is stopped loses nothing and can simply be run again.
+that is stopped loses nothing and can simply be run again. Since every purge writes them all,
+the datasets are kept tightly compressed: the tables with Zstandard, the export's CSV with gzip.
 """
 
 import logging
@@ -52,12 +53,13 @@ class PersonnelRecords:
         if not self._folder.has("*"):
             self._folder.mark(self._begun_in_this_run)
         with temporary_steps():
-            fact = self._tables.replace(FACT, employee_fact(raw, as_of, keep=["empid"]))
+            self._replace(FACT, employee_fact(raw, as_of, keep=["empid"]))
+            fact = self.read(FACT)
             tables = {
                 WIDE: Star(fact, number_members(materialize(label_counts(fact)))).wide_table,
                 RAW: raw,
                 HISTORY: employee_history(raw, updates),
-                LOG: updates.dropDuplicates(["update_id"]),
+                LOG: _each_edit_once(updates),
             }
             run_together(self._spark, [partial(self._replace, *table) for table in tables.items()])
         self._folder.mark(_COMPLETE)
@@ -110,6 +112,14 @@ class PersonnelRecords:
 
     def _replace(self, dataset: str, rows: DataFrame) -> None:
         if dataset == WIDE:
-            write_csv(rows, self._tables.path(dataset), replace=True)
+            write_csv(rows, self._tables.path(dataset), replace=True, compression="gzip")
         else:
-            self._tables.replace(dataset, rows)
+            self._tables.replace(dataset, rows, compression="zstd")
+
+
+def _each_edit_once(updates: DataFrame) -> DataFrame:
+    """One row per ``update_id``. Only the edits that were delivered again need to be grouped."""
+    key = ["update_id"]
+    repeated = materialize(updates.groupBy(*key).count().where("count > 1").select(*key))
+    copies = lookup(updates, repeated, key, "semi")
+    return lookup(updates, repeated, key, "anti").unionByName(copies.dropDuplicates(key))

@@ -1,5 +1,6 @@
 """Anonymous exports and the erasure of deleted records. All people here are made up."""
 
+import gzip
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -11,10 +12,10 @@ from rosterworks.crosscheck import Statements
 from rosterworks.operators.constraints import ConstraintError
 from rosterworks.privacy import queries
 from rosterworks.privacy.anonymity import HIDDEN, MEASURES, TRAITS, anonymize, publish_anonymized
-from rosterworks.privacy.erasure import DATASETS, PersonnelRecords
+from rosterworks.privacy.erasure import DATASETS, PersonnelRecords, _each_edit_once
 from rosterworks.schema import ROSTER_DATE, ROSTER_UPDATES
 from rosterworks.sources.files import SUPERSEDED, Folder
-from tests.support import edit, employees, frame, record, rows_of, run_sql
+from tests.support import edit, employees, frame, record, rows_of, run_sql, stages_run
 
 ORIGINALS = f"""SELECT empid, {", ".join(TRAITS[:4])}, year(date_of_hire)::TEXT,
     {", ".join(MEASURES)} FROM ({Statements()["employees"]})"""
@@ -74,9 +75,9 @@ def records(spark, tmp_path) -> PersonnelRecords:
 
 def mentions(folder: Path, word: str) -> bool:
     tables = [str(pq.ParquetFile(part).read().to_pylist()) for part in folder.rglob("*.parquet")]
-    return any(
-        word in text for text in tables + [part.read_text() for part in folder.rglob("*.csv")]
-    )
+    plain = [part.read_text() for part in folder.rglob("*.csv")]
+    packed = [gzip.decompress(part.read_bytes()).decode() for part in folder.rglob("*.csv.gz")]
+    return any(word in text for text in tables + plain + packed)
 
 
 def test_a_purge_leaves_no_trace_and_every_other_row(records, tmp_path):
@@ -113,3 +114,22 @@ def test_files_of_an_earlier_run_are_named_but_not_removed(spark, records, tmp_p
     with pytest.raises(ConstraintError, match=SUPERSEDED):
         PersonnelRecords(spark, str(tmp_path)).purge()
     assert [mentions(tmp_path / name, "Gone") for name in (*DATASETS, SUPERSEDED)] == [0] * 5 + [1]
+
+
+def test_datasets_are_compressed_before_and_after_a_purge(records, tmp_path):
+    def formats() -> set[str]:
+        footers = filter(lambda f: f.num_rows, map(pq.read_metadata, tmp_path.rglob("*.parquet")))
+        codecs = {footer.row_group(0).column(0).compression for footer in footers}
+        return codecs | {part.suffix for part in tmp_path.glob("wide/part-*")}
+
+    assert formats() == {"ZSTD", ".gz"} and mentions(tmp_path / "wide", "Gone")
+    records.purge()
+    assert formats() == {"ZSTD", ".gz"} and not mentions(tmp_path / "wide", "Gone")
+
+
+def test_only_repeated_edits_are_shuffled_for_the_log(spark):
+    edits = [edit(number, number, "2025-01-02") for number in range(50)]
+    once = _each_edit_once(frame(spark, edits + edits[:2], ROSTER_UPDATES))
+    with stages_run(spark) as stages:
+        assert rows_of(once) == rows_of(frame(spark, edits, ROSTER_UPDATES))
+    assert sum(shuffled for _, shuffled in stages) <= 4
