@@ -181,3 +181,10 @@ def test_connected_components(spark):
     edges = frame(spark, [(max(pair), min(pair)) for pair in pairs], "node int, peer int")
     expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
     assert rows_of(graphs.connected_components(edges)) == expected
+
+
+def test_numbering_adds_tasks_when_the_shuffle_partitions_are_too_few(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        numbered = ordering.number_rows(spark.range(1_000_000), "number", ["id"])
+        assert largest_task_share(numbered) < 0.4
+        assert numbered.where("number = id + 1").count() == 1_000_000

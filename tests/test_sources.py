@@ -122,6 +122,13 @@ def test_exports_keep_awkward_text(spark, tmp_path):
     assert rows_of(read_back, "n", "t") == list(enumerate([*texts, None, None]))
 
 
+def test_an_export_with_many_columns_has_fewer_records_per_file(spark, tmp_path):
+    columns = [f"1 AS c{number}" for number in range(40)]
+    write_csv(spark.range(0, 100_001, numPartitions=1).selectExpr(*columns), str(tmp_path / "out"))
+    records = [part.read_text().count("\n") - 1 for part in (tmp_path / "out").glob("*.csv")]
+    assert sorted(records) == [1, 100_000]
+
+
 def test_export_dialect(spark, tmp_path):
     row = spark.sql("""SELECT 'a,"b"' AS t, '' AS e, int(NULL) AS n, DATE '2020-01-02' AS d""")
     write_csv(row, str(tmp_path / "out"))
