@@ -13,11 +13,22 @@ from rosterworks.changes.history import employee_history, headcount_as_of
 from rosterworks.changes.stores import DimensionStore, FactStore, MonthlyAttritionStore
 from rosterworks.crosscheck import Statements
 from rosterworks.operators.constraints import ConstraintError
+from rosterworks.plans import publish
 from rosterworks.schema import FEED_END_DATE, RAW_ROSTER, ROSTER_UPDATES
 from rosterworks.sources.inputs import read_roster
-from rosterworks.sources.versioned import VersionedTable
+from rosterworks.sources.versioned import KeyedTable, VersionedTable, in_force_after
 from tests import awkward
-from tests.support import assert_matches_sql, edit, frame, record, rows_of
+from tests.support import (
+    LARGE_CLUSTER_PATHS,
+    assert_matches_sql,
+    edit,
+    frame,
+    record,
+    rows_of,
+    settings,
+    stages_run,
+    write_data_dir,
+)
 
 STATEMENTS = Statements()
 
@@ -184,3 +195,55 @@ def test_published_ids_survive_new_labels_and_reruns(spark, tmp_path):
     with pytest.raises(ConstraintError):
         restarted(hire, second_hire, *deletes)
     assert not (tmp_path / "editions" / "2025-02").exists()
+
+
+def test_a_backlog_does_not_shuffle_the_fact_for_each_edition(spark, tmp_path, monkeypatch):
+    editions, seen = StarEditions(spark, str(tmp_path), FEED_END_DATE), []
+    editions.create(frame(spark, [record("a"), record("b")]))
+
+    def run_fact(star, *_):
+        with stages_run(spark) as stages:
+            size = len(star.reporting_fact.collect())
+        seen.append((size, sum(shuffled for _, shuffled in stages)))
+
+    monkeypatch.setattr(publish, "write_exports", run_fact)
+    with settings(spark, LARGE_CLUSTER_PATHS):
+        editions.catch_up(feed(spark, edit(1, "a", "2025-01-05"), edit(2, "c", "2025-02-05")))
+    assert seen == [(2, 0), (3, 0)]
+
+
+def test_editions_written_after_a_stop_show_no_later_delivery(spark, tmp_path, monkeypatch):
+    edits = [
+        edit(1, "a", "2025-01-20", department="Lab"),
+        edit(2, "a", "2025-01-10", sent_at="2025-02-01", department="Outdated"),
+        edit(3, "b", "2025-02-05", change_type="delete"),
+    ]
+    data_dir = write_data_dir(tmp_path, [record("a"), record("b")], edits)
+
+    def write_or_stop(star, location, *rest, write=publish.write_exports):
+        if location.endswith("2025-01"):
+            raise OSError("the job is stopped")
+        write(star, location, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(publish, "write_exports", write_or_stop)
+        queries.incremental_star_export(spark, data_dir, location=data_dir)
+    summary = queries.incremental_star_export(spark, data_dir, location=data_dir)
+    assert_matches_sql(summary, STATEMENTS["incremental_star_export"], data_dir)
+
+
+def test_earlier_states_of_a_keyed_table_survive_its_compaction(spark, tmp_path):
+    def rows(*values):
+        return frame(spark, values, "key string, version int")
+
+    table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["key"], ["version"], compact_after=2)
+    table.versions.replace(rows(("a", None), ("twice", None), ("twice", None)), "start")
+    expected = {1: rows_of(table.read())}
+    for label, change in enumerate([("a", 5), ("a", 3), ("a", 5), ("twice", 1)]):
+        table.merge(rows(change), str(label))
+        expected[len(table.versions.labels())] = rows_of(table.read())
+    for first in (1, 5):
+        states = table.states_since(first)
+        for writes in (writes for writes in expected if writes >= first):
+            state = states.where(in_force_after(writes))
+            assert rows_of(state, "key", "version") == expected[writes]
